@@ -1,0 +1,25 @@
+"""A Spark session with the settings that suit this library. Any other session works too."""
+
+from collections.abc import Mapping
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.app.name": "epimart",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where that costs the next operator another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. `settings` win over those of spark-submit, which win over the defaults."""
+    conf = SparkConf().setAll(list((settings or {}).items()))
+    for key, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -1,0 +1,58 @@
+"""Small-file access through Hadoop, so that it works wherever Spark can read: HDFS, S3, disk."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that the session can reach. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        location = self._hadoop_path(path)
+        self._fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._location = location
+
+    def names(self) -> list[str]:
+        """Names of the folder's entries, sorted."""
+        if not self._fs.exists(self._location):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
+
+    def read_text(self, name: str) -> str:
+        """The content of one small file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file that readers see either whole or not at all."""
+        draft, target = self._child(f"{name}.draft"), self._child(name)
+        stream = self._fs.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"Another writer has published {target.toString()}")
+
+    def _child(self, name: str):
+        return self._hadoop_path(self._location, name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that goes when it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/epimart-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.cancelDeleteOnExit(self._location)
+        self._fs.delete(self._location, True)

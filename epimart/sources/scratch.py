@@ -1,0 +1,41 @@
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from epimart.sources.files import TemporaryFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for intermediate data.
+
+    Only a session that runs on one machine falls back on that machine's temporary folder.
+    """
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named
+    if context.master.startswith("local"):
+        return f"file:{tempfile.gettempdir()}"
+    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+
+
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder inside the shared one."""
+    return TemporaryFolder(spark, shared_folder(spark))
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now, and return them as a plain table scan.
+
+    This cuts the lineage of a result that is read several times. It also tells Spark the true
+    size, and lets adaptive execution split a hot key in a join with the result, which it cannot
+    do while that side of the join ends in an aggregation.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark).path}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
