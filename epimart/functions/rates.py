@@ -1,5 +1,7 @@
 """Percentages and means. A zero divisor gives null, whatever the session's ANSI mode."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,13 @@ Operand = Column | str | int
 _COUNT = "decimal(19,0)"
 
 
+class Ratio(NamedTuple):
+    """The two count columns of a rate."""
+
+    part: str
+    whole: str
+
+
 def _column(operand: Operand) -> Column:
     return F.col(operand) if isinstance(operand, str) else F.lit(operand)
 
@@ -57,3 +66,9 @@ def margin_over(part: Operand, whole: Operand, percentage: int) -> Column:
     It involves no division, so a threshold is tested on the true rate, not on a rounded one.
     """
     return _column(part) * 100 - _column(whole) * percentage
+
+
+def at_most(left: Ratio, right: Ratio) -> Column:
+    """Whether one rate is no higher than another, by exact cross-multiplication."""
+    a, b, c, d = (F.col(column).cast(_COUNT) for column in (*left, *right))
+    return a * d <= c * b

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.functions.conditions import classify
-from epimart.functions.rates import exact_growth, exact_percent, exact_ratio, margin_over
+from epimart.functions.rates import Ratio, exact_growth, exact_percent, exact_ratio, margin_over
 from epimart.functions.seasons import SEASONAL_AMPLITUDE, monthly_estimate, months
 from epimart.operators.rows import sum_by
 from epimart.rules import CASCADE_TARGETS, REPORT_YEAR, CascadeTargets
@@ -27,6 +27,11 @@ from epimart.vocabulary import (
     YEAR,
 )
 
+# The three steps of the care cascade, over the columns of `cascade_counts`.
+DETECTION = Ratio("terdiagnosis", "terduga")
+TREATMENT = Ratio("diobati", "terdiagnosis")
+RECOVERY = Ratio("sembuh", "diobati")
+
 
 def top_regions(
     yearly: DataFrame,
@@ -93,24 +98,19 @@ def care_cascade(
 
     success_rate is the share of treated people who recovered, and null if nobody was treated.
     """
-    detection, treatment, recovery = (
-        ("terdiagnosis", "terduga"),
-        ("diobati", "terdiagnosis"),
-        ("sembuh", "diobati"),
-    )
     optimal = (
-        (margin_over(*detection, targets.detection) >= 0)
-        & (margin_over(*treatment, targets.treatment) >= 0)
-        & (margin_over(*recovery, targets.recovery) >= 0)
+        (margin_over(*DETECTION, targets.detection) >= 0)
+        & (margin_over(*TREATMENT, targets.treatment) >= 0)
+        & (margin_over(*RECOVERY, targets.recovery) >= 0)
     )
-    critical = (margin_over(*detection, targets.critical_detection) < 0) | (
-        margin_over(*treatment, targets.critical_treatment) < 0
+    critical = (margin_over(*DETECTION, targets.critical_detection) < 0) | (
+        margin_over(*TREATMENT, targets.critical_treatment) < 0
     )
     rated = cascade_counts(cells, year, min_suspects).withColumns(
         {
-            "detection_rate": exact_percent(*detection, places=1),
-            "treatment_rate": exact_percent(*treatment, places=1),
-            "success_rate": exact_percent(*recovery, places=1),
+            "detection_rate": exact_percent(*DETECTION, places=1),
+            "treatment_rate": exact_percent(*TREATMENT, places=1),
+            "success_rate": exact_percent(*RECOVERY, places=1),
             "performance_status": classify({"Optimal": optimal, "Critical": critical}, "Moderate"),
         }
     )

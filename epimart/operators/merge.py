@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epimart.sources.scratch import stage
+
 
 def absent_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored yet. Appending them lets stored rows win."""
@@ -15,8 +17,9 @@ def absent_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All incoming rows, and the stored rows whose key they do not have."""
-    return absent_from(stored, incoming, key).unionByName(incoming)
+    """All incoming rows, and the stored rows whose key they do not have. Keys may repeat in both."""
+    replaced = stage(incoming.select(*key).distinct())
+    return absent_from(stored, replaced, key).unionByName(incoming)
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:

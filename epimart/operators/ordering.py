@@ -70,6 +70,19 @@ def with_rank(
     return _attach(rows, counted.select(*by, value, rank.cast("int").alias(name)), by, value)
 
 
+def top_ranked(rows: DataFrame, value: str, by: Sequence[str], ranks: int = 1) -> DataFrame:
+    """The rows whose rank by `value` is at most `ranks` in their group, with all their ties.
+
+    The cut is found among the distinct values, of which each task forwards only its own largest.
+    """
+    largest_first = Window.partitionBy(*by).orderBy(F.desc(value))
+    placed = histogram(rows, value, by).withColumn("_place", F.row_number().over(largest_first))
+    leading = placed.where(F.col("_place") <= ranks).select(
+        *by, value, _sum_before("frequency", largest_first).alias("_ahead")
+    )
+    return _attach(rows, leading, by, value).where(F.col("_ahead") < ranks).drop("_ahead")
+
+
 def with_row_numbers(
     rows: DataFrame, name: str, key: Sequence[str], by: Sequence[str] = (), after: int = 0
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from epimart.operators.ordering import histogram, running_totals
 
-QUARTILES = {"q1": 0.25, "q3": 0.75}
+QUARTILES = (0.25, 0.75)
 
 # Tukey's rule: outliers lie this many interquartile ranges beyond a quartile.
 FENCE_WIDTH = 1.5
@@ -30,16 +30,11 @@ def value_at(value: str, position: Column) -> Column:
     return below + (above - below) * F.max(position % 1)
 
 
-def exact_quantiles(rows: DataFrame, value: str, fractions: Mapping[str, float]) -> DataFrame:
-    """One row with the named quantiles of a column's non-null values, interpolated linearly."""
-    size = rows.agg(F.count(value)).scalar()
-    positions = sorted_positions(rows, value).withColumn("_size", size)
-    return positions.agg(
-        *(
-            value_at(value, 1 + fraction * (F.col("_size") - 1)).alias(name)
-            for name, fraction in fractions.items()
-        )
-    )
+def exact_quantiles(rows: DataFrame, value: str, *fractions: float) -> tuple[float | None, ...]:
+    """Quantiles of a column's non-null values, interpolated linearly; None if it has no values."""
+    size = rows.where(F.col(value).isNotNull()).count()
+    quantiles = (value_at(value, F.lit(1.0 + fraction * (size - 1))) for fraction in fractions)
+    return tuple(sorted_positions(rows, value).agg(*quantiles).first())
 
 
 def quartile_fences(q1: Column, q3: Column, width: float = FENCE_WIDTH) -> tuple[Column, Column]:

@@ -42,6 +42,9 @@ REPORTING_YEARS = YearRange(2010, 2025)
 # The year that single-year reports describe unless told otherwise.
 REPORT_YEAR = 2019
 
+# The year that models predict without learning from it, so that they can be judged on it.
+HELD_OUT_YEAR = 2024
+
 # The regional mart starts in this year and needs more than this many cases to give a rate.
 MART_FIRST_YEAR = 2015
 MART_MIN_CASES = 10

@@ -44,7 +44,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new, uniquely named folder that goes when it is discarded or the application ends."""
+    """A new, uniquely named folder that is removed when its `with` block or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent.rstrip('/')}/epimart-{uuid.uuid4().hex}"
@@ -52,7 +52,9 @@ class TemporaryFolder(Folder):
         self._fs.mkdirs(self._location)
         self._fs.deleteOnExit(self._location)
 
-    def discard(self) -> None:
-        """Remove the folder now."""
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *error: object) -> None:
         self._fs.cancelDeleteOnExit(self._location)
         self._fs.delete(self._location, True)

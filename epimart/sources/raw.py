@@ -4,13 +4,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.functions.text import folded
 from epimart.operators.rows import union_all
 from epimart.rules import REPORTING_YEARS, YearRange
 from epimart.tables import RAW_TABLES, RawTable, Table
-from epimart.vocabulary import CATEGORY, CODE, COUNT, TOTAL_CASES, YEAR
+from epimart.vocabulary import CASES, CATEGORY, CODE, COUNT, DISEASE, TOTAL_CASES, YEAR
 
 
 class TableSource(Protocol):
@@ -60,7 +61,21 @@ def countable(
     )
 
 
+def table_total(table: RawTable) -> Column:
+    """An aggregate over `stacked_reports`: the sum of one table's counts, null if it has none."""
+    return F.expr(f"sum(if(table_name = '{table.name}', {COUNT}, NULL))")
+
+
 def yearly_totals(raw: TableSource, table: RawTable, years: YearRange = REPORTING_YEARS) -> DataFrame:
     """One table's countable reports added up per region code and year, as total_kasus."""
     reports = countable(raw.read(table), table.count, years)
     return reports.groupBy(CODE, YEAR).agg(F.sum(table.count).alias(TOTAL_CASES))
+
+
+def disease_reports(diseases: DataFrame, years: YearRange = REPORTING_YEARS) -> DataFrame:
+    """The disease reports with a label, a positive count and a credible year.
+
+    The added `disease` column holds the label in upper case and without outer spaces.
+    """
+    usable = F.col(DISEASE).isNotNull() & (F.col(CASES) > 0) & F.col(YEAR).between(*years)
+    return diseases.where(usable).withColumn("disease", folded(DISEASE))

@@ -8,17 +8,20 @@ Nothing is deleted here. Each table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.sources.csv import CSV_OPTIONS
 from epimart.sources.files import Folder
 from epimart.sources.scratch import scratch_folder
 from epimart.tables import Table
 
+_FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+
 
 class Mark(NamedTuple):
     """Names the unit of work behind a load, such as a build's run or a stream's batch.
@@ -57,17 +60,21 @@ class Warehouse:
         """Whether the table already holds the load that `mark` names."""
         return mark is not None and self._manifest(table).marks.get(mark.writer) == mark.step
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later loads do not change the returned rows."""
+    def folders(self, table: Table) -> list[str]:
+        """The folders that hold the table's files now."""
         manifest = self._manifest(table)
         if manifest.version == 0:
             raise FileNotFoundError(f"{table.layer}.{table.name} is not stored in {self.root}")
-        if not manifest.folders:
+        return [f"{self._home(table)}/{folder}" for folder in manifest.folders]
+
+    def read(self, table: Table) -> DataFrame:
+        """The table as it is now. Later loads do not change the returned rows."""
+        folders = self.folders(table)
+        if not folders:
             nulls = ", ".join(f"NULL AS {name}" for name in table.columns)
             return table.conform(self.spark.sql(f"SELECT {nulls} WHERE false"))
-        home = self._home(table)
-        reader = self.spark.read.schema(table.ddl).option("basePath", home)
-        rows = reader.parquet(*(f"{home}/{folder}" for folder in manifest.folders))
+        reader = self.spark.read.schema(table.ddl).options(**_FORMAT_OPTIONS[table.file_format])
+        rows = reader.load(folders, table.file_format, basePath=self._home(table))
         return rows.selectExpr(*table.columns)
 
     def highest(self, table: Table, column: str) -> int:
@@ -76,11 +83,23 @@ class Warehouse:
             return 0
         return self.read(table).agg(F.max(column)).first()[0] or 0
 
+    def create(self, table: Table) -> None:
+        """Make the table exist, empty, unless it does already."""
+        before = self._manifest(table)
+        if before.version == 0:
+            self._publish(table, before, [], None)
+
     def replace(self, table: Table, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return the table."""
         before = self._manifest(table)
         return self._publish(table, before, self._write(table, before, rows, last_id=0), mark)
 
+    def rebuild(
+        self, table: Table, compute: Callable[[], DataFrame], mark: Mark | None = None
+    ) -> DataFrame:
+        """Replace the table by `compute()` unless it already carries `mark`, and return the table."""
+        return self.read(table) if self.is_done(table, mark) else self.replace(table, compute(), mark)
+
     def append(self, table: Table, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
         """Add `rows` without rewriting the stored ones, and return the table."""
         return self.replace_partitions(table, rows, (), mark)
@@ -114,7 +133,8 @@ class Warehouse:
         if table.serial:
             # Drawn after the last shuffle, so that a retried task cannot repeat another's ids.
             rows = rows.withColumn(table.serial, F.monotonically_increasing_id() + last_id + 1)
-        table.conform(rows).write.parquet(path, partitionBy=table.partition_by)
+        writer = table.conform(rows).write.options(**_FORMAT_OPTIONS[table.file_format])
+        writer.save(path, table.file_format, partitionBy=table.partition_by)
         if not table.partition_by:
             return [load]
         entries = Folder(self.spark, path).names()

@@ -9,6 +9,7 @@ from epimart.concurrency import run_together
 from epimart.operators.merge import absent_from
 from epimart.operators.ordering import with_row_numbers
 from epimart.operators.picking import smallest_per_key
+from epimart.operators.rows import literal_rows
 from epimart.rules import REPORTING_YEARS
 from epimart.sources.scratch import stage
 from epimart.sources.warehouse import Mark, Warehouse
@@ -28,7 +29,7 @@ from epimart.vocabulary import (
 )
 
 # The four members of the demography dimension and their ids.
-DEMOGRAPHY_IDS = {(MALE, ADULT): 1, (FEMALE, ADULT): 2, (MALE, CHILD): 3, (FEMALE, CHILD): 4}
+DEMOGRAPHY = ((1, MALE, ADULT), (2, FEMALE, ADULT), (3, MALE, CHILD), (4, FEMALE, CHILD))
 
 
 def region_members(cases: DataFrame) -> DataFrame:
@@ -57,8 +58,7 @@ def time_members(cases: DataFrame, first_year: int = REPORTING_YEARS.first) -> D
 
 def demography_members(spark: SparkSession) -> DataFrame:
     """Each sex as adults and as children."""
-    rows = ", ".join(f"({key}, '{sex}', '{age}')" for (sex, age), key in DEMOGRAPHY_IDS.items())
-    return spark.sql(f"VALUES {rows}").toDF(*DIM_DEMOGRAPHY.columns)
+    return literal_rows(spark, DEMOGRAPHY, DIM_DEMOGRAPHY.ddl)
 
 
 def load_regions(warehouse: Warehouse, cases: DataFrame, mark: Mark | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """The fact table: adult rows with six measures, and child rows with cases only."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,35 +36,61 @@ def load_star(
     `allocated_cells`. Its schema is the same, so all marts run on either kind.
     """
     load_dimensions(warehouse, raw.read(RAW_CASES), mark)
-    if not warehouse.is_done(FACT, mark):
-        rows = with_dimension_ids(warehouse, allocated_cells(raw)) if allocate else fact_rows(warehouse, raw)
-        warehouse.replace(FACT, rows, mark)
+    rows = allocated_fact_rows if allocate else fact_rows
+    warehouse.rebuild(FACT, partial(rows, warehouse, raw), mark)
+
+
+def fact_rows(warehouse: Warehouse, raw: TableSource) -> DataFrame:
+    """The rows of the standard fact, with the ids of the warehouse's dimensions."""
+    return expanded(warehouse, adult_rows(raw).unionByName(child_rows(raw)))
 
 
-def fact_rows(warehouse: Warehouse, raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
-    """The rows of the standard fact, with the ids of the warehouse's dimensions.
+def adult_rows(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
+    """The distinct adult rows, each with its number of `copies`.
 
-    A case report gives an adult row for each combination of matching reports in the five care
-    tables, with 0 where there is none. A child report gives a row for each sex. Suspects, deaths
-    and children have no sex, so both sexes carry them in full.
+    A case report gives a row for each combination of matching reports in the five care tables,
+    with 0 where there is none. Suspects and deaths have no sex, so both sexes carry them in full.
 
-    Equal reports go through the joins as one row with a number of copies, and are only multiplied
-    at the end. However many rows a key has, the joins see one for each distinct count.
+    Equal reports go through the joins as one row. However many reports a key has, the joins see
+    only one for each distinct count.
     """
-    adults = _distinct_counts(raw, RAW_CASES, CASES, years)
+    rows = _distinct_counts(raw, RAW_CASES, CASES, years)
     for table, measure in CARE_MEASURES.items():
-        adults = adults.join(_distinct_counts(raw, table, measure, years), REPORT_KEY, "left")
-    combinations = " * ".join(f"coalesce(copies_{measure}, 1)" for measure in MEASURES)
-    adults = adults.selectExpr(*REPORT_KEY, f"'{ADULT}' AS {AGE}", *MEASURES, f"{combinations} AS copies")
-    children = _distinct_counts(raw, RAW_CHILDREN, CASES, years).selectExpr(
-        *REPORT_KEY, f"'{CHILD}' AS {AGE}", CASES, f"copies_{CASES} AS copies"
+        rows = rows.join(_distinct_counts(raw, table, measure, years), REPORT_KEY, "left")
+    return rows.selectExpr(
+        *REPORT_KEY,
+        f"'{ADULT}' AS {AGE}",
+        *(f"coalesce({measure}, 0) AS {measure}" for measure in MEASURES),
+        " * ".join(f"coalesce(copies_{measure}, 1)" for measure in MEASURES) + " AS copies",
+    )
+
+
+def child_rows(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
+    """The distinct child rows, each with its number of `copies`.
+
+    A child report has no sex, so it gives a row with its full count for each. It has no outcomes.
+    """
+    return _distinct_counts(raw, RAW_CHILDREN, CASES, years).selectExpr(
+        *REPORT_KEY,
+        f"'{CHILD}' AS {AGE}",
+        *(measure if measure == CASES else f"0 AS {measure}" for measure in MEASURES),
+        f"copies_{CASES} AS copies",
     )
-    distinct = adults.unionByName(children, allowMissingColumns=True).fillna(0, MEASURES)
-    return repeat_rows(stage(with_dimension_ids(warehouse, distinct)), "copies")
+
+
+def expanded(warehouse: Warehouse, distinct_rows: DataFrame) -> DataFrame:
+    """Every copy of the `adult_rows` or `child_rows` that have members in all three dimensions."""
+    identified = with_dimension_ids(warehouse, distinct_rows).drop(*REPORT_KEY, AGE)
+    return repeat_rows(stage(identified), "copies")
+
+
+def allocated_fact_rows(warehouse: Warehouse, raw: TableSource) -> DataFrame:
+    """The rows of the fact that counts every report once, with the warehouse's dimension ids."""
+    return with_dimension_ids(warehouse, allocated_cells(raw))
 
 
 def with_dimension_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Replace code, year, sex and age group by dimension ids. Rows without a member are dropped.
+    """Add the ids for code, year, sex and age group. Rows without a member are dropped.
 
     The region dimension grows with the data, so whether to broadcast is left to Spark.
     """
@@ -70,7 +98,6 @@ def with_dimension_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         rows.join(warehouse.read(DIM_TIME).select(YEAR, "waktu_id"), YEAR)
         .join(warehouse.read(DIM_DEMOGRAPHY), [SEX, AGE])
         .join(warehouse.read(DIM_REGION).select(CODE, "wilayah_id"), CODE)
-        .drop(*REPORT_KEY, AGE)
     )
 
 

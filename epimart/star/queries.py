@@ -1,13 +1,15 @@
 """Star loads as one-off queries: each reads a folder of raw tables into a temporary warehouse."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.sources.raw import ParquetSource
 from epimart.sources.warehouse import Warehouse
-from epimart.star.dimensions import load_regions, load_years
-from epimart.star.fact import load_star
+from epimart.star.dimensions import load_dimensions, load_regions, load_years
+from epimart.star.fact import adult_rows, child_rows, expanded, load_star
 from epimart.star.stored import stored_facts
-from epimart.tables import RAW_CASES
+from epimart.tables import FACT, RAW_CASES
 from epimart.vocabulary import AGE, CODE, MEASURES, SEX, YEAR
 
 FACT_COLUMNS = (CODE, YEAR, SEX, AGE, *MEASURES)
@@ -30,8 +32,25 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_facts(warehouse).select(*FACT_COLUMNS)
 
 
+def fact_adult(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a star of the adult rows alone and return them."""
+    return _partial_fact(ParquetSource(spark, data_dir), adult_rows)
+
+
+def fact_child(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a star of the child rows alone and return them."""
+    return _partial_fact(ParquetSource(spark, data_dir), child_rows)
+
+
 def fact_load_allocated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a star that counts every report once and return every fact row."""
     warehouse = Warehouse.temporary(spark)
     load_star(warehouse, ParquetSource(spark, data_dir), allocate=True)
     return stored_facts(warehouse).select(*FACT_COLUMNS)
+
+
+def _partial_fact(raw: ParquetSource, rows_of: Callable[[ParquetSource], DataFrame]) -> DataFrame:
+    warehouse = Warehouse.temporary(raw.spark)
+    load_dimensions(warehouse, raw.read(RAW_CASES))
+    warehouse.replace(FACT, expanded(warehouse, rows_of(raw)))
+    return stored_facts(warehouse).select(*FACT_COLUMNS)

@@ -6,28 +6,34 @@ from pyspark.sql import functions as F
 from epimart.operators.rows import sums
 from epimart.sources.warehouse import Warehouse
 from epimart.star.cells import CELL_LABELS
-from epimart.tables import DIM_DEMOGRAPHY, DIM_REGION, FACT
+from epimart.tables import DIM_DEMOGRAPHY, DIM_REGION, FACT, Table
 from epimart.vocabulary import MEASURES, YEAR
 
+_ID_COLUMNS = {DIM_REGION: "wilayah_id", DIM_DEMOGRAPHY: "demografi_id"}
+
 
 def stored_facts(warehouse: Warehouse) -> DataFrame:
     """Every fact row, with its region, year, sex and age group beside the ids."""
-    return _labelled(warehouse, warehouse.read(FACT))
+    return _labelled(warehouse, warehouse.read(FACT), DIM_REGION, DIM_DEMOGRAPHY)
 
 
-def stored_cells(warehouse: Warehouse) -> DataFrame:
-    """The fact added up per cell: its labels, `fact_rows` and the six measures.
+def stored_totals(warehouse: Warehouse, *dimensions: Table) -> DataFrame:
+    """`fact_rows` and the six measures per year and member of the given dimensions.
 
     Adding up comes first, so that a region with very many rows is small by the time it is joined.
     """
-    by_ids = warehouse.read(FACT).groupBy("wilayah_id", "waktu_id", "demografi_id")
+    by_ids = warehouse.read(FACT).groupBy("waktu_id", *(_ID_COLUMNS[each] for each in dimensions))
     totals = by_ids.agg(F.count("*").alias("fact_rows"), *sums(*MEASURES))
-    return _labelled(warehouse, totals).selectExpr(*CELL_LABELS, "fact_rows", *MEASURES)
+    return _labelled(warehouse, totals, *dimensions)
+
+
+def stored_cells(warehouse: Warehouse) -> DataFrame:
+    """The stored fact as cell totals, in the shape that `report_cells` gives them."""
+    totals = stored_totals(warehouse, DIM_REGION, DIM_DEMOGRAPHY)
+    return totals.selectExpr(*CELL_LABELS, "fact_rows", *MEASURES)
 
 
-def _labelled(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    return (
-        rows.join(warehouse.read(DIM_REGION), "wilayah_id")
-        .join(warehouse.read(DIM_DEMOGRAPHY), "demografi_id")
-        .withColumn(YEAR, F.col("waktu_id").cast("int"))
-    )
+def _labelled(warehouse: Warehouse, rows: DataFrame, *dimensions: Table) -> DataFrame:
+    for dimension in dimensions:
+        rows = rows.join(warehouse.read(dimension), _ID_COLUMNS[dimension])
+    return rows.withColumn(YEAR, F.col("waktu_id").cast("int"))

@@ -46,6 +46,7 @@ class Table:
             entry: they default to the time of the load.
         partition_by: the column, if any, whose values are stored in separate folders.
         serial: the column, if any, that gets an unused positive id when a row is stored.
+        file_format: "parquet", or "csv" for a table that is handed to people.
     """
 
     layer: str
@@ -54,6 +55,7 @@ class Table:
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
     serial: str | None = None
+    file_format: str = "parquet"
 
     @property
     def ddl(self) -> str:
