@@ -1,0 +1,27 @@
+"""Every table that a warehouse can hold, for tools that address tables by name."""
+
+from epimart.dashboard.filters import FILTER_TOTALS
+from epimart.ingest.deliveries import REJECTED_LINES
+from epimart.plans.inspection import QUALITY_REPORTS
+from epimart.quality.keys import DROPPED_CASES
+from epimart.releases.cases import KEYLESS_RELEASE_ROWS
+from epimart.streaming.deliveries import DELIVERY_MONITOR
+from epimart.streaming.reports import DISEASE_TOTALS, LATEST_TREATED, REGION_TOTALS, RISK_ALERTS
+from epimart.tables import MART_TABLES, RAW_TABLES, STAR_TABLES, TREND_MART
+
+ALL_TABLES = (
+    *RAW_TABLES,
+    *STAR_TABLES,
+    *MART_TABLES,
+    TREND_MART,
+    FILTER_TOTALS,
+    *QUALITY_REPORTS,
+    REJECTED_LINES,
+    DROPPED_CASES,
+    KEYLESS_RELEASE_ROWS,
+    DELIVERY_MONITOR,
+    REGION_TOTALS,
+    LATEST_TREATED,
+    RISK_ALERTS,
+    DISEASE_TOTALS,
+)

@@ -9,13 +9,14 @@ from epimart.marts.trend import year_before
 from epimart.operators.ordering import histogram, running_totals, with_rank
 from epimart.operators.rows import sum_by, sums
 from epimart.sources.scratch import stage
+from epimart.star.cells import regional_totals
 from epimart.vocabulary import CASES, CODE, DEATHS, MEASURES, PROVINCE, RECOVERED, TOTAL_CASES, YEAR
 
 
 def headline_figures(cells: DataFrame) -> DataFrame:
     """Regions, the six measures and the two outcome rates for each year and for ALL years."""
     totals = (
-        sum_by(cells, [CODE, YEAR], *MEASURES)
+        regional_totals(cells)
         .rollup(YEAR)
         .agg(F.count_distinct(CODE).alias("regions"), *sums(*MEASURES))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epimart.dashboard import demographics, diseases, filters, overview, regional, risk
 from epimart.dashboard.recommendations import recommendations
 from epimart.insights.reports import cascade_counts
-from epimart.marts.queries import read_cells, read_region_years
+from epimart.marts.queries import read_cells, read_region_years, read_totals
 from epimart.sources.raw import ParquetSource
 from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import region_members
@@ -16,7 +16,7 @@ from epimart.tables import RAW_CASES, RAW_DISEASES
 
 def dash_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six measures and the outcome rates, per year and overall."""
-    return overview.headline_figures(read_cells(spark, data_dir))
+    return overview.headline_figures(read_totals(spark, data_dir))
 
 
 def dash_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +46,12 @@ def dash_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_priority_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions in four quadrants of case load against treatment success."""
-    return regional.priority_matrix(read_cells(spark, data_dir))
+    return regional.priority_matrix(read_totals(spark, data_dir))
 
 
 def dash_urban_rural(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities against regencies in each year."""
-    return regional.urban_rural(read_cells(spark, data_dir))
+    return regional.urban_rural(read_totals(spark, data_dir))
 
 
 def dash_child_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def dash_slice(
     regions: Collection[str] | None = None,
 ) -> DataFrame:
     """Each region's figures within a selection. A filter of None keeps everything."""
-    selected = filters.select_cells(read_cells(spark, data_dir), years, provinces, regions)
+    selected = filters.select_cells(read_totals(spark, data_dir), years, provinces, regions)
     return filters.selection_figures(selected)
 
 

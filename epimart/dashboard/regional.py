@@ -14,6 +14,7 @@ from epimart.marts.demographic import adults
 from epimart.operators.quantiles import exact_quantiles
 from epimart.operators.rows import sum_by, sums
 from epimart.sources.scratch import stage
+from epimart.star.cells import regional_totals
 from epimart.vocabulary import (
     CASES,
     CODE,
@@ -99,7 +100,7 @@ def priority_matrix(cells: DataFrame) -> DataFrame:
 def urban_rural(cells: DataFrame) -> DataFrame:
     """Regions, cases and outcomes of cities and of regencies in each year."""
     totals = (
-        sum_by(cells, [CODE, NAME, YEAR], CASES, RECOVERED, DEATHS)
+        regional_totals(cells)
         .groupBy(YEAR, area_type(NAME).alias("area_type"))
         .agg(F.count("*").alias("regions"), *sums(RECOVERED, DEATHS, total_kasus=CASES))
     )

@@ -2,8 +2,8 @@
 WITH split AS (
     SELECT *,
         CASE WHEN target_table IN ('raw_suspects', 'raw_deaths', 'raw_children', 'raw_case_totals') THEN 8
-            WHEN target_table IN ('raw_cases', 'raw_treated', 'raw_recovered', 'raw_successes', 'raw_diseases')
-            THEN 9 END AS width,
+            WHEN target_table IN ('raw_cases', 'raw_treated', 'raw_recovered', 'raw_successes',
+                'raw_diseases') THEN 9 END AS width,
         regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+') AS well_quoted,
         [
             nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')

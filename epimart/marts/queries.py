@@ -1,6 +1,6 @@
 """The marts as one-off queries over a folder of raw tables.
 
-Each mart is computed from cell totals, without building the fact, stored in a temporary warehouse
+Each mart is computed from totals, without building the fact, stored in a temporary warehouse
 and returned as read back.
 """
 
@@ -12,7 +12,7 @@ from epimart.marts.regional import high_burden_mart, region_mart, region_years
 from epimart.marts.trend import trend_mart
 from epimart.sources.raw import ParquetSource
 from epimart.sources.warehouse import Warehouse
-from epimart.star.cells import report_cells
+from epimart.star.cells import report_cells, report_totals
 from epimart.tables import (
     AGE_MART,
     AUDIT_COLUMNS,
@@ -30,9 +30,14 @@ def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_cells(ParquetSource(spark, data_dir))
 
 
+def read_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional totals of a folder of raw tables."""
+    return report_totals(ParquetSource(spark, data_dir))
+
+
 def read_region_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unranked rows of the regional mart for a folder of raw tables."""
-    return region_years(read_cells(spark, data_dir))
+    return region_years(read_totals(spark, data_dir))
 
 
 def mart_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +57,8 @@ def mart_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline indicators."""
-    cells = read_cells(spark, data_dir)
-    return _stored(KPI_MART, kpi_mart(cells, region_years(cells)))
+    totals = read_totals(spark, data_dir)
+    return _stored(KPI_MART, kpi_mart(totals, region_years(totals)))
 
 
 def mart_kpi_achievement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from epimart.functions.conditions import classify
 from epimart.functions.rates import exact_percent
 from epimart.operators.ordering import with_rank, with_row_numbers
-from epimart.operators.rows import sum_by
 from epimart.rules import BURDEN_TIERS, MART_FIRST_YEAR, MART_MIN_CASES, REPORT_YEAR, BurdenTiers
 from epimart.sources.scratch import stage
+from epimart.star.cells import REGION_YEAR_LABELS, regional_totals
 from epimart.vocabulary import (
     CASES,
     CODE,
     DEATHS,
     MORTALITY_RATE,
     NAME,
-    PROVINCE,
     RANK,
     RECOVERED,
     RECOVERY_RATE,
@@ -39,12 +38,12 @@ def region_years(
 ) -> DataFrame:
     """Cases, recoveries, deaths and their rates for each region and year with enough cases.
 
-    These are the mart's rows before they are ranked and numbered, which most reports do not need.
+    Takes cells or regional totals, and gives the mart's rows before they are ranked and numbered.
     Children count among the cases although no outcomes are reported for them. Rates are not capped.
     """
-    counted = cells.where(f"{CASES} > 0 AND {YEAR} >= {first_year}")
-    totals = sum_by(counted, [CODE, NAME, PROVINCE, YEAR], **OUTCOME_TOTALS)
-    return totals.where(F.col(TOTAL_CASES) > min_cases).withColumns(
+    totals = regional_totals(cells).where(f"{CASES} > {min_cases} AND {YEAR} >= {first_year}")
+    renamed = (f"{measure} AS {total}" for total, measure in OUTCOME_TOTALS.items())
+    return totals.selectExpr(*REGION_YEAR_LABELS, *renamed).withColumns(
         {
             RECOVERY_RATE: exact_percent(TOTAL_RECOVERED, TOTAL_CASES),
             MORTALITY_RATE: exact_percent(TOTAL_DEATHS, TOTAL_CASES),

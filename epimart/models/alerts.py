@@ -1,7 +1,7 @@
 """Predicting which regions will be under an alert next year."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,7 +73,8 @@ def _fitted_probability(training: DataFrame, features: list[str]) -> Column:
         return F.col("alerted_share")
     labelled = training.withColumn("label", F.col("alerted_next").cast("double"))
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
-    model = LogisticRegression(regParam=0.01, tol=1e-5).fit(vectors)
+    # With so few features, reweighted least squares needs far fewer passes than gradient descent.
+    model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-4).fit(vectors)
     terms = (
         F.col(name) * round(float(weight), _COEFFICIENT_PLACES)
         for name, weight in zip(features, model.coefficients.toArray())

@@ -10,7 +10,8 @@ WITH regions AS (
 ), pooled AS (
     SELECT *, sum(d) OVER peers / sum(n) OVER peers AS m FROM regions WINDOW peers AS (PARTITION BY tahun)
 ), spread AS (
-    SELECT *, greatest(sum(n * (d / n - m) ** 2) OVER peers / sum(n) OVER peers - m / avg(n) OVER peers, 0) AS a
+    SELECT *, sum(n * (d / n - m) ** 2) OVER peers / sum(n) OVER peers AS v,
+        greatest(v - m / avg(n) OVER peers, 0) AS a
     FROM pooled
     WINDOW peers AS (PARTITION BY tahun)
 )

@@ -9,7 +9,6 @@ from statistics import median
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.functions.conditions import or_zero
 from epimart.functions.numbers import clipped, lookup, stable_mean
 from epimart.marts.trend import year_before
 from epimart.rules import HELD_OUT_YEAR

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_FEW_COPIES = 32
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str) -> DataFrame:
     """A few given rows as a table inside the plan, which needs no Python worker to be read."""
@@ -42,14 +44,14 @@ def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     return rows.withColumn("_summary", packed).select(*rows.columns, "_summary.*")
 
 
-def repeat_rows(rows: DataFrame, copies: str, per_slice: int = 4096) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, per_slice: int = 65536) -> DataFrame:
     """Each row as many times as its positive `copies` column says, without that column.
 
-    A row with more than `per_slice` copies is first cut into slices that are spread over the
-    cluster, so that no task has to write a large group of copies alone. Reads `rows` twice.
+    A row with more than a few copies is first cut into slices that are spread over the cluster,
+    so that no task has to write a large group of copies alone. Reads `rows` twice.
     """
     wanted = F.col(copies)
-    few, many = rows.where(wanted <= per_slice), rows.where(wanted > per_slice)
+    few, many = rows.where(wanted <= _FEW_COPIES), rows.where(wanted > _FEW_COPIES)
     starts = F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(per_slice)))
     slices = (
         many.withColumn("_start", starts)

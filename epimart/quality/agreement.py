@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epimart.functions.text import folded
 from epimart.operators.rows import sum_by
 from epimart.sources.raw import TableSource, countable, stacked_reports, table_total
-from epimart.star.cells import MEASURE_SOURCES, allocated_total, cell_tallies, replicated_total
+from epimart.star.cells import MEASURE_SOURCES, Cell, of_known_members, report_tallies
 from epimart.tables import (
     FACT_SOURCES,
     RAW_CASE_TOTALS,
@@ -18,7 +18,7 @@ from epimart.tables import (
     RAW_SUCCESSES,
     RAW_TREATED,
 )
-from epimart.vocabulary import AGE, CATEGORY, CODE, COUNT, MEASURES, SEX, SEXES, TUBERCULOSIS, YEAR
+from epimart.vocabulary import CATEGORY, CODE, COUNT, SEX, SEXES, TUBERCULOSIS, YEAR
 
 # The stages of care in order. None should count more people than the one before it.
 CARE_STAGES = {
@@ -35,18 +35,19 @@ def measure_totals(raw: TableSource) -> DataFrame:
     The allocated fact counts each report that reaches the fact exactly once. What the raw table
     has beyond that is lost, and what the standard fact has beyond it is counted too often.
     """
-    per_age_group = cell_tallies(raw).groupBy(YEAR, AGE).agg(
-        *(F.expr(f"sum({allocated_total(measure)}) AS once_{measure}") for measure in MEASURES),
-        *(F.expr(f"sum({replicated_total(measure)}) AS {measure}") for measure in MEASURES),
-    )
-    feeds = [
-        f"'{age}', '{table.name}', once_{measure}, {measure}"
+    cells_fed = {
+        table.name: (measure, [Cell(sex, age) for sex in SEXES])
         for age, sources in MEASURE_SOURCES.items()
         for measure, table in sources.items()
-    ]
-    loaded = per_age_group.selectExpr(
-        YEAR, AGE, f"stack({len(feeds)}, {', '.join(feeds)}) AS (fed, table_name, once, fact_total)"
-    ).where(F.col("fed") == F.col(AGE))
+    }
+    figures = ", ".join(
+        f"struct('{name}' AS table_name,"
+        f" sum({' + '.join(cell.allocated(measure) for cell in cells)}) AS once,"
+        f" sum({' + '.join(cell.replicated(measure) for cell in cells)}) AS fact_total)"
+        for name, (measure, cells) in cells_fed.items()
+    )
+    per_year = of_known_members(report_tallies(raw), raw).groupBy(YEAR)
+    loaded = per_year.agg(F.expr(f"array({figures}) AS tables")).selectExpr(YEAR, "inline(tables)")
     reported = sum_by(countable(stacked_reports(raw, FACT_SOURCES)), ["table_name", YEAR], raw_total=COUNT)
     return (
         reported.join(loaded, ["table_name", YEAR], "left")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epimart.marts.queries import read_cells, read_region_years
+from epimart.marts.queries import read_region_years, read_totals
 from epimart.quality import agreement, checks, coverage, history, keys, sketches
 from epimart.sources.raw import ParquetSource, yearly_totals
 from epimart.sources.warehouse import Warehouse
@@ -18,7 +18,7 @@ def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region names with more outcomes than cases, or with none."""
-    return checks.consistency(read_cells(spark, data_dir))
+    return checks.consistency(read_totals(spark, data_dir))
 
 
 def dq_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

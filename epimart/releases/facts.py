@@ -15,7 +15,7 @@ from epimart.sources.raw import countable, stacked_reports
 from epimart.sources.scratch import stage
 from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import load_dimensions, region_members
-from epimart.star.fact import REPORT_KEY, fact_rows, with_dimension_ids
+from epimart.star.fact import REPORT_KEY, distinct_rows, expanded, with_dimension_ids
 from epimart.star.stored import stored_totals
 from epimart.tables import DIM_REGION, FACT, RAW_CASES, RAW_CHILDREN, REGION_MART, Table
 from epimart.vocabulary import ADULT, AGE, CASES, CODE, YEAR
@@ -36,11 +36,12 @@ def append_new_cases(warehouse: Warehouse, release: DataFrame) -> None:
     warehouse.append(FACT, reports.join(new_keys, REPORT_KEY))
 
 
-def apply_release(warehouse: Warehouse, release: DataFrame) -> list[int]:
+def apply_release(warehouse: Warehouse, release: DataFrame, allocate: bool = False) -> list[int]:
     """Revise the stored cases, fact and regional mart, and return the years that were rebuilt.
 
     The files of other years are not touched. Rebuilt mart rows get new ids. The case reports are
     stored last: until then a restart finds the same years affected, and repeats the work.
+    `allocate` must be what the star was loaded with.
     """
     revised, years, _ = run_together(
         warehouse.spark,
@@ -49,8 +50,8 @@ def apply_release(warehouse: Warehouse, release: DataFrame) -> list[int]:
         partial(load_dimensions, warehouse, release),
     )
     if years:
-        facts = fact_rows(warehouse, _RevisedYears(warehouse, revised, years))
-        warehouse.replace_partitions(FACT, facts, years)
+        distinct = distinct_rows(_RevisedYears(warehouse, revised, years), allocate)
+        warehouse.replace_partitions(FACT, expanded(warehouse, distinct), years)
         yearly = region_years(stored_totals(warehouse, DIM_REGION).where(F.col(YEAR).isin(years)))
         mart = region_mart(yearly, last_id=warehouse.highest(REGION_MART, "region_id"))
         warehouse.replace_partitions(REGION_MART, mart, years)

@@ -8,6 +8,10 @@ from epimart.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A table of at most this many bytes is one task's work anyway. Saying so spares every later
+# grouping and window its shuffle, which would cost more than the work itself.
+_TOO_SMALL_TO_SPLIT = 2 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for intermediate data.
@@ -36,6 +40,8 @@ def stage(rows: DataFrame) -> DataFrame:
     do while that side of the join ends in an aggregation.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark).path}/rows"
+    folder = scratch_folder(spark)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    return staged.coalesce(1) if folder.size() <= _TOO_SMALL_TO_SPLIT else staged

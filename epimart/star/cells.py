@@ -1,7 +1,8 @@
-"""Cell totals: the fact added up per region, year, sex and age group.
+"""Totals of the fact, computed straight from the raw reports without building it.
 
-Every mart and dashboard table starts from cells. They can be read from a stored star
-(`epimart.star.stored`), or computed here straight from the raw reports, with equal results.
+Marts and dashboard tables start from *cells*, the fact added up per region, year, sex and age
+group, or from *regional totals*, the same per region and year. `epimart.star.stored` gives both
+from a stored star, with equal results.
 
 The fact has a row for every combination of matching reports, so repeated keys multiply. Its
 totals follow without forming those rows: a report's count appears once for each combination of
@@ -10,9 +11,13 @@ and one aggregation over the union of the seven tables gives them all. A key wit
 reports collapses on the map side.
 """
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epimart.operators.rows import sum_by
 from epimart.rules import REPORTING_YEARS, YearRange
 from epimart.sources.raw import TableSource, countable, stacked_reports
 from epimart.star.dimensions import region_members
@@ -25,7 +30,6 @@ from epimart.vocabulary import (
     CHILD,
     CODE,
     COUNT,
-    FEMALE,
     MALE,
     MEASURES,
     NAME,
@@ -35,7 +39,8 @@ from epimart.vocabulary import (
     YEAR,
 )
 
-CELL_LABELS = (CODE, NAME, PROVINCE, YEAR, SEX, AGE)
+REGION_YEAR_LABELS = (CODE, NAME, PROVINCE, YEAR)
+CELL_LABELS = (*REGION_YEAR_LABELS, SEX, AGE)
 
 # For each age group, the table behind each measure that it has.
 MEASURE_SOURCES = {
@@ -44,95 +49,110 @@ MEASURE_SOURCES = {
 }
 
 
+class Cell(NamedTuple):
+    """One sex and age group. The methods give SQL for its figures over a row of `report_tallies`."""
+
+    sex: str
+    age: str
+
+    def combinations(self, without: str | None = None) -> str:
+        """The number of fact rows, or of those that each report of the measure `without` is in."""
+        others = (table for measure, table in MEASURE_SOURCES[self.age].items() if measure != without)
+        return " * ".join(f"reports_{_feed(table, self.sex)}" for table in others) or "1"
+
+    def replicated(self, measure: str) -> str:
+        """The measure's total in the standard fact."""
+        table = MEASURE_SOURCES[self.age].get(measure)
+        return f"{_feed(table, self.sex)} * {self.combinations(without=measure)}" if table else "0L"
+
+    def allocated(self, measure: str) -> str:
+        """The measure with each report counted once. Males get the odd one of a halved count."""
+        sources = MEASURE_SOURCES[self.age]
+        if measure not in sources:
+            return "0L"
+        has_cases = {sex: f"reports_{_feed(sources[CASES], sex)} > 0" for sex in SEXES}
+        total = _feed(sources[measure], self.sex)
+        if not sources[measure].category:
+            half = f"({total} + {int(self.sex == MALE)}) DIV 2"
+            total = f"if({' AND '.join(has_cases.values())}, {half}, {total})"
+        return f"if({has_cases[self.sex]}, {total}, 0L)"
+
+
+CELLS = tuple(Cell(sex, age) for age in MEASURE_SOURCES for sex in SEXES)
+
+
 def report_cells(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
     """The cells of the standard fact: their labels, `fact_rows` and the six measures.
 
     Suspects, deaths and children are reported without a sex, and count in full for both sexes.
     """
-    measures = (f"{replicated_total(measure)} AS {measure}" for measure in MEASURES)
-    return cell_tallies(raw, years).selectExpr(*CELL_LABELS, "fact_rows", *measures)
+    tallies = of_known_members(report_tallies(raw, years), raw, years)
+    return _per_cell(tallies, REGION_YEAR_LABELS, Cell.replicated)
 
 
-def allocated_cells(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
-    """The cells of a fact that counts every report once, so that it keeps the raw totals.
+def allocated_rows(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
+    """One row per code, year, sex and age group, counting every report once to keep the totals.
 
     Repeated keys add up instead of multiplying. A count without a sex is halved between the
     sexes, so those per-sex figures are allocations, not observations.
     """
-    measures = (f"{allocated_total(measure)} AS {measure}" for measure in MEASURES)
-    return cell_tallies(raw, years).selectExpr(*CELL_LABELS, "1L AS fact_rows", *measures)
+    return _per_cell(report_tallies(raw, years), (CODE, YEAR), Cell.allocated).drop("fact_rows")
 
 
-def cell_tallies(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
-    """One row per cell with what `replicated_total` and `allocated_total` need."""
-    cases = raw.read(RAW_CASES)
-    # At most one row for each of `years`, whatever the size of the table.
-    known_years = F.broadcast(cases.select(YEAR).where(F.col(YEAR).between(*years)).distinct())
-    cells = ", ".join(_cell(sex, age) for age in MEASURE_SOURCES for sex in SEXES)
-    combinations = " * ".join(f"greatest(reports_{measure}, 1)" for measure in MEASURES)
-    return (
-        _region_year_tallies(raw, years)
-        .join(known_years, YEAR)
-        .join(region_members(cases), CODE)
-        .selectExpr(CODE, NAME, PROVINCE, YEAR, f"inline(array({cells}))")
-        .where(f"reports_{CASES} > 0")
-        .selectExpr("*", f"{combinations} AS fact_rows")
+def report_totals(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
+    """The regional totals of the standard fact. They cost less than adding up its cells."""
+    totals = (
+        " + ".join(cell.replicated(measure) for cell in CELLS) + f" AS {measure}"
+        for measure in MEASURES
     )
+    summed = report_tallies(raw, years).selectExpr(CODE, YEAR, *totals).where(f"{CASES} > 0")
+    return of_known_members(summed, raw, years).selectExpr(*REGION_YEAR_LABELS, *MEASURES)
+
 
+def regional_totals(cells: DataFrame) -> DataFrame:
+    """Cells added up per region and year. Rows that are regional totals already pass unchanged."""
+    return sum_by(cells, REGION_YEAR_LABELS, *MEASURES) if SEX in cells.columns else cells
 
-def replicated_total(measure: str) -> str:
-    """SQL over `cell_tallies` for a measure's total in the standard fact."""
-    return f"{measure} * (fact_rows DIV greatest(reports_{measure}, 1))"
-
-
-def allocated_total(measure: str) -> str:
-    """SQL over `cell_tallies` for a measure counted once. Males get the odd one of a halved count."""
-    sexless = [
-        f"{AGE} = '{age}'"
-        for age, sources in MEASURE_SOURCES.items()
-        if measure in sources and not sources[measure].category
-    ]
-    if not sexless:
-        return measure
-    half = f"({measure} + if({SEX} = '{MALE}', 1, 0)) DIV 2"
-    return f"if(both_sexes AND ({' OR '.join(sexless)}), {half}, {measure})"
-
-
-def _region_year_tallies(raw: TableSource, years: YearRange) -> DataFrame:
-    """Per region code and year, the number and the sum of the reports of each feed."""
-    conditions = {
-        _feed(table, sex): f"table_name = '{table.name}'"
-        + (f" AND {CATEGORY} = '{sex}'" if table.category else "")
-        for table in FACT_SOURCES
-        for sex in SEXES
-    }
+
+def report_tallies(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
+    """Per region code and year, the number and the sum of the reports of each table and sex.
+
+    A care table without a report counts as having one report of 0, as it does in the fact.
+    """
+    feeds = {_feed(table, sex): (table, sex) for table in FACT_SOURCES for sex in SEXES}
+    slots, tallies = [], []
     # Text is compared once per row, to find its slot; the aggregates only compare integers.
-    slots = " ".join(f"WHEN {test} THEN {slot}" for slot, test in enumerate(conditions.values()))
-    tallies = [
-        F.expr(tally)
-        for slot, feed in enumerate(conditions)
-        for tally in (
-            f"count_if(slot = {slot}) AS reports_{feed}",
-            f"sum(if(slot = {slot}, {COUNT}, 0)) AS {feed}",
-        )
-    ]
+    for slot, (feed, (table, sex)) in enumerate(feeds.items()):
+        of_sex = f" AND {CATEGORY} = '{sex}'" if table.category else ""
+        slots.append(f"WHEN table_name = '{table.name}'{of_sex} THEN {slot}")
+        tallies += [
+            f"greatest(sum(if(slot = {slot}, 1L, 0L)), {int(table in CARE_MEASURES)}) AS reports_{feed}",
+            f"coalesce(sum(if(slot = {slot}, {COUNT}, 0L)), 0) AS {feed}",
+        ]
     reports = countable(stacked_reports(raw, FACT_SOURCES), years=years)
-    slotted = reports.selectExpr(CODE, YEAR, COUNT, f"CASE {slots} ELSE -1 END AS slot")
-    return slotted.groupBy(CODE, YEAR).agg(*tallies)
+    slotted = reports.selectExpr(CODE, YEAR, COUNT, f"CASE {' '.join(slots)} ELSE -1 END AS slot")
+    return slotted.groupBy(CODE, YEAR).agg(*map(F.expr, tallies))
+
+
+def of_known_members(rows: DataFrame, raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
+    """The rows whose region and year the dimensions would have, with the region's description."""
+    cases = raw.read(RAW_CASES)
+    reported = cases.where(f"{YEAR} BETWEEN {years.first} AND {years.last}").select(YEAR).distinct()
+    # At most one row for each of `years`, whatever the size of the table.
+    return rows.join(F.broadcast(reported), YEAR).join(region_members(cases), CODE)
+
+
+def _per_cell(tallies: DataFrame, labels: Sequence[str], total: Callable[[Cell, str], str]) -> DataFrame:
+    structs = (
+        f"struct('{cell.sex}' AS {SEX}, '{cell.age}' AS {AGE}, {cell.combinations()} AS fact_rows, "
+        + ", ".join(f"{total(cell, measure)} AS {measure}" for measure in MEASURES)
+        + ")"
+        for cell in CELLS
+    )
+    cells = tallies.selectExpr(*labels, f"inline(array({', '.join(structs)}))")
+    return cells.where("fact_rows > 0")
 
 
 def _feed(table: RawTable, sex: str) -> str:
     """A name for the reports of `table` that apply to one sex."""
     return f"{table.name}_{SEXES.index(sex)}" if table.category else table.name
-
-
-def _cell(sex: str, age: str) -> str:
-    """SQL for a struct of the region-year's tallies that apply to one sex and age group."""
-    sources = MEASURE_SOURCES[age]
-    male, female = (f"reports_{_feed(sources[CASES], each)}" for each in (MALE, FEMALE))
-    fields = [f"'{sex}' AS {SEX}", f"'{age}' AS {AGE}", f"{male} > 0 AND {female} > 0 AS both_sexes"]
-    for measure in MEASURES:
-        feed = _feed(sources[measure], sex) if measure in sources else None
-        reports, total = (f"reports_{feed}", feed) if feed else ("0L", "0L")
-        fields += [f"{reports} AS reports_{measure}", f"{total} AS {measure}"]
-    return f"struct({', '.join(fields)})"

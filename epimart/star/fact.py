@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epimart.concurrency import run_together
 from epimart.operators.rows import repeat_rows
 from epimart.rules import REPORTING_YEARS, YearRange
 from epimart.sources.raw import TableSource, countable
 from epimart.sources.scratch import stage
 from epimart.sources.warehouse import Mark, Warehouse
-from epimart.star.cells import allocated_cells
+from epimart.star.cells import allocated_rows
 from epimart.star.dimensions import load_dimensions
 from epimart.tables import (
     CARE_MEASURES,
@@ -33,16 +34,23 @@ def load_star(
     """Extend the dimensions, then replace the fact. Tables that carry `mark` are left alone.
 
     With `allocate` the fact has one row per cell and counts every report once; see
-    `allocated_cells`. Its schema is the same, so all marts run on either kind.
+    `allocated_rows`. Its schema is the same, so all marts run on either kind.
     """
-    load_dimensions(warehouse, raw.read(RAW_CASES), mark)
-    rows = allocated_fact_rows if allocate else fact_rows
-    warehouse.rebuild(FACT, partial(rows, warehouse, raw), mark)
+    if warehouse.is_done(FACT, mark):
+        return
+    distinct, _ = run_together(
+        warehouse.spark,
+        partial(distinct_rows, raw, allocate),
+        partial(load_dimensions, warehouse, raw.read(RAW_CASES), mark),
+    )
+    warehouse.replace(FACT, expanded(warehouse, distinct), mark)
 
 
-def fact_rows(warehouse: Warehouse, raw: TableSource) -> DataFrame:
-    """The rows of the standard fact, with the ids of the warehouse's dimensions."""
-    return expanded(warehouse, adult_rows(raw).unionByName(child_rows(raw)))
+def distinct_rows(raw: TableSource, allocate: bool = False) -> DataFrame:
+    """Stage the fact's distinct rows, each with its number of `copies`. They need no dimension yet."""
+    if allocate:
+        return stage(allocated_rows(raw).withColumn("copies", F.lit(1)))
+    return stage(adult_rows(raw).unionByName(child_rows(raw)))
 
 
 def adult_rows(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
@@ -78,15 +86,9 @@ def child_rows(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFram
     )
 
 
-def expanded(warehouse: Warehouse, distinct_rows: DataFrame) -> DataFrame:
-    """Every copy of the `adult_rows` or `child_rows` that have members in all three dimensions."""
-    identified = with_dimension_ids(warehouse, distinct_rows).drop(*REPORT_KEY, AGE)
-    return repeat_rows(stage(identified), "copies")
-
-
-def allocated_fact_rows(warehouse: Warehouse, raw: TableSource) -> DataFrame:
-    """The rows of the fact that counts every report once, with the warehouse's dimension ids."""
-    return with_dimension_ids(warehouse, allocated_cells(raw))
+def expanded(warehouse: Warehouse, distinct: DataFrame) -> DataFrame:
+    """Fact rows: every copy of the staged rows that have members in all three dimensions."""
+    return repeat_rows(with_dimension_ids(warehouse, distinct).drop(*REPORT_KEY, AGE), "copies")
 
 
 def with_dimension_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.sources.raw import ParquetSource
+from epimart.sources.scratch import stage
 from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import load_dimensions, load_regions, load_years
 from epimart.star.fact import adult_rows, child_rows, expanded, load_star
@@ -52,5 +53,5 @@ def fact_load_allocated(spark: SparkSession, data_dir: str) -> DataFrame:
 def _partial_fact(raw: ParquetSource, rows_of: Callable[[ParquetSource], DataFrame]) -> DataFrame:
     warehouse = Warehouse.temporary(raw.spark)
     load_dimensions(warehouse, raw.read(RAW_CASES))
-    warehouse.replace(FACT, expanded(warehouse, rows_of(raw)))
+    warehouse.replace(FACT, expanded(warehouse, stage(rows_of(raw))))
     return stored_facts(warehouse).select(*FACT_COLUMNS)

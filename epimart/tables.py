@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from epimart.vocabulary import (
     AGE,
-    CASES,
     CODE,
     DEATHS,
     DISEASE,

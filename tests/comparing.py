@@ -1,14 +1,16 @@
 """Comparing Spark results with their SQL definitions, run in DuckDB."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
-from epimart.tables import CASE_RELEASE, CSV_LINES, RAW_TABLES
-
-INPUT_TABLES = (*RAW_TABLES, CASE_RELEASE, CSV_LINES)
+from tests.making import INPUT_TABLES
 
 # Ids that must be positive and unique, but whose values no definition fixes.
 FREE_IDS = ("wilayah_id", "region_id", "burden_id", "line_id")
@@ -42,6 +44,19 @@ def assert_matches(frame: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
         assert all(map(_same, found_row, wanted_row)), f"{found_row} is not {wanted_row}"
 
 
+def start_selected(request: pytest.FixtureRequest, spark: SparkSession, check: Callable) -> Iterator[dict]:
+    """Start `check` for each `query` that the module's selected tests have, and yield the futures.
+
+    On small tables a query mostly waits for planning, so running a few side by side saves minutes.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    parameters = (getattr(item, "callspec", None) for item in tests)
+    queries = dict.fromkeys(each.params["query"] for each in parameters if each and "query" in each.params)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {query: pool.submit(inheritable_thread_target(spark)(check), query) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 def _in_order(rows: list) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
