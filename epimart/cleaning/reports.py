@@ -39,5 +39,7 @@ def latest_reports(
         .withColumnRenamed(CATEGORY, SEX)
         .where(F.col(CODE).isNotNull() & F.col(YEAR).isNotNull() & (sexless | F.col(SEX).isNotNull()))
     )
-    key = ["table_name", CODE, YEAR, SEX]
-    return greatest_per_key(keyed, key, ["id", COUNT], superseded_rows=F.count("*") - 1)
+    latest = greatest_per_key(
+        keyed, [CODE, YEAR, SEX, "table_name"], ["id", COUNT], superseded_rows=F.count("*") - 1
+    )
+    return latest.select("table_name", CODE, YEAR, SEX, "id", COUNT, "superseded_rows")

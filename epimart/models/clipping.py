@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epimart.functions.numbers import lookup
-from epimart.operators.quantiles import (
-    FENCE_WIDTH,
-    QUARTILES,
-    quartile_fences,
-    sorted_positions,
-    value_at,
-)
+from epimart.operators.quantiles import QUARTILES, quartile_fences, sorted_positions, value_at
 from epimart.operators.rows import literal_rows
 from epimart.sources.scratch import stage
 from epimart.vocabulary import TOTAL_CASES, YEAR
@@ -25,7 +19,7 @@ class _Span(NamedTuple):
     last: int
 
 
-def repeated_clipping(totals: DataFrame, fence_width: float = FENCE_WIDTH) -> DataFrame:
+def repeated_clipping(totals: DataFrame) -> DataFrame:
     """Remove each year's `yearly_totals` outside the quartile fences, until none is left outside.
 
     Returns the removed totals, with their `side` and the pass that removed them. What survives is
@@ -39,7 +33,7 @@ def repeated_clipping(totals: DataFrame, fence_width: float = FENCE_WIDTH) -> Da
     passes = 0
     while spans:
         passes += 1
-        narrowed = _spans(_within_fences(positions, spans, fence_width))
+        narrowed = _spans(_within_fences(positions, spans))
         for year, span in narrowed.items():
             cuts.append((year, spans[year].first, span.first - 1, "LOW", passes))
             cuts.append((year, span.last + 1, spans[year].last, "HIGH", passes))
@@ -52,13 +46,13 @@ def repeated_clipping(totals: DataFrame, fence_width: float = FENCE_WIDTH) -> Da
     return staged.join(removed, [YEAR, TOTAL_CASES]).select(*staged.columns, "side", "removed_in_round")
 
 
-def _within_fences(positions: DataFrame, spans: dict[int, _Span], fence_width: float) -> DataFrame:
+def _within_fences(positions: DataFrame, spans: dict[int, _Span]) -> DataFrame:
     """The distinct totals of `spans` that lie within the quartile fences of their span."""
     first = lookup(YEAR, {year: span.first for year, span in spans.items()})
     last = lookup(YEAR, {year: span.last for year, span in spans.items()})
     present = positions.where(F.col("last_position").between(first, last))
     q1, q3 = (value_at(TOTAL_CASES, first + fraction * (last - first)) for fraction in QUARTILES)
-    lower, upper = quartile_fences(q1, q3, fence_width)
+    lower, upper = quartile_fences(q1, q3)
     fences = present.groupBy(YEAR).agg(lower.alias("lower"), upper.alias("upper"))
     return present.join(fences, YEAR).where(F.col(TOTAL_CASES).between(F.col("lower"), F.col("upper")))
 

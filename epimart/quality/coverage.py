@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.functions.conditions import or_zero, sum_if
-from epimart.operators.rows import union_all
+from epimart.functions.conditions import sum_if
+from epimart.operators.rows import literal_rows, union_all
 from epimart.rules import REPORTING_YEARS, YearRange
 from epimart.sources.raw import TableSource, stacked_reports
 from epimart.tables import FACT_SOURCES, RAW_CASES, RAW_TABLES, RawTable
@@ -17,18 +17,28 @@ def column_profile(raw: TableSource) -> DataFrame:
     The range of a text column is that of its length. All columns share one scan and one count of
     distinct values, where a `count_distinct` each would copy every row once per column.
     """
-    values = union_all(_column_values(raw.read(table), table) for table in RAW_TABLES)
-    distinct = values.groupBy("table_name", "column_name", "text", "number").agg(
-        F.sum("weight").alias("frequency")
-    )
+    columns = [(table.name, column) for table in RAW_TABLES for column in table.columns]
+    values = union_all(_column_values(raw.read(table), table, columns) for table in RAW_TABLES)
     size = F.coalesce("number", F.length("text"))
-    return distinct.groupBy("table_name", "column_name").agg(
-        F.sum("frequency").alias("row_count"),
-        or_zero(sum_if(size.isNull(), "frequency")).alias("null_count"),
-        F.count(size).alias("distinct_count"),
-        F.min(size).alias("lowest"),
-        F.max(size).alias("highest"),
+    profiles = (
+        values.groupBy("position", "text", "number")
+        .count()
+        .groupBy("position")
+        .agg(
+            F.sum("count").alias("row_count"),
+            sum_if(size.isNull(), "count").alias("null_count"),
+            F.count(size).alias("distinct_count"),
+            F.min(size).alias("lowest"),
+            F.max(size).alias("highest"),
+        )
+    )
+    labels = literal_rows(
+        values.sparkSession,
+        [(position, *column) for position, column in enumerate(columns)],
+        "position int, table_name string, column_name string",
     )
+    labelled = labels.join(profiles, "position", "left").drop("position")
+    return labelled.fillna(0, ["row_count", "null_count", "distinct_count"])
 
 
 def missing_years(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
@@ -56,18 +66,11 @@ def missing_years(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataF
     return gaps.select("table_name", CODE, YEAR, F.array_max(earlier).alias("last_reported_year"))
 
 
-def _column_values(rows: DataFrame, table: RawTable) -> DataFrame:
-    """One row per row and column. A row of nulls with weight 0 keeps an empty table in the result."""
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-    weighted = rows.withColumn("weight", F.lit(1)).unionByName(
-        rows.sparkSession.sql(f"SELECT {nulls}, 0 AS weight")
-    )
+def _column_values(rows: DataFrame, table: RawTable, columns: list[tuple[str, str]]) -> DataFrame:
+    """Every value of the table as text or number, with its column's position in `columns`."""
     cells = ", ".join(
-        f"'{name}', {name}, NULL" if kind == "string" else f"'{name}', NULL, bigint({name})"
+        f"{columns.index((table.name, name))}, "
+        + (f"{name}, NULL" if kind == "string" else f"NULL, bigint({name})")
         for name, kind in table.columns.items()
     )
-    return weighted.selectExpr(
-        f"'{table.name}' AS table_name",
-        "weight",
-        f"stack({len(table.columns)}, {cells}) AS (column_name, text, number)",
-    )
+    return rows.selectExpr(f"stack({len(table.columns)}, {cells}) AS (position, text, number)")

@@ -1,7 +1,9 @@
 """Small-file access through Hadoop, so that it works wherever Spark can read: HDFS, S3, disk."""
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,16 +11,19 @@ class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        location = self._hadoop_path(path)
-        self._fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._location = location
+        context = spark.sparkContext
+        self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._hadoop_path(path)
+        self._fs = self._location.getFileSystem(context._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """Names of the folder's entries, sorted."""
-        if not self._fs.exists(self._location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern, in order."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, or None, without fetching the others from the JVM one by one."""
+        entries = self._matches(pattern)
+        return entries[-1].getPath().getName() if entries else None
 
     def size(self) -> int:
         """The bytes in all files below the folder."""
@@ -43,9 +48,12 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"Another writer has published {target.toString()}")
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(self._location, name)
 
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._child(pattern)) or []
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder that is removed when its `with` block or the application ends."""

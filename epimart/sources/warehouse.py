@@ -121,7 +121,7 @@ class Warehouse:
         """Folders of replaced, failed or still running loads, for a retention job to look at."""
         used = {folder.split("/")[0] for folder in self._manifest(table).folders}
         home = self._home(table)
-        loads = (name for name in Folder(self.spark, home).names() if name.startswith("load="))
+        loads = Folder(self.spark, home).names("load=*")
         return [f"{home}/{name}" for name in loads if name not in used]
 
     def _write(self, table: Table, before: _Manifest, rows: DataFrame, last_id: int) -> list[str]:
@@ -137,8 +137,7 @@ class Warehouse:
         writer.save(path, table.file_format, partitionBy=table.partition_by)
         if not table.partition_by:
             return [load]
-        entries = Folder(self.spark, path).names()
-        return [f"{load}/{name}" for name in entries if name.startswith(f"{table.partition_by}=")]
+        return [f"{load}/{name}" for name in Folder(self.spark, path).names(f"{table.partition_by}=*")]
 
     def _publish(
         self, table: Table, before: _Manifest, folders: list[str], mark: Mark | None
@@ -150,10 +149,8 @@ class Warehouse:
 
     def _manifest(self, table: Table) -> _Manifest:
         manifests = self._manifests(table)
-        published = [name for name in manifests.names() if name.endswith(".json")]
-        if not published:
-            return _Manifest()
-        return _Manifest(**json.loads(manifests.read_text(published[-1])))
+        latest = manifests.last_name("*.json")
+        return _Manifest(**json.loads(manifests.read_text(latest))) if latest else _Manifest()
 
     def _manifests(self, table: Table) -> Folder:
         return Folder(self.spark, f"{self._home(table)}/_manifests")
