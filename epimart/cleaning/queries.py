@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.cleaning.regions import identity_groups, name_history
-from epimart.cleaning.reports import latest_reports, standardize_cases
+from epimart.cleaning.reports import latest_reports, standardization_gain, standardize_cases
 from epimart.sources.raw import ParquetSource
 from epimart.tables import RAW_CASES
 
@@ -13,6 +13,11 @@ def cases_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize_cases(ParquetSource(spark, data_dir).read(RAW_CASES))
 
 
+def cases_standardize_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more cases reach the fact in each year once the reports are standardized."""
+    return standardization_gain(ParquetSource(spark, data_dir).read(RAW_CASES))
+
+
 def measures_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest report for each key of the care and child tables."""
     return latest_reports(ParquetSource(spark, data_dir))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from epimart.functions.text import standard_code, standard_name, standard_sex
 from epimart.operators.picking import greatest_per_key
-from epimart.sources.raw import TableSource, stacked_reports
+from epimart.operators.rows import sum_by
+from epimart.sources.raw import TableSource, countable, stacked_reports
+from epimart.sources.scratch import stage
 from epimart.tables import CARE_MEASURES, RAW_CHILDREN, RawTable
-from epimart.vocabulary import CASES, CATEGORY, CODE, COUNT, NAME, SEX, YEAR
+from epimart.vocabulary import CASES, CATEGORY, CODE, COUNT, NAME, SEX, SEXES, YEAR
 
 
 def standardize_cases(cases: DataFrame) -> DataFrame:
@@ -25,6 +27,20 @@ def standardize_cases(cases: DataFrame) -> DataFrame:
     )
 
 
+def standardization_gain(cases: DataFrame) -> DataFrame:
+    """Per year, the case reports and cases that reach the fact `as_sent` and once `standardized`.
+
+    The gain is net: repaired rows are won, and twice-imported ones are no longer counted twice.
+    """
+    versions = {"as_sent": cases, "standardized": stage(standardize_cases(cases))}
+    before, after = (
+        _loadable_per_year(rows).toDF(YEAR, f"reports_{label}", f"cases_{label}")
+        for label, rows in versions.items()
+    )
+    compared = before.join(after, YEAR, "full").fillna(0)
+    return compared.withColumn("cases_gained", F.col("cases_standardized") - F.col("cases_as_sent"))
+
+
 def latest_reports(
     raw: TableSource, tables: Sequence[RawTable] = (*CARE_MEASURES, RAW_CHILDREN)
 ) -> DataFrame:
@@ -43,3 +59,10 @@ def latest_reports(
         keyed, [CODE, YEAR, SEX, "table_name"], ["id", COUNT], superseded_rows=F.count("*") - 1
     )
     return latest.select("table_name", CODE, YEAR, SEX, "id", COUNT, "superseded_rows")
+
+
+def _loadable_per_year(cases: DataFrame) -> DataFrame:
+    usable = countable(cases, CASES).where(F.col(SEX).isin(*SEXES)).withColumn("reports", F.lit(1))
+    regional = sum_by(usable, [CODE, YEAR], "reports", CASES)
+    named = cases.dropna(subset=NAME).select(CODE).distinct()
+    return sum_by(regional.join(named, CODE, "left_semi"), [YEAR], "reports", CASES)

@@ -3,8 +3,8 @@
 import argparse
 from collections.abc import Callable, Iterable, Sequence
 
-from epimart.catalog import ALL_TABLES
 from epimart.ingest.deliveries import import_lines, import_summary
+from epimart.ingest.inbox import delivered_lines
 from epimart.plans.build import build_warehouse, inventory
 from epimart.plans.export import export_reports
 from epimart.plans.inspection import check_summary, run_checks
@@ -15,11 +15,11 @@ from epimart.rules import REPORT_YEAR
 from epimart.session import build_session
 from epimart.sources.csv import CsvSource
 from epimart.sources.raw import ParquetSource, TableSource
-from epimart.sources.views import run_sql
+from epimart.sources.views import register_layers, run_sql
 from epimart.sources.warehouse import Mark, Warehouse
 from epimart.streaming import deliveries, reports
 from epimart.streaming.plumbing import StreamSink, StreamSource
-from epimart.tables import CASE_RELEASE, CSV_LINES, Table
+from epimart.tables import CASE_RELEASE, Table
 
 Options = argparse.Namespace
 
@@ -48,9 +48,9 @@ def build(warehouse: Warehouse, options: Options) -> None:
 
 
 def deliver(warehouse: Warehouse, options: Options) -> None:
-    """Import the lines of delivered CSV files into the raw layer."""
+    """Append delivered CSV files to the raw layer, setting damaged lines aside."""
     mark = Mark("deliver", options.run_id) if options.run_id else None
-    import_lines(warehouse, _source(warehouse, options).read(CSV_LINES), mark)
+    import_lines(warehouse, delivered_lines(warehouse.spark, options.inbox), mark)
     import_summary(warehouse).show(truncate=False)
 
 
@@ -91,13 +91,27 @@ def stream(warehouse: Warehouse, options: Options) -> None:
 
 def sql(warehouse: Warehouse, options: Options) -> None:
     """Query the stored tables by name."""
-    run_sql(warehouse, ALL_TABLES, options.statement).show(options.rows, truncate=False)
+    if options.register:
+        register_layers(warehouse, options.prefix)
+    run_sql(warehouse, options.statement).show(options.rows, truncate=False)
+
+
+def register(warehouse: Warehouse, options: Options) -> None:
+    """Enter the stored tables in the catalog, for dashboards and SQL clients."""
+    print(*register_layers(warehouse, options.prefix), sep="\n")
+
+
+def unused(warehouse: Warehouse, options: Options) -> None:
+    """List the folders of loads that no table uses now."""
+    for table in warehouse.tables():
+        for folder in warehouse.unused_folders(table):
+            print(folder)
 
 
 def _source(warehouse: Warehouse, options: Options) -> TableSource:
     if options.format == "csv":
         file_names = dict(entry.split("=", 1) for entry in options.file)
-        return CsvSource(warehouse.spark, options.input, file_names)
+        return CsvSource(warehouse.spark, options.input, file_names, options.split_files)
     return ParquetSource(warehouse.spark, options.input)
 
 
@@ -110,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epimart", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands: dict[Callable, argparse.ArgumentParser] = {}
-    for run in (build, deliver, release, refresh, check, export, publish, stream, sql):
+    for run in (build, deliver, release, refresh, check, export, publish, stream, sql, register, unused):
         commands[run] = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         commands[run].add_argument("warehouse", help="the warehouse's root folder")
         commands[run].set_defaults(run=run)
@@ -119,14 +133,16 @@ def _parser() -> argparse.ArgumentParser:
         for run in users:
             commands[run].add_argument(name, help=purpose, **settings)
 
-    loads = (build, deliver, release)
+    loads = (build, release)
     yearly = (build, release, refresh, check, export, publish)
     option([build], "--input", "folder of raw tables; by default the stored raw layer is used")
-    option([deliver, release], "--input", "folder that holds the table to apply", required=True)
+    option([release], "--input", "folder that holds raw_cases_next", required=True)
+    option([deliver], "--inbox", "folder with a subfolder of CSV files per raw table", required=True)
     option(loads, "--format", "format of the input", choices=("parquet", "csv"), default="parquet")
     option(loads, "--file", "TABLE=NAME, for a CSV file of another name", action="append", default=[])
+    option(loads, "--split-files", "no CSV field holds a line break", action="store_true")
     option([build, deliver], "--run-id", "repeat a run's id to resume it")
-    option([build, release], "--allocate", "count every report once in the fact", action="store_true")
+    option(loads, "--allocate", "count every report once in the fact", action="store_true")
     option(yearly, "--year", "the year to report on", type=int, default=REPORT_YEAR)
     option([stream], "name", "the stream to run", choices=STREAMS)
     option([stream], "--landing", "folder with a subfolder of Parquet files per table", required=True)
@@ -134,4 +150,6 @@ def _parser() -> argparse.ArgumentParser:
     option([stream], "--files-per-batch", "the most files that one batch takes", type=int)
     option([sql], "statement", "a Spark SQL query")
     option([sql], "--rows", "how many rows to print", type=int, default=50)
+    option([sql], "--register", "register first, to allow <layer>.<table> names", action="store_true")
+    option([sql, register], "--prefix", "put before the layers' names in the catalog", default="")
     return parser

@@ -69,4 +69,4 @@ def filter_totals(cells: DataFrame) -> DataFrame:
 
 def publish_filter_totals(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
     """Store `filter_totals` in place of the previous extract, and return the stored table."""
-    return warehouse.replace(FILTER_TOTALS, filter_totals(cells))
+    return warehouse.store(FILTER_TOTALS, filter_totals(cells))

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from epimart.concurrency import run_together
 from epimart.operators.rows import union_all
 from epimart.sources.raw import TableSource
 from epimart.sources.warehouse import Mark, Warehouse
@@ -19,16 +18,8 @@ def load_raw_layer(
     tables: Iterable[RawTable] = RAW_TABLES,
     mark: Mark | None = None,
 ) -> None:
-    """Store the source's tables unchanged, except those that already carry `mark`.
-
-    A table that fails to load keeps its earlier content, and does not hold up the others.
-    """
-    due = [table for table in tables if not warehouse.is_done(table, mark)]
-
-    def load(table: RawTable) -> None:
-        warehouse.replace(table, source.read(table), mark)
-
-    run_together(warehouse.spark, *(partial(load, table) for table in due))
+    """Store the source's tables unchanged, except those that already carry `mark`."""
+    warehouse.rebuild({table: partial(source.read, table) for table in tables}, mark)
 
 
 def control_totals(raw: TableSource) -> DataFrame:

@@ -41,6 +41,9 @@ REJECTED_LINES = Table(
 )
 IMPORT_DESTINATIONS = (*IMPORTED_TABLES, REJECTED_LINES)
 
+# The lines that the latest screening would reject. They stand apart from those of real imports.
+SCREENED_OUT_LINES = replace(REJECTED_LINES, name="screened_out_lines")
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's typed fields and the `reason`, if any, why it cannot be loaded.
@@ -71,8 +74,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_rejects(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Without importing anything, set aside the lines that cannot be loaded, and return them all."""
-    return warehouse.append(REJECTED_LINES, parse_lines(data_lines(lines)).dropna(subset="reason"))
+    """Without importing anything, set aside the lines that cannot be loaded, and return them."""
+    return warehouse.store(SCREENED_OUT_LINES, parse_lines(data_lines(lines)).dropna(subset="reason"))
 
 
 def import_lines(warehouse: Warehouse, lines: DataFrame, mark: Mark | None = None) -> None:

@@ -14,7 +14,7 @@ from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import load_regions, load_years
 from epimart.star.queries import FACT_COLUMNS
 from epimart.star.stored import stored_facts
-from epimart.tables import CASE_RELEASE, DIM_REGION, FACT, GENDER_MART, RAW_CASES
+from epimart.tables import CASE_RELEASE, DIM_TIME, FACT, GENDER_MART, RAW_CASES
 
 _REPORTS_PER_PROVINCE = """
     SELECT region.kode_provinsi, count(*) AS reports
@@ -28,7 +28,7 @@ def stored_reports_per_province(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = Warehouse.temporary(spark)
     load_raw_layer(warehouse, ParquetSource(spark, data_dir), [RAW_CASES])
     load_regions(warehouse, warehouse.read(RAW_CASES))
-    return run_sql(warehouse, [RAW_CASES, DIM_REGION], _REPORTS_PER_PROVINCE)
+    return run_sql(warehouse, _REPORTS_PER_PROVINCE)
 
 
 def release_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def years_after_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time dimension once the next release's years have been added to it."""
     source, warehouse = ParquetSource(spark, data_dir), Warehouse.temporary(spark)
     load_years(warehouse, source.read(RAW_CASES))
-    return load_years(warehouse, source.read(CASE_RELEASE))
+    load_years(warehouse, source.read(CASE_RELEASE))
+    return warehouse.read(DIM_TIME)
 
 
 def new_region_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def new_region_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart by sex and count its rows and load times. One load stamps all its rows alike."""
-    stored = Warehouse.temporary(spark).replace(GENDER_MART, gender_mart(read_cells(spark, data_dir)))
+    stored = Warehouse.temporary(spark).store(GENDER_MART, gender_mart(read_cells(spark, data_dir)))
     return stored.agg(
         F.count("created_at").alias("stamped_rows"), F.count_distinct("created_at").alias("loads")
     )

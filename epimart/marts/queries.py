@@ -84,4 +84,4 @@ def kpi_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(table: Table, rows: DataFrame) -> DataFrame:
-    return Warehouse.temporary(rows.sparkSession).replace(table, rows).drop(*AUDIT_COLUMNS)
+    return Warehouse.temporary(rows.sparkSession).store(table, rows).drop(*AUDIT_COLUMNS)

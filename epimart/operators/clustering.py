@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epimart.functions.numbers import clipped, stable_mean
@@ -63,11 +63,12 @@ def with_clusters(
 
 def _standardised(rows: DataFrame, features: Sequence[str]) -> list[str]:
     """SQL for each feature that varies, in standard deviations from its mean."""
-    moments = rows.agg(*(F.array(F.avg(each), F.stddev_pop(each)) for each in features)).first()
+    described = (f"struct(min({each}) < max({each}), avg({each}), stddev_pop({each}))" for each in features)
+    moments = rows.selectExpr(*described).first()
     return [
         f"(({feature} - {mean:.9e}) / {deviation:.9e})"
-        for feature, (mean, deviation) in zip(features, moments)
-        if deviation
+        for feature, (varies, mean, deviation) in zip(features, moments)
+        if varies
     ]
 
 
@@ -122,7 +123,7 @@ def _assign(rows: DataFrame, axes: list[str], centres: list[Point], earlier: lis
     ]
 
 
-def _mean(axes: list[str]):
+def _mean(axes: list[str]) -> Column:
     return F.array(*(stable_mean(F.expr(axis)) for axis in axes))
 
 

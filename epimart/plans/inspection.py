@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from epimart.concurrency import run_together
 from epimart.operators.rows import union_all
 from epimart.quality import checks
 from epimart.rules import REPORT_YEAR
@@ -76,10 +75,7 @@ def run_checks(warehouse: Warehouse, year: int = REPORT_YEAR, mark: Mark | None
         BUSINESS_RULE_REPORT: partial(checks.business_rules, regional),
         RECONCILIATION_REPORT: partial(checks.layer_reconciliation, cases, regions, regional),
     }
-    run_together(
-        warehouse.spark,
-        *(partial(warehouse.rebuild, table, check, mark) for table, check in reports.items()),
-    )
+    warehouse.rebuild(reports, mark)
 
 
 def check_summary(warehouse: Warehouse) -> DataFrame:

@@ -21,7 +21,7 @@ from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import load_dimensions
 from epimart.star.fact import load_star
 from epimart.star.stored import stored_cells
-from epimart.tables import CSV_LINES, RAW_CASES
+from epimart.tables import CSV_LINES, RAW_CASES, REGION_MART
 from epimart.vocabulary import AGE, CODE, YEAR
 
 
@@ -56,7 +56,8 @@ def warehouse_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     import_lines(warehouse, ParquetSource(spark, data_dir).read(CSV_LINES))
     load_star(warehouse, warehouse)
-    return refresh_region_mart(warehouse).drop("region_id", "created_at")
+    refresh_region_mart(warehouse)
+    return warehouse.read(REGION_MART).drop("region_id", "created_at")
 
 
 def marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from epimart.concurrency import run_together
 from epimart.marts.demographic import age_mart, gender_mart
 from epimart.marts.indicators import kpi_mart
 from epimart.marts.regional import high_burden_mart, region_mart, region_years
@@ -40,10 +39,10 @@ def refresh_marts(warehouse: Warehouse, year: int = REPORT_YEAR, mark: Mark | No
     refresh_summary_marts(warehouse, year, mark)
 
 
-def refresh_region_mart(warehouse: Warehouse, mark: Mark | None = None) -> DataFrame:
-    """Replace the regional mart and return it."""
+def refresh_region_mart(warehouse: Warehouse, mark: Mark | None = None) -> None:
+    """Replace the regional mart."""
     yearly = region_years(stored_totals(warehouse, DIM_REGION))
-    return warehouse.rebuild(REGION_MART, partial(region_mart, yearly), mark)
+    warehouse.rebuild({REGION_MART: partial(region_mart, yearly)}, mark)
 
 
 def refresh_summary_marts(
@@ -58,10 +57,7 @@ def refresh_summary_marts(
         KPI_MART: partial(kpi_mart, warehouse.read(FACT), regional, year),
         BURDEN_MART: partial(high_burden_mart, regional, year),
     }
-    run_together(
-        warehouse.spark,
-        *(partial(warehouse.rebuild, table, compute, mark) for table, compute in marts.items()),
-    )
+    warehouse.rebuild(marts, mark)
 
 
 def mart_controls(warehouse: Warehouse) -> DataFrame:

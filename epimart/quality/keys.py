@@ -94,4 +94,4 @@ def dropped_cases(cases: DataFrame, years: YearRange = REPORTING_YEARS) -> DataF
 
 def quarantine_dropped_cases(warehouse: Warehouse, cases: DataFrame) -> DataFrame:
     """Store `dropped_cases` for the senders to correct, and return the stored table."""
-    return warehouse.replace(DROPPED_CASES, dropped_cases(cases))
+    return warehouse.store(DROPPED_CASES, dropped_cases(cases))

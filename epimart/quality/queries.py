@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.marts.queries import read_region_years, read_totals
-from epimart.quality import agreement, checks, coverage, history, keys, sketches
+from epimart.quality import agreement, checks, coverage, history, keys, sensitivity, sketches
 from epimart.sources.raw import ParquetSource, yearly_totals
 from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import demography_members, region_members, time_members
@@ -76,6 +76,11 @@ def dq_measure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.measure_totals(ParquetSource(spark, data_dir))
 
 
+def dq_fragile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that would change if every report were counted once."""
+    return sensitivity.fragile_alerts(ParquetSource(spark, data_dir))
+
+
 def dq_source_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region-years on whose cases the three sources disagree."""
     return agreement.source_disagreement(ParquetSource(spark, data_dir))

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epimart.concurrency import run_together
+from epimart.functions.conditions import or_zero, sum_if
 from epimart.operators.merge import upsert
 from epimart.sources.scratch import stage
 from epimart.sources.warehouse import Warehouse
 from epimart.star.fact import REPORT_KEY
 from epimart.tables import RAW_CASES
+from epimart.vocabulary import CASES, YEAR
 
 # Rows of the latest release that cannot be merged, because a part of their key is null.
 KEYLESS_RELEASE_ROWS = replace(RAW_CASES, layer="quarantine", name="keyless_release_rows")
@@ -24,14 +26,42 @@ def revised_cases(cases: DataFrame, release: DataFrame) -> DataFrame:
     return upsert(cases, release.where(_HAS_KEY), REPORT_KEY)
 
 
-def store_revision(warehouse: Warehouse, revised: DataFrame, release: DataFrame) -> DataFrame:
-    """Store `revised_cases`, set the release's keyless rows aside, and return the stored cases."""
-    stored, _ = run_together(
+def release_changes(cases: DataFrame, release: DataFrame) -> DataFrame:
+    """What merging a release would do in each year, to be looked at before it is applied.
+
+    A key of the release is new, revised or unchanged as the sum of its positive counts compares
+    with the stored one. case_change is the net effect on the year's total.
+    """
+    both = cases.withColumn("is_new", F.lit(False)).unionByName(release.withColumn("is_new", F.lit(True)))
+    keys = (
+        both.where(_HAS_KEY)
+        .withColumn(CASES, F.greatest(CASES, F.lit(0)))
+        .groupBy(*REPORT_KEY)
+        .agg(
+            sum_if(~F.col("is_new"), CASES).alias("stored"),
+            sum_if(F.col("is_new"), CASES).alias("released"),
+        )
+    )
+    stored, released = F.col("stored"), F.col("released")
+    return (
+        keys.where(released.isNotNull())
+        .groupBy(YEAR)
+        .agg(
+            F.count_if(stored.isNull()).alias("new_keys"),
+            F.count_if(released != stored).alias("revised_keys"),
+            F.count_if(released == stored).alias("unchanged_keys"),
+            F.sum(released - or_zero(stored)).alias("case_change"),
+        )
+    )
+
+
+def store_revision(warehouse: Warehouse, revised: DataFrame, release: DataFrame) -> None:
+    """Store `revised_cases`, and set the release's keyless rows aside."""
+    run_together(
         warehouse.spark,
         partial(warehouse.replace, RAW_CASES, revised),
         partial(warehouse.replace, KEYLESS_RELEASE_ROWS, release.where(f"NOT ({_HAS_KEY})")),
     )
-    return stored
 
 
 def merge_release(warehouse: Warehouse, release: DataFrame) -> DataFrame:
@@ -40,7 +70,8 @@ def merge_release(warehouse: Warehouse, release: DataFrame) -> DataFrame:
     A row is KEPT from before, has REPLACED the stored rows of its key, or was INSERTED.
     """
     before = warehouse.read(RAW_CASES)
-    after = store_revision(warehouse, revised_cases(before, release), release)
+    store_revision(warehouse, revised_cases(before, release), release)
+    after = warehouse.read(RAW_CASES)
     old_keys = before.select(*REPORT_KEY).distinct().withColumn("origin", F.lit("REPLACED"))
     new_keys = release.select(*REPORT_KEY).distinct()
     origins = stage(new_keys.join(old_keys, REPORT_KEY, "left").fillna("INSERTED", "origin"))

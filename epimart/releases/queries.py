@@ -1,5 +1,4 @@
-"""Releases as one-off queries: each stores a first load, applies the folder's next release to it,
-and returns the table afterwards."""
+"""Releases as one-off queries: store a first load, apply the folder's next release, show the result."""
 
 from functools import partial
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from epimart.concurrency import run_together
 from epimart.ingest.bulk import load_raw_layer
 from epimart.plans.refresh import refresh_region_mart
-from epimart.releases.cases import merge_release
+from epimart.releases.cases import merge_release, release_changes
 from epimart.releases.facts import append_new_cases, apply_release
 from epimart.releases.regions import rename_regions
 from epimart.sources.raw import ParquetSource
@@ -22,13 +21,19 @@ from epimart.tables import CASE_RELEASE, DIM_REGION, FACT, FACT_SOURCES, RAW_CAS
 from epimart.vocabulary import CASES, CODE, NAME, TOTAL_CASES, YEAR
 
 
+def release_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, revised and unchanged keys of the release per year. Nothing is stored."""
+    source = ParquetSource(spark, data_dir)
+    return release_changes(source.read(RAW_CASES), source.read(CASE_RELEASE))
+
+
 def dim_region_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region dimension after the release's new regions were `added`."""
     source, warehouse = ParquetSource(spark, data_dir), Warehouse.temporary(spark)
     load_regions(warehouse, source.read(RAW_CASES))
     last_id = warehouse.highest(DIM_REGION, "wilayah_id")
-    regions = load_regions(warehouse, source.read(CASE_RELEASE))
-    return regions.withColumn("added", F.col("wilayah_id") > last_id)
+    load_regions(warehouse, source.read(CASE_RELEASE))
+    return warehouse.read(DIM_REGION).withColumn("added", F.col("wilayah_id") > last_id)
 
 
 def dim_region_rename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +69,8 @@ def mart_region_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(load_raw_layer, warehouse, source, FACT_SOURCES),
         partial(load_star, warehouse, source),
     )
-    before = refresh_region_mart(warehouse)
+    refresh_region_mart(warehouse)
+    before = warehouse.read(REGION_MART)
     apply_release(warehouse, source.read(CASE_RELEASE))
     after = warehouse.read(REGION_MART).drop("region_id", NAME, "created_at")
     earlier_totals = before.select(CODE, YEAR, F.col(TOTAL_CASES).alias("previous_kasus"))

@@ -19,7 +19,7 @@ def rename_regions(warehouse: Warehouse, release: DataFrame) -> DataFrame:
     proposed = most_frequent(release, [CODE], NAME).withColumnRenamed(NAME, "release_name")
     new_name = F.col("release_name")
     updated = update_where(before.join(proposed, CODE, "left"), new_name.isNotNull(), {NAME: new_name})
-    after = warehouse.replace(DIM_REGION, updated)
+    after = warehouse.store(DIM_REGION, updated)
     old_names = before.select("wilayah_id", F.col(NAME).alias("previous_name"))
     return after.join(old_names, "wilayah_id").withColumn(
         "previous_name", F.nullif(F.col("previous_name"), F.col(NAME))

@@ -16,7 +16,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # A quoted field may span lines, so Spark reads each file in one task: deliver many files.
     "multiLine": "true",
     # Columns are matched by position. Publishers do not agree on the name of the count column.
     "enforceSchema": "true",
@@ -25,11 +24,6 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a file or folder in the table's declared schema. A malformed record fails the job."""
-    return spark.read.schema(table.ddl).options(**CSV_OPTIONS).csv(path)
-
-
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of files. Taken in name order, they keep the order of `rows`."""
     rows.write.options(**CSV_OPTIONS).csv(path)
@@ -39,14 +33,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
 class CsvSource:
     """A folder with one CSV file or folder per table.
 
-    Each is named `<table>.csv`, unless `file_names` maps the table's name to another.
+    Attributes:
+        file_names: by table name, the files that are not called `<table>.csv`.
+        split_files: read a large file with many tasks. This needs every record to be on one line;
+            otherwise a quoted field may span lines, and each file is read by one task.
     """
 
     spark: SparkSession
     path: str
     file_names: Mapping[str, str] = field(default_factory=dict)
+    split_files: bool = False
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows, in its declared schema."""
+        """The table's rows, in its declared schema. A malformed record fails the job."""
         file_name = self.file_names.get(table.name, f"{table.name}.csv")
-        return read_csv(self.spark, f"{self.path}/{file_name}", table)
+        reader = self.spark.read.schema(table.ddl).options(**CSV_OPTIONS)
+        return reader.csv(f"{self.path}/{file_name}", multiLine=not self.split_files)

@@ -1,26 +1,44 @@
 """Making stored tables available to Spark SQL by name."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
 from epimart.sources.warehouse import Warehouse
 from epimart.tables import Table
 
 
-def register_views(warehouse: Warehouse, tables: Iterable[Table]) -> list[str]:
-    """Create a temporary view for each of `tables` that is stored, and return their names.
+def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run a query that uses the stored tables' bare names, leaving the caller's session as it is."""
+    private = Warehouse(warehouse.spark.newSession(), warehouse.root)
+    for table in private.tables():
+        private.read(table).createOrReplaceTempView(table.name)
+    return private.spark.sql(statement)
 
-    A view shows its table as it was at this moment. Register it again to see later loads.
-    """
-    stored = [table for table in tables if warehouse.exists(table)]
-    for table in stored:
-        warehouse.read(table).createOrReplaceTempView(table.name)
-    return [table.name for table in stored]
 
+def register_layers(warehouse: Warehouse, prefix: str = "") -> list[str]:
+    """Enter the Parquet tables in the session's catalog, as views named `<prefix><layer>.<table>`.
 
-def run_sql(warehouse: Warehouse, tables: Iterable[Table], statement: str) -> DataFrame:
-    """Run a query that names stored tables, without touching the views of the caller's session."""
-    session = warehouse.spark.newSession()
-    register_views(Warehouse(session, warehouse.root), tables)
-    return session.sql(statement)
+    With a shared metastore, this is how dashboards and SQL clients find them. A view shows its
+    table as it is now, so register again to show them later loads. Returns the views' names.
+    """
+    views = []
+    for table in warehouse.tables():
+        if table.file_format == "parquet":
+            view = f"{prefix}{table.layer}.{table.name}"
+            warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{table.layer}")
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_scan(table, warehouse.folders(table))}")
+            views.append(view)
+    return views
+
+
+def _scan(table: Table, folders: list[str]) -> str:
+    """SQL for the rows in `folders`. A partition's value is a constant, so filters still skip it."""
+
+    def select(constants: dict[str | None, str]) -> str:
+        columns = table.columns.items()
+        return "SELECT " + ", ".join(f"CAST({constants.get(c, c)} AS {kind}) AS {c}" for c, kind in columns)
+
+    scans = (
+        f"{select({table.partition_by: folder.rpartition('=')[2]})} FROM parquet.`{folder}`"
+        for folder in folders
+    )
+    return " UNION ALL ".join(scans) or f"{select(dict.fromkeys(table.columns, 'NULL'))} WHERE false"

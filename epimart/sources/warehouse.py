@@ -8,13 +8,16 @@ Nothing is deleted here. Each table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, fields
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.concurrency import run_together
+from epimart.operators.rows import literal_rows
 from epimart.sources.csv import CSV_OPTIONS
 from epimart.sources.files import Folder
 from epimart.sources.scratch import scratch_folder
@@ -38,6 +41,7 @@ class _Manifest:
     version: int = 0
     folders: list[str] = field(default_factory=list)
     marks: dict[str, str] = field(default_factory=dict)
+    declaration: dict[str, object] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -52,6 +56,15 @@ class Warehouse:
         """An empty warehouse in the shared scratch space, which lasts as long as the application."""
         return cls(spark, scratch_folder(spark).path)
 
+    def tables(self) -> list[Table]:
+        """The stored tables, as their latest loads declared them."""
+        manifests = (
+            self._manifest(Table(layer=layer, name=name, columns={}))
+            for layer in Folder(self.spark, self.root).names("*")
+            for name in Folder(self.spark, f"{self.root}/{layer}").names("*")
+        )
+        return [Table(**manifest.declaration) for manifest in manifests if manifest.version > 0]
+
     def exists(self, table: Table) -> bool:
         """Whether any load of the table has been completed."""
         return self._manifest(table).version > 0
@@ -67,12 +80,17 @@ class Warehouse:
             raise FileNotFoundError(f"{table.layer}.{table.name} is not stored in {self.root}")
         return [f"{self._home(table)}/{folder}" for folder in manifest.folders]
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """Folders of replaced, failed or still running loads, for a retention job to look at."""
+        used = {folder.split("/")[0] for folder in self._manifest(table).folders}
+        home = self._home(table)
+        return [f"{home}/{name}" for name in Folder(self.spark, home).names("load=*") if name not in used]
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later loads do not change the returned rows."""
         folders = self.folders(table)
         if not folders:
-            nulls = ", ".join(f"NULL AS {name}" for name in table.columns)
-            return table.conform(self.spark.sql(f"SELECT {nulls} WHERE false"))
+            return literal_rows(self.spark, [], table.ddl)
         reader = self.spark.read.schema(table.ddl).options(**_FORMAT_OPTIONS[table.file_format])
         rows = reader.load(folders, table.file_format, basePath=self._home(table))
         return rows.selectExpr(*table.columns)
@@ -89,25 +107,36 @@ class Warehouse:
         if before.version == 0:
             self._publish(table, before, [], None)
 
-    def replace(self, table: Table, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
-        """Make `rows` the table's whole content, and return the table."""
+    def replace(self, table: Table, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Make `rows` the table's whole content."""
         before = self._manifest(table)
-        return self._publish(table, before, self._write(table, before, rows, last_id=0), mark)
+        self._publish(table, before, self._write(table, before, rows, last_id=0), mark)
+
+    def store(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the table, and return it as read back."""
+        self.replace(table, rows)
+        return self.read(table)
+
+    def rebuild(self, recipes: Mapping[Table, Callable[[], DataFrame]], mark: Mark | None = None) -> None:
+        """Compute and replace several tables at once, except those that already carry `mark`.
 
-    def rebuild(
-        self, table: Table, compute: Callable[[], DataFrame], mark: Mark | None = None
-    ) -> DataFrame:
-        """Replace the table by `compute()` unless it already carries `mark`, and return the table."""
-        return self.read(table) if self.is_done(table, mark) else self.replace(table, compute(), mark)
+        A table that fails keeps its earlier content, and does not hold up the others.
+        """
+
+        def rebuild_one(table: Table) -> None:
+            if not self.is_done(table, mark):
+                self.replace(table, recipes[table](), mark)
+
+        run_together(self.spark, *(partial(rebuild_one, table) for table in recipes))
 
-    def append(self, table: Table, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
-        """Add `rows` without rewriting the stored ones, and return the table."""
-        return self.replace_partitions(table, rows, (), mark)
+    def append(self, table: Table, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Add `rows` without rewriting the stored ones."""
+        self.replace_partitions(table, rows, (), mark)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, values: Collection[int], mark: Mark | None = None
-    ) -> DataFrame:
-        """Drop the partitions with these values, add `rows`, and return the table.
+    ) -> None:
+        """Drop the partitions with these values and add `rows`.
 
         A listed partition for which `rows` holds nothing ends up empty.
         """
@@ -115,14 +144,7 @@ class Warehouse:
         dropped = tuple(f"/{table.partition_by}={value}" for value in values)
         kept = [folder for folder in before.folders if not folder.endswith(dropped)]
         last_id = self.highest(table, table.serial) if table.serial else 0
-        return self._publish(table, before, kept + self._write(table, before, rows, last_id), mark)
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """Folders of replaced, failed or still running loads, for a retention job to look at."""
-        used = {folder.split("/")[0] for folder in self._manifest(table).folders}
-        home = self._home(table)
-        loads = Folder(self.spark, home).names("load=*")
-        return [f"{home}/{name}" for name in loads if name not in used]
+        self._publish(table, before, kept + self._write(table, before, rows, last_id), mark)
 
     def _write(self, table: Table, before: _Manifest, rows: DataFrame, last_id: int) -> list[str]:
         """Write one load and return its folders, relative to the table's own."""
@@ -139,13 +161,11 @@ class Warehouse:
             return [load]
         return [f"{load}/{name}" for name in Folder(self.spark, path).names(f"{table.partition_by}=*")]
 
-    def _publish(
-        self, table: Table, before: _Manifest, folders: list[str], mark: Mark | None
-    ) -> DataFrame:
+    def _publish(self, table: Table, before: _Manifest, folders: list[str], mark: Mark | None) -> None:
         marks = before.marks | ({mark.writer: mark.step} if mark else {})
-        after = _Manifest(before.version + 1, folders, marks)
+        declaration = {each.name: getattr(table, each.name) for each in fields(Table)}
+        after = _Manifest(before.version + 1, folders, marks, declaration)
         self._manifests(table).publish_text(f"{after.version:010d}.json", json.dumps(asdict(after)))
-        return self.read(table)
 
     def _manifest(self, table: Table) -> _Manifest:
         manifests = self._manifests(table)

@@ -99,12 +99,14 @@ def allocated_rows(raw: TableSource, years: YearRange = REPORTING_YEARS) -> Data
     return _per_cell(report_tallies(raw, years), (CODE, YEAR), Cell.allocated).drop("fact_rows")
 
 
+def total_over_cells(measure: str, total: Callable[[Cell, str], str] = Cell.replicated) -> str:
+    """SQL for a measure's regional total over a row of `report_tallies`."""
+    return " + ".join(total(cell, measure) for cell in CELLS)
+
+
 def report_totals(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
     """The regional totals of the standard fact. They cost less than adding up its cells."""
-    totals = (
-        " + ".join(cell.replicated(measure) for cell in CELLS) + f" AS {measure}"
-        for measure in MEASURES
-    )
+    totals = (f"{total_over_cells(measure)} AS {measure}" for measure in MEASURES)
     summed = report_tallies(raw, years).selectExpr(CODE, YEAR, *totals).where(f"{CASES} > 0")
     return of_known_members(summed, raw, years).selectExpr(*REGION_YEAR_LABELS, *MEASURES)
 

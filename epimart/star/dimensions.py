@@ -61,24 +61,24 @@ def demography_members(spark: SparkSession) -> DataFrame:
     return literal_rows(spark, DEMOGRAPHY, DIM_DEMOGRAPHY.ddl)
 
 
-def load_regions(warehouse: Warehouse, cases: DataFrame, mark: Mark | None = None) -> DataFrame:
+def load_regions(warehouse: Warehouse, cases: DataFrame, mark: Mark | None = None) -> None:
     """Store the regions that are new in `cases`, with ids above all earlier ones."""
     new = stage(_new_members(warehouse, DIM_REGION, region_members(cases), [CODE]))
     last_id = warehouse.highest(DIM_REGION, "wilayah_id")
     numbered = with_row_numbers(new, "wilayah_id", [CODE], after=last_id)
-    return warehouse.append(DIM_REGION, numbered, mark)
+    warehouse.append(DIM_REGION, numbered, mark)
 
 
-def load_years(warehouse: Warehouse, cases: DataFrame, mark: Mark | None = None) -> DataFrame:
+def load_years(warehouse: Warehouse, cases: DataFrame, mark: Mark | None = None) -> None:
     """Store the years that are new in `cases`."""
     new = _new_members(warehouse, DIM_TIME, time_members(cases), [YEAR])
-    return warehouse.append(DIM_TIME, new, mark)
+    warehouse.append(DIM_TIME, new, mark)
 
 
-def load_demography(warehouse: Warehouse, mark: Mark | None = None) -> DataFrame:
+def load_demography(warehouse: Warehouse, mark: Mark | None = None) -> None:
     """Store whichever of the four demography members are missing."""
     new = _new_members(warehouse, DIM_DEMOGRAPHY, demography_members(warehouse.spark), [SEX, AGE])
-    return warehouse.append(DIM_DEMOGRAPHY, new.hint("rebalance"), mark)
+    warehouse.append(DIM_DEMOGRAPHY, new.hint("rebalance"), mark)
 
 
 def load_dimensions(warehouse: Warehouse, cases: DataFrame, mark: Mark | None = None) -> None:

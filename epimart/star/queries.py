@@ -10,7 +10,7 @@ from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import load_dimensions, load_regions, load_years
 from epimart.star.fact import adult_rows, child_rows, expanded, load_star
 from epimart.star.stored import stored_facts
-from epimart.tables import FACT, RAW_CASES
+from epimart.tables import DIM_REGION, DIM_TIME, FACT, RAW_CASES
 from epimart.vocabulary import AGE, CODE, MEASURES, SEX, YEAR
 
 FACT_COLUMNS = (CODE, YEAR, SEX, AGE, *MEASURES)
@@ -18,12 +18,16 @@ FACT_COLUMNS = (CODE, YEAR, SEX, AGE, *MEASURES)
 
 def dim_region_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the region dimension and return it."""
-    return load_regions(Warehouse.temporary(spark), ParquetSource(spark, data_dir).read(RAW_CASES))
+    warehouse = Warehouse.temporary(spark)
+    load_regions(warehouse, ParquetSource(spark, data_dir).read(RAW_CASES))
+    return warehouse.read(DIM_REGION)
 
 
 def dim_time_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the time dimension and return it."""
-    return load_years(Warehouse.temporary(spark), ParquetSource(spark, data_dir).read(RAW_CASES))
+    warehouse = Warehouse.temporary(spark)
+    load_years(warehouse, ParquetSource(spark, data_dir).read(RAW_CASES))
+    return warehouse.read(DIM_TIME)
 
 
 def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:

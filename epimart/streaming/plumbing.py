@@ -75,7 +75,7 @@ class StreamSink:
             batch.persist()
             try:
                 part = F.col(table.partition_by) if table.partition_by else F.lit(0)
-                touched = [value for (value,) in batch.select(part).distinct().collect()]
+                touched = [row.part for row in batch.groupBy(part.alias("part")).count().collect()]
                 if not touched or warehouse.is_done(table, mark):
                     return
                 merged = merge(warehouse.read(table).where(part.isin(touched)), batch)

@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
             # Tests run many plans on few rows, so compiling and optimising them would never pay off.
             "spark.sql.codegen.wholeStage": "false",
@@ -51,3 +52,17 @@ def source(spark, tmp_path_factory) -> Callable[..., ParquetSource]:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[str, str], None]]:
+    """Changes a setting of the session until the test ends."""
+    earlier = {}
+
+    def change(key: str, value: str) -> None:
+        earlier.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

@@ -2,6 +2,7 @@
 
 from epimart.definitions import definition
 from epimart.ingest.deliveries import REJECTED_LINES, import_lines, import_summary
+from epimart.ingest.inbox import delivered_lines
 from epimart.plans.queries import warehouse_from_csv
 from epimart.sources.warehouse import Mark
 from epimart.tables import CSV_LINES, RAW_DEATHS, RAW_TABLES
@@ -27,6 +28,18 @@ def test_each_line_is_stored_or_rejected_once_even_if_the_import_is_repeated(sou
     assert rows_of(import_summary(warehouse)) == [("raw_deaths", 4, len(faults), 2**31 - 5)]
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    files = {"raw_deaths": [f"line {n}" if n % 7 else "" for n in range(1500)], "notes": ["only"]}
+    for target, texts in files.items():
+        (tmp_path / target).mkdir()
+        (tmp_path / target / "sent.csv").write_bytes("".join(f"{text}\r\n" for text in texts).encode())
+    lines = delivered_lines(spark, str(tmp_path))
+    expected = [(target, *line) for target in sorted(files) for line in enumerate(files[target], 1)]
+    assert rows_of(lines, "target_table", "line_no", "line_text") == expected
+    assert len(set(rows_of(lines, "file_id"))) == 2
+
+
 def test_the_mart_of_delivered_files_is_the_mart_of_their_accepted_lines(spark, dirty_dir):
     with connect(dirty_dir) as database:
         database.sql(definition("raw_csv_import")).create("accepted")

@@ -9,7 +9,7 @@ from epimart.releases.queries import mart_region_incremental
 from epimart.releases.regions import rename_regions
 from epimart.star.dimensions import load_regions
 from epimart.star.fact import load_star
-from epimart.tables import CASE_RELEASE, FACT, RAW_CASES, REGION_MART
+from epimart.tables import CASE_RELEASE, DIM_REGION, FACT, RAW_CASES, REGION_MART
 from epimart.vocabulary import CASES, CODE, DEATHS, NAME, RANK, TOTAL_CASES, YEAR
 from tests.comparing import assert_matches, connect, rows_of
 from tests.making import Report
@@ -22,7 +22,8 @@ def test_stored_regions_keep_their_ids_through_inserts_and_renames(source, wareh
     )
     load_regions(warehouse, raw.read(RAW_CASES))
     for _ in range(2):
-        regions = load_regions(warehouse, raw.read(CASE_RELEASE))
+        load_regions(warehouse, raw.read(CASE_RELEASE))
+        regions = warehouse.read(DIM_REGION)
         assert rows_of(regions, "wilayah_id", CODE, NAME) == [(1, "B", "KOTA Y"), (2, "A", "KOTA A")]
     renamed = rows_of(rename_regions(warehouse, raw.read(CASE_RELEASE)), "wilayah_id", NAME, "previous_name")
     assert renamed == [(1, "KOTA B", "KOTA Y"), (2, "KOTA A", None)]

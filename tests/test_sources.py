@@ -14,6 +14,7 @@ from epimart.operators.rows import literal_rows
 from epimart.sources.csv import CsvSource, write_csv
 from epimart.sources.files import Folder
 from epimart.sources.scratch import scratch_folder, shared_folder, stage
+from epimart.sources.views import register_layers
 from epimart.sources.warehouse import Mark
 from epimart.tables import RAW_CASES, RAW_CHILDREN, RAW_DEATHS, Table
 from tests.comparing import rows_of
@@ -36,7 +37,8 @@ def visits(spark, *years):
 
 def test_appends_get_defaults_unused_ids_and_one_time_per_load(spark, warehouse):
     warehouse.append(VISITS, visits(spark, 2019, 2020))
-    stored = warehouse.append(VISITS, visits(spark, 2020, 2021))
+    warehouse.append(VISITS, visits(spark, 2020, 2021))
+    stored = warehouse.read(VISITS)
     ids, years, people, times = zip(*rows_of(stored))
     assert dict(stored.dtypes) == VISITS.columns
     assert len(set(ids)) == 4 and min(ids) > 0
@@ -50,9 +52,9 @@ def test_a_column_without_a_default_must_be_given(spark):
 
 
 def test_replacing_partitions_empties_those_without_new_rows(spark, warehouse):
-    earlier = warehouse.replace(VISITS, visits(spark, 19, 2019, 2020))
-    stored = warehouse.replace_partitions(VISITS, visits(spark, 2020, 2020), [19, 2020])
-    assert rows_of(stored, "year") == [(2019,), (2020,), (2020,)]
+    earlier = warehouse.store(VISITS, visits(spark, 19, 2019, 2020))
+    warehouse.replace_partitions(VISITS, visits(spark, 2020, 2020), [19, 2020])
+    assert rows_of(warehouse.read(VISITS), "year") == [(2019,), (2020,), (2020,)]
     assert rows_of(earlier, "year") == [(19,), (2019,), (2020,)]
 
 
@@ -67,8 +69,8 @@ def test_a_failed_load_leaves_the_table_and_its_marks(spark, warehouse):
 
 
 def test_a_table_can_be_rewritten_from_itself_and_nothing_is_deleted(spark, warehouse):
-    stored = warehouse.replace(VISITS, visits(spark, 2019))
-    assert rows_of(warehouse.replace(VISITS, stored.selectExpr("year + 1 AS year")), "year") == [(2020,)]
+    stored = warehouse.store(VISITS, visits(spark, 2019))
+    assert rows_of(warehouse.store(VISITS, stored.selectExpr("year + 1 AS year")), "year") == [(2020,)]
     (unused,) = warehouse.unused_folders(VISITS)
     assert (Path(unused) / "year=2019").is_dir()
 
@@ -76,10 +78,22 @@ def test_a_table_can_be_rewritten_from_itself_and_nothing_is_deleted(spark, ware
 def test_a_missing_table_is_an_error_but_an_empty_one_is_not(spark, warehouse):
     with pytest.raises(FileNotFoundError, match="test.visits"):
         warehouse.read(VISITS)
-    empty = warehouse.replace(VISITS, visits(spark))
+    empty = warehouse.store(VISITS, visits(spark))
     assert empty.isEmpty() and dict(empty.dtypes) == VISITS.columns
 
 
+def test_registered_views_show_the_current_loads(spark, warehouse):
+    empty = replace(VISITS, name="no_visits")
+    warehouse.create(empty)
+    warehouse.replace(VISITS, visits(spark, 2019, 2020))
+    warehouse.replace_partitions(VISITS, visits(spark, 2021), [2020])
+    assert [table.columns for table in warehouse.tables()] == [VISITS.columns] * 2
+    assert register_layers(warehouse, "my_") == ["my_test.no_visits", "my_test.visits"]
+    for table in (empty, VISITS):
+        view = spark.table(f"my_test.{table.name}")
+        assert rows_of(view) == rows_of(warehouse.read(table)) and dict(view.dtypes) == table.columns
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("note", "first")
@@ -99,10 +113,11 @@ def test_awkward_text_survives_a_csv_round_trip(spark, source, tmp_path):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_published_files_load_by_position(spark, tmp_path, ending):
+@pytest.mark.parametrize("split_files", [False, True])
+def test_published_files_load_by_position(spark, tmp_path, ending, split_files):
     text = f'\N{ZERO WIDTH NO-BREAK SPACE}{HEADER}{ending}1,01,P,0101,"KOTA, A",5,,2019{ending}'
     (tmp_path / "anak.csv").write_bytes(text.encode())
-    loaded = CsvSource(spark, str(tmp_path), {"raw_children": "anak.csv"}).read(RAW_CHILDREN)
+    loaded = CsvSource(spark, str(tmp_path), {"raw_children": "anak.csv"}, split_files).read(RAW_CHILDREN)
     assert rows_of(loaded) == [(1, "01", "P", "0101", "KOTA, A", 5, None, 2019)]
 
 

@@ -96,6 +96,8 @@ def test_the_published_dashboard_matches_the_definitions(spark, built, dirty_dir
     assert len(set(trend_ids)) == len(trend_ids) > 0
 
 
-def test_sql_reads_stored_tables_by_name(built, capsys):
-    main(["sql", built.root, "SELECT metric_name FROM tb_kpi_dashboard WHERE kpi_id = 1"])
+@pytest.mark.parametrize("table", [["tb_kpi_dashboard"], ["analytics.tb_kpi_dashboard", "--register"]])
+def test_sql_reads_stored_tables_by_name(built, capsys, table):
+    name, *flags = table
+    main(["sql", built.root, f"SELECT metric_name FROM {name} WHERE kpi_id = 1", *flags])
     assert "Total Kasus TB Provinsi" in capsys.readouterr().out
