@@ -1,9 +1,9 @@
 """The dashboard's year and location filters, and the extract that answers them in advance."""
 
 from collections.abc import Collection
-from itertools import combinations
+from itertools import combinations, product, starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epimart.functions.rates import percent
@@ -12,8 +12,22 @@ from epimart.operators.ordering import with_rank
 from epimart.operators.rows import sum_by, sums
 from epimart.sources.scratch import stage
 from epimart.sources.warehouse import Warehouse
+from epimart.star.cells import CELLS
 from epimart.tables import Table
-from epimart.vocabulary import AGE, CODE, MEASURES, NAME, PROVINCE, RANK, SEX, TOTAL_CASES, YEAR
+from epimart.vocabulary import (
+    ADULT,
+    AGE,
+    CHILD,
+    CODE,
+    MEASURES,
+    NAME,
+    PROVINCE,
+    RANK,
+    SEX,
+    SEXES,
+    TOTAL_CASES,
+    YEAR,
+)
 
 FILTER_TOTALS = Table(
     layer="analytics",
@@ -54,14 +68,17 @@ def filter_totals(cells: DataFrame) -> DataFrame:
     """Regions and measures for every combination of province, year, sex and age group filters.
 
     A column that is not filtered is null; all_provinces tells that from an unknown province.
-    A region lies in one province, so distinct regions add up over provinces. Only the eight
-    combinations of the other filters therefore need the large table.
+    A cube would copy every cell sixteen times. Here the cells are first reduced to two small
+    tables, one of measures and one of region counts, and only those are multiplied.
     """
     others = (YEAR, SEX, AGE)
+    staged = stage(cells.select(PROVINCE, CODE, *others, *MEASURES))
     subsets = [[PROVINCE, *subset] for size in range(4) for subset in combinations(others, size)]
-    per_province = cells.groupingSets(subsets, PROVINCE, *others).agg(
-        F.count_distinct(CODE).alias("regions"), *sums(*MEASURES)
-    )
+    finest = sum_by(staged, [PROVINCE, *others], *MEASURES)
+    measures = finest.groupingSets(subsets, PROVINCE, *others).agg(*sums(*MEASURES))
+    per_province = measures.unionByName(_region_counts(staged), allowMissingColumns=True)
+
+    # A region lies in one province, so even distinct regions add up over provinces.
     twice = per_province.withColumn("all_provinces", F.explode(F.lit([False, True])))
     scoped = twice.withColumn(PROVINCE, F.when(~F.col("all_provinces"), F.col(PROVINCE)))
     return sum_by(scoped, ["all_provinces", PROVINCE, *others], "regions", *MEASURES)
@@ -70,3 +87,24 @@ def filter_totals(cells: DataFrame) -> DataFrame:
 def publish_filter_totals(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
     """Store `filter_totals` in place of the previous extract, and return the stored table."""
     return warehouse.store(FILTER_TOTALS, filter_totals(cells))
+
+
+def _region_counts(cells: DataFrame) -> DataFrame:
+    """Rows whose `regions` add up to the distinct regions of each province and choice of filters.
+
+    Each region is reduced to the set of sex and age groups that it has, as four bits, for each year
+    and for all years. It counts under every choice that takes in one of those groups.
+    """
+    bits = {cell: 1 << index for index, cell in enumerate(CELLS)}
+    own_bit = " ".join(f"WHEN {SEX} = '{sex}' AND {AGE} = '{age}' THEN {bits[sex, age]}" for sex, age in bits)
+    held = cells.groupingSets([[PROVINCE, CODE, YEAR], [PROVINCE, CODE]], PROVINCE, CODE, YEAR).agg(
+        F.expr(f"bit_or(CASE {own_bit} END) AS held")
+    )
+    patterns = held.groupBy(PROVINCE, YEAR, "held").agg(F.count("*").alias("regions"))
+
+    def choice(sex: str | None, age: str | None) -> Column:
+        chosen = sum(bit for cell, bit in bits.items() if sex in (cell.sex, None) and age in (cell.age, None))
+        return F.struct(F.lit(sex).alias(SEX), F.lit(age).alias(AGE), F.lit(chosen).alias("chosen"))
+
+    choices = F.array(*starmap(choice, product((*SEXES, None), (ADULT, CHILD, None))))
+    return patterns.select("*", F.inline(choices)).where("(held & chosen) != 0").drop("held", "chosen")

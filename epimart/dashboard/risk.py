@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.functions.conditions import alert_level
+from epimart.functions.conditions import alert_level, computed_once
 from epimart.operators.ordering import top_ranked
 from epimart.operators.rows import sums
 from epimart.rules import ALERT_LIMITS, AlertLimits
@@ -27,7 +27,8 @@ def with_alerts(yearly: DataFrame, limits: AlertLimits = ALERT_LIMITS) -> DataFr
 def alerts(yearly: DataFrame, limits: AlertLimits = ALERT_LIMITS) -> DataFrame:
     """The region-years under an alert. Reporting no recoveries at all raises one too."""
     figures = yearly.select(CODE, NAME, YEAR, TOTAL_CASES, RECOVERY_RATE, MORTALITY_RATE)
-    return with_alerts(figures, limits).where("high_mortality OR low_recovery")
+    judged = with_alerts(figures, limits).withColumn("alert_level", computed_once(F.col("alert_level")))
+    return judged.dropna(subset="alert_level")
 
 
 def alert_streaks(alerted: DataFrame, min_years: int = 2) -> DataFrame:

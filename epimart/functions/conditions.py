@@ -35,3 +35,12 @@ def alert_level(high_mortality: Column, low_recovery: Column) -> Column:
 def or_all(column: str) -> Column:
     """A grouping column as text, reading ALL on the rows where a rollup has left it out."""
     return F.coalesce(F.col(column).cast("string"), F.lit("ALL"))
+
+
+def computed_once(value: Column) -> Column:
+    """`value` by way of a generator, for a costly column that is filtered on later.
+
+    Spark pushes a filter down by copying into it all that the column was computed from, once for
+    each mention. That repeats the work, and can make a method too long for the JVM to compile.
+    """
+    return F.explode(F.array(value))

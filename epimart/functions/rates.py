@@ -1,5 +1,6 @@
 """Percentages and means. A zero divisor gives null, whatever the session's ANSI mode."""
 
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 Operand = Column | str | int
 
-# Holds any 64-bit count. Wider operands would leave Spark fewer places for their quotient.
+# Holds any 64-bit count, and leaves room for the product of two.
 _COUNT = "decimal(19,0)"
 
 
@@ -22,8 +23,17 @@ def _column(operand: Operand) -> Column:
     return F.col(operand) if isinstance(operand, str) else F.lit(operand)
 
 
-def _fraction(part: Operand, whole: Operand) -> Column:
-    return F.try_divide(_column(part).cast(_COUNT), _column(whole).cast(_COUNT))
+def _rounded_quotient(part: Operand, whole: Operand, factor: int, places: int) -> Column:
+    """factor * part / whole to `places`, halves away from zero, by integer division."""
+    part, whole = _column(part).cast("bigint"), F.nullifzero(_column(whole))
+    scale = F.lit(factor * 10 ** (places + 1))
+    # Cut off after one more digit, which decides the rounding. Only a product beyond 64 bits needs
+    # Spark's slow decimal division.
+    digits = F.coalesce(
+        F.call_function("div", F.try_multiply(part, scale), whole),
+        F.call_function("div", part.cast(_COUNT) * scale, whole),
+    )
+    return rounded(digits * F.lit(Decimal(1).scaleb(-places - 1)), places)
 
 
 def rounded(value: Column, places: int = 2) -> Column:
@@ -32,16 +42,16 @@ def rounded(value: Column, places: int = 2) -> Column:
 
 
 def exact_ratio(part: Operand, whole: Operand, places: int = 2) -> Column:
-    """The quotient of two whole numbers in decimal arithmetic, rounded to `places`."""
-    return rounded(_fraction(part, whole), places)
+    """The quotient of two whole numbers as a decimal, exactly rounded to `places`."""
+    return _rounded_quotient(part, whole, 1, places)
 
 
 def exact_percent(part: Operand, whole: Operand, places: int = 2) -> Column:
-    """100 * part / whole for whole numbers in decimal arithmetic, rounded to `places`.
+    """100 * part / whole for whole numbers as a decimal, exactly rounded to `places`.
 
     Floating point would misplace ties: 23 of 160 is 14.38 percent, but 14.37 through a double.
     """
-    return rounded(F.round(_fraction(part, whole), places + 2) * 100, places)
+    return _rounded_quotient(part, whole, 100, places)
 
 
 def exact_growth(current: Operand, earlier: Operand, places: int = 2) -> Column:

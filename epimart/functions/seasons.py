@@ -12,10 +12,12 @@ def months(first: int = 1) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(12)))
 
 
-def monthly_estimate(yearly: str, month: Column, amplitude: float = SEASONAL_AMPLITUDE) -> Column:
+def monthly_estimate(yearly: Column | str, month: Column, amplitude: float = SEASONAL_AMPLITUDE) -> Column:
     """A twelfth of a yearly count on a sine curve, to the nearest whole number, halves to even.
 
     The twelve estimates need not add up to the year. Regrouping the arithmetic would move ties.
     """
-    season = 1 + amplitude * F.sin(month * F.pi() / 6)
-    return F.rint(F.col(yearly) / 12 * season).cast("bigint")
+    # An array of constants, so that Spark works out the sines once instead of on every row.
+    seasons = ", ".join(f"1 + {float(amplitude)!r}D * sin({each} * pi() / 6)" for each in range(1, 13))
+    season = F.element_at(F.expr(f"array({seasons})"), month)
+    return F.rint(F.try_divide(yearly, F.lit(12)) * season).cast("bigint")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epimart.concurrency import run_together
-from epimart.functions.conditions import classify, or_zero
+from epimart.functions.conditions import classify, computed_once, or_zero
 from epimart.functions.csv_fields import field_text, split_record, strict_integer
 from epimart.operators.rows import union_all
 from epimart.sources.scratch import scratch_folder
@@ -22,10 +22,9 @@ from epimart.vocabulary import CATEGORY, CODE, COUNT, NAME, PROVINCE, PROVINCE_N
 HEADER_LINE = 1
 MAX_CODE_LENGTH = 10
 
-# Fields by their position, counted from the front and from the back. Some tables have a category
-# between the two groups.
-_LEADING_FIELDS = ("id", PROVINCE, PROVINCE_NAME, CODE, NAME)
-_TRAILING_FIELDS = (COUNT, "satuan", YEAR)
+# Only some tables have a category, so the fields after it are counted from the end of the line.
+_LEADING_FIELDS = {"id": 1, PROVINCE: 2, PROVINCE_NAME: 3, CODE: 4, NAME: 5}
+_FIELD_POSITIONS = {**_LEADING_FIELDS, CATEGORY: 6, COUNT: -3, "satuan": -2, YEAR: -1}
 _NUMBER_TYPES = {"id": "bigint", COUNT: "int", YEAR: "int"}
 
 _ORIGIN = {"file_id": "bigint", "line_no": "int"}
@@ -51,21 +50,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The first fault counts: TARGET (no such raw table), SHAPE (broken quoting or the wrong number
     of fields), NUMBER (not an integer of the column's size) or LENGTH (an overlong code).
     """
-    # A generator keeps later filters from being pushed down with a copy of the split in each use.
-    fields = F.explode(F.array(split_record(F.col("line_text"))))
-    split = lines.withColumn("fields", fields).withColumn("width", _target_width())
-    texts = split.withColumns(_field_texts())
-    numbers = {name: strict_integer(F.col(name), kind) for name, kind in _NUMBER_TYPES.items()}
-    not_numbers = [F.col(name).isNotNull() & number.isNull() for name, number in numbers.items()]
+    split = lines.withColumns({"fields": split_record(F.col("line_text")), "width": _target_width()})
+    typed = _with_field_texts(split).withColumns(
+        {
+            **{name: strict_integer(F.col(name), kind) for name, kind in _NUMBER_TYPES.items()},
+            **{f"has_{name}": F.isnotnull(name) for name in _NUMBER_TYPES},
+        }
+    )
     reason = classify(
         {
             "TARGET": F.isnull("width"),
             "SHAPE": ~F.array_size("fields").eqNullSafe(F.col("width")),
-            "NUMBER": F.greatest(*not_numbers),
+            "NUMBER": F.expr(" OR ".join(f"has_{name} AND {name} IS NULL" for name in _NUMBER_TYPES)),
             "LENGTH": F.greatest(F.length(PROVINCE), F.length(CODE)) > MAX_CODE_LENGTH,
         }
     )
-    return texts.withColumns({"reason": reason, **numbers}).drop("fields", "width")
+    return typed.select(*lines.columns, *_FIELD_POSITIONS, computed_once(reason).alias("reason"))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -142,15 +142,11 @@ def _target_width() -> Column:
     return F.expr(f"CASE target_table {widths} END")
 
 
-def _field_texts() -> dict[str, Column]:
-    positions = {
-        **{name: index for index, name in enumerate((*_LEADING_FIELDS, CATEGORY), 1)},
-        **{name: index for index, name in enumerate(_TRAILING_FIELDS, -len(_TRAILING_FIELDS))},
-    }
-    texts = {
-        name: field_text(F.try_element_at("fields", F.lit(index))) for name, index in positions.items()
-    }
-    return texts | {CATEGORY: F.when(F.col("width") == len(positions), texts[CATEGORY])}
+def _with_field_texts(split: DataFrame) -> DataFrame:
+    picked = (f"try_element_at(fields, {position}) AS {name}" for name, position in _FIELD_POSITIONS.items())
+    texts = {name: field_text(F.col(name)) for name in _FIELD_POSITIONS}
+    category = F.when(F.col("width") == len(_FIELD_POSITIONS), texts[CATEGORY])
+    return split.selectExpr("*", *picked).withColumns(texts | {CATEGORY: category})
 
 
 def _own_names(table: Table) -> dict[str, str]:

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.functions.conditions import classify
+from epimart.functions.conditions import classify, or_zero
 from epimart.functions.rates import Ratio, exact_growth, exact_percent, exact_ratio, margin_over
 from epimart.functions.seasons import SEASONAL_AMPLITUDE, monthly_estimate, months
 from epimart.operators.rows import sum_by
@@ -128,21 +128,20 @@ def monthly_trend(
     The report starts in March, the first month with two before it. Earlier months come from the
     same formula, so no window is needed.
     """
-    current, previous, before_that = (
-        monthly_estimate(TOTAL_CASES, F.col(MONTH) - back, amplitude) for back in range(3)
+    months_back = {"kasus_bulanan": 0, "kasus_bulan_lalu": 1, "two_months_ago": 2}
+    estimates = (
+        monthly_estimate(TOTAL_CASES, F.col(MONTH) - back, amplitude).alias(name)
+        for name, back in months_back.items()
     )
+    figures = {
+        "rata_rata_3_bulan": exact_ratio(F.expr(" + ".join(months_back)), 3, places=1),
+        "pertumbuhan_bulanan": or_zero(exact_growth("kasus_bulanan", "kasus_bulan_lalu", places=1)),
+    }
     return (
         yearly.where((F.col(YEAR) == year) & (F.col(TOTAL_CASES) > min_cases))
         .withColumn(MONTH, months(first=3))
-        .select(
-            CODE,
-            NAME,
-            MONTH,
-            current.alias("kasus_bulanan"),
-            previous.alias("kasus_bulan_lalu"),
-            exact_ratio(current + previous + before_that, 3, places=1).alias("rata_rata_3_bulan"),
-            exact_growth(current, previous, places=1).alias("pertumbuhan_bulanan"),
-        )
-        .fillna(0, "pertumbuhan_bulanan")
+        .select(CODE, NAME, MONTH, *estimates)
+        .withColumns(figures)
+        .drop("two_months_ago")
         .orderBy(NAME, MONTH, CODE)
     )

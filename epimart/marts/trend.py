@@ -1,5 +1,7 @@
 """The monthly trend mart."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,23 +22,21 @@ def trend_mart(yearly: DataFrame, amplitude: float = SEASONAL_AMPLITUDE) -> Data
     Growth is null where the earlier month falls in a missing year. Any month follows from its
     year's total, so the one window runs before the rows are multiplied by twelve.
     """
-    month = F.col(MONTH)
-    cases = monthly_estimate(TOTAL_CASES, month, amplitude)
-    last_december = monthly_estimate("last_year", F.lit(12), amplitude)
-    a_month_ago = F.when(month == 1, last_december).otherwise(
-        monthly_estimate(TOTAL_CASES, month - 1, amplitude)
-    )
-    a_year_ago = monthly_estimate("last_year", month, amplitude)
-    return (
-        yearly.withColumn("last_year", year_before(TOTAL_CASES))
-        .withColumn(MONTH, months())
-        .select(
-            CODE,
-            YEAR,
-            MONTH,
-            cases.alias(TOTAL_CASES),
-            monthly_estimate(TOTAL_RECOVERED, month, amplitude).alias(TOTAL_RECOVERED),
-            exact_growth(cases, a_month_ago).alias("mom_growth_rate"),
-            exact_growth(cases, a_year_ago).alias("yoy_growth_rate"),
-        )
+    monthly = yearly.withColumn("last_year", year_before(TOTAL_CASES)).withColumn(MONTH, months())
+    month, month_before = F.col(MONTH), F.expr(f"if({MONTH} = 1, 12, {MONTH} - 1)")
+    year_of_month_before = F.expr(f"if({MONTH} = 1, last_year, {TOTAL_CASES})")
+    estimate = partial(monthly_estimate, amplitude=amplitude)
+    estimates = monthly.select(
+        CODE,
+        YEAR,
+        MONTH,
+        estimate(TOTAL_CASES, month).alias(TOTAL_CASES),
+        estimate(TOTAL_RECOVERED, month).alias(TOTAL_RECOVERED),
+        estimate(year_of_month_before, month_before).alias("a_month_ago"),
+        estimate("last_year", month).alias("a_year_ago"),
     )
+    growth = {
+        "mom_growth_rate": exact_growth(TOTAL_CASES, "a_month_ago"),
+        "yoy_growth_rate": exact_growth(TOTAL_CASES, "a_year_ago"),
+    }
+    return estimates.withColumns(growth).drop("a_month_ago", "a_year_ago")

@@ -47,23 +47,28 @@ def missing_years(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataF
     A count of zero is a report; a null or negative one is not. last_reported_year is the table's
     latest earlier year with a report for the region.
     """
-    dated = stacked_reports(raw, FACT_SOURCES).where(
-        F.col(CODE).isNotNull() & F.col(YEAR).between(*years)
-    )
+    if years.last - years.first >= 63:
+        raise ValueError("A region's reported years must fit the bits of one bigint")
+    dated = stacked_reports(raw, FACT_SOURCES).where(F.col(CODE).isNotNull() & F.col(YEAR).between(*years))
     case_year = f"if(table_name = '{RAW_CASES.name}', {YEAR}, NULL)"
-    # Each set holds at most one entry for each of `years`, however many rows the region has.
+    # A table's reported years are the bits of one number, so a region of any size is one short row.
+    year_bit = f"shiftleft(1L, {YEAR} - {years.first})"
     reported = ", ".join(
-        f"'{table.name}', collect_set({YEAR}) FILTER (WHERE table_name = '{table.name}' AND {COUNT} >= 0)"
+        f"'{table.name}', bit_or(if(table_name = '{table.name}' AND {COUNT} >= 0, {year_bit}, 0))"
         for table in FACT_SOURCES
     )
-    regions = dated.groupBy(CODE).agg(
-        F.expr(f"sequence(min({case_year}), max({case_year})) AS expected"),
-        F.expr(f"map({reported}) AS reported"),
+    highest_earlier_bit = f"length(bin(nullifzero(reported & ({year_bit} - 1)))) - 1"
+    return (
+        dated.groupBy(CODE)
+        .agg(
+            F.expr(f"sequence(min({case_year}), max({case_year})) AS expected"),
+            F.expr(f"map({reported}) AS tables"),
+        )
+        .selectExpr(CODE, "expected", "explode(tables) AS (table_name, reported)")
+        .withColumn(YEAR, F.explode("expected"))
+        .where(f"(reported & {year_bit}) = 0")
+        .selectExpr("table_name", CODE, YEAR, f"{years.first} + {highest_earlier_bit} AS last_reported_year")
     )
-    per_table = regions.select(CODE, "expected", F.explode("reported").alias("table_name", "reported"))
-    gaps = per_table.withColumn(YEAR, F.explode(F.array_except("expected", "reported")))
-    earlier = F.filter("reported", lambda year: year < F.col(YEAR))
-    return gaps.select("table_name", CODE, YEAR, F.array_max(earlier).alias("last_reported_year"))
 
 
 def _column_values(rows: DataFrame, table: RawTable, columns: list[tuple[str, str]]) -> DataFrame:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.functions.conditions import alert_level
+from epimart.functions.conditions import alert_level, computed_once
 from epimart.functions.rates import exact_percent
 from epimart.rules import ALERT_LIMITS, MART_FIRST_YEAR, MART_MIN_CASES, AlertLimits
 from epimart.sources.raw import TableSource
-from epimart.sources.scratch import stage
 from epimart.star.cells import Cell, of_known_members, report_tallies, total_over_cells
 from epimart.vocabulary import CASES, CODE, DEATHS, NAME, RECOVERED, YEAR
 
@@ -18,18 +17,24 @@ def fragile_alerts(raw: TableSource, limits: AlertLimits = ALERT_LIMITS) -> Data
     The standard fact doubles deaths and children, which raises mortality and lowers recovery. Each
     row shows both rates and the alert level as `published` and as `counted_once`.
     """
-    in_mart = f"{YEAR} >= {MART_FIRST_YEAR} AND {total_over_cells(CASES)} > {MART_MIN_CASES}"
-    tallies = report_tallies(raw).where(in_mart)
+    countings = {"published": Cell.replicated, "counted_once": Cell.allocated}
+    totals = (
+        f"{total_over_cells(measure, counting)} AS {label}_{measure}"
+        for label, counting in countings.items()
+        for measure in (CASES, RECOVERED, DEATHS)
+    )
     figures = {}
-    for label, total in (("published", Cell.replicated), ("counted_once", Cell.allocated)):
-        names = {measure: f"{label}_{measure}" for measure in (CASES, RECOVERED, DEATHS)}
-        tallies = tallies.withColumns(
-            {name: F.expr(total_over_cells(measure, total)) for measure, name in names.items()}
-        )
-        recovery = exact_percent(names[RECOVERED], names[CASES])
-        mortality = exact_percent(names[DEATHS], names[CASES])
+    for label in countings:
+        recovery = exact_percent(f"{label}_{RECOVERED}", f"{label}_{CASES}")
+        mortality = exact_percent(f"{label}_{DEATHS}", f"{label}_{CASES}")
         level = alert_level(mortality > limits.max_mortality, recovery < limits.min_recovery)
         figures |= {f"{label}_recovery": recovery, f"{label}_mortality": mortality, f"{label}_alert": level}
-    compared = stage(tallies.withColumns(figures).select(CODE, YEAR, *figures))
-    changed = compared.where("published_alert IS DISTINCT FROM counted_once_alert")
+    changed = (
+        report_tallies(raw)
+        .selectExpr(CODE, YEAR, *totals)
+        .where(f"{YEAR} >= {MART_FIRST_YEAR} AND published_{CASES} > {MART_MIN_CASES}")
+        .withColumns(figures)
+        .withColumn("changes", computed_once(F.expr("published_alert IS DISTINCT FROM counted_once_alert")))
+        .where("changes")
+    )
     return of_known_members(changed, raw).select(CODE, NAME, YEAR, *figures)

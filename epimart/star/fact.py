@@ -64,7 +64,8 @@ def adult_rows(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFram
     """
     rows = _distinct_counts(raw, RAW_CASES, CASES, years)
     for table, measure in CARE_MEASURES.items():
-        rows = rows.join(_distinct_counts(raw, table, measure, years), REPORT_KEY, "left")
+        # Never broadcast: a care table is as large as the cases, however small its files look.
+        rows = rows.join(_distinct_counts(raw, table, measure, years).hint("merge"), REPORT_KEY, "left")
     return rows.selectExpr(
         *REPORT_KEY,
         f"'{ADULT}' AS {AGE}",

@@ -25,7 +25,7 @@ def evaluate(spark, expression, ddl, rows):
 
 def test_exact_percent_agrees_with_fractions(spark):
     draw = random.Random(1)
-    pairs = [(23, 160), (-23, 160), (1, 20000), (10**9, 2 * 10**13 + 1), (2**62, 2**62)]
+    pairs = [(23, 160), (-23, 160), (1, 20000), (10**14, 2 * 10**18 + 1), (2**62, 3 * 2**60)]
     pairs += [(draw.randint(-5000, 5000), draw.choice([7, 160, 800, 4000])) for _ in range(500)]
 
     def expected(part, whole):
