@@ -7,7 +7,7 @@ from epimart.functions.text import folded
 from epimart.operators.components import connected_components
 from epimart.operators.picking import most_frequent
 from epimart.rules import REPORTING_YEARS, YearRange
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
 from epimart.vocabulary import CODE, NAME, PROVINCE, YEAR
 
 

@@ -1,6 +1,7 @@
 """Repairs that let more reports reach the fact, and fewer of them twice."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +9,29 @@ from pyspark.sql import functions as F
 from epimart.functions.text import standard_code, standard_name, standard_sex
 from epimart.operators.picking import greatest_per_key
 from epimart.operators.rows import sum_by
+from epimart.runtime.scratch import stage
 from epimart.sources.raw import TableSource, countable, stacked_reports
-from epimart.sources.scratch import stage
-from epimart.tables import CARE_MEASURES, RAW_CHILDREN, RawTable
+from epimart.tables import CARE_MEASURES, RAW_CHILDREN, RawTable, Table
 from epimart.vocabulary import CASES, CATEGORY, CODE, COUNT, NAME, SEX, SEXES, YEAR
 
+_REPAIRS = {CODE: standard_code, NAME: standard_name, SEX: standard_sex}
+
+
+@dataclass(frozen=True)
+class StandardizedSource:
+    """Raw tables without twice-imported rows, and with codes, names and sexes in standard spelling."""
+
+    source: TableSource
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows, in its declared schema."""
+        repairs = {name: repair(name) for name, repair in _REPAIRS.items() if name in table.columns}
+        return self.source.read(table).distinct().withColumns(repairs)
+
 
 def standardize_cases(cases: DataFrame) -> DataFrame:
     """Drop rows that were imported twice, and give code, name and sex their standard spelling."""
-    standard = {CODE: standard_code(CODE), NAME: standard_name(NAME), SEX: standard_sex(SEX)}
+    standard = {name: repair(name) for name, repair in _REPAIRS.items()}
     cleaned = cases.distinct().withColumn("original", F.array(*standard)).withColumns(standard)
     return cleaned.select(
         "id",

@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Callable, Iterable, Sequence
 
+from epimart.cleaning.reports import StandardizedSource
 from epimart.ingest.deliveries import import_lines, import_summary
 from epimart.ingest.inbox import delivered_lines
 from epimart.plans.build import build_warehouse, inventory
@@ -11,8 +12,8 @@ from epimart.plans.inspection import check_summary, run_checks
 from epimart.plans.publish import publish_dashboard
 from epimart.plans.refresh import mart_controls, refresh_marts, refresh_summary_marts
 from epimart.releases.facts import apply_release
-from epimart.rules import REPORT_YEAR
-from epimart.session import build_session
+from epimart.rules import REPORT_YEAR, STANDARD_FACT, FactRules
+from epimart.runtime.session import build_session
 from epimart.sources.csv import CsvSource
 from epimart.sources.raw import ParquetSource, TableSource
 from epimart.sources.views import register_layers, run_sql
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build(warehouse: Warehouse, options: Options) -> None:
     """Build the raw layer, star and marts, then run the quality checks."""
     source = _source(warehouse, options) if options.input else None
-    build_warehouse(warehouse, source, options.year, options.allocate, options.run_id)
+    build_warehouse(warehouse, source, options.year, _fact_rules(options), options.run_id)
     inventory(warehouse).show(truncate=False)
     check_summary(warehouse).show(truncate=False)
 
@@ -56,7 +57,7 @@ def deliver(warehouse: Warehouse, options: Options) -> None:
 
 def release(warehouse: Warehouse, options: Options) -> None:
     """Apply a new release of the case reports, rebuilding only the years it affects."""
-    years = apply_release(warehouse, _source(warehouse, options).read(CASE_RELEASE), options.allocate)
+    years = apply_release(warehouse, _source(warehouse, options).read(CASE_RELEASE), _fact_rules(options))
     refresh_summary_marts(warehouse, options.year)
     print("Rebuilt years:", *years)
 
@@ -111,8 +112,14 @@ def unused(warehouse: Warehouse, options: Options) -> None:
 def _source(warehouse: Warehouse, options: Options) -> TableSource:
     if options.format == "csv":
         file_names = dict(entry.split("=", 1) for entry in options.file)
-        return CsvSource(warehouse.spark, options.input, file_names, options.split_files)
-    return ParquetSource(warehouse.spark, options.input)
+        source = CsvSource(warehouse.spark, options.input, file_names, options.split_files)
+    else:
+        source = ParquetSource(warehouse.spark, options.input)
+    return StandardizedSource(source) if options.standardize else source
+
+
+def _fact_rules(options: Options) -> FactRules:
+    return FactRules(options.last_year, options.allocate)
 
 
 def _print_folders(warehouse: Warehouse, tables: Iterable[Table]) -> None:
@@ -143,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     option(loads, "--split-files", "no CSV field holds a line break", action="store_true")
     option([build, deliver], "--run-id", "repeat a run's id to resume it")
     option(loads, "--allocate", "count every report once in the fact", action="store_true")
+    option(loads, "--last-year", "the fact's last year", type=int, default=STANDARD_FACT.last_year)
+    option(loads, "--standardize", "drop copied rows and repair spellings first", action="store_true")
     option(yearly, "--year", "the year to report on", type=int, default=REPORT_YEAR)
     option([stream], "name", "the stream to run", choices=STREAMS)
     option([stream], "--landing", "folder with a subfolder of Parquet files per table", required=True)

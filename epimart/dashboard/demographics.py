@@ -7,18 +7,7 @@ from epimart.functions.conditions import or_all, or_zero, sum_if
 from epimart.functions.rates import percent
 from epimart.marts.demographic import adults
 from epimart.operators.rows import sum_by
-from epimart.vocabulary import (
-    ADULT,
-    AGE,
-    CASES,
-    CHILD,
-    RECOVERED,
-    SEX,
-    SUCCESSES,
-    TOTAL_CASES,
-    TREATED,
-    YEAR,
-)
+from epimart.vocabulary import ADULT, AGE, CASES, CHILD, RECOVERED, SEX, SUCCESSES, TOTAL_CASES, TREATED, YEAR
 
 
 def child_ratio(cells: DataFrame) -> DataFrame:

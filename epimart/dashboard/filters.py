@@ -10,7 +10,7 @@ from epimart.functions.rates import percent
 from epimart.marts.regional import OUTCOME_TOTALS
 from epimart.operators.ordering import with_rank
 from epimart.operators.rows import sum_by, sums
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
 from epimart.sources.warehouse import Warehouse
 from epimart.star.cells import CELLS
 from epimart.tables import Table

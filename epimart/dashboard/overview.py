@@ -8,7 +8,7 @@ from epimart.functions.rates import percent
 from epimart.marts.trend import year_before
 from epimart.operators.ordering import histogram, running_totals, with_rank
 from epimart.operators.rows import sum_by, sums
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
 from epimart.star.cells import regional_totals
 from epimart.vocabulary import CASES, CODE, DEATHS, MEASURES, PROVINCE, RECOVERED, TOTAL_CASES, YEAR
 

@@ -19,16 +19,8 @@ from epimart.rules import (
     BurdenTiers,
     CascadeTargets,
 )
-from epimart.sources.scratch import stage
-from epimart.vocabulary import (
-    CODE,
-    MORTALITY_RATE,
-    NAME,
-    RECOVERY_RATE,
-    TOTAL_CASES,
-    TOTAL_RECOVERED,
-    YEAR,
-)
+from epimart.runtime.scratch import stage
+from epimart.vocabulary import CODE, MORTALITY_RATE, NAME, RECOVERY_RATE, TOTAL_CASES, TOTAL_RECOVERED, YEAR
 
 # What to do about each finding.
 ACTIONS = {

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.concurrency import run_together
 from epimart.functions.conditions import classify
 from epimart.functions.rates import at_most, percent
 from epimart.functions.text import area_type
@@ -13,7 +12,8 @@ from epimart.insights.reports import DETECTION, RECOVERY, TREATMENT
 from epimart.marts.demographic import adults
 from epimart.operators.quantiles import exact_quantiles
 from epimart.operators.rows import sum_by, sums
-from epimart.sources.scratch import stage
+from epimart.runtime.concurrency import run_together
+from epimart.runtime.scratch import stage
 from epimart.star.cells import regional_totals
 from epimart.vocabulary import (
     CASES,

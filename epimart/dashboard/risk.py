@@ -7,7 +7,7 @@ from epimart.functions.conditions import alert_level, computed_once
 from epimart.operators.ordering import top_ranked
 from epimart.operators.rows import sums
 from epimart.rules import ALERT_LIMITS, AlertLimits
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
 from epimart.vocabulary import CODE, MORTALITY_RATE, NAME, RECOVERY_RATE, TOTAL_CASES, YEAR
 
 

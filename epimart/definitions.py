@@ -2,13 +2,16 @@
 
 Each package keeps them in its `sql` folder. They state a result in the most direct way, with no
 thought for scale, and the tests hold the Spark jobs to them. A file may use others as if they
-were tables, by naming them in a line such as `-- uses: fact_rows, region_members`.
+were tables, by naming them in a line such as `-- uses: fact_rows, region_members`. Writing
+`${mart_region}` puts one in as a subquery instead, so that it reads tables which the file redefines.
 """
 
+import re
 from pathlib import Path
 
 _LIBRARY = Path(__file__).parent
 _USES = "-- uses:"
+_SUBQUERY = re.compile(r"\$\{(\w+)\}")
 
 
 def definition(name: str, *other_roots: Path) -> str:
@@ -22,7 +25,7 @@ def definition(name: str, *other_roots: Path) -> str:
             if line.startswith(_USES):
                 for used in line.removeprefix(_USES).split(","):
                     include(used.strip())
-        ordered.setdefault(needed, text)
+        ordered[needed] = _SUBQUERY.sub(lambda match: f"({definition(match[1], *other_roots)})", text)
 
     include(name)
     tables = ",\n".join(f"{each} AS (\n{text})" for each, text in ordered.items())

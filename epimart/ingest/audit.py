@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epimart.ingest.deliveries import HEADER_LINE, parse_lines
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
 from epimart.tables import RAW_TABLES
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"

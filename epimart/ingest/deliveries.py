@@ -10,11 +10,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epimart.concurrency import run_together
 from epimart.functions.conditions import classify, computed_once, or_zero
 from epimart.functions.csv_fields import field_text, split_record, strict_integer
 from epimart.operators.rows import union_all
-from epimart.sources.scratch import scratch_folder
+from epimart.runtime.concurrency import run_together
+from epimart.runtime.scratch import scratch_folder
 from epimart.sources.warehouse import Mark, Warehouse
 from epimart.tables import RAW_TABLES, RawTable, Table
 from epimart.vocabulary import CATEGORY, CODE, COUNT, NAME, PROVINCE, PROVINCE_NAME, YEAR

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
 from epimart.tables import CSV_LINES
 
 

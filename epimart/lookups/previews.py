@@ -14,8 +14,12 @@ from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import load_regions, load_years
 from epimart.star.queries import FACT_COLUMNS
 from epimart.star.stored import stored_facts
-from epimart.tables import CASE_RELEASE, DIM_TIME, FACT, GENDER_MART, RAW_CASES
+from epimart.tables import CASE_RELEASE, DIM_TIME, FACT, GENDER_MART, RAW_CASES, Table
+from epimart.vocabulary import PROVINCE
 
+_PROVINCE_REPORTS = Table(
+    layer="analytics", name="province_reports", columns={PROVINCE: "string", "reports": "bigint"}
+)
 _REPORTS_PER_PROVINCE = """
     SELECT region.kode_provinsi, count(*) AS reports
     FROM raw_cases JOIN dim_wilayah AS region USING (kode_kabupaten_kota)
@@ -24,11 +28,11 @@ _REPORTS_PER_PROVINCE = """
 
 
 def stored_reports_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the case reports and the region dimension, and count across the two layers in SQL."""
+    """Case reports per province, counted in SQL over a stored raw table and a stored dimension."""
     warehouse = Warehouse.temporary(spark)
     load_raw_layer(warehouse, ParquetSource(spark, data_dir), [RAW_CASES])
     load_regions(warehouse, warehouse.read(RAW_CASES))
-    return run_sql(warehouse, _REPORTS_PER_PROVINCE)
+    return warehouse.store(_PROVINCE_REPORTS, run_sql(warehouse, _REPORTS_PER_PROVINCE))
 
 
 def release_facts(spark: SparkSession, data_dir: str) -> DataFrame:

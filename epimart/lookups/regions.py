@@ -9,14 +9,8 @@ from epimart.marts.queries import read_region_years
 from epimart.marts.regional import burden_priority, burden_tier
 from epimart.operators.ordering import with_rank, with_row_numbers
 from epimart.operators.rows import sum_by, with_summary
-from epimart.sources.raw import (
-    ParquetSource,
-    countable,
-    stacked_reports,
-    table_total,
-    yearly_totals,
-)
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
+from epimart.sources.raw import ParquetSource, countable, stacked_reports, table_total, yearly_totals
 from epimart.star.dimensions import region_members, time_members
 from epimart.tables import (
     RAW_CASE_TOTALS,

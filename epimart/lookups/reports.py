@@ -9,19 +9,7 @@ from epimart.rules import BURDEN_TIERS, REPORT_YEAR, REPORTING_YEARS
 from epimart.sources.raw import ParquetSource, countable, stacked_reports
 from epimart.star.dimensions import demography_members
 from epimart.tables import RAW_CASES, RAW_CHILDREN, RAW_DEATHS, RAW_SUSPECTS, RAW_TREATED
-from epimart.vocabulary import (
-    ADULT,
-    AGE,
-    CASES,
-    CHILD,
-    CODE,
-    NAME,
-    PROVINCE,
-    PROVINCE_NAME,
-    SEX,
-    SEXES,
-    YEAR,
-)
+from epimart.vocabulary import ADULT, AGE, CASES, CHILD, CODE, NAME, PROVINCE, PROVINCE_NAME, SEX, SEXES, YEAR
 
 
 def case_listing(spark: SparkSession, data_dir: str) -> DataFrame:

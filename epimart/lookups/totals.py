@@ -7,28 +7,11 @@ from epimart.functions.rates import exact_percent
 from epimart.marts.queries import read_cells
 from epimart.operators.quantiles import QUARTILES, exact_quantiles
 from epimart.operators.rows import literal_rows, sum_by, sums
-from epimart.sources.raw import (
-    ParquetSource,
-    countable,
-    stacked_reports,
-    table_total,
-    yearly_totals,
-)
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
+from epimart.sources.raw import ParquetSource, countable, stacked_reports, table_total, yearly_totals
 from epimart.star.dimensions import demography_members, time_members
 from epimart.tables import RAW_CASE_TOTALS, RAW_CASES, RAW_RECOVERED, RAW_TREATED
-from epimart.vocabulary import (
-    AGE,
-    CASES,
-    CATEGORY,
-    CODE,
-    COUNT,
-    PROVINCE,
-    SEX,
-    SEXES,
-    TOTAL_CASES,
-    YEAR,
-)
+from epimart.vocabulary import AGE, CASES, CATEGORY, CODE, COUNT, PROVINCE, SEX, SEXES, TOTAL_CASES, YEAR
 
 
 def case_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +69,7 @@ def national_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_total_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact lower and upper quartile of the regions' yearly case totals."""
     totals = yearly_totals(ParquetSource(spark, data_dir), RAW_CASE_TOTALS)
-    quartiles = exact_quantiles(stage(totals.select(TOTAL_CASES)), TOTAL_CASES, *QUARTILES)
+    quartiles = exact_quantiles(stage(totals), TOTAL_CASES, *QUARTILES)
     return literal_rows(spark, [quartiles], "q1 double, q3 double")
 
 

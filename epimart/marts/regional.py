@@ -7,7 +7,7 @@ from epimart.functions.conditions import classify
 from epimart.functions.rates import exact_percent
 from epimart.operators.ordering import with_rank, with_row_numbers
 from epimart.rules import BURDEN_TIERS, MART_FIRST_YEAR, MART_MIN_CASES, REPORT_YEAR, BurdenTiers
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
 from epimart.star.cells import REGION_YEAR_LABELS, regional_totals
 from epimart.vocabulary import (
     CASES,

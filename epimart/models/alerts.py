@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epimart.dashboard.risk import with_alerts
 from epimart.functions.numbers import clipped
 from epimart.rules import ALERT_LIMITS, HELD_OUT_YEAR, AlertLimits
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
 from epimart.vocabulary import CODE, MORTALITY_RATE, RECOVERY_RATE, TOTAL_CASES, YEAR
 
 # Coefficients are rounded to this many places, which hides the order in which tasks were summed.

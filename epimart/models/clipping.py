@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epimart.functions.numbers import lookup
 from epimart.operators.quantiles import QUARTILES, quartile_fences, sorted_positions, value_at
 from epimart.operators.rows import literal_rows
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
 from epimart.vocabulary import TOTAL_CASES, YEAR
 
 

@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from epimart.functions.conditions import or_zero
 from epimart.functions.numbers import clipped, lookup, stable_mean
 from epimart.functions.rates import percent
-from epimart.quality.history import cases_of_both_sexes
 from epimart.rules import HELD_OUT_YEAR, REPORTING_YEARS
-from epimart.sources.raw import TableSource, countable, stacked_reports, table_total, yearly_totals
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
+from epimart.sources.raw import (
+    TableSource,
+    cases_of_both_sexes,
+    countable,
+    stacked_reports,
+    table_total,
+    yearly_totals,
+)
 from epimart.tables import RAW_CASE_TOTALS, RAW_CASES, RAW_DEATHS, RAW_TREATED
 from epimart.vocabulary import (
     CATEGORY,

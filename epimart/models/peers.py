@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epimart.dashboard.regional import CARE_RATES, care_rates
 from epimart.operators.clustering import with_clusters
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
 from epimart.vocabulary import CODE
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from epimart.functions.numbers import clipped, lookup, stable_mean
 from epimart.marts.trend import year_before
-from epimart.rules import HELD_OUT_YEAR
-from epimart.sources.scratch import stage
+from epimart.rules import HELD_OUT_YEAR, REPORTING_YEARS
+from epimart.runtime.scratch import stage
 from epimart.vocabulary import CODE, TOTAL_CASES, YEAR
 
 _ROUNDING_NOISE = 1e-9
@@ -34,12 +34,13 @@ def trend_fit(totals: DataFrame, min_years: int = 3) -> DataFrame:
 
     r_squared is the share of the variance that the line explains, and null if there is no variance.
     """
+    year, total = F.col(YEAR) - REPORTING_YEARS.first, F.col(TOTAL_CASES)
     varies = F.min(TOTAL_CASES) < F.max(TOTAL_CASES)
     explained = F.least(F.regr_r2(TOTAL_CASES, YEAR), F.lit(1.0))
     lines = totals.groupBy(CODE).agg(
         F.count("*").cast("int").alias("years_used"),
         F.avg(TOTAL_CASES).alias("mean_kasus"),
-        _without_noise(F.regr_slope(TOTAL_CASES, YEAR)).alias("slope"),
+        F.try_divide(_scaled_covariance(year, total), _scaled_covariance(year, year)).alias("slope"),
         F.when(varies, _without_noise(explained)).alias("r_squared"),
     )
     return lines.where(F.col("years_used") >= min_years)
@@ -128,5 +129,10 @@ def _blend(weight: float) -> Column:
     return F.col("by_line") * weight + F.col("by_last_total") * (1 - weight)
 
 
+def _scaled_covariance(x: Column, y: Column) -> Column:
+    """The covariance times the squared number of rows, which is exact for whole numbers."""
+    return F.count("*") * F.sum(x * y) - F.sum(x) * F.sum(y)
+
+
 def _without_noise(value: Column) -> Column:
     return F.when(F.abs(value) <= _ROUNDING_NOISE, 0.0).otherwise(value)

@@ -18,7 +18,7 @@ Point = tuple[float, ...]
 
 # The grid spans this many standard deviations on each side of the mean, in at most this many cells.
 _GRID_REACH = 3.0
-_GRID_CELLS = 20_000
+_GRID_CELLS = 4096
 
 _SEEDING_STARTS = 10
 _SEEDING_STEPS = 30

@@ -8,7 +8,7 @@ node's neighbours are only ever reduced to their minimum, never listed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:

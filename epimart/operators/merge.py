@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epimart.sources.scratch import stage
+from epimart.runtime.scratch import stage
 
 
 def absent_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from epimart.ingest.bulk import load_raw_layer
 from epimart.operators.rows import union_all
 from epimart.plans.inspection import run_checks
 from epimart.plans.refresh import refresh_marts
-from epimart.rules import REPORT_YEAR
+from epimart.rules import REPORT_YEAR, STANDARD_FACT, FactRules
 from epimart.sources.raw import TableSource
 from epimart.sources.warehouse import Mark, Warehouse
 from epimart.star.fact import load_star
@@ -23,7 +23,7 @@ def build_warehouse(
     warehouse: Warehouse,
     source: TableSource | None = None,
     year: int = REPORT_YEAR,
-    allocate: bool = False,
+    rules: FactRules = STANDARD_FACT,
     run_id: str | None = None,
 ) -> None:
     """Load the raw layer, the star and the marts in this order, then run the quality checks.
@@ -33,14 +33,14 @@ def build_warehouse(
     Args:
         source: the raw tables to load. Without one, the stored raw layer is used as it is.
         year: the year that the indicators, the burden tiers and the outlier check describe.
-        allocate: count every report once; see `load_star`.
+        rules: which years the fact takes in, and whether it counts every report once.
         run_id: makes the build resumable. Started again under the same id, it skips the tables
             that it has finished.
     """
     mark = build_mark(run_id)
     if source is not None:
         load_raw_layer(warehouse, source, mark=mark)
-    load_star(warehouse, warehouse, allocate, mark)
+    load_star(warehouse, warehouse, rules, mark)
     refresh_marts(warehouse, year, mark)
     run_checks(warehouse, year, mark)
 

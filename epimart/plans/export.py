@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from epimart.concurrency import run_together
 from epimart.insights.reports import care_cascade, gender_target, monthly_trend, top_regions
 from epimart.operators.rows import union_all
 from epimart.rules import REPORT_YEAR
+from epimart.runtime.concurrency import run_together
 from epimart.sources.warehouse import Warehouse
 from epimart.star.stored import stored_cells
 from epimart.tables import GENDER_MART, REGION_MART, Table

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from epimart.concurrency import run_together
 from epimart.dashboard import demographics, overview, regional, risk
 from epimart.dashboard.filters import FILTER_TOTALS, filter_totals
 from epimart.dashboard.recommendations import recommendations
@@ -14,7 +13,8 @@ from epimart.marts.indicators import province_indicators
 from epimart.marts.regional import region_years
 from epimart.marts.trend import trend_mart
 from epimart.rules import REPORT_YEAR
-from epimart.sources.scratch import stage
+from epimart.runtime.concurrency import run_together
+from epimart.runtime.scratch import stage
 from epimart.sources.warehouse import Warehouse
 from epimart.star.stored import stored_cells
 from epimart.tables import TREND_MART, Table

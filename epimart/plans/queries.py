@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epimart.concurrency import run_together
 from epimart.ingest.bulk import load_raw_layer
 from epimart.ingest.deliveries import import_lines
 from epimart.marts.regional import OUTCOME_TOTALS
@@ -16,6 +15,7 @@ from epimart.plans.inspection import check_summary, run_checks
 from epimart.plans.refresh import mart_controls, refresh_marts, refresh_region_mart
 from epimart.quality.checks import COMPLETENESS_TABLES
 from epimart.rules import REPORT_YEAR
+from epimart.runtime.concurrency import run_together
 from epimart.sources.raw import ParquetSource
 from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import load_dimensions

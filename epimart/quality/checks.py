@@ -8,8 +8,8 @@ from epimart.functions.rates import exact_ratio
 from epimart.operators.quantiles import FENCE_WIDTH, QUARTILES, exact_quantiles, quartile_fences
 from epimart.operators.rows import sum_by, union_all
 from epimart.rules import REPORT_YEAR
+from epimart.runtime.scratch import stage
 from epimart.sources.raw import TableSource
-from epimart.sources.scratch import stage
 from epimart.tables import DIM_REGION, RAW_CASES, RAW_SUCCESSES
 from epimart.vocabulary import (
     CASES,

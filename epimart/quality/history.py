@@ -3,25 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.functions.conditions import classify, sum_if
+from epimart.functions.conditions import classify
 from epimart.operators.quantiles import FENCE_WIDTH, QUARTILES, quartile_fences
-from epimart.sources.raw import countable
-from epimart.vocabulary import CASES, CODE, FEMALE, MALE, SEX, SEXES, TOTAL_CASES, YEAR
-
-
-def cases_of_both_sexes(cases: DataFrame) -> DataFrame:
-    """male_cases and female_cases for each region and year that reports both."""
-    sex = F.col(SEX)
-    return (
-        countable(cases, CASES)
-        .where(sex.isin(*SEXES))
-        .groupBy(CODE, YEAR)
-        .agg(
-            sum_if(sex == MALE, CASES).alias("male_cases"),
-            sum_if(sex == FEMALE, CASES).alias("female_cases"),
-        )
-        .dropna()
-    )
+from epimart.sources.raw import cases_of_both_sexes
+from epimart.vocabulary import CODE, TOTAL_CASES, YEAR
 
 
 def copied_years(cases: DataFrame) -> DataFrame:

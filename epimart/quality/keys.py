@@ -1,4 +1,4 @@
-"""Checks of keys and references, which the raw reports declare nowhere and often break."""
+"""Checks of the raw reports' keys, which their senders declare nowhere and often break."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,8 @@ from epimart.functions.conditions import classify, or_zero
 from epimart.operators.merge import absent_from
 from epimart.operators.rows import union_all
 from epimart.rules import REPORTING_YEARS, YearRange
+from epimart.runtime.scratch import stage
 from epimart.sources.raw import TableSource, stacked_reports
-from epimart.sources.scratch import stage
 from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import region_members
 from epimart.tables import DIM_DEMOGRAPHY, DIM_REGION, DIM_TIME, RAW_TABLES, Table
@@ -51,7 +51,7 @@ def key_violations(raw: TableSource) -> DataFrame:
 def orphans(raw: TableSource, regions: DataFrame, years: DataFrame, demography: DataFrame) -> DataFrame:
     """Codes, years and sexes in the raw tables that no dimension member has. Null is no orphan."""
     has_sex = F.col("table_name").isin([table.name for table in RAW_TABLES if table.category == SEX])
-    references = stacked_reports(raw).unpivot(
+    mentions = stacked_reports(raw).unpivot(
         ["table_name", COUNT],
         [
             F.col(CODE).alias(DIM_REGION.name),
@@ -62,7 +62,7 @@ def orphans(raw: TableSource, regions: DataFrame, years: DataFrame, demography:
         "key_value",
     )
     used = (
-        references.dropna(subset="key_value")
+        mentions.dropna(subset="key_value")
         .groupBy("table_name", "dimension", "key_value")
         .agg(F.count("*").alias("row_count"), or_zero(F.sum(COUNT)).alias("count_sum"))
     )

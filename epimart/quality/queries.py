@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.marts.queries import read_region_years, read_totals
-from epimart.quality import agreement, checks, coverage, history, keys, sensitivity, sketches
+from epimart.quality import agreement, checks, constraints, coverage, history, keys, sensitivity, sketches
 from epimart.sources.raw import ParquetSource, yearly_totals
 from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import demography_members, region_members, time_members
+from epimart.star.fact import load_star
 from epimart.star.queries import dim_region_load
 from epimart.tables import RAW_CASE_TOTALS, RAW_CASES, RAW_DISEASES
 
@@ -55,6 +56,13 @@ def dq_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphans(raw, region_members(cases), time_members(cases), demography_members(spark))
 
 
+def dq_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star and count the rows that break each of its keys and foreign keys."""
+    warehouse = Warehouse.temporary(spark)
+    load_star(warehouse, ParquetSource(spark, data_dir))
+    return constraints.star_constraints(warehouse)
+
+
 def dq_dropped_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the case reports that the fact load drops, and return them."""
     cases = ParquetSource(spark, data_dir).read(RAW_CASES)

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.concurrency import run_together
 from epimart.functions.conditions import or_zero, sum_if
 from epimart.operators.merge import upsert
-from epimart.sources.scratch import stage
+from epimart.runtime.concurrency import run_together
+from epimart.runtime.scratch import stage
 from epimart.sources.warehouse import Warehouse
 from epimart.star.fact import REPORT_KEY
 from epimart.tables import RAW_CASES

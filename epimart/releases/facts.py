@@ -6,51 +6,49 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.concurrency import run_together
 from epimart.marts.regional import region_mart, region_years
 from epimart.operators.merge import absent_from
 from epimart.releases.cases import revised_cases, store_revision
-from epimart.rules import REPORTING_YEARS
+from epimart.rules import STANDARD_FACT, FactRules
+from epimart.runtime.concurrency import run_together
+from epimart.runtime.scratch import stage
 from epimart.sources.raw import countable, stacked_reports
-from epimart.sources.scratch import stage
 from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import load_dimensions, region_members
 from epimart.star.fact import REPORT_KEY, distinct_rows, expanded, with_dimension_ids
 from epimart.star.stored import stored_totals
-from epimart.tables import DIM_REGION, FACT, RAW_CASES, RAW_CHILDREN, REGION_MART, Table
+from epimart.tables import DIM_REGION, DIMENSION_IDS, FACT, RAW_CASES, RAW_CHILDREN, REGION_MART, Table
 from epimart.vocabulary import ADULT, AGE, CASES, CODE, YEAR
 
-_DIMENSION_IDS = ["wilayah_id", "waktu_id", "demografi_id"]
 
-
-def append_new_cases(warehouse: Warehouse, release: DataFrame) -> None:
+def append_new_cases(warehouse: Warehouse, release: DataFrame, rules: FactRules = STANDARD_FACT) -> None:
     """Append the release's reports for regions, years and sexes that have no adult fact row yet.
 
     Their other measures take the fact's default of 0. Stored rows are not rewritten.
     """
     load_dimensions(warehouse, release)
-    reports = countable(release, CASES).select(*REPORT_KEY, CASES)
+    reports = countable(release, CASES, rules.years).select(*REPORT_KEY, CASES)
     keys = reports.select(*REPORT_KEY).distinct().withColumn(AGE, F.lit(ADULT))
-    stored_keys = warehouse.read(FACT).select(*_DIMENSION_IDS).distinct()
-    new_keys = stage(absent_from(with_dimension_ids(warehouse, keys), stored_keys, _DIMENSION_IDS))
+    ids = list(DIMENSION_IDS.values())
+    stored_keys = warehouse.read(FACT).select(*ids).distinct()
+    new_keys = stage(absent_from(with_dimension_ids(warehouse, keys), stored_keys, ids))
     warehouse.append(FACT, reports.join(new_keys, REPORT_KEY))
 
 
-def apply_release(warehouse: Warehouse, release: DataFrame, allocate: bool = False) -> list[int]:
+def apply_release(warehouse: Warehouse, release: DataFrame, rules: FactRules = STANDARD_FACT) -> list[int]:
     """Revise the stored cases, fact and regional mart, and return the years that were rebuilt.
 
     The files of other years are not touched. Rebuilt mart rows get new ids. The case reports are
     stored last: until then a restart finds the same years affected, and repeats the work.
-    `allocate` must be what the star was loaded with.
     """
     revised, years, _ = run_together(
         warehouse.spark,
         partial(revised_cases, warehouse.read(RAW_CASES), release),
-        partial(affected_years, warehouse, release),
+        partial(affected_years, warehouse, release, rules),
         partial(load_dimensions, warehouse, release),
     )
     if years:
-        distinct = distinct_rows(_RevisedYears(warehouse, revised, years), allocate)
+        distinct = distinct_rows(_RevisedYears(warehouse, revised, years), rules)
         warehouse.replace_partitions(FACT, expanded(warehouse, distinct), years)
         yearly = region_years(stored_totals(warehouse, DIM_REGION).where(F.col(YEAR).isin(years)))
         mart = region_mart(yearly, last_id=warehouse.highest(REGION_MART, "region_id"))
@@ -59,7 +57,7 @@ def apply_release(warehouse: Warehouse, release: DataFrame, allocate: bool = Fal
     return years
 
 
-def affected_years(warehouse: Warehouse, release: DataFrame) -> list[int]:
+def affected_years(warehouse: Warehouse, release: DataFrame, rules: FactRules = STANDARD_FACT) -> list[int]:
     """The reporting years whose fact rows a release can change.
 
     Beside the release's own years, these are the years of any region that it names for the first
@@ -67,10 +65,10 @@ def affected_years(warehouse: Warehouse, release: DataFrame) -> list[int]:
     """
     named_before = region_members(warehouse.read(RAW_CASES))
     newly_named = absent_from(region_members(release), named_before, [CODE])
-    older_reports = countable(stacked_reports(warehouse, [RAW_CASES, RAW_CHILDREN]))
+    older_reports = countable(stacked_reports(warehouse, [RAW_CASES, RAW_CHILDREN]), years=rules.years)
     admitted = older_reports.select(CODE, YEAR).distinct().join(newly_named, CODE, "left_semi")
     years = admitted.select(YEAR).unionByName(release.select(YEAR))
-    credible = years.where(F.col(YEAR).between(*REPORTING_YEARS)).distinct()
+    credible = years.where(F.col(YEAR).between(*rules.years)).distinct()
     return sorted(year for (year,) in credible.collect())
 
 

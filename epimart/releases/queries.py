@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epimart.concurrency import run_together
 from epimart.ingest.bulk import load_raw_layer
 from epimart.plans.refresh import refresh_region_mart
 from epimart.releases.cases import merge_release, release_changes
 from epimart.releases.facts import append_new_cases, apply_release
 from epimart.releases.regions import rename_regions
+from epimart.runtime.concurrency import run_together
 from epimart.sources.raw import ParquetSource
 from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import load_regions

@@ -39,6 +39,23 @@ class CascadeTargets(NamedTuple):
 # Reports dated outside these years are taken for typing slips and stay out of the fact.
 REPORTING_YEARS = YearRange(2010, 2025)
 
+
+class FactRules(NamedTuple):
+    """How a fact is loaded. A release must be applied under the rules of the fact that it revises.
+
+    With `allocate`, the fact has one row per region, year, sex and age group, and counts every
+    report once. Its schema is the same, so all marts run on either kind.
+    """
+
+    last_year: int = REPORTING_YEARS.last
+    allocate: bool = False
+
+    @property
+    def years(self) -> YearRange:
+        """The years whose reports are loaded."""
+        return YearRange(REPORTING_YEARS.first, self.last_year)
+
+
 # The year that single-year reports describe unless told otherwise.
 REPORT_YEAR = 2019
 
@@ -49,6 +66,7 @@ HELD_OUT_YEAR = 2024
 MART_FIRST_YEAR = 2015
 MART_MIN_CASES = 10
 
+STANDARD_FACT = FactRules()
 BURDEN_TIERS = BurdenTiers()
 ALERT_LIMITS = AlertLimits()
 CASCADE_TARGETS = CascadeTargets()

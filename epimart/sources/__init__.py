@@ -1 +1 @@
-"""Where tables are read and written: input folders, the warehouse and scratch space."""
+"""Where tables are read and written: input folders, CSV files, the warehouse and SQL views."""

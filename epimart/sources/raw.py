@@ -1,4 +1,4 @@
-"""Reading the raw reports."""
+"""Reading the raw reports, and the selections and sums of them that many jobs start from."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -7,11 +7,24 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.functions.conditions import sum_if
 from epimart.functions.text import folded
 from epimart.operators.rows import union_all
 from epimart.rules import REPORTING_YEARS, YearRange
 from epimart.tables import RAW_TABLES, RawTable, Table
-from epimart.vocabulary import CASES, CATEGORY, CODE, COUNT, DISEASE, TOTAL_CASES, YEAR
+from epimart.vocabulary import (
+    CASES,
+    CATEGORY,
+    CODE,
+    COUNT,
+    DISEASE,
+    FEMALE,
+    MALE,
+    SEX,
+    SEXES,
+    TOTAL_CASES,
+    YEAR,
+)
 
 
 class TableSource(Protocol):
@@ -72,6 +85,21 @@ def yearly_totals(raw: TableSource, table: RawTable, years: YearRange = REPORTIN
     return reports.groupBy(CODE, YEAR).agg(F.sum(table.count).alias(TOTAL_CASES))
 
 
+def cases_of_both_sexes(cases: DataFrame) -> DataFrame:
+    """male_cases and female_cases for each region and year that reports both."""
+    sex = F.col(SEX)
+    return (
+        countable(cases, CASES)
+        .where(sex.isin(*SEXES))
+        .groupBy(CODE, YEAR)
+        .agg(
+            sum_if(sex == MALE, CASES).alias("male_cases"),
+            sum_if(sex == FEMALE, CASES).alias("female_cases"),
+        )
+        .dropna()
+    )
+
+
 def disease_reports(diseases: DataFrame, years: YearRange = REPORTING_YEARS) -> DataFrame:
     """The disease reports with a label, a positive count and a credible year.
 

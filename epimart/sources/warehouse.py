@@ -16,11 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epimart.concurrency import run_together
 from epimart.operators.rows import literal_rows
+from epimart.runtime.concurrency import run_together
+from epimart.runtime.files import Folder
+from epimart.runtime.scratch import scratch_folder
 from epimart.sources.csv import CSV_OPTIONS
-from epimart.sources.files import Folder
-from epimart.sources.scratch import scratch_folder
 from epimart.tables import Table
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}

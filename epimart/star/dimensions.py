@@ -5,28 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epimart.concurrency import run_together
 from epimart.operators.merge import absent_from
 from epimart.operators.ordering import with_row_numbers
 from epimart.operators.picking import smallest_per_key
 from epimart.operators.rows import literal_rows
 from epimart.rules import REPORTING_YEARS
-from epimart.sources.scratch import stage
+from epimart.runtime.concurrency import run_together
+from epimart.runtime.scratch import stage
 from epimart.sources.warehouse import Mark, Warehouse
 from epimart.tables import DIM_DEMOGRAPHY, DIM_REGION, DIM_TIME, Table
-from epimart.vocabulary import (
-    ADULT,
-    AGE,
-    CHILD,
-    CODE,
-    FEMALE,
-    MALE,
-    NAME,
-    PROVINCE,
-    PROVINCE_NAME,
-    SEX,
-    YEAR,
-)
+from epimart.vocabulary import ADULT, AGE, CHILD, CODE, FEMALE, MALE, NAME, PROVINCE, PROVINCE_NAME, SEX, YEAR
 
 # The four members of the demography dimension and their ids.
 DEMOGRAPHY = ((1, MALE, ADULT), (2, FEMALE, ADULT), (3, MALE, CHILD), (4, FEMALE, CHILD))

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.concurrency import run_together
 from epimart.operators.rows import repeat_rows
-from epimart.rules import REPORTING_YEARS, YearRange
+from epimart.rules import REPORTING_YEARS, STANDARD_FACT, FactRules, YearRange
+from epimart.runtime.concurrency import run_together
+from epimart.runtime.scratch import stage
 from epimart.sources.raw import TableSource, countable
-from epimart.sources.scratch import stage
 from epimart.sources.warehouse import Mark, Warehouse
 from epimart.star.cells import allocated_rows
 from epimart.star.dimensions import load_dimensions
@@ -29,28 +29,24 @@ REPORT_KEY = [CODE, YEAR, SEX]
 
 
 def load_star(
-    warehouse: Warehouse, raw: TableSource, allocate: bool = False, mark: Mark | None = None
+    warehouse: Warehouse, raw: TableSource, rules: FactRules = STANDARD_FACT, mark: Mark | None = None
 ) -> None:
-    """Extend the dimensions, then replace the fact. Tables that carry `mark` are left alone.
-
-    With `allocate` the fact has one row per cell and counts every report once; see
-    `allocated_rows`. Its schema is the same, so all marts run on either kind.
-    """
+    """Extend the dimensions, then replace the fact. Tables that carry `mark` are left alone."""
     if warehouse.is_done(FACT, mark):
         return
     distinct, _ = run_together(
         warehouse.spark,
-        partial(distinct_rows, raw, allocate),
+        partial(distinct_rows, raw, rules),
         partial(load_dimensions, warehouse, raw.read(RAW_CASES), mark),
     )
     warehouse.replace(FACT, expanded(warehouse, distinct), mark)
 
 
-def distinct_rows(raw: TableSource, allocate: bool = False) -> DataFrame:
+def distinct_rows(raw: TableSource, rules: FactRules = STANDARD_FACT) -> DataFrame:
     """Stage the fact's distinct rows, each with its number of `copies`. They need no dimension yet."""
-    if allocate:
-        return stage(allocated_rows(raw).withColumn("copies", F.lit(1)))
-    return stage(adult_rows(raw).unionByName(child_rows(raw)))
+    if rules.allocate:
+        return stage(allocated_rows(raw, rules.years).withColumn("copies", F.lit(1)))
+    return stage(adult_rows(raw, rules.years).unionByName(child_rows(raw, rules.years)))
 
 
 def adult_rows(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:

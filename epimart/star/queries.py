@@ -4,8 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epimart.rules import FactRules
+from epimart.runtime.scratch import stage
 from epimart.sources.raw import ParquetSource
-from epimart.sources.scratch import stage
 from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import load_dimensions, load_regions, load_years
 from epimart.star.fact import adult_rows, child_rows, expanded, load_star
@@ -50,7 +51,7 @@ def fact_child(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_load_allocated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a star that counts every report once and return every fact row."""
     warehouse = Warehouse.temporary(spark)
-    load_star(warehouse, ParquetSource(spark, data_dir), allocate=True)
+    load_star(warehouse, ParquetSource(spark, data_dir), FactRules(allocate=True))
     return stored_facts(warehouse).select(*FACT_COLUMNS)
 
 

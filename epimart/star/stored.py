@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from epimart.operators.rows import sums
 from epimart.sources.warehouse import Warehouse
 from epimart.star.cells import CELL_LABELS
-from epimart.tables import DIM_DEMOGRAPHY, DIM_REGION, FACT, Table
+from epimart.tables import DIM_DEMOGRAPHY, DIM_REGION, DIMENSION_IDS, FACT, Table
 from epimart.vocabulary import MEASURES, YEAR
 
-_ID_COLUMNS = {DIM_REGION: "wilayah_id", DIM_DEMOGRAPHY: "demografi_id"}
-
 
 def stored_facts(warehouse: Warehouse) -> DataFrame:
     """Every fact row, with its region, year, sex and age group beside the ids."""
@@ -22,7 +20,7 @@ def stored_totals(warehouse: Warehouse, *dimensions: Table) -> DataFrame:
 
     Adding up comes first, so that a region with very many rows is small by the time it is joined.
     """
-    by_ids = warehouse.read(FACT).groupBy("waktu_id", *(_ID_COLUMNS[each] for each in dimensions))
+    by_ids = warehouse.read(FACT).groupBy("waktu_id", *(DIMENSION_IDS[each] for each in dimensions))
     totals = by_ids.agg(F.count("*").alias("fact_rows"), *sums(*MEASURES))
     return _labelled(warehouse, totals, *dimensions)
 
@@ -35,5 +33,5 @@ def stored_cells(warehouse: Warehouse) -> DataFrame:
 
 def _labelled(warehouse: Warehouse, rows: DataFrame, *dimensions: Table) -> DataFrame:
     for dimension in dimensions:
-        rows = rows.join(warehouse.read(dimension), _ID_COLUMNS[dimension])
+        rows = rows.join(warehouse.read(dimension), DIMENSION_IDS[dimension])
     return rows.withColumn(YEAR, F.col("waktu_id").cast("int"))

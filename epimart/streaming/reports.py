@@ -18,24 +18,10 @@ from epimart.rules import (
     AlertLimits,
     YearRange,
 )
-from epimart.sources.raw import (
-    TableSource,
-    countable,
-    disease_reports,
-    stacked_reports,
-    table_total,
-)
+from epimart.sources.raw import TableSource, countable, disease_reports, stacked_reports, table_total
 from epimart.star.fact import REPORT_KEY
 from epimart.streaming.plumbing import StreamSink
-from epimart.tables import (
-    DIM_REGION,
-    RAW_CASES,
-    RAW_DEATHS,
-    RAW_DISEASES,
-    RAW_RECOVERED,
-    RAW_TREATED,
-    Table,
-)
+from epimart.tables import DIM_REGION, RAW_CASES, RAW_DEATHS, RAW_DISEASES, RAW_RECOVERED, RAW_TREATED, Table
 from epimart.vocabulary import (
     CASES,
     CODE,

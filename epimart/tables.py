@@ -168,7 +168,8 @@ FACT = Table(
     partition_by="waktu_id",
     serial="tb_id",
 )
-STAR_TABLES = (DIM_REGION, DIM_TIME, DIM_DEMOGRAPHY, FACT)
+DIMENSION_IDS = {DIM_REGION: "wilayah_id", DIM_TIME: "waktu_id", DIM_DEMOGRAPHY: "demografi_id"}
+STAR_TABLES = (*DIMENSION_IDS, FACT)
 
 REGION_MART = Table(
     layer="analytics",

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from epimart.session import build_session
+from epimart.runtime.session import build_session
 from epimart.sources.raw import ParquetSource
 from epimart.sources.warehouse import Warehouse
 from tests.making import write_tables

@@ -15,6 +15,7 @@ from epimart.marts.regional import high_burden_mart, region_mart, region_years
 from epimart.marts.trend import trend_mart
 from epimart.operators.rows import literal_rows
 from epimart.quality import checks
+from epimart.rules import FactRules
 from epimart.star.cells import report_cells
 from epimart.star.fact import load_star
 from epimart.star.stored import stored_cells
@@ -51,7 +52,7 @@ def test_the_standard_fact_counts_sexless_reports_for_both_sexes(source):
 
 
 def test_the_allocated_fact_keeps_the_totals(source, warehouse):
-    load_star(warehouse, source(**ONE_REGION), allocate=True)
+    load_star(warehouse, source(**ONE_REGION), FactRules(allocate=True))
     totals = stored_cells(warehouse)
     assert rows_of(region_years(totals), *OUTCOMES) == [(111, 5, Decimal("45.05"), Decimal("4.50"))]
     assert rows_of(totals.where(totals[SEX] == MALE), "jumlah_kasus", "jumlah_meninggal") == [(6, 0), (60, 3)]

@@ -1,12 +1,10 @@
 """Importing the lines of delivered files."""
 
-from epimart.definitions import definition
 from epimart.ingest.deliveries import REJECTED_LINES, import_lines, import_summary
 from epimart.ingest.inbox import delivered_lines
-from epimart.plans.queries import warehouse_from_csv
 from epimart.sources.warehouse import Mark
-from epimart.tables import CSV_LINES, RAW_DEATHS, RAW_TABLES
-from tests.comparing import assert_matches, connect, rows_of
+from epimart.tables import CSV_LINES, RAW_DEATHS
+from tests.comparing import rows_of
 from tests.making import Line
 from tests.odd_rows import DAMAGED_LINES
 
@@ -38,13 +36,3 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, configure
     expected = [(target, *line) for target in sorted(files) for line in enumerate(files[target], 1)]
     assert rows_of(lines, "target_table", "line_no", "line_text") == expected
     assert len(set(rows_of(lines, "file_id"))) == 2
-
-
-def test_the_mart_of_delivered_files_is_the_mart_of_their_accepted_lines(spark, dirty_dir):
-    with connect(dirty_dir) as database:
-        database.sql(definition("raw_csv_import")).create("accepted")
-        for table in RAW_TABLES:
-            names = f"jumlah AS {table.count}, kategori AS {table.category or 'no_category'}"
-            rows = database.sql(f"SELECT *, {names} FROM accepted WHERE target_table = '{table.name}'")
-            rows.select(*table.columns).create_view(table.name, replace=True)
-        assert_matches(warehouse_from_csv(spark, dirty_dir), database.sql(definition("mart_region")))

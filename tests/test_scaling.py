@@ -10,6 +10,7 @@ from epimart.insights.queries import insight_top_regions
 from epimart.operators.ordering import with_rank
 from epimart.quality.keys import dropped_cases
 from epimart.releases.cases import revised_cases
+from epimart.rules import FactRules
 from epimart.star.fact import load_star
 from epimart.star.stored import stored_cells
 from epimart.tables import RAW_CASES
@@ -74,6 +75,7 @@ def test_seven_tables_meet_in_one_shuffle_and_later_steps_reuse_the_partitions(s
 
 
 def test_a_year_filter_prunes_the_stored_fact(as_if_large, source, warehouse):
-    load_star(warehouse, source(raw_cases=[Report("A", 1, 2019), Report("A", 1, 2020)]), allocate=True)
+    raw = source(raw_cases=[Report("A", 1, 2019), Report("A", 1, 2020)])
+    load_star(warehouse, raw, FactRules(allocate=True))
     plan = plan_of(stored_cells(warehouse).where(F.col(YEAR) == 2019))
     assert re.search(r"PartitionFilters: \[[^\]]*waktu_id[^\]]* = 2019", plan)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from epimart.ingest.bulk import load_raw_layer
 from epimart.operators.rows import literal_rows
+from epimart.runtime.files import Folder
+from epimart.runtime.scratch import scratch_folder, shared_folder, stage
 from epimart.sources.csv import CsvSource, write_csv
-from epimart.sources.files import Folder
-from epimart.sources.scratch import scratch_folder, shared_folder, stage
 from epimart.sources.views import register_layers
 from epimart.sources.warehouse import Mark
 from epimart.tables import RAW_CASES, RAW_CHILDREN, RAW_DEATHS, Table

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from epimart.ingest.deliveries import import_summary
-from epimart.sources.files import Folder
+from epimart.runtime.files import Folder
 from epimart.star.dimensions import load_regions
 from epimart.streaming import deliveries, reports
 from epimart.streaming.plumbing import StreamSink, StreamSource

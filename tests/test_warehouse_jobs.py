@@ -2,18 +2,30 @@
 
 import csv
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from epimart.cli import main
 from epimart.definitions import definition
 from epimart.plans.build import inventory
-from epimart.sources.files import Folder
+from epimart.quality.constraints import star_constraints
+from epimart.runtime.files import Folder
 from epimart.sources.raw import ParquetSource
 from epimart.sources.warehouse import Warehouse
 from epimart.star.cells import report_cells
 from epimart.star.stored import stored_cells, stored_facts
-from epimart.tables import DIM_REGION, DIM_TIME, FACT, RAW_CASES, TREND_MART
+from epimart.tables import (
+    DIM_DEMOGRAPHY,
+    DIM_REGION,
+    DIM_TIME,
+    FACT,
+    GENDER_MART,
+    RAW_CASES,
+    REGION_MART,
+    TREND_MART,
+)
 from tests.comparing import assert_matches, connect, rows_of
 
 FINISHED_EARLY = (RAW_CASES, DIM_REGION, DIM_TIME)
@@ -64,6 +76,21 @@ def test_fact_rows_have_unique_ids_one_load_time_and_their_members(built):
     assert len(set(times)) == 1
 
 
+def test_planted_faults_break_the_constraints_of_the_star(built):
+    def damaged(table):
+        rows = built.read(table)
+        if table is DIM_TIME:
+            return rows.union(rows.where("tahun = 2019").withColumn("waktu_id", F.lit(None)))
+        return rows.where("demografi_id < 4") if table is DIM_DEMOGRAPHY else rows
+
+    report = star_constraints(SimpleNamespace(read=damaged))
+    assert rows_of(report.where("violating_rows > 0")) == [
+        ("dim_waktu", "PRIMARY KEY", "waktu_id", 1),
+        ("dim_waktu", "UNIQUE", "tahun", 2),
+        (FACT.name, "FOREIGN KEY", "demografi_id", built.read(FACT).where("demografi_id = 4").count()),
+    ]
+
+
 def test_a_second_build_adds_no_rows_and_keeps_the_ids(built, dirty_dir):
     regions = rows_of(built.read(DIM_REGION))
     main(["build", built.root, "--input", dirty_dir])
@@ -101,3 +128,19 @@ def test_sql_reads_stored_tables_by_name(built, capsys, table):
     name, *flags = table
     main(["sql", built.root, f"SELECT metric_name FROM {name} WHERE kpi_id = 1", *flags])
     assert "Total Kasus TB Provinsi" in capsys.readouterr().out
+
+
+def test_delivered_files_and_a_misspelled_release_reach_the_marts(warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    (inbox / "raw_cases").mkdir(parents=True)
+    # The second record is damaged on purpose.
+    sent = ["header", "1,01,P,010000001,KOTA A,LAKI-LAKI,50,ORANG,2026", "2,01,P,010000001"]
+    (inbox / "raw_cases" / "office.csv").write_text("\n".join(sent))
+    (tmp_path / "raw_cases_next.csv").write_text("a,b,c,d,e,f,g,h,i\n3,01,P,10000001,kota a,P,20,ORANG,2026")
+
+    main(["deliver", warehouse.root, "--inbox", str(inbox)])
+    years = ["--last-year", "2026", "--year", "2026"]
+    main(["build", warehouse.root, *years])
+    main(["release", warehouse.root, "--input", str(tmp_path), "--format", "csv", "--standardize", *years])
+    assert rows_of(warehouse.read(REGION_MART), "kode_kabupaten_kota", "total_kasus") == [("010000001", 70)]
+    assert rows_of(warehouse.read(GENDER_MART), "total_kasus") == [(20,), (50,)]
