@@ -10,14 +10,19 @@ from epimart.plans.build import build_warehouse, inventory
 from epimart.plans.export import export_reports
 from epimart.plans.inspection import check_summary, run_checks
 from epimart.plans.publish import publish_dashboard
-from epimart.plans.refresh import mart_controls, refresh_marts, refresh_summary_marts
+from epimart.plans.refresh import (
+    mart_controls,
+    refresh_demographic_marts,
+    refresh_headline_marts,
+    refresh_marts,
+)
 from epimart.releases.facts import apply_release
 from epimart.rules import REPORT_YEAR, STANDARD_FACT, FactRules
 from epimart.runtime.session import build_session
 from epimart.sources.csv import CsvSource
 from epimart.sources.raw import ParquetSource, TableSource
 from epimart.sources.views import register_layers, run_sql
-from epimart.sources.warehouse import Mark, Warehouse
+from epimart.sources.warehouse import Warehouse
 from epimart.streaming import deliveries, reports
 from epimart.streaming.plumbing import StreamSink, StreamSource
 from epimart.tables import CASE_RELEASE, Table
@@ -49,16 +54,16 @@ def build(warehouse: Warehouse, options: Options) -> None:
 
 
 def deliver(warehouse: Warehouse, options: Options) -> None:
-    """Append delivered CSV files to the raw layer, setting damaged lines aside."""
-    mark = Mark("deliver", options.run_id) if options.run_id else None
-    import_lines(warehouse, delivered_lines(warehouse.spark, options.inbox), mark)
+    """Append newly delivered CSV files to the raw layer, setting damaged lines aside."""
+    import_lines(warehouse, delivered_lines(warehouse.spark, options.inbox), skip_known_files=True)
     import_summary(warehouse).show(truncate=False)
 
 
 def release(warehouse: Warehouse, options: Options) -> None:
     """Apply a new release of the case reports, rebuilding only the years it affects."""
     years = apply_release(warehouse, _source(warehouse, options).read(CASE_RELEASE), _fact_rules(options))
-    refresh_summary_marts(warehouse, options.year)
+    refresh_demographic_marts(warehouse)
+    refresh_headline_marts(warehouse, options.year)
     print("Rebuilt years:", *years)
 
 
@@ -102,6 +107,14 @@ def register(warehouse: Warehouse, options: Options) -> None:
     print(*register_layers(warehouse, options.prefix), sep="\n")
 
 
+def compact(warehouse: Warehouse, options: Options) -> None:
+    """Rewrite the tables that many appends have scattered. Stop their writers first."""
+    for table in warehouse.tables():
+        if len(warehouse.folders(table)) > options.max_folders:
+            warehouse.compact(table)
+            print(table.name)
+
+
 def unused(warehouse: Warehouse, options: Options) -> None:
     """List the folders of loads that no table uses now."""
     for table in warehouse.tables():
@@ -131,7 +144,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epimart", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands: dict[Callable, argparse.ArgumentParser] = {}
-    for run in (build, deliver, release, refresh, check, export, publish, stream, sql, register, unused):
+    jobs = (build, deliver, release, refresh, check, export, publish, stream)
+    for run in (*jobs, sql, register, compact, unused):
         commands[run] = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         commands[run].add_argument("warehouse", help="the warehouse's root folder")
         commands[run].set_defaults(run=run)
@@ -148,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     option(loads, "--format", "format of the input", choices=("parquet", "csv"), default="parquet")
     option(loads, "--file", "TABLE=NAME, for a CSV file of another name", action="append", default=[])
     option(loads, "--split-files", "no CSV field holds a line break", action="store_true")
-    option([build, deliver], "--run-id", "repeat a run's id to resume it")
+    option([build], "--run-id", "repeat a run's id to resume it")
     option(loads, "--allocate", "count every report once in the fact", action="store_true")
     option(loads, "--last-year", "the fact's last year", type=int, default=STANDARD_FACT.last_year)
     option(loads, "--standardize", "drop copied rows and repair spellings first", action="store_true")
@@ -161,4 +175,5 @@ def _parser() -> argparse.ArgumentParser:
     option([sql], "--rows", "how many rows to print", type=int, default=50)
     option([sql], "--register", "register first, to allow <layer>.<table> names", action="store_true")
     option([sql, register], "--prefix", "put before the layers' names in the catalog", default="")
+    option([compact], "--max-folders", "leave tables with no more than this", type=int, default=32)
     return parser

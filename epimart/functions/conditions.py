@@ -1,4 +1,4 @@
-"""Labels and sums that depend on conditions."""
+"""Labels and sums that depend on conditions, and stand-ins for null."""
 
 from collections.abc import Mapping
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from epimart.functions.conditions import classify, computed_once, or_zero
 from epimart.functions.csv_fields import field_text, split_record, strict_integer
+from epimart.operators.merge import absent_from
 from epimart.operators.rows import union_all
 from epimart.runtime.concurrency import run_together
-from epimart.runtime.scratch import scratch_folder
+from epimart.runtime.scratch import scratch_folder, stage
 from epimart.sources.warehouse import Mark, Warehouse
 from epimart.tables import RAW_TABLES, RawTable, Table
 from epimart.vocabulary import CATEGORY, CODE, COUNT, NAME, PROVINCE, PROVINCE_NAME, YEAR
@@ -78,11 +79,18 @@ def quarantine_rejects(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return warehouse.store(SCREENED_OUT_LINES, parse_lines(data_lines(lines)).dropna(subset="reason"))
 
 
-def import_lines(warehouse: Warehouse, lines: DataFrame, mark: Mark | None = None) -> None:
+def import_lines(
+    warehouse: Warehouse, lines: DataFrame, mark: Mark | None = None, skip_known_files: bool = False
+) -> None:
     """Append each data line to its raw table or to the quarantine.
 
     Lines are parsed once and sorted into one folder per destination, so each of the ten loads reads
-    only its own share. With a `mark`, an import that stopped halfway can be run again safely.
+    only its own share. Either option makes it safe to run an import again after a stop.
+
+    Args:
+        mark: names this batch of lines. Tables that carry it are left alone.
+        skip_known_files: leave out the files from which a table already has rows. This needs
+            `lines` to hold whole files.
     """
     due = [table for table in IMPORT_DESTINATIONS if not warehouse.is_done(table, mark)]
     if not due:
@@ -101,6 +109,9 @@ def import_lines(warehouse: Warehouse, lines: DataFrame, mark: Mark | None = Non
 
         def load(table: Table) -> None:
             rows = sorted_lines.where(F.col("destination") == table.name)
+            if skip_known_files and warehouse.exists(table):
+                known_files = stage(warehouse.read(table).select("file_id").distinct())
+                rows = absent_from(rows, known_files, ["file_id"])
             warehouse.append(table, rows.withColumnsRenamed(_own_names(table)), mark)
 
         run_together(warehouse.spark, *(partial(load, table) for table in due))

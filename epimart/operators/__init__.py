@@ -1 +1 @@
-"""General DataFrame operators. They take column names and know nothing about the domain."""
+"""General DataFrame operators. They take plain, unquoted column names and know nothing about the domain."""

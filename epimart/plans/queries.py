@@ -12,7 +12,7 @@ from epimart.operators.rows import sums
 from epimart.plans.build import build_mark, build_warehouse, inventory
 from epimart.plans.export import export_controls, export_reports
 from epimart.plans.inspection import check_summary, run_checks
-from epimart.plans.refresh import mart_controls, refresh_marts, refresh_region_mart
+from epimart.plans.refresh import mart_controls, refresh_base_marts, refresh_marts, refresh_region_mart
 from epimart.quality.checks import COMPLETENESS_TABLES
 from epimart.rules import REPORT_YEAR
 from epimart.runtime.concurrency import run_together
@@ -73,7 +73,7 @@ def insight_reports_export(spark: SparkSession, data_dir: str, year: int = REPOR
     """Export the insight reports of a stored warehouse as CSV files, and give their control totals."""
     warehouse = Warehouse.temporary(spark)
     load_star(warehouse, ParquetSource(spark, data_dir))
-    refresh_marts(warehouse, year)
+    refresh_base_marts(warehouse)
     return export_controls(warehouse, export_reports(warehouse, year))
 
 

@@ -9,6 +9,7 @@ from epimart.marts.indicators import kpi_mart
 from epimart.marts.regional import high_burden_mart, region_mart, region_years
 from epimart.operators.rows import union_all
 from epimart.rules import REPORT_YEAR
+from epimart.runtime.concurrency import run_together
 from epimart.sources.warehouse import Mark, Warehouse
 from epimart.star.stored import stored_totals
 from epimart.tables import (
@@ -34,9 +35,18 @@ _CONTROL_COLUMNS = {
 
 
 def refresh_marts(warehouse: Warehouse, year: int = REPORT_YEAR, mark: Mark | None = None) -> None:
-    """Replace all five marts, except those that already carry `mark`."""
-    refresh_region_mart(warehouse, mark)
-    refresh_summary_marts(warehouse, year, mark)
+    """Replace all five marts in dependency order, except those that already carry `mark`."""
+    refresh_base_marts(warehouse, mark)
+    refresh_headline_marts(warehouse, year, mark)
+
+
+def refresh_base_marts(warehouse: Warehouse, mark: Mark | None = None) -> None:
+    """Replace the three marts that read only the star."""
+    run_together(
+        warehouse.spark,
+        partial(refresh_region_mart, warehouse, mark),
+        partial(refresh_demographic_marts, warehouse, mark),
+    )
 
 
 def refresh_region_mart(warehouse: Warehouse, mark: Mark | None = None) -> None:
@@ -45,15 +55,16 @@ def refresh_region_mart(warehouse: Warehouse, mark: Mark | None = None) -> None:
     warehouse.rebuild({REGION_MART: partial(region_mart, yearly)}, mark)
 
 
-def refresh_summary_marts(
-    warehouse: Warehouse, year: int = REPORT_YEAR, mark: Mark | None = None
-) -> None:
-    """Replace the four small marts. Two of them read the regional mart, so that one comes first."""
-    demographic = stored_totals(warehouse, DIM_DEMOGRAPHY)
+def refresh_demographic_marts(warehouse: Warehouse, mark: Mark | None = None) -> None:
+    """Replace the marts by sex and by age group."""
+    totals = stored_totals(warehouse, DIM_DEMOGRAPHY)
+    warehouse.rebuild({GENDER_MART: partial(gender_mart, totals), AGE_MART: partial(age_mart, totals)}, mark)
+
+
+def refresh_headline_marts(warehouse: Warehouse, year: int = REPORT_YEAR, mark: Mark | None = None) -> None:
+    """Replace the indicators and the high-burden mart, which read the stored regional mart."""
     regional = warehouse.read(REGION_MART)
     marts = {
-        GENDER_MART: partial(gender_mart, demographic),
-        AGE_MART: partial(age_mart, demographic),
         KPI_MART: partial(kpi_mart, warehouse.read(FACT), regional, year),
         BURDEN_MART: partial(high_burden_mart, regional, year),
     }

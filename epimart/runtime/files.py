@@ -39,7 +39,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        draft, target = self._child(f"{name}.draft"), self._child(name)
+        draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
         stream = self._fs.create(draft)
         try:
             stream.write(text.encode())

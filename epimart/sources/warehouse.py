@@ -9,7 +9,7 @@ Nothing is deleted here. Each table takes one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field, fields
+from dataclasses import asdict, dataclass, field, fields, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -146,6 +146,10 @@ class Warehouse:
         last_id = self.highest(table, table.serial) if table.serial else 0
         self._publish(table, before, kept + self._write(table, before, rows, last_id), mark)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the table as one load of well-sized files. Its rows, ids and marks stay."""
+        self.replace(replace(table, serial=None), self.read(table).hint("rebalance"))
+
     def _write(self, table: Table, before: _Manifest, rows: DataFrame, last_id: int) -> list[str]:
         """Write one load and return its folders, relative to the table's own."""
         load = f"load=v{before.version + 1}-{uuid.uuid4().hex[:8]}"

@@ -46,6 +46,15 @@ def test_appends_get_defaults_unused_ids_and_one_time_per_load(spark, warehouse)
     assert set(people) == {0} and len(set(times)) == 2
 
 
+def test_compacting_keeps_rows_ids_and_marks(spark, warehouse):
+    for batch in "12":
+        warehouse.append(VISITS, visits(spark, 2019), Mark("stream", batch))
+    before = rows_of(warehouse.read(VISITS))
+    warehouse.compact(VISITS)
+    assert rows_of(warehouse.read(VISITS)) == before and len(warehouse.folders(VISITS)) == 1
+    assert warehouse.is_done(VISITS, Mark("stream", "2"))
+
+
 def test_a_column_without_a_default_must_be_given(spark):
     with pytest.raises(ValueError, match="year"):
         VISITS.conform(spark.range(1).toDF("visit_id"))

@@ -138,7 +138,8 @@ def test_delivered_files_and_a_misspelled_release_reach_the_marts(warehouse, tmp
     (inbox / "raw_cases" / "office.csv").write_text("\n".join(sent))
     (tmp_path / "raw_cases_next.csv").write_text("a,b,c,d,e,f,g,h,i\n3,01,P,10000001,kota a,P,20,ORANG,2026")
 
-    main(["deliver", warehouse.root, "--inbox", str(inbox)])
+    for _ in range(2):
+        main(["deliver", warehouse.root, "--inbox", str(inbox)])
     years = ["--last-year", "2026", "--year", "2026"]
     main(["build", warehouse.root, *years])
     main(["release", warehouse.root, "--input", str(tmp_path), "--format", "csv", "--standardize", *years])
