@@ -58,5 +58,6 @@ def _within_fences(positions: DataFrame, spans: dict[int, _Span]) -> DataFrame:
 
 
 def _spans(positions: DataFrame) -> dict[int, _Span]:
+    """The span that `positions` covers in each year. Only this one row a year is fetched."""
     ends = positions.groupBy(YEAR).agg(F.expr("min(last_position - frequency + 1)"), F.max("last_position"))
     return {year: _Span(first, last) for year, first, last in ends.collect()}

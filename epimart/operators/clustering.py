@@ -24,13 +24,14 @@ _SEEDING_STARTS = 10
 _SEEDING_STEPS = 30
 _MAX_PASSES = 100
 
+# Means are kept to nine places, so a point within this squared distance lies on its centre.
+_ON_CENTRE = 1e-16
+
 
 class _Cluster(NamedTuple):
     size: int
     newcomers: int
     mean: Point
-    farthest_distance: float
-    farthest: Point
 
 
 def with_clusters(
@@ -49,9 +50,8 @@ def with_clusters(
     found = _assign(rows, axes, centres, centres)
     for _ in range(_MAX_PASSES):
         proposed = [cluster.mean for cluster in found]
-        distance, farthest = max((each.farthest_distance, each.farthest) for each in found)
-        if len(proposed) < clusters and distance > 0:
-            proposed.append(farthest)
+        if len(proposed) < clusters:
+            proposed += _worst_served(rows, axes, proposed)
         all_used = len(found) == len(centres) == len(proposed)
         found = _assign(rows, axes, proposed, centres)
         moved = sum(each.newcomers for each in found) / sum(each.size for each in found)
@@ -108,19 +108,22 @@ def _weighted_kmeans(
 
 def _assign(rows: DataFrame, axes: list[str], centres: list[Point], earlier: list[Point]) -> list[_Cluster]:
     """One pass over the rows: the clusters that `centres` form, without those that stay empty."""
-    point = f"array({', '.join(axes)})"
-    distance = f"array_min({_distances(axes, centres)})"
-    summary = rows.groupBy(F.expr(_nearest(axes, centres)).alias("cluster")).agg(
-        F.count("*"),
-        F.expr(f"count_if({_nearest(axes, centres)} != {_nearest(axes, earlier)})"),
-        _mean(axes),
-        F.expr(f"min({point}) != max({point})"),
-        F.expr(f"max(struct({distance}, {point}))"),
+    assigned = rows.withColumns(
+        {"_cluster": F.expr(_nearest(axes, centres)), "_earlier": F.expr(_nearest(axes, earlier))}
     )
-    return [
-        _Cluster(size, newcomers, tuple(mean), distance if varied else 0.0, tuple(farthest))
-        for _, size, newcomers, mean, varied, (distance, farthest) in sorted(summary.collect())
-    ]
+    summary = assigned.groupBy("_cluster").agg(
+        F.count("*"), F.expr("count_if(_cluster != _earlier)"), _mean(axes)
+    )
+    return [_Cluster(size, moved, tuple(mean)) for _, size, moved, mean in sorted(summary.collect())]
+
+
+def _worst_served(rows: DataFrame, axes: list[str], centres: list[Point]) -> list[Point]:
+    """The point farthest from any centre, or nothing if every point lies on one."""
+    measured = rows.selectExpr(
+        f"array_min({_distances(axes, centres)}) AS distance", f"array({', '.join(axes)}) AS point"
+    )
+    farthest = measured.where(F.col("distance") > _ON_CENTRE).orderBy(F.desc("distance"), "point").take(1)
+    return [tuple(row.point) for row in farthest]
 
 
 def _mean(axes: list[str]) -> Column:

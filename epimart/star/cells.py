@@ -145,14 +145,22 @@ def of_known_members(rows: DataFrame, raw: TableSource, years: YearRange = REPOR
 
 
 def _per_cell(tallies: DataFrame, labels: Sequence[str], total: Callable[[Cell, str], str]) -> DataFrame:
-    structs = (
-        f"struct('{cell.sex}' AS {SEX}, '{cell.age}' AS {AGE}, {cell.combinations()} AS fact_rows, "
-        + ", ".join(f"{total(cell, measure)} AS {measure}" for measure in MEASURES)
-        + ")"
-        for cell in CELLS
-    )
-    cells = tallies.selectExpr(*labels, f"inline(array({', '.join(structs)}))")
-    return cells.where("fact_rows > 0")
+    """One row for each cell that has cases. Separate columns let Spark drop the tallies nobody uses."""
+    columns = {
+        SEX: [f"'{cell.sex}'" for cell in CELLS],
+        AGE: [f"'{cell.age}'" for cell in CELLS],
+        "fact_rows": [cell.combinations() for cell in CELLS],
+        **{measure: [total(cell, measure) for cell in CELLS] for measure in MEASURES},
+    }
+    chosen = (f"{_pick('cell', values)} AS {name}" for name, values in columns.items())
+    numbered = tallies.selectExpr("*", f"explode(sequence(0, {len(CELLS) - 1})) AS cell")
+    return numbered.selectExpr(*labels, *chosen).where("fact_rows > 0")
+
+
+def _pick(index: str, values: Sequence[str]) -> str:
+    """SQL for the one of `values` that the column `index` points at."""
+    branches = " ".join(f"WHEN {position} THEN {value}" for position, value in enumerate(values))
+    return f"CASE {index} {branches} END"
 
 
 def _feed(table: RawTable, sex: str) -> str:

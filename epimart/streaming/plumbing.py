@@ -66,6 +66,7 @@ class StreamSink:
         """After each batch, make the table `merge(stored rows, batch)`.
 
         Of a partitioned table, only the partitions that the batch touches are read and rewritten.
+        Their values are fetched for that, so partition by something bounded, such as credible years.
         """
         warehouse = self.warehouse
         warehouse.create(table)

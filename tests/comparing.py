@@ -29,6 +29,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches(frame: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
     """Both have the same columns and the same rows, in any order. Doubles may differ by rounding."""
     free_ids = [name for name in frame.columns if name in FREE_IDS and name not in expected.columns]

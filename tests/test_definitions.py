@@ -3,13 +3,13 @@
 import importlib
 import inspect
 import pkgutil
-from pathlib import Path
+import re
 
 import pytest
 
 import epimart
 from epimart.definitions import definition
-from tests.comparing import assert_matches, connect, start_selected
+from tests.comparing import assert_matches, connect, plan_of, start_selected
 
 # Definitions that are not named after their query, because others build on them.
 OTHER_NAMES = {
@@ -21,17 +21,30 @@ OTHER_NAMES = {
     "yearbook": "yearly_case_totals",
 }
 
+# Estimates, fitted models and free-form reports. Every other query must have a definition.
+TESTED_ELSEWHERE = {
+    "approx_case_quartiles",
+    "approx_heavy_reporters",
+    "approx_region_coverage",
+    "case_forecast",
+    "cases_raked_to_totals",
+    "dash_recommendations",
+    "dq_star_constraints",
+    "region_profile_clusters",
+    "risk_alert_prediction",
+    "treated_imputation",
+}
+
 
-def defined_queries() -> list:
-    defined = {path.stem for path in Path(epimart.__file__).parent.glob("*/sql/*.sql")} | set(OTHER_NAMES)
+def functions_of_a_folder() -> list:
     names = (module.name for module in pkgutil.walk_packages(epimart.__path__, "epimart."))
     return [
         function
         for module in map(importlib.import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if name in defined
-        and function.__module__ == module.__name__
+        if function.__module__ == module.__name__
         and "data_dir" in inspect.signature(function).parameters
+        and not name.startswith(("_", "read_"))
     ]
 
 
@@ -42,11 +55,15 @@ def comparisons(request, spark, dirty_dir):
         with connect(dirty_dir) as database:
             expected = database.sql(statement)
             assert len(expected) > 0, "The input does not exercise this query"
-            assert_matches(query(spark, dirty_dir), expected)
+            result = query(spark, dirty_dir)
+            assert_matches(result, expected)
+        assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
     yield from start_selected(request, spark, compare)
 
 
-@pytest.mark.parametrize("query", defined_queries())
+@pytest.mark.parametrize(
+    "query", [query for query in functions_of_a_folder() if query.__name__ not in TESTED_ELSEWHERE]
+)
 def test_query_matches_its_definition(query, comparisons):
     comparisons[query].result()

@@ -130,8 +130,8 @@ def test_cascade_grades_and_bottlenecks_at_their_bounds(cells):
 
 
 def test_the_monthly_trend_starts_in_march_but_looks_back_to_january(cells):
-    report = monthly_trend(region_years(cells(cell("A", 19636), cell("B", 1000)))).collect()
-    assert [row.bulan for row in report] == list(range(3, 13))
+    report = monthly_trend(region_years(cells(cell("A", 19636), cell("B", 1001), cell("C", 1000)))).collect()
+    assert [(row.bulan, row[CODE]) for row in report] == [(m, code) for m in range(3, 13) for code in "AB"]
     assert report[0][3:] == (1800, 1778, Decimal("1765.3"), Decimal("1.2"))
 
 

@@ -15,15 +15,12 @@ from epimart.star.fact import load_star
 from epimart.star.stored import stored_cells
 from epimart.tables import RAW_CASES
 from epimart.vocabulary import CASES, CODE, MALE, NAME, YEAR
+from tests.comparing import plan_of
 from tests.making import Report
 
 ROWS = 60000
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def as_if_large(configure):
     """Makes Spark treat kilobytes as it would treat hundreds of megabytes."""
