@@ -1,5 +1,7 @@
 """The six checks that follow every warehouse build."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from epimart.operators.rows import sum_by, union_all
 from epimart.rules import REPORT_YEAR
 from epimart.runtime.scratch import stage
 from epimart.sources.raw import TableSource
-from epimart.tables import DIM_REGION, RAW_CASES, RAW_SUCCESSES
+from epimart.tables import DIM_REGION, LOCAL_NAMES, RAW_CASES, RAW_SUCCESSES, RawTable
 from epimart.vocabulary import (
     CASES,
     CODE,
@@ -31,21 +33,20 @@ INTEGRITY = "Dimension Integrity"
 BUSINESS_RULES = "Business Rule Validation"
 RECONCILIATION = "ETL Pipeline Validation"
 
-# The tables that the completeness check covers, and what it calls them.
-COMPLETENESS_TABLES = {RAW_CASES: "kasus_tuberkulosis", RAW_SUCCESSES: "keberhasilan_pengobatan"}
+COMPLETENESS_TABLES = (RAW_CASES, RAW_SUCCESSES)
 
 
-def completeness(raw: TableSource) -> DataFrame:
-    """Rows, missing counts and missing region codes in the case and treatment-success reports."""
+def completeness(raw: TableSource, tables: Iterable[RawTable] = COMPLETENESS_TABLES) -> DataFrame:
+    """Rows, missing counts and missing region codes, by default in the case and success reports."""
     return union_all(
         raw.read(table).agg(
             _check_type(COMPLETENESS),
-            F.lit(label).alias("table_name"),
+            F.lit(LOCAL_NAMES[table.name]).alias("table_name"),
             F.count("*").alias("total_records"),
             F.count_if(F.isnull(table.count)).alias("null_cases"),
             F.count_if(F.isnull(CODE)).alias("null_regions"),
         )
-        for table, label in COMPLETENESS_TABLES.items()
+        for table in tables
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from epimart.sources.warehouse import Warehouse
-from epimart.tables import Table
+from epimart.tables import LOCAL_NAMES, Table
 
 
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
@@ -17,17 +17,20 @@ def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
 def register_layers(warehouse: Warehouse, prefix: str = "") -> list[str]:
     """Enter the Parquet tables in the session's catalog, as views named `<prefix><layer>.<table>`.
 
-    With a shared metastore, this is how dashboards and SQL clients find them. A view shows its
-    table as it is now, so register again to show them later loads. Returns the views' names.
+    With a shared metastore, this is how dashboards and SQL clients find them. Raw tables get a
+    second view under their Indonesian name. A view shows its table as it is now, so register again
+    after later loads. Returns the views' names.
     """
-    views = []
+    scans = {}
     for table in warehouse.tables():
         if table.file_format == "parquet":
-            view = f"{prefix}{table.layer}.{table.name}"
-            warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{table.layer}")
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_scan(table, warehouse.folders(table))}")
-            views.append(view)
-    return views
+            for name in (table.name, LOCAL_NAMES.get(table.name, table.name)):
+                scans[f"{prefix}{table.layer}.{name}"] = _scan(table, warehouse.folders(table))
+    for schema in {view.partition(".")[0] for view in scans}:
+        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for view, scan in scans.items():
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {scan}")
+    return list(scans)
 
 
 def _scan(table: Table, folders: list[str]) -> str:

@@ -2,10 +2,12 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epimart.ingest.deliveries import HEADER_LINE, IMPORT_DESTINATIONS, import_lines
+from epimart.operators.rows import sums
 from epimart.sources.raw import TableSource
 from epimart.streaming.plumbing import StreamSink
 from epimart.tables import CSV_LINES, Table
@@ -34,17 +36,20 @@ def start_csv_ingest(source: TableSource, sink: StreamSink) -> StreamingQuery:
 def start_delivery_monitor(source: TableSource, sink: StreamSink) -> StreamingQuery:
     """Count files and lines per target and day of sending, however late they arrive.
 
-    The state is one row per day and target, so every batch publishes all of it.
+    The stored table has one row per day and target. Each batch is added to it, which costs less
+    than keeping so few rows in a state store for every shuffle partition.
     """
     is_header = F.col("line_no") == HEADER_LINE
-    daily = (
-        source.read(CSV_LINES)
-        .groupBy(F.col("sent_at").cast("date").alias("sent_day"), "target_table")
-        .agg(
-            F.count_if(is_header).alias("files"),
-            F.count_if(~is_header).alias("data_lines"),
-            F.count_if(~is_header & (F.col("line_text") == "")).alias("blank_lines"),
-            F.max("sent_at").alias("last_sent_at"),
-        )
-    )
-    return sink.maintain(DELIVERY_MONITOR, daily, lambda _, current: current, "complete")
+    counted = {
+        "files": is_header,
+        "data_lines": ~is_header,
+        "blank_lines": ~is_header & (F.col("line_text") == ""),
+    }
+    sent_at = F.col("sent_at")
+    lines = source.read(CSV_LINES).withColumns({"sent_day": sent_at, "last_sent_at": sent_at, **counted})
+
+    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        per_day = stored.unionByName(arrived).groupBy("sent_day", "target_table")
+        return per_day.agg(*sums(*counted), F.max("last_sent_at").alias("last_sent_at"))
+
+    return sink.maintain(DELIVERY_MONITOR, DELIVERY_MONITOR.conform(lines), add)

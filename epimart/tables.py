@@ -117,6 +117,19 @@ CARE_MEASURES = {
 FACT_SOURCES = (RAW_CASES, *CARE_MEASURES, RAW_CHILDREN)
 RAW_TABLES = (*FACT_SOURCES, RAW_CASE_TOTALS, RAW_DISEASES)
 
+# What analysts call the raw tables in Indonesian, in reports and in SQL.
+LOCAL_NAMES = {
+    "raw_cases": "kasus_tuberkulosis",
+    "raw_treated": "pengobatan",
+    "raw_recovered": "kesembuhan_terkonfirmasi",
+    "raw_successes": "keberhasilan_pengobatan",
+    "raw_suspects": "terduga",
+    "raw_deaths": "kematian",
+    "raw_children": "tuberkulosis_anak",
+    "raw_case_totals": "kasus_penyakit_tuberkulosis",
+    "raw_diseases": "jenis_penyakit",
+}
+
 # Inputs that are applied to the warehouse but not kept in it.
 CASE_RELEASE = _raw_table("raw_cases_next", "jumlah_kasus", SEX)
 CSV_LINES = Table(

@@ -12,7 +12,7 @@ from epimart.runtime.files import Folder
 from epimart.star.dimensions import load_regions
 from epimart.streaming import deliveries, reports
 from epimart.streaming.plumbing import StreamSink, StreamSource
-from epimart.tables import RAW_CASES
+from epimart.tables import CSV_LINES, RAW_CASES
 from epimart.vocabulary import CODE, FEMALE, MALE
 from tests.comparing import rows_of
 from tests.making import INPUT_TABLES, Line, Report, as_arrow
@@ -103,3 +103,20 @@ def test_disease_totals_take_the_province_from_the_dimension(deliver, source, wa
     deliver(reports.start_disease_totals, raw_diseases=[Report(c, 4, category="DEMAM") for c in ("A", None)])
     expected = [(False, None, 2019, "DEMAM", 1, 4), (True, "07", 2019, "DEMAM", 2, 7)]
     assert rows_of(warehouse.read(reports.DISEASE_TOTALS)) == expected
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
+    (tmp_path / CSV_LINES.name).mkdir()
+    sink = StreamSink(warehouse, interval="100 milliseconds")
+    running = deliveries.start_delivery_monitor(StreamSource(spark, str(tmp_path)), sink)
+    try:
+        for files in (1, 2):
+            # Written aside and then moved in, so that the stream never sees half a file.
+            pq.write_table(as_arrow(CSV_LINES, [Line("header", 1, files)]), tmp_path / "upload")
+            (tmp_path / "upload").rename(tmp_path / CSV_LINES.name / f"{files}.parquet")
+            # The first wait may end on a look at the folder that began before the file was there.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert rows_of(warehouse.read(deliveries.DELIVERY_MONITOR), "files") == [(files,)]
+    finally:
+        running.stop()

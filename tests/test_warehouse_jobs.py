@@ -123,10 +123,10 @@ def test_the_published_dashboard_matches_the_definitions(spark, built, dirty_dir
     assert len(set(trend_ids)) == len(trend_ids) > 0
 
 
-@pytest.mark.parametrize("table", [["tb_kpi_dashboard"], ["analytics.tb_kpi_dashboard", "--register"]])
-def test_sql_reads_stored_tables_by_name(built, capsys, table):
-    name, *flags = table
-    main(["sql", built.root, f"SELECT metric_name FROM {name} WHERE kpi_id = 1", *flags])
+def test_sql_reads_stored_tables_by_their_bare_and_their_layer_names(built, capsys):
+    statement = """SELECT metric_name FROM analytics.tb_kpi_dashboard
+        WHERE (SELECT count(*) FROM raw.kasus_tuberkulosis) = (SELECT count(*) FROM raw_cases)"""
+    main(["sql", built.root, statement, "--register"])
     assert "Total Kasus TB Provinsi" in capsys.readouterr().out
 
 
