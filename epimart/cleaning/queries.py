@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epimart.cleaning.regions import identity_groups, name_history
 from epimart.cleaning.reports import latest_reports, standardization_gain, standardize_cases
+from epimart.shortcuts import read_cases
 from epimart.sources.raw import ParquetSource
-from epimart.tables import RAW_CASES
 
 
 def cases_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct case reports in standard spelling."""
-    return standardize_cases(ParquetSource(spark, data_dir).read(RAW_CASES))
+    return standardize_cases(read_cases(spark, data_dir))
 
 
 def cases_standardize_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more cases reach the fact in each year once the reports are standardized."""
-    return standardization_gain(ParquetSource(spark, data_dir).read(RAW_CASES))
+    return standardization_gain(read_cases(spark, data_dir))
 
 
 def measures_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,9 @@ def measures_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region code's names, as periods of years."""
-    return name_history(ParquetSource(spark, data_dir).read(RAW_CASES))
+    return name_history(read_cases(spark, data_dir))
 
 
 def region_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region codes that belong to one place."""
-    return identity_groups(ParquetSource(spark, data_dir).read(RAW_CASES))
+    return identity_groups(read_cases(spark, data_dir))

@@ -1,6 +1,6 @@
 """The tables behind the dashboard, one module per tab.
 
 Functions take `cells` (see `epimart.star.cells`) or `yearly` (see `epimart.marts.regional`), so
-any of them can be restricted with `filters.select_cells`. Percentages are unrounded and not capped
-unless they come from the regional mart.
+any of them can be restricted with `filters.select_cells`. Those that use neither sex nor age group
+take regional totals as well. No percentage is capped, and only the regional mart's are rounded.
 """

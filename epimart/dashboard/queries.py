@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epimart.dashboard import demographics, diseases, filters, overview, regional, risk
 from epimart.dashboard.recommendations import recommendations
 from epimart.insights.reports import cascade_counts
-from epimart.marts.queries import read_cells, read_region_years, read_totals
+from epimart.shortcuts import read_cells, read_region_years, read_totals
 from epimart.sources.raw import ParquetSource
 from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import region_members

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from epimart.insights.reports import care_cascade, gender_target, monthly_trend, top_regions
 from epimart.marts.demographic import gender_mart
-from epimart.marts.queries import read_cells, read_region_years
 from epimart.rules import REPORT_YEAR
+from epimart.shortcuts import read_cells, read_region_years
 from epimart.vocabulary import YEAR
 
 

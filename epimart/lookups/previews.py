@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from epimart.ingest.bulk import load_raw_layer
 from epimart.marts.demographic import gender_mart
-from epimart.marts.queries import read_cells
 from epimart.releases.facts import append_new_cases
 from epimart.releases.queries import dim_region_insert_new
+from epimart.shortcuts import read_cells
 from epimart.sources.raw import ParquetSource
 from epimart.sources.views import run_sql
 from epimart.sources.warehouse import Warehouse

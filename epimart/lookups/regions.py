@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epimart.functions.conditions import or_zero
 from epimart.functions.rates import exact_percent, exact_ratio
-from epimart.marts.queries import read_region_years
 from epimart.marts.regional import burden_priority, burden_tier
 from epimart.operators.ordering import with_rank, with_row_numbers
 from epimart.operators.rows import sum_by, with_summary
 from epimart.runtime.scratch import stage
-from epimart.sources.raw import ParquetSource, countable, stacked_reports, table_total, yearly_totals
+from epimart.shortcuts import read_case_totals, read_region_years
+from epimart.sources.raw import ParquetSource, countable, side_by_side, yearly_totals
 from epimart.star.dimensions import region_members, time_members
 from epimart.tables import (
     RAW_CASE_TOTALS,
@@ -91,9 +90,9 @@ def recoveries_per_death(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_case_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One case total per region and year: the separately reported one, else the sum of the sexes."""
-    sources = (RAW_CASE_TOTALS, RAW_CASES)
-    reports = countable(stacked_reports(ParquetSource(spark, data_dir), sources))
-    return reports.groupBy(CODE, YEAR).agg(F.coalesce(*map(table_total, sources)).alias(TOTAL_CASES))
+    sources = {"overall": RAW_CASE_TOTALS, "by_sex": RAW_CASES}
+    totals = side_by_side(ParquetSource(spark, data_dir), sources)
+    return totals.select(CODE, YEAR, F.coalesce(*sources).alias(TOTAL_CASES))
 
 
 def death_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,29 +103,29 @@ def death_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_case_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly case totals with line numbers from 1, which are the same on every run."""
-    return with_row_numbers(stage(_case_totals(spark, data_dir)), "line_id", [CODE, YEAR])
+    return with_row_numbers(stage(read_case_totals(spark, data_dir)), "line_id", [CODE, YEAR])
 
 
 def yearbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly case totals in reading order: latest year first, then the largest region."""
-    return _case_totals(spark, data_dir).orderBy(F.desc(YEAR), F.desc(TOTAL_CASES), CODE)
+    return read_case_totals(spark, data_dir).orderBy(F.desc(YEAR), F.desc(TOTAL_CASES), CODE)
 
 
 def record_years(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The largest yearly case totals that any region has reported."""
-    return _case_totals(spark, data_dir).orderBy(F.desc(TOTAL_CASES), CODE, YEAR).limit(size)
+    return read_case_totals(spark, data_dir).orderBy(F.desc(TOTAL_CASES), CODE, YEAR).limit(size)
 
 
 def excess_over_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each yearly case total lies above the mean of them all."""
-    totals = stage(_case_totals(spark, data_dir))
+    totals = stage(read_case_totals(spark, data_dir))
     described = with_summary(totals, totals.agg(F.avg(TOTAL_CASES).alias("mean_kasus")))
     return described.withColumn("excess", F.col(TOTAL_CASES) - F.col("mean_kasus"))
 
 
 def standard_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each yearly case total in sample standard deviations from the mean of them all."""
-    totals = stage(_case_totals(spark, data_dir))
+    totals = stage(read_case_totals(spark, data_dir))
     moments = totals.agg(
         F.avg(TOTAL_CASES).alias("mean_kasus"), F.stddev_samp(TOTAL_CASES).alias("stddev_kasus")
     )
@@ -134,12 +133,5 @@ def standard_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_summary(totals, moments).withColumn("score", score)
 
 
-def _case_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yearly_totals(ParquetSource(spark, data_dir), RAW_CASE_TOTALS)
-
-
 def _figures(spark: SparkSession, data_dir: str, **tables: RawTable) -> DataFrame:
-    """The named tables' totals for each region and year that any of them has, 0 where one has none."""
-    reports = countable(stacked_reports(ParquetSource(spark, data_dir), tables.values()))
-    totals = (or_zero(table_total(table)).alias(name) for name, table in tables.items())
-    return reports.groupBy(CODE, YEAR).agg(*totals)
+    return side_by_side(ParquetSource(spark, data_dir), tables).fillna(0, list(tables))

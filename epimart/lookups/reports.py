@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from epimart.functions.text import area_type
 from epimart.operators.merge import update_where
 from epimart.rules import BURDEN_TIERS, REPORT_YEAR, REPORTING_YEARS
+from epimart.shortcuts import read_cases
 from epimart.sources.raw import ParquetSource, countable, stacked_reports
 from epimart.star.dimensions import demography_members
-from epimart.tables import RAW_CASES, RAW_CHILDREN, RAW_DEATHS, RAW_SUSPECTS, RAW_TREATED
+from epimart.tables import RAW_CHILDREN, RAW_DEATHS, RAW_SUSPECTS, RAW_TREATED
 from epimart.vocabulary import ADULT, AGE, CASES, CHILD, CODE, NAME, PROVINCE, PROVINCE_NAME, SEX, SEXES, YEAR
 
 
 def case_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every case report under English headings, with its kind of area."""
-    return _cases(spark, data_dir).select(
+    return read_cases(spark, data_dir).select(
         "id",
         F.col(CODE).alias("region_code"),
         F.col(NAME).alias("region"),
@@ -29,12 +30,12 @@ def reports_to_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case reports from the report year on that are negative, or very high all by themselves."""
     count = F.col(CASES)
     doubtful = (count < 0) | (count > BURDEN_TIERS.very_high)
-    return _cases(spark, data_dir).where(doubtful & (F.col(YEAR) >= REPORT_YEAR))
+    return read_cases(spark, data_dir).where(doubtful & (F.col(YEAR) >= REPORT_YEAR))
 
 
 def reports_without_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case reports that lack their count but have a region, which can be asked for it."""
-    return _cases(spark, data_dir).where(F.col(CASES).isNull() & F.col(CODE).isNotNull())
+    return read_cases(spark, data_dir).where(F.col(CASES).isNull() & F.col(CODE).isNotNull())
 
 
 def credibly_dated_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def treatments_with_known_sex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_year_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countable case reports of the most recent year that has any."""
-    cases = countable(_cases(spark, data_dir), CASES)
+    cases = countable(read_cases(spark, data_dir), CASES)
     return cases.where(F.col(YEAR) == cases.agg(F.max(YEAR)).scalar())
 
 
@@ -61,7 +62,7 @@ def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which the case reports describe a region."""
-    return _cases(spark, data_dir).select(PROVINCE, PROVINCE_NAME, CODE, NAME).distinct()
+    return read_cases(spark, data_dir).select(PROVINCE, PROVINCE_NAME, CODE, NAME).distinct()
 
 
 def deaths_without_markers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def deaths_without_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_reports_as_adults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each countable case report with the demography member that it is filed under."""
     members = demography_members(spark).where(F.col(AGE) == ADULT)
-    filed = countable(_cases(spark, data_dir), CASES).join(members, SEX)
+    filed = countable(read_cases(spark, data_dir), CASES).join(members, SEX)
     return filed.select("id", CODE, YEAR, "demografi_id", CASES)
 
 
@@ -82,7 +83,3 @@ def child_reports_per_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     children = countable(ParquetSource(spark, data_dir).read(RAW_CHILDREN), RAW_CHILDREN.count)
     filed = children.withColumn(SEX, F.explode(F.lit(list(SEXES))))
     return filed.select("id", CODE, YEAR, SEX, F.lit(CHILD).alias(AGE), RAW_CHILDREN.count)
-
-
-def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ParquetSource(spark, data_dir).read(RAW_CASES)

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epimart.functions.seasons import monthly_estimate, months
-from epimart.sources.raw import ParquetSource, yearly_totals
-from epimart.tables import RAW_CASE_TOTALS
+from epimart.shortcuts import read_case_totals
 from epimart.vocabulary import CODE, MONTH, TOTAL_CASES, YEAR
 
 
 def previous_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each yearly case total beside the region's one before it, however long ago that was."""
     history = Window.partitionBy(CODE).orderBy(YEAR)
-    return _case_totals(spark, data_dir).withColumns(
+    return read_case_totals(spark, data_dir).withColumns(
         {
             "previous_year": F.lag(YEAR).over(history),
             "previous_kasus": F.lag(TOTAL_CASES).over(history),
@@ -23,18 +22,18 @@ def previous_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def three_report_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of each yearly case total and up to two earlier ones of its region."""
     last_three = Window.partitionBy(CODE).orderBy(YEAR).rowsBetween(-2, 0)
-    return _case_totals(spark, data_dir).withColumn("mean_kasus", F.avg(TOTAL_CASES).over(last_three))
+    return read_case_totals(spark, data_dir).withColumn("mean_kasus", F.avg(TOTAL_CASES).over(last_three))
 
 
 def mean_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases that a region sees in an average month, to the nearest whole one, halves to even."""
     flat = monthly_estimate(TOTAL_CASES, F.lit(1), amplitude=0)
-    return _case_totals(spark, data_dir).withColumn("kasus_bulanan", flat)
+    return read_case_totals(spark, data_dir).withColumn("kasus_bulanan", flat)
 
 
 def seasonal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated cases of each region's busiest month, March, and its quietest, September."""
-    return _case_totals(spark, data_dir).withColumns(
+    return read_case_totals(spark, data_dir).withColumns(
         {
             "busiest_month": monthly_estimate(TOTAL_CASES, F.lit(3)),
             "quietest_month": monthly_estimate(TOTAL_CASES, F.lit(9)),
@@ -44,9 +43,5 @@ def seasonal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_case_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separately reported case totals, spread over the twelve months."""
-    per_month = _case_totals(spark, data_dir).withColumn(MONTH, months())
+    per_month = read_case_totals(spark, data_dir).withColumn(MONTH, months())
     return per_month.withColumn("kasus_bulanan", monthly_estimate(TOTAL_CASES, F.col(MONTH)))
-
-
-def _case_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yearly_totals(ParquetSource(spark, data_dir), RAW_CASE_TOTALS)

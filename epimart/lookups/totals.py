@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epimart.functions.rates import exact_percent
-from epimart.marts.queries import read_cells
 from epimart.operators.quantiles import QUARTILES, exact_quantiles
 from epimart.operators.rows import literal_rows, sum_by, sums
 from epimart.runtime.scratch import stage
+from epimart.shortcuts import read_case_totals, read_cases, read_cells
 from epimart.sources.raw import ParquetSource, countable, stacked_reports, table_total, yearly_totals
 from epimart.star.dimensions import demography_members, time_members
-from epimart.tables import RAW_CASE_TOTALS, RAW_CASES, RAW_RECOVERED, RAW_TREATED
+from epimart.tables import RAW_CASES, RAW_RECOVERED, RAW_TREATED
 from epimart.vocabulary import AGE, CASES, CATEGORY, CODE, COUNT, PROVINCE, SEX, SEXES, TOTAL_CASES, YEAR
 
 
@@ -68,7 +68,7 @@ def national_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_total_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact lower and upper quartile of the regions' yearly case totals."""
-    totals = yearly_totals(ParquetSource(spark, data_dir), RAW_CASE_TOTALS)
+    totals = read_case_totals(spark, data_dir)
     quartiles = exact_quantiles(stage(totals), TOTAL_CASES, *QUARTILES)
     return literal_rows(spark, [quartiles], "q1 double, q3 double")
 
@@ -106,4 +106,4 @@ def cases_per_demography_member(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _countable_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return countable(ParquetSource(spark, data_dir).read(RAW_CASES), CASES)
+    return countable(read_cases(spark, data_dir), CASES)

@@ -10,9 +10,8 @@ from epimart.marts.demographic import age_mart, gender_mart
 from epimart.marts.indicators import kpi_mart, province_indicators
 from epimart.marts.regional import high_burden_mart, region_mart, region_years
 from epimart.marts.trend import trend_mart
-from epimart.sources.raw import ParquetSource
+from epimart.shortcuts import read_cells, read_region_years, read_totals
 from epimart.sources.warehouse import Warehouse
-from epimart.star.cells import report_cells, report_totals
 from epimart.tables import (
     AGE_MART,
     AUDIT_COLUMNS,
@@ -25,21 +24,6 @@ from epimart.tables import (
 )
 
 
-def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cell totals of a folder of raw tables."""
-    return report_cells(ParquetSource(spark, data_dir))
-
-
-def read_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regional totals of a folder of raw tables."""
-    return report_totals(ParquetSource(spark, data_dir))
-
-
-def read_region_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unranked rows of the regional mart for a folder of raw tables."""
-    return region_years(read_totals(spark, data_dir))
-
-
 def mart_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals, rates and rank of each region."""
     return _stored(REGION_MART, region_mart(read_region_years(spark, data_dir)))

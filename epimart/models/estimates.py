@@ -11,24 +11,13 @@ from epimart.runtime.scratch import stage
 from epimart.sources.raw import (
     TableSource,
     cases_of_both_sexes,
-    countable,
+    side_by_side,
     stacked_reports,
     table_total,
     yearly_totals,
 )
 from epimart.tables import RAW_CASE_TOTALS, RAW_CASES, RAW_DEATHS, RAW_TREATED
-from epimart.vocabulary import (
-    CATEGORY,
-    CODE,
-    COUNT,
-    FEMALE,
-    MALE,
-    SEX,
-    SEXES,
-    TOTAL_CASES,
-    TOTAL_DEATHS,
-    YEAR,
-)
+from epimart.vocabulary import CODE, COUNT, FEMALE, MALE, SEX, TOTAL_CASES, TOTAL_DEATHS, YEAR
 
 # A region that seems to treat more than this many times its cases has slipped a digit.
 _CREDIBLE_COVERAGE = 2.0
@@ -48,13 +37,8 @@ def impute_treated(raw: TableSource, held_out_year: int | None = HELD_OUT_YEAR)
     region's median share, pulled towards that of all regions where it has few reports. Treatment
     reports of `held_out_year` are shown but not learned from, so the estimates can be judged there.
     """
-    reports = countable(stacked_reports(raw, [RAW_CASES, RAW_TREATED]))
-    figures = stage(
-        reports.where(F.col(CATEGORY).isin(*SEXES))
-        .groupBy(CODE, YEAR, F.col(CATEGORY).alias(SEX))
-        .agg(table_total(RAW_CASES).alias(TOTAL_CASES), table_total(RAW_TREATED).alias("reported_treated"))
-        .dropna(subset=TOTAL_CASES)
-    )
+    reported = side_by_side(raw, {TOTAL_CASES: RAW_CASES, "reported_treated": RAW_TREATED}, by_sex=True)
+    figures = stage(reported.dropna(subset=TOTAL_CASES))
     coverage = clipped(F.col("reported_treated") / F.col(TOTAL_CASES), 0.0, _CREDIBLE_COVERAGE)
     regions = stage(
         figures.where(~F.col(YEAR).eqNullSafe(held_out_year))

@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epimart.marts.queries import read_cells, read_region_years
 from epimart.models.alerts import predict_alerts
 from epimart.models.clipping import repeated_clipping
 from epimart.models.estimates import impute_treated, rake_cases, smooth_mortality
 from epimart.models.peers import peer_groups
 from epimart.models.trends import forecast, trend_fit
 from epimart.rules import HELD_OUT_YEAR, REPORTING_YEARS, YearRange
+from epimart.shortcuts import read_case_totals, read_cells, read_region_years
 from epimart.sources.raw import ParquetSource, yearly_totals
 from epimart.tables import RAW_CASE_TOTALS
 
 
 def region_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A straight line through each region's yearly cases."""
-    return trend_fit(yearly_totals(ParquetSource(spark, data_dir), RAW_CASE_TOTALS))
+    return trend_fit(read_case_totals(spark, data_dir))
 
 
 def case_forecast(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:
@@ -26,7 +26,7 @@ def case_forecast(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR)
 
 def outliers_repeated_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case totals that repeated quartile clipping removes from each year."""
-    return repeated_clipping(yearly_totals(ParquetSource(spark, data_dir), RAW_CASE_TOTALS))
+    return repeated_clipping(read_case_totals(spark, data_dir))
 
 
 def cases_raked_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epimart.functions.text import folded
 from epimart.operators.rows import sum_by
-from epimart.sources.raw import TableSource, countable, stacked_reports, table_total
+from epimart.sources.raw import TableSource, countable, side_by_side, stacked_reports, table_total
 from epimart.star.cells import MEASURE_SOURCES, Cell, of_known_members, report_tallies
 from epimart.tables import (
     FACT_SOURCES,
@@ -79,12 +79,7 @@ def source_disagreement(raw: TableSource) -> DataFrame:
 
 def cascade_order(raw: TableSource) -> DataFrame:
     """Regions, years and sexes where a stage of care exceeds the one before. Both must be reported."""
-    totals = (
-        countable(stacked_reports(raw, CARE_STAGES.values()))
-        .where(F.col(CATEGORY).isin(*SEXES))
-        .groupBy(CODE, YEAR, F.col(CATEGORY).alias(SEX))
-        .agg(*(table_total(table).alias(stage) for stage, table in CARE_STAGES.items()))
-    )
+    totals = side_by_side(raw, CARE_STAGES, by_sex=True)
     steps = (
         F.struct(
             F.lit(f"{later} > {earlier}").alias("violation"),

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epimart.marts.queries import read_region_years, read_totals
 from epimart.quality import agreement, checks, constraints, coverage, history, keys, sensitivity, sketches
-from epimart.sources.raw import ParquetSource, yearly_totals
+from epimart.shortcuts import read_case_totals, read_cases, read_region_years, read_totals
+from epimart.sources.raw import ParquetSource
 from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import demography_members, region_members, time_members
 from epimart.star.fact import load_star
 from epimart.star.queries import dim_region_load
-from epimart.tables import RAW_CASE_TOTALS, RAW_CASES, RAW_DISEASES
+from epimart.tables import RAW_CASES, RAW_DISEASES
 
 
 def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def dq_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of regions in each layer."""
-    cases = ParquetSource(spark, data_dir).read(RAW_CASES)
+    cases = read_cases(spark, data_dir)
     yearly = read_region_years(spark, data_dir)
     return checks.layer_reconciliation(cases, region_members(cases), yearly)
 
@@ -65,7 +65,7 @@ def dq_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_dropped_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the case reports that the fact load drops, and return them."""
-    cases = ParquetSource(spark, data_dir).read(RAW_CASES)
+    cases = read_cases(spark, data_dir)
     return keys.quarantine_dropped_cases(Warehouse.temporary(spark), cases)
 
 
@@ -101,12 +101,12 @@ def dq_cascade_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_copied_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case figures that repeat the previous year's."""
-    return history.copied_years(ParquetSource(spark, data_dir).read(RAW_CASES))
+    return history.copied_years(read_cases(spark, data_dir))
 
 
 def dq_count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case totals that stand out in their own region's history."""
-    return history.count_spikes(yearly_totals(ParquetSource(spark, data_dir), RAW_CASE_TOTALS))
+    return history.count_spikes(read_case_totals(spark, data_dir))
 
 
 def approx_case_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

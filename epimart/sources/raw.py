@@ -1,6 +1,6 @@
 """Reading the raw reports, and the selections and sums of them that many jobs start from."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -79,6 +79,20 @@ def table_total(table: RawTable) -> Column:
     return F.expr(f"sum(if(table_name = '{table.name}', {COUNT}, NULL))")
 
 
+def side_by_side(
+    raw: TableSource, tables: Mapping[str, RawTable], by_sex: bool = False, years: YearRange = REPORTING_YEARS
+) -> DataFrame:
+    """Per region and year, a named column with each table's countable total, null where it has none.
+
+    With `by_sex` the totals are per sex too, and reports without an exactly spelled one are left out.
+    """
+    reports = countable(stacked_reports(raw, tables.values()), years=years).withColumnRenamed(CATEGORY, SEX)
+    totals = [table_total(table).alias(name) for name, table in tables.items()]
+    if by_sex:
+        return reports.where(F.col(SEX).isin(*SEXES)).groupBy(CODE, YEAR, SEX).agg(*totals)
+    return reports.groupBy(CODE, YEAR).agg(*totals)
+
+
 def yearly_totals(raw: TableSource, table: RawTable, years: YearRange = REPORTING_YEARS) -> DataFrame:
     """One table's countable reports added up per region code and year, as total_kasus."""
     reports = countable(raw.read(table), table.count, years)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epimart.rules import FactRules
 from epimart.runtime.scratch import stage
+from epimart.shortcuts import read_cases
 from epimart.sources.raw import ParquetSource
 from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import load_dimensions, load_regions, load_years
@@ -20,14 +21,14 @@ FACT_COLUMNS = (CODE, YEAR, SEX, AGE, *MEASURES)
 def dim_region_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the region dimension and return it."""
     warehouse = Warehouse.temporary(spark)
-    load_regions(warehouse, ParquetSource(spark, data_dir).read(RAW_CASES))
+    load_regions(warehouse, read_cases(spark, data_dir))
     return warehouse.read(DIM_REGION)
 
 
 def dim_time_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the time dimension and return it."""
     warehouse = Warehouse.temporary(spark)
-    load_years(warehouse, ParquetSource(spark, data_dir).read(RAW_CASES))
+    load_years(warehouse, read_cases(spark, data_dir))
     return warehouse.read(DIM_TIME)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from epimart.functions.conditions import alert_level, or_zero
+from epimart.functions.conditions import alert_level
 from epimart.functions.numbers import clipped
 from epimart.functions.rates import margin_over
 from epimart.operators.merge import absent_from
@@ -18,7 +18,7 @@ from epimart.rules import (
     AlertLimits,
     YearRange,
 )
-from epimart.sources.raw import TableSource, countable, disease_reports, stacked_reports, table_total
+from epimart.sources.raw import TableSource, countable, disease_reports, side_by_side
 from epimart.star.fact import REPORT_KEY
 from epimart.streaming.plumbing import StreamSink
 from epimart.tables import DIM_REGION, RAW_CASES, RAW_DEATHS, RAW_DISEASES, RAW_RECOVERED, RAW_TREATED, Table
@@ -142,11 +142,7 @@ def start_risk_alerts(
     year. Every report counts once, and rates are compared unrounded.
     """
     years = YearRange(MART_FIRST_YEAR, REPORTING_YEARS.last)
-    totals = (
-        countable(stacked_reports(source, _OUTCOME_SOURCES.values()), years=years)
-        .groupBy(CODE, YEAR)
-        .agg(*(or_zero(table_total(table)).alias(name) for name, table in _OUTCOME_SOURCES.items()))
-    )
+    totals = side_by_side(source, _OUTCOME_SOURCES, years=years).fillna(0, list(_OUTCOME_SOURCES))
     level = alert_level(
         margin_over(TOTAL_DEATHS, TOTAL_CASES, limits.max_mortality) > 0,
         margin_over(TOTAL_RECOVERED, TOTAL_CASES, limits.min_recovery) < 0,

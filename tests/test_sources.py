@@ -112,7 +112,7 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
 
 
 def test_awkward_text_survives_a_csv_round_trip(spark, source, tmp_path):
-    # Names made up to trip a CSV reader.
+    # Names made up for the test, to trip a CSV reader.
     names = [" a ", "a,b", '"', '""', 'a "b"', "a\nb", "a\r\nb", "a\rb", "\n", "a\\", '\\"', "#a", "null"]
     names += ["é\N{MATHEMATICAL BOLD CAPITAL A}", "\t", "a\0b", "x" * 30000, None]
     reports = [Report("007 ", -9, name=name) for name in names] + [Report(*[None] * 8)] * 2
@@ -130,7 +130,7 @@ def test_published_files_load_by_position(spark, tmp_path, ending, split_files):
     assert rows_of(loaded) == [(1, "01", "P", "0101", "KOTA, A", 5, None, 2019)]
 
 
-# Records damaged on purpose.
+# Damaged records, made up for the test.
 @pytest.mark.parametrize("record", ["1,01,P,0101,A,n/a,ORANG,2019", "1,01,P", '1,01,P,0101,"A"B,5,O,2019'])
 def test_a_malformed_record_fails_only_its_own_table(spark, warehouse, tmp_path, record):
     (tmp_path / "raw_deaths.csv").write_text(f"{HEADER}\n{record}\n")

@@ -133,7 +133,7 @@ def test_sql_reads_stored_tables_by_their_bare_and_their_layer_names(built, caps
 def test_delivered_files_and_a_misspelled_release_reach_the_marts(warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     (inbox / "raw_cases").mkdir(parents=True)
-    # The second record is damaged on purpose.
+    # Records made up for the test. The second is damaged on purpose.
     sent = ["header", "1,01,P,010000001,KOTA A,LAKI-LAKI,50,ORANG,2026", "2,01,P,010000001"]
     (inbox / "raw_cases" / "office.csv").write_text("\n".join(sent))
     (tmp_path / "raw_cases_next.csv").write_text("a,b,c,d,e,f,g,h,i\n3,01,P,10000001,kota a,P,20,ORANG,2026")
