@@ -71,7 +71,8 @@ def concentration(yearly: DataFrame) -> DataFrame:
         by=[YEAR],
         descending=True,
     )
-    curve = running.join(sum_by(totals, [YEAR], cases_of_year=TOTAL_CASES), YEAR)
+    one_row_a_year = sum_by(totals, [YEAR], cases_of_year=TOTAL_CASES)
+    curve = running.join(F.broadcast(one_row_a_year), YEAR)
     return totals.join(curve, [YEAR, TOTAL_CASES]).select(
         *totals.columns,
         "regions_at_or_above",

@@ -2,11 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epimart.functions.numbers import lookup
-from epimart.operators.quantiles import QUARTILES, quartile_fences, sorted_positions, value_at
+from epimart.operators.ordering import histogram, running_totals
+from epimart.operators.quantiles import QUARTILES, quartile_fences
 from epimart.operators.rows import literal_rows
 from epimart.runtime.scratch import stage
 from epimart.vocabulary import TOTAL_CASES, YEAR
@@ -27,7 +28,8 @@ def repeated_clipping(totals: DataFrame) -> DataFrame:
     the distinct totals to move the two ends of each year's span.
     """
     staged = stage(totals)
-    positions = stage(sorted_positions(staged, TOTAL_CASES, [YEAR]))
+    distinct = histogram(staged, TOTAL_CASES, [YEAR])
+    positions = stage(running_totals(distinct, TOTAL_CASES, {"last_position": "frequency"}, [YEAR]))
     spans = _spans(positions)
     cuts = []
     passes = 0
@@ -51,10 +53,19 @@ def _within_fences(positions: DataFrame, spans: dict[int, _Span]) -> DataFrame:
     first = lookup(YEAR, {year: span.first for year, span in spans.items()})
     last = lookup(YEAR, {year: span.last for year, span in spans.items()})
     present = positions.where(F.col("last_position").between(first, last))
-    q1, q3 = (value_at(TOTAL_CASES, first + fraction * (last - first)) for fraction in QUARTILES)
+    q1, q3 = (_total_at(first + fraction * (last - first)) for fraction in QUARTILES)
     lower, upper = quartile_fences(q1, q3)
-    fences = present.groupBy(YEAR).agg(lower.alias("lower"), upper.alias("upper"))
-    return present.join(fences, YEAR).where(F.col(TOTAL_CASES).between(F.col("lower"), F.col("upper")))
+    one_row_a_year = present.groupBy(YEAR).agg(lower.alias("lower"), upper.alias("upper"))
+    fenced = present.join(F.broadcast(one_row_a_year), YEAR)
+    return fenced.where(F.col(TOTAL_CASES).between(F.col("lower"), F.col("upper")))
+
+
+def _total_at(position: Column) -> Column:
+    """An aggregate: the total at a position in sorted order, interpolated if that is fractional."""
+    last, total = F.col("last_position"), F.col(TOTAL_CASES)
+    below = F.min(F.when(last >= F.floor(position), total))
+    above = F.min(F.when(last >= position, total))
+    return below + (above - below) * F.max(position % 1)
 
 
 def _spans(positions: DataFrame) -> dict[int, _Span]:

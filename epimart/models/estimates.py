@@ -71,13 +71,13 @@ def smooth_mortality(raw: TableSource) -> DataFrame:
     rate = deaths / cases
     pooled = F.sum(deaths) / F.sum(cases)
     observed_variance = F.sum(deaths * rate) / F.sum(cases) - pooled * pooled
-    years = regions.groupBy(YEAR).agg(
+    one_row_a_year = regions.groupBy(YEAR).agg(
         pooled.alias("overall"),
         F.greatest(observed_variance - pooled / F.avg(cases), F.lit(0.0)).alias("between"),
     )
     overall, between = F.col("overall"), F.col("between")
     trust = F.when(between > 0, between / (between + overall / cases)).otherwise(0.0)
-    return regions.join(years, YEAR).select(
+    return regions.join(F.broadcast(one_row_a_year), YEAR).select(
         *regions.columns,
         percent(deaths, cases).alias("raw_rate"),
         (100 * (overall + trust * (rate - overall))).alias("smoothed_rate"),

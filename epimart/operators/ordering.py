@@ -12,7 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Values within about 0.1 percent of each other share a block; 45,000 blocks hold all counts.
+from epimart.runtime.scratch import stage
+
+# Values within about 0.1 percent of each other share a block. So 45,000 blocks hold all counts, and
+# the block of a count n holds about n / 1024 distinct ones, however many rows have them.
 _BLOCKS_PER_LOG_UNIT = 1024
 
 _NUMBERING_BLOCKS = 4096
@@ -80,7 +83,7 @@ def top_ranked(rows: DataFrame, value: str, by: Sequence[str], ranks: int = 1) -
     leading = placed.where(F.col("_place") <= ranks).select(
         *by, value, _sum_before("frequency", largest_first).alias("_ahead")
     )
-    return _attach(rows, leading, by, value).where(F.col("_ahead") < ranks).drop("_ahead")
+    return _attach(rows, stage(leading), by, value).where(F.col("_ahead") < ranks).drop("_ahead")
 
 
 def with_row_numbers(

@@ -1,43 +1,69 @@
-"""Exact quantiles of large groups.
+"""Exact quantiles of large tables. Spark's `percentile` gathers all distinct values in one task."""
 
-Spark's `percentile` gathers all distinct values of a group in one task. Here each value learns
-its positions in the sorted group from a distributed running count instead.
-"""
-
-from collections.abc import Sequence
+import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epimart.operators.ordering import histogram, running_totals
-
 QUARTILES = (0.25, 0.75)
 
 # Tukey's rule: outliers lie this many interquartile ranges beyond a quartile.
 FENCE_WIDTH = 1.5
 
+_BINS = 256
 
-def sorted_positions(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's distinct values with their `frequency` and `last_position`, counted from 1."""
-    return running_totals(histogram(rows, value, by), value, {"last_position": "frequency"}, by)
 
+class _Bin(NamedTuple):
+    """The `size` values from `low` to `high`, which follow `before` smaller ones."""
 
-def value_at(value: str, position: Column) -> Column:
-    """An aggregate over `sorted_positions`: the value at a position, interpolated if fractional."""
-    last = F.col("last_position")
-    below = F.min(F.when(last >= F.floor(position), F.col(value)))
-    above = F.min(F.when(last >= position, F.col(value)))
-    return below + (above - below) * F.max(position % 1)
+    low: float
+    high: float
+    size: int
+    before: int = 0
 
 
 def exact_quantiles(rows: DataFrame, value: str, *fractions: float) -> tuple[float | None, ...]:
-    """Quantiles of a column's non-null values, interpolated linearly; None if it has no values."""
-    size = rows.where(F.col(value).isNotNull()).count()
-    quantiles = (value_at(value, F.lit(1.0 + fraction * (size - 1))) for fraction in fractions)
-    return tuple(sorted_positions(rows, value).agg(*quantiles).first())
+    """Quantiles of a column's finite values, interpolated linearly; None if it holds only nulls.
+
+    Nothing is sorted. Each pass counts the values in 256 bins of the range where a wanted position
+    lies, and goes on with the bin that holds it, until that has a single value. A few scans do,
+    however the values are spread or tied, so pass a stored or staged table.
+    """
+    values = rows.select(F.col(value).cast("double").alias("x"))
+    whole = _Bin(*values.selectExpr("min(x)", "max(x)", "count(x)").first())
+    if not whole.size:
+        return (None,) * len(fractions)
+    points = [fraction * (whole.size - 1) for fraction in fractions]
+    holders = {position: whole for point in points for position in (math.floor(point), math.ceil(point))}
+    while wide := {each for each in holders.values() if each.low < each.high}:
+        for part in _split(values, sorted(wide)):
+            holders |= {position: part for position in holders if 0 <= position - part.before < part.size}
+
+    def interpolate(point: float) -> float:
+        below, above = holders[math.floor(point)].low, holders[math.ceil(point)].low
+        return below + (above - below) * (point % 1)
+
+    return tuple(map(interpolate, points))
 
 
 def quartile_fences(q1: Column, q3: Column, width: float = FENCE_WIDTH) -> tuple[Column, Column]:
     """The lower and upper bound outside which a value is an outlier."""
     reach = width * (q3 - q1)
     return q1 - reach, q3 + reach
+
+
+def _split(values: DataFrame, parents: list[_Bin]) -> list[_Bin]:
+    """Cut each bin into equally wide ones in a single scan, and return those that hold values."""
+    choices = " ".join(
+        f"WHEN x BETWEEN {low!r}D AND {high!r}D"
+        f" THEN {index * _BINS} + least(floor((x - {low!r}D) / {high - low!r}D * {_BINS}), {_BINS - 1})"
+        for index, (low, high, _, _) in enumerate(parents)
+    )
+    binned = values.selectExpr("x", f"CASE {choices} END AS bin").where("bin IS NOT NULL")
+    counted = binned.groupBy("bin").agg(F.min("x"), F.max("x"), F.count("*"))
+    parts, passed = [], [parent.before for parent in parents]
+    for number, low, high, size in sorted(counted.collect()):
+        parts.append(_Bin(low, high, size, before=passed[number // _BINS]))
+        passed[number // _BINS] += size
+    return parts

@@ -68,6 +68,14 @@ def test_quantiles_interpolate_like_numpy(frame, scores):
     assert exact_quantiles(frame.where("value IS NULL"), "value", 0.5) == (None,)
 
 
+def test_quantiles_find_their_way_into_a_dense_cluster(spark):
+    values = [90 + step * 2**-46 for step in range(1000)] + [-1e300, 0.0, 5e-324, 1e-9, 1e12, 1e300]
+    rows = literal_rows(spark, [(value,) for value in values], "rate double").repartition(3)
+    fractions = (0.002, 0.25, 0.5, 0.997)
+    expected = np.quantile(values, fractions)
+    assert exact_quantiles(rows, "rate", *fractions) == pytest.approx(expected, rel=1e-15, abs=1e-20)
+
+
 def test_many_copies_are_made_by_many_tasks(spark):
     rows = literal_rows(spark, [("one", 1), ("few", 3), ("flood", 10007)], "label string, copies bigint")
     repeated = repeat_rows(rows, "copies", per_slice=100).withColumn("task", F.spark_partition_id())
