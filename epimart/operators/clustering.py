@@ -22,7 +22,6 @@ _GRID_CELLS = 4096
 
 _SEEDING_STARTS = 10
 _SEEDING_STEPS = 30
-_MAX_PASSES = 100
 
 # Means are kept to nine places, so a point within this squared distance lies on its centre.
 _ON_CENTRE = 1e-16
@@ -35,20 +34,28 @@ class _Cluster(NamedTuple):
 
 
 def with_clusters(
-    rows: DataFrame, name: str, features: Sequence[str], clusters: int, tolerance: float = 0.01
+    rows: DataFrame,
+    name: str,
+    features: Sequence[str],
+    clusters: int,
+    tolerance: float = 0.01,
+    max_passes: int = 100,
 ) -> DataFrame:
     """Add a cluster number from 0, by k-means on the standardised, non-null features.
 
     A constant feature is left out. Lloyd's passes go on until every cluster is used, if there are
     enough distinct points, and one more pass would move at most `tolerance` of the rows. Each pass
     reads `rows`, so pass a stored or staged table.
+
+    Raises:
+        RuntimeError: the clusters have not settled after `max_passes`.
     """
     axes = _standardised(rows, features)
     if not axes:
         return rows.withColumn(name, F.lit(0))
     centres = _first_centres(rows, axes, clusters)
     found = _assign(rows, axes, centres, centres)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         proposed = [cluster.mean for cluster in found]
         if len(proposed) < clusters:
             proposed += _worst_served(rows, axes, proposed)
@@ -56,9 +63,9 @@ def with_clusters(
         found = _assign(rows, axes, proposed, centres)
         moved = sum(each.newcomers for each in found) / sum(each.size for each in found)
         if all_used and moved <= tolerance:
-            break
+            return rows.withColumn(name, F.expr(_nearest(axes, centres)))
         centres = proposed
-    return rows.withColumn(name, F.expr(_nearest(axes, centres)))
+    raise RuntimeError(f"The clusters have not settled after {max_passes} passes")
 
 
 def _standardised(rows: DataFrame, features: Sequence[str]) -> list[str]:

@@ -8,7 +8,8 @@ node's neighbours are only ever reduced to their minimum, never listed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.runtime.scratch import stage
+from epimart.runtime.files import TemporaryFolder
+from epimart.runtime.scratch import scratch_folder, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,28 +19,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = stage(ordered.where("high > low").distinct())
+    home = scratch_folder(links.sparkSession)
+    edges = stage(ordered.where("high > low").distinct(), home)
     while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
+        with home as spent:
+            home = scratch_folder(links.sparkSession)
+            halfway = stage(_large_star(edges, spent), spent)
+            edges = stage(_small_star(halfway, spent), home)
     return edges.toDF("node", "root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: TemporaryFolder) -> DataFrame:
     """Move the low end of every edge to that end's own smallest neighbour."""
-    smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
+    smallest = _smallest_neighbours(edges, scratch).withColumnRenamed("high", "low")
     moved = edges.join(smallest, "low", "left")
-    return stage(moved.select("high", F.coalesce("smallest", "low").alias("low")).distinct())
+    return moved.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: TemporaryFolder) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest among them."""
     other_end = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(_smallest_neighbours(edges), "high")
-    return stage(moved.select(other_end.alias("high"), F.col("smallest").alias("low")).distinct())
+    moved = edges.join(_smallest_neighbours(edges, scratch), "high")
+    return moved.select(other_end.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return stage(edges.groupBy("high").agg(F.min("low").alias("smallest")))
+def _smallest_neighbours(edges: DataFrame, scratch: TemporaryFolder) -> DataFrame:
+    return stage(edges.groupBy("high").agg(F.min("low").alias("smallest")), scratch)
 
 
 def _are_stars(edges: DataFrame) -> bool:

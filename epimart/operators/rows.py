@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from epimart.runtime.session import cluster_width
+
 _FEW_COPIES = 32
 
 
@@ -56,15 +58,9 @@ def repeat_rows(rows: DataFrame, copies: str, per_slice: int = 65536) -> DataFra
     slices = (
         many.withColumn("_start", starts)
         # A fixed number of partitions: slices are tiny, and would otherwise be merged again.
-        .repartition(_cluster_width(rows), *rows.columns, "_start")
+        .repartition(cluster_width(rows.sparkSession), *rows.columns, "_start")
         .withColumn(copies, F.least(wanted - F.col("_start"), F.lit(per_slice)))
         .drop("_start")
     )
     each_copy = F.explode(F.array_repeat(F.lit(True), wanted.cast("int")))
     return few.unionByName(slices).withColumn("_copy", each_copy).drop(copies, "_copy")
-
-
-def _cluster_width(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -25,9 +25,9 @@ class Folder:
         entries = self._matches(pattern)
         return entries[-1].getPath().getName() if entries else None
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._fs.getContentSummary(self._location).getLength()
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._location).toUri().toASCIIString()
 
     def read_text(self, name: str) -> str:
         """The content of one small file."""
@@ -68,5 +68,9 @@ class TemporaryFolder(Folder):
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Free the folder now. What was staged in it can no longer be read."""
         self._fs.cancelDeleteOnExit(self._location)
         self._fs.delete(self._location, True)

@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +9,6 @@ from epimart.runtime.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A table of at most this many bytes is one task's work anyway. Saying so spares every later
-# grouping and window its shuffle, which would cost more than the work itself.
-_TOO_SMALL_TO_SPLIT = 2 * 1024 * 1024
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for intermediate data.
@@ -32,16 +29,16 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, within: TemporaryFolder | None = None) -> DataFrame:
     """Compute `rows` now, and return them as a plain table scan.
 
     This cuts the lineage of a result that is read several times. It also tells Spark the true
     size, and lets adaptive execution split a hot key in a join with the result, which it cannot
     do while that side of the join ends in an aggregation.
+
+    The table lasts as long as the folder `within`, or else as long as the application.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    path = f"{folder.path}/rows"
+    path = f"{(within or scratch_folder(spark)).path}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    staged = spark.read.schema(rows.schema).parquet(path)
-    return staged.coalesce(1) if folder.size() <= _TOO_SMALL_TO_SPLIT else staged
+    return spark.read.schema(rows.schema).parquet(path)

@@ -33,3 +33,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def cluster_width(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the session's cluster busy."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -2,8 +2,8 @@
 
 import importlib
 import inspect
-import pkgutil
 import re
+from pathlib import Path
 
 import pytest
 
@@ -37,7 +37,10 @@ TESTED_ELSEWHERE = {
 
 
 def functions_of_a_folder() -> list:
-    names = (module.name for module in pkgutil.walk_packages(epimart.__path__, "epimart."))
+    """The warehouse's queries. The optional text package has tests of its own."""
+    library = Path(epimart.__file__).parent
+    files = sorted(path for path in library.glob("*/[a-z]*.py") if path.parent.name != "llm")
+    names = (f"epimart.{path.parent.name}.{path.stem}" for path in files)
     return [
         function
         for module in map(importlib.import_module, names)
