@@ -20,8 +20,10 @@ _CHARACTER_CLASSES = {"capitals": r"\p{Lu}\p{Lt}", "digits": r"\p{N}", "punctuat
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _SYMBOLS = r"#*$%&|<>"
 
-# A text helps to define its language if it has this many distinct words per root of its length.
+# A text helps to define its language if it has this many distinct words per root of its length,
+# and no more than this share of characters that are neither plain letters nor white space.
 _MIN_VARIETY = 4
+_MAX_UNUSUAL_SHARE = 0.2
 
 # Common words are meant to be function words, so they have letters only, and at most this many.
 _COMMON_WORD_CHARS = 4
@@ -36,26 +38,28 @@ class QualityRules(NamedTuple):
     Attributes:
         min_words: shorter texts fail without being compared.
         max_repeated_percent: of the words, how many may lie in three-word runs that recur.
-        character_distance, word_distance: the largest distances of a very long text.
+        character_distance, word_distance: the largest distances of a very long text. They are the
+            axes of an ellipse, so a text that strays in both ways may do so less in each.
         character_noise, word_noise: a short text's histogram strays by chance. So its squared
             distance may be larger by this much, divided by its number of words.
     """
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    character_distance: float = 0.22
+    character_distance: float = 0.25
     word_distance: float = 0.33
-    character_noise: float = 2.0
+    character_noise: float = 4.0
     word_noise: float = 5.0
 
 
 def language_references(documents: DataFrame, common_words: int = 16, min_words: int = 2000) -> DataFrame:
     """A stored table with the histograms of each `lang`, pooled over all its documents in one pass.
 
-    Texts that repeat a few words over and over do not count, so the documents need not be clean.
+    Only texts that look like prose count, so the documents need not be clean.
     A language that is null, or has fewer than `min_words` words, gets no reference.
     """
     words, lang = F.col("words"), F.col("lang").cast("string")
+    is_plain = F.length("unusual") <= _MAX_UNUSUAL_SHARE * F.length(text_or_empty())
     is_varied = F.size(F.array_distinct(words)) >= _MIN_VARIETY * F.sqrt(F.size(words))
     classes = _character_counts(F.col("unusual"), _word_chars(words), F.size(words))
     first_word = F.coalesce("place", F.lit(0)) == 0
@@ -63,7 +67,7 @@ def language_references(documents: DataFrame, common_words: int = 16, min_words:
     tallies = settle(
         documents.where(lang.isNotNull())
         .select(lang, _parsed(text_or_empty()))
-        .where(is_varied)
+        .where(is_plain & is_varied)
         .select("lang", F.filter(words, _is_short).alias("short"), F.explode(F.array(classes)).alias("classes"))
         .select("lang", "classes", F.posexplode_outer("short").alias("place", "word"))
         .groupBy("lang", "word")
@@ -103,7 +107,7 @@ def assess_quality(
     word_chars counts the characters in words, n_symbols those of `#*$%&|<>`, n_dup_lines the lines
     with a word that equal an earlier one, and n_repeat_words the words in three-word runs that occur
     twice. base_failed marks short and repetitive texts, null and empty ones among them. They have
-    no distances. Any other text is `kept` if both its distances are within the rules.
+    no distances. Any other text is `kept` if its distances are within the rules.
 
     Language labels can be wrong, so a text that is far from its own language may instead be near
     one of the `main_languages` largest. If its language is null or has no reference, only its
@@ -129,7 +133,7 @@ def assess_quality(
         .select("*", F.inline(F.array(measured)))
         .withColumn("base_failed", failed)
         .select("*", F.inline(F.array(nearest)))
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("excess") <= 0, F.lit(True)))
+        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("strain") <= 1, F.lit(True)))
     )
     return unpacked(judged, *RESULTS)
 
@@ -151,26 +155,26 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
 
 
 def _nearest_reference(own: Column, largest: Column, rules: QualityRules) -> Column:
-    """Both distances to the best reference, and the `excess` of the worse one over what is allowed."""
+    """Both distances to the best reference, and their `strain`, which is 1 at the limit of what is allowed."""
     words, count = F.col("words"), F.col("n_words")
 
-    def excess(distance: Column, limit: float, noise: float) -> Column:
-        return distance * distance - limit * limit - noise / count
+    def strain(distance: Column, limit: float, noise: float) -> Column:
+        return distance * distance / (limit * limit + noise / count)
 
-    def with_excess(apart: Column) -> Column:
-        of_characters = excess(apart[0], rules.character_distance, rules.character_noise)
-        of_words = F.when(own.isNotNull(), excess(apart[1], rules.word_distance, rules.word_noise))
-        worse = F.greatest(of_characters, of_words).alias("excess")
-        return F.struct(worse, apart[0].alias("character_distance"), apart[1].alias("word_distance"))
+    def with_strain(apart: Column) -> Column:
+        of_characters = strain(apart[0], rules.character_distance, rules.character_noise)
+        of_words = F.when(own.isNull(), 0.0).otherwise(strain(apart[1], rules.word_distance, rules.word_noise))
+        both = (of_characters + of_words).alias("strain")
+        return F.struct(both, apart[0].alias("character_distance"), apart[1].alias("word_distance"))
 
     def best(characters: Column) -> Column:
         def compare(reference: Column) -> Column:
             by_characters = jensen_shannon_distance(characters, reference.character_counts)
             by_words = jensen_shannon_distance(_word_counts(words, reference.common_words), reference.word_counts)
-            return let(F.array(by_characters, by_words), with_excess)
+            return let(F.array(by_characters, by_words), with_strain)
 
         def or_another(first: Column) -> Column:
-            return F.when(first.excess <= 0, first).otherwise(
+            return F.when(first.strain <= 1, first).otherwise(
                 F.least(first, F.array_min(F.transform(largest, compare)))
             )
 
