@@ -40,9 +40,8 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 3, distance: int
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, with the group's smallest id and all its columns."""
-    leaders = _leaders(settle(fingerprints(documents, shingle)), distance)
-    rows = packed(documents, document_key())
-    kept = rows.join(leaders, F.col("key") == F.col("leader"), "left_semi")
+    leaders = _leaders(fingerprints(documents, shingle), distance).where("leads").selectExpr("leader AS key")
+    kept = packed(documents, document_key()).join(leaders, "key", "left_semi")
     return unpacked(kept.dropDuplicates(["key"]))
 
 
@@ -57,7 +56,7 @@ def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def _leaders(prints: DataFrame, distance: int) -> DataFrame:
-    """A stored table of each distinct fingerprint and the key of its group's first document.
+    """A stored table of each distinct fingerprint, the key of its group's `leader`, and whether it `leads`.
 
     Equal fingerprints collapse before anything else, so a flood of copies is searched for once.
     """
@@ -70,7 +69,7 @@ def _leaders(prints: DataFrame, distance: int) -> DataFrame:
         root = F.coalesce("root", "fingerprint").alias("root")
         members = settle(linked.select("fingerprint", "key", root), scratch)
         leaders = settle(members.groupBy("root").agg(first.alias("leader")), scratch)
-        return settle(members.join(leaders, "root").select("fingerprint", "leader"))
+        return settle(members.join(leaders, "root").selectExpr("fingerprint", "leader", "key = leader AS leads"))
 
 
 def _fingerprints(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
