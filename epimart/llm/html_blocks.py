@@ -40,7 +40,7 @@ _HINTS = {
 }
 
 # Class names that describe a state or a topic, such as has-sidebar, instead of the element itself.
-_NOT_A_ROLE = re.compile(r"(?<!\S)(?:has|is|no|with|without|tag|category)[-_]\S+")
+_NOT_A_ROLE = re.compile(r"(?<![a-z])(?:has|is|no|with|without|tag|category)[-_]\S+|\w+-(?:open|closed)\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WHITE_SPACE = re.compile(r"[\t-\r][\t-\r ]*| [\t-\r ]+")
 _UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
