@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epimart.functions.text import folded
 from epimart.operators.rows import sum_by
+from epimart.rules import REPORTING_YEARS
 from epimart.sources.raw import TableSource, countable, side_by_side, stacked_reports, table_total
 from epimart.star.cells import MEASURE_SOURCES, Cell, of_known_members, report_tallies
 from epimart.tables import (
@@ -33,7 +34,8 @@ def measure_totals(raw: TableSource) -> DataFrame:
     """Per source table and year, how much of its total the standard fact loses and repeats.
 
     The allocated fact counts each report that reaches the fact exactly once. What the raw table
-    has beyond that is lost, and what the standard fact has beyond it is counted too often.
+    has beyond that is lost, reports without a region code included. What the standard fact has
+    beyond it is counted too often.
     """
     cells_fed = {
         table.name: (measure, [Cell(sex, age) for sex in SEXES])
@@ -48,7 +50,8 @@ def measure_totals(raw: TableSource) -> DataFrame:
     )
     per_year = of_known_members(report_tallies(raw), raw).groupBy(YEAR)
     loaded = per_year.agg(F.expr(f"array({figures}) AS tables")).selectExpr(YEAR, "inline(tables)")
-    reported = sum_by(countable(stacked_reports(raw, FACT_SOURCES)), ["table_name", YEAR], raw_total=COUNT)
+    in_scope = (F.col(COUNT) > 0) & F.col(YEAR).between(*REPORTING_YEARS)
+    reported = sum_by(stacked_reports(raw, FACT_SOURCES).where(in_scope), ["table_name", YEAR], raw_total=COUNT)
     return (
         reported.join(loaded, ["table_name", YEAR], "left")
         .fillna(0, ["once", "fact_total"])

@@ -1,4 +1,4 @@
--- uses: countable_reports, fact_adult, fact_child
+-- uses: all_reports, fact_adult, fact_child
 WITH fed(table_name, code, year, sex, amount) AS (
     SELECT table_name, kode_kabupaten_kota, tahun,
         if(table_name IN ('raw_suspects', 'raw_deaths'), NULL, jenis_kelamin), amount
@@ -17,8 +17,8 @@ WITH fed(table_name, code, year, sex, amount) AS (
         WHERE fed.table_name = r.table_name AND code = kode_kabupaten_kota AND year = tahun
             AND sex IS NOT DISTINCT FROM kategori
     ) AS used
-    FROM countable_reports AS r
-    WHERE table_name NOT IN ('raw_case_totals', 'raw_diseases')
+    FROM all_reports AS r
+    WHERE table_name NOT IN ('raw_case_totals', 'raw_diseases') AND jumlah > 0 AND tahun BETWEEN 2010 AND 2025
 ), loaded AS (
     SELECT table_name, year AS tahun, sum(amount) AS amount FROM fed GROUP BY ALL
 )
