@@ -2,15 +2,24 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epimart.functions.rates import exact_mean, rounded
+from epimart.functions.rates import exact_mean, exact_percent, rounded
 from epimart.marts.regional import TIER_NAMES, burden_tier
 from epimart.operators.merge import update_where
 from epimart.operators.rows import sums, with_summary
-from epimart.rules import BURDEN_TIERS, REPORT_YEAR, BurdenTiers
-from epimart.vocabulary import CASES, MORTALITY_RATE, PROVINCE, RECOVERY_RATE, TOTAL_CASES, YEAR
+from epimart.rules import BURDEN_TIERS, MART_FIRST_YEAR, MART_MIN_CASES, REPORT_YEAR, BurdenTiers
+from epimart.vocabulary import (
+    CASES,
+    DEATHS,
+    MORTALITY_RATE,
+    PROVINCE,
+    RECOVERED,
+    RECOVERY_RATE,
+    TOTAL_CASES,
+    YEAR,
+)
 
 
 class Indicator(NamedTuple):
@@ -35,6 +44,15 @@ def kpi_mart(
     return with_achievement(kpi_values(facts, yearly, year, tiers))
 
 
+def kpi_mart_of_totals(totals: DataFrame, year: int = REPORT_YEAR, tiers: BurdenTiers = BURDEN_TIERS) -> DataFrame:
+    """`kpi_mart` from regional totals alone, which are read once."""
+    in_mart = (F.col(YEAR) == year) & (F.col(YEAR) >= MART_FIRST_YEAR) & (F.col(CASES) > MART_MIN_CASES)
+    rated = totals.withColumn(TOTAL_CASES, F.when(in_mart, F.col(CASES))).withColumns(
+        {RECOVERY_RATE: exact_percent(RECOVERED, TOTAL_CASES), MORTALITY_RATE: exact_percent(DEATHS, TOTAL_CASES)}
+    )
+    return with_achievement(_as_indicators(rated.agg(*_regional_figures(tiers), *sums(CASES)), year))
+
+
 def kpi_values(
     facts: DataFrame, yearly: DataFrame, year: int = REPORT_YEAR, tiers: BurdenTiers = BURDEN_TIERS
 ) -> DataFrame:
@@ -43,11 +61,19 @@ def kpi_values(
     The case total covers every year of `facts` (fact rows or cells), although its row is labelled
     with `year`. The means are taken over that year's regions, unweighted, from the rounded rates.
     """
-    regional = yearly.where(F.col(YEAR) == year).agg(
+    regional = yearly.where(F.col(YEAR) == year).agg(*_regional_figures(tiers))
+    return _as_indicators(with_summary(regional, facts.agg(*sums(CASES))), year)
+
+
+def _regional_figures(tiers: BurdenTiers) -> list[Column]:
+    return [
         exact_mean(RECOVERY_RATE).alias("recovery"),
         exact_mean(MORTALITY_RATE).alias("mortality"),
         F.count_if(F.col(TOTAL_CASES) > tiers.high).alias("regions"),
-    )
+    ]
+
+
+def _as_indicators(figures: DataFrame, year: int) -> DataFrame:
     values = {
         ALL_CASES: CASES,
         MEAN_RECOVERY: "recovery",
@@ -66,7 +92,7 @@ def kpi_values(
         )
         for kpi_id, (indicator, value) in enumerate(values.items(), 1)
     ]
-    return with_summary(regional, facts.agg(*sums(CASES))).select(F.inline(F.array(*rows)))
+    return figures.select(F.inline(F.array(*rows)))
 
 
 def with_achievement(kpis: DataFrame) -> DataFrame:

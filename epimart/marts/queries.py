@@ -7,8 +7,8 @@ and returned as read back.
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.marts.demographic import age_mart, gender_mart
-from epimart.marts.indicators import kpi_mart, province_indicators
-from epimart.marts.regional import high_burden_mart, region_mart, region_years
+from epimart.marts.indicators import kpi_mart_of_totals, province_indicators
+from epimart.marts.regional import high_burden_mart, region_mart
 from epimart.marts.trend import trend_mart
 from epimart.shortcuts import read_cells, read_region_years, read_totals
 from epimart.sources.warehouse import Warehouse
@@ -41,8 +41,7 @@ def mart_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline indicators."""
-    totals = read_totals(spark, data_dir)
-    return _stored(KPI_MART, kpi_mart(totals, region_years(totals)))
+    return _stored(KPI_MART, kpi_mart_of_totals(read_totals(spark, data_dir)))
 
 
 def mart_kpi_achievement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epimart.functions.conditions import classify
 from epimart.functions.rates import exact_percent
-from epimart.operators.ordering import with_rank, with_row_numbers
+from epimart.operators.ordering import with_rank_and_number
 from epimart.rules import BURDEN_TIERS, MART_FIRST_YEAR, MART_MIN_CASES, REPORT_YEAR, BurdenTiers
 from epimart.runtime.scratch import stage
 from epimart.star.cells import REGION_YEAR_LABELS, regional_totals
@@ -53,9 +53,8 @@ def region_years(
 
 def region_mart(yearly: DataFrame, last_id: int = 0) -> DataFrame:
     """Rank `region_years` by cases within each year, and number them from `last_id` + 1."""
-    staged = stage(yearly)
-    numbered = with_row_numbers(staged, "region_id", [CODE, YEAR], after=last_id)
-    return with_rank(numbered, RANK, TOTAL_CASES, [YEAR], among=staged)
+    ranked = with_rank_and_number(stage(yearly), TOTAL_CASES, [CODE], [YEAR], after=last_id)
+    return ranked.select(F.col("number").alias("region_id"), *yearly.columns, F.col("rank").alias(RANK))
 
 
 def burden_tier(tiers: BurdenTiers = BURDEN_TIERS) -> Column:
@@ -80,9 +79,8 @@ def high_burden_mart(
     """
     heavy = yearly.where((F.col(YEAR) == year) & (F.col(TOTAL_CASES) > tiers.high))
     staged = stage(heavy.select(CODE, NAME, YEAR, TOTAL_CASES))
-    among_ties = with_row_numbers(staged, "tie", [CODE], by=[TOTAL_CASES])
-    return with_rank(among_ties, RANK, TOTAL_CASES, among=staged).select(
-        (F.col(RANK) + F.col("tie") - 1).alias("burden_id"),
+    return with_rank_and_number(staged, TOTAL_CASES, [CODE]).select(
+        F.col("number").alias("burden_id"),
         CODE,
         NAME,
         YEAR,

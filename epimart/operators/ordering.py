@@ -40,8 +40,7 @@ def running_totals(
         distinct: one row per group and numeric value, such as a `histogram`.
         totals: for each column to add, the column that it accumulates.
     """
-    size = F.log1p(F.abs(F.col(value).cast("double"))) * _BLOCKS_PER_LOG_UNIT
-    blocked = distinct.withColumn("_block", F.floor(F.signum(value) * size))
+    blocked = distinct.withColumn("_block", _value_block(value))
     direction = F.desc if descending else F.asc
 
     per_block = blocked.groupBy(*by, "_block").agg(
@@ -59,20 +58,48 @@ def running_totals(
     )
 
 
-def with_rank(
-    rows: DataFrame, name: str, value: str, by: Sequence[str] = (), among: DataFrame | None = None
-) -> DataFrame:
+def with_rank(rows: DataFrame, name: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Add each row's rank in its group: 1 plus the number of rows with a larger value.
 
-    Ties share a rank and leave a gap. A null value has a null rank. `among` may name a table that
-    holds the same values as `rows` and is cheaper to count them in.
+    Ties share a rank and leave a gap. A null value has a null rank.
     """
-    frequencies = histogram(rows if among is None else among, value, by)
+    frequencies = histogram(rows, value, by)
     counted = running_totals(frequencies, value, {"at_or_above": "frequency"}, by, descending=True)
     rank = F.col("at_or_above") - F.col("frequency") + 1
     return _attach(rows, counted.select(*by, value, rank.cast("int").alias(name)), by, value)
 
 
+def with_rank_and_number(
+    rows: DataFrame, value: str, key: Sequence[str], by: Sequence[str] = (), after: int = 0
+) -> DataFrame:
+    """Add the `rank` of `with_rank`, and a `number` from `after` + 1 in the order of group and rank.
+
+    Both come from one layout, in which equal values are spread by the hash of the unique `key`, so
+    the rows move once. The groups must be few, such as years, the values whole, and neither null.
+    """
+    cell = [*by, value, "_tie"]
+    spread = rows.withColumn("_tie", F.pmod(F.xxhash64(*key), F.lit(_NUMBERING_BLOCKS)))
+    blocked = spread.withColumn("_block", _value_block(value))
+    across_blocks = Window.orderBy(*by, F.desc("_block"))
+    offsets = (
+        blocked.groupBy(*by, "_block")
+        .count()
+        .select(*by, "_block", _sum_before("count", across_blocks).alias("_offset"))
+        .withColumn("_group_offset", F.min("_offset").over(Window.partitionBy(*by)))
+    )
+    by_value = Window.partitionBy(*by, "_block").orderBy(F.desc(value))
+    larger = F.sum("count").over(by_value.rangeBetween(Window.unboundedPreceding, -1))
+    earlier = _sum_before("count", by_value.orderBy(F.desc(value), "_tie"))
+    cells = blocked.groupBy(*cell, "_block").count().join(F.broadcast(offsets), [*by, "_block"])
+    placed = cells.select(
+        *cell,
+        (F.expr("_offset - _group_offset + 1") + F.coalesce(larger, F.lit(0))).cast("int").alias("rank"),
+        (F.col("_offset") + earlier + after).alias("_before"),
+    )
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(*cell).orderBy(*key))
+    return spread.join(placed, cell).select(*rows.columns, "rank", number.alias("number"))
+
+
 def top_ranked(rows: DataFrame, value: str, by: Sequence[str], ranks: int = 1) -> DataFrame:
     """The rows whose rank by `value` is at most `ranks` in their group, with all their ties.
 
@@ -108,6 +135,11 @@ def with_row_numbers(
     )
 
 
+def _value_block(value: str) -> Column:
+    size = F.log1p(F.abs(F.col(value).cast("double"))) * _BLOCKS_PER_LOG_UNIT
+    return F.floor(F.signum(value) * size)
+
+
 def _sum_before(column: str, order: WindowSpec) -> Column:
     return F.sum(column).over(order) - F.col(column)
 

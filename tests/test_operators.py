@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from epimart.operators.clustering import with_clusters
 from epimart.operators.components import connected_components
 from epimart.operators.merge import absent_from, update_where, upsert
-from epimart.operators.ordering import top_ranked, with_rank, with_row_numbers
+from epimart.operators.ordering import top_ranked, with_rank, with_rank_and_number, with_row_numbers
 from epimart.operators.picking import greatest_per_key, most_frequent, smallest_per_key
 from epimart.operators.quantiles import exact_quantiles
 from epimart.operators.rows import literal_rows, repeat_rows, with_summary
+from epimart.runtime.scratch import shared_folder
 from tests.comparing import rows_of
 
 
@@ -49,6 +51,15 @@ def test_top_ranked_keeps_all_ties(frame, scores, ranks):
     assert rows_of(top_ranked(frame, "value", ["team"], ranks), "key") == expected
 
 
+def test_one_layout_gives_ranks_and_numbers_in_the_order_of_the_ranks(frame, scores):
+    whole = [row for row in scores if None not in row]
+    ranked = with_rank_and_number(frame.dropna(), "value", ["key"], ["team"], 10)
+    found = rows_of(ranked, "number", "team", "rank", "key")
+    assert [row[0] for row in found] == list(range(11, 11 + len(whole)))
+    assert [row[1:3] for row in found] == sorted(row[1:3] for row in found)
+    assert {row[1:] for row in found} == {(team, brute_rank(whole, team, value), key) for key, team, value in whole}
+
+
 def test_row_numbers_have_no_gaps_and_ignore_partitioning(frame, scores):
     numbered = rows_of(with_row_numbers(frame, "n", ["key"], after=10), "n", "key")
     assert [n for n, _ in numbered] == list(range(11, 11 + len(scores)))
@@ -117,7 +128,10 @@ def test_components_join_long_chains_rings_and_hubs(spark):
     links = [*zip(chain, chain[1:]), (50, 51), (51, 52), (52, 50), (60, 60)]
     links += [(999, leaf) for leaf in range(100, 130)]
     roots = {**dict.fromkeys(range(1, 40), 0), 51: 50, 52: 50, **dict.fromkeys([*range(101, 130), 999], 100)}
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
     assert rows_of(connected_components(literal_rows(spark, links, "a int, b int"))) == sorted(roots.items())
+    assert len(set(shared.iterdir()) - before) == 1
 
 
 @pytest.mark.parametrize(
@@ -129,3 +143,8 @@ def test_every_cluster_is_used_if_there_are_enough_distinct_points(spark, points
     clustered = set(rows_of(with_clusters(rows, "cluster", ["x", "constant"], 4), "x", "cluster"))
     assert len(clustered) == len(set(points))
     assert {cluster for _, cluster in clustered} == set(range(used))
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    with pytest.raises(RuntimeError, match="not settled after 2 passes"):
+        with_clusters(spark.range(50), "cluster", ["id"], 3, tolerance=-1, max_passes=2)
