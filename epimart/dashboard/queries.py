@@ -84,6 +84,11 @@ def dash_risk_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.extremes(read_region_years(spark, data_dir))
 
 
+def dash_risk_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions in danger over all years, the highest mortality and the lowest recovery."""
+    return risk.headline(read_cells(spark, data_dir))
+
+
 def dash_slice(
     spark: SparkSession,
     data_dir: str,

@@ -1,14 +1,26 @@
-"""The risk tab: alerts, how long they last, and the worst regions of each year."""
+"""The risk tab: alerts, how long they last, and the worst regions of each year and of all years."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.functions.conditions import alert_level, computed_once
+from epimart.functions.conditions import alert_level, computed_once, or_all
+from epimart.functions.rates import exact_percent
+from epimart.marts.demographic import adults
 from epimart.operators.ordering import top_ranked
 from epimart.operators.rows import sums
 from epimart.rules import ALERT_LIMITS, AlertLimits
 from epimart.runtime.scratch import stage
-from epimart.vocabulary import CODE, MORTALITY_RATE, NAME, RECOVERY_RATE, TOTAL_CASES, YEAR
+from epimart.vocabulary import (
+    CASES,
+    CODE,
+    DEATHS,
+    MORTALITY_RATE,
+    NAME,
+    RECOVERED,
+    RECOVERY_RATE,
+    TOTAL_CASES,
+    YEAR,
+)
 
 
 def with_alerts(yearly: DataFrame, limits: AlertLimits = ALERT_LIMITS) -> DataFrame:
@@ -61,3 +73,32 @@ def extremes(yearly: DataFrame, ranks: int = 1) -> DataFrame:
     )
     worst = top_ranked(both_ways, "severity", [YEAR, "extreme"], ranks)
     return worst.select(YEAR, "extreme", CODE, NAME, TOTAL_CASES, "rate")
+
+
+def headline(cells: DataFrame, limits: AlertLimits = ALERT_LIMITS) -> DataFrame:
+    """The regions behind the tab's three headlines, judged on the rounded rates of adults. Ties are all given.
+
+    DANGER and HIGHEST MORTALITY go by a region's sums over all years, LOWEST RECOVERY by its single
+    years. `regions` counts the regions under the row's headline.
+    """
+    periods = adults(cells).groupingSets([[CODE, NAME], [CODE, NAME, YEAR]], CODE, NAME, YEAR)
+    rates = stage(
+        periods.agg(*sums(RECOVERED, DEATHS, total_kasus=CASES)).select(
+            CODE,
+            NAME,
+            or_all(YEAR).alias("periode"),
+            TOTAL_CASES,
+            exact_percent(RECOVERED, TOTAL_CASES).alias("recovery_rate"),
+            exact_percent(DEATHS, TOTAL_CASES).alias("mortality_rate"),
+        )
+    )
+    overall, recovery, mortality = F.col("periode") == "ALL", F.col("recovery_rate"), F.col("mortality_rate")
+    conditions = {
+        "DANGER": overall & (mortality > limits.max_mortality) & (recovery < limits.min_recovery),
+        "HIGHEST MORTALITY": overall & (mortality == rates.where(overall).agg(F.max(mortality)).scalar()),
+        "LOWEST RECOVERY": ~overall & (recovery == rates.where(~overall).agg(F.min(recovery)).scalar()),
+    }
+    met = F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+    named = stage(rates.withColumn("met", met).select(F.explode("met").alias("headline"), *rates.columns))
+    one_row_a_headline = named.groupBy("headline").agg(F.count_distinct(CODE).alias("regions"))
+    return named.join(F.broadcast(one_row_a_headline), "headline")
