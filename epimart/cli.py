@@ -1,31 +1,37 @@
 """The command line: one subcommand for each job on a warehouse."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from epimart.cleaning.reports import StandardizedSource
-from epimart.ingest.deliveries import import_lines, import_summary
+from epimart.ingest.deliveries import import_new_files, import_summary
 from epimart.ingest.inbox import delivered_lines
+from epimart.operators.rows import literal_rows
 from epimart.plans.build import build_warehouse, inventory
-from epimart.plans.export import export_reports
+from epimart.plans.export import export_pivots, export_reports
 from epimart.plans.inspection import check_summary, run_checks
-from epimart.plans.publish import publish_dashboard
+from epimart.plans.publish import Edition, publish_dashboard
 from epimart.plans.refresh import (
     mart_controls,
     refresh_demographic_marts,
     refresh_headline_marts,
     refresh_marts,
 )
+from epimart.quality.constraints import key_report
 from epimart.releases.facts import apply_release
+from epimart.releases.files import apply_deliveries, withdraw_files
 from epimart.rules import REPORT_YEAR, STANDARD_FACT, FactRules
 from epimart.runtime.session import build_session
 from epimart.sources.csv import CsvSource
 from epimart.sources.raw import ParquetSource, TableSource
 from epimart.sources.views import register_layers, run_sql
 from epimart.sources.warehouse import Warehouse
+from epimart.star.fact import stored_rules
 from epimart.streaming import deliveries, reports
 from epimart.streaming.plumbing import StreamSink, StreamSource
-from epimart.tables import CASE_RELEASE, Table
+from epimart.tables import CASE_RELEASE, FACT, Table
 
 Options = argparse.Namespace
 
@@ -47,24 +53,35 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def build(warehouse: Warehouse, options: Options) -> None:
     """Build the raw layer, star and marts, then run the quality checks."""
+    if options.standardize and not options.input:
+        raise SystemExit("--standardize repairs reports on their way in, so it needs --input")
     source = _source(warehouse, options) if options.input else None
-    build_warehouse(warehouse, source, options.year, _fact_rules(options), options.run_id)
+    build_warehouse(warehouse, source, options.year, _fact_rules(warehouse, options), options.run_id)
     inventory(warehouse).show(truncate=False)
     check_summary(warehouse).show(truncate=False)
 
 
 def deliver(warehouse: Warehouse, options: Options) -> None:
-    """Append newly delivered CSV files to the raw layer, setting damaged lines aside."""
-    import_lines(warehouse, delivered_lines(warehouse.spark, options.inbox), skip_known_files=True)
+    """Import newly delivered CSV files, setting damaged lines aside, and update a built warehouse."""
+    lines = delivered_lines(warehouse.spark, options.inbox)
+    if warehouse.exists(FACT):
+        _follow_up(warehouse, options, apply_deliveries(warehouse, lines))
+    else:
+        import_new_files(warehouse, lines)
     import_summary(warehouse).show(truncate=False)
 
 
+def withdraw(warehouse: Warehouse, options: Options) -> None:
+    """Take the rows of wrongly imported files out of the raw layer, the fact and the marts."""
+    files = literal_rows(warehouse.spark, zip(options.file_ids), "file_id bigint")
+    _follow_up(warehouse, options, withdraw_files(warehouse, files))
+
+
 def release(warehouse: Warehouse, options: Options) -> None:
-    """Apply a new release of the case reports, rebuilding only the years it affects."""
-    years = apply_release(warehouse, _source(warehouse, options).read(CASE_RELEASE), _fact_rules(options))
-    refresh_demographic_marts(warehouse)
-    refresh_headline_marts(warehouse, options.year)
-    print("Rebuilt years:", *years)
+    """Apply a new release of the case reports, rebuilding only the years it changes."""
+    if _fact_rules(warehouse, options) != stored_rules(warehouse):
+        raise SystemExit(f"The fact was built with {stored_rules(warehouse)}. Only a build can change that.")
+    _follow_up(warehouse, options, apply_release(warehouse, _source(warehouse, options).read(CASE_RELEASE)))
 
 
 def refresh(warehouse: Warehouse, options: Options) -> None:
@@ -74,9 +91,18 @@ def refresh(warehouse: Warehouse, options: Options) -> None:
 
 
 def check(warehouse: Warehouse, options: Options) -> None:
-    """Run the quality checks and store their reports."""
+    """Run the quality checks and store their reports, then check the star's keys."""
     run_checks(warehouse, options.year)
     check_summary(warehouse).show(truncate=False)
+    keys(warehouse, options)
+
+
+def keys(warehouse: Warehouse, options: Options) -> None:
+    """Check the star's primary, unique and foreign keys, and fail if one is broken."""
+    report = key_report(warehouse)
+    report.show(truncate=False)
+    if not report.first().accepted:
+        raise SystemExit("The star's keys are broken")
 
 
 def export(warehouse: Warehouse, options: Options) -> None:
@@ -84,15 +110,28 @@ def export(warehouse: Warehouse, options: Options) -> None:
     _print_folders(warehouse, export_reports(warehouse, options.year))
 
 
+def pivot(warehouse: Warehouse, options: Options) -> None:
+    """Write each measure as a CSV table of regions by years."""
+    _, tables = export_pivots(warehouse)
+    _print_folders(warehouse, tables)
+
+
 def publish(warehouse: Warehouse, options: Options) -> None:
-    """Store the dashboard's tables."""
-    _print_folders(warehouse, publish_dashboard(warehouse, options.year))
+    """Store an edition of the dashboard's tables, for all years and places or for a selection."""
+    edition = Edition(options.edition, options.years, options.provinces, options.regions)
+    if edition.name == Edition().name and edition != Edition():
+        raise SystemExit("Name the selection with --edition, so that it does not replace the whole dashboard")
+    _print_folders(warehouse, publish_dashboard(warehouse, edition, options.year))
 
 
 def stream(warehouse: Warehouse, options: Options) -> None:
     """Keep a table current from files that arrive in a landing folder."""
-    source = StreamSource(warehouse.spark, options.landing, options.files_per_batch)
-    STREAMS[options.name](source, StreamSink(warehouse, options.interval)).awaitTermination()
+    source, start = StreamSource(warehouse.spark, options.landing, options.files_per_batch), STREAMS[options.name]
+    if options.last_year:
+        if "last_year" not in inspect.signature(start).parameters:
+            raise SystemExit(f"{options.name} takes all years, so it has no --last-year")
+        start = partial(start, last_year=options.last_year)
+    start(source, StreamSink(warehouse, options.interval)).awaitTermination()
 
 
 def sql(warehouse: Warehouse, options: Options) -> None:
@@ -131,8 +170,17 @@ def _source(warehouse: Warehouse, options: Options) -> TableSource:
     return StandardizedSource(source) if options.standardize else source
 
 
-def _fact_rules(options: Options) -> FactRules:
-    return FactRules(options.last_year, options.allocate)
+def _fact_rules(warehouse: Warehouse, options: Options) -> FactRules:
+    """The stored fact's rules, but for those that the command names."""
+    named = {rule: getattr(options, rule) for rule in FactRules._fields if getattr(options, rule) is not None}
+    return stored_rules(warehouse)._replace(**named)
+
+
+def _follow_up(warehouse: Warehouse, options: Options, rebuilt_years: list[int]) -> None:
+    """Refresh the marts that an update of the fact and the regional mart leaves behind."""
+    refresh_demographic_marts(warehouse)
+    refresh_headline_marts(warehouse, options.year)
+    print("Rebuilt years:", *rebuilt_years)
 
 
 def _print_folders(warehouse: Warehouse, tables: Iterable[Table]) -> None:
@@ -144,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epimart", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands: dict[Callable, argparse.ArgumentParser] = {}
-    jobs = (build, deliver, release, refresh, check, export, publish, stream)
+    jobs = (build, deliver, withdraw, release, refresh, check, keys, export, pivot, publish, stream)
     for run in (*jobs, sql, register, compact, unused):
         commands[run] = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         commands[run].add_argument("warehouse", help="the warehouse's root folder")
@@ -155,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
             commands[run].add_argument(name, help=purpose, **settings)
 
     loads = (build, release)
-    yearly = (build, release, refresh, check, export, publish)
+    yearly = (build, deliver, withdraw, release, refresh, check, export, publish)
     option([build], "--input", "folder of raw tables; by default the stored raw layer is used")
     option([release], "--input", "folder that holds raw_cases_next", required=True)
     option([deliver], "--inbox", "folder with a subfolder of CSV files per raw table", required=True)
@@ -163,10 +211,15 @@ def _parser() -> argparse.ArgumentParser:
     option(loads, "--file", "TABLE=NAME, for a CSV file of another name", action="append", default=[])
     option(loads, "--split-files", "no CSV field holds a line break", action="store_true")
     option([build], "--run-id", "repeat a run's id to resume it")
-    option(loads, "--allocate", "count every report once in the fact", action="store_true")
-    option(loads, "--last-year", "the fact's last year", type=int, default=STANDARD_FACT.last_year)
+    option(loads, "--allocate", "count every report once in the fact", action=argparse.BooleanOptionalAction)
+    option([*loads, stream], "--last-year", f"take in years after {STANDARD_FACT.last_year}", type=int)
     option(loads, "--standardize", "drop copied rows and repair spellings first", action="store_true")
     option(yearly, "--year", "the year to report on", type=int, default=REPORT_YEAR)
+    option([withdraw], "file_ids", "the files, as the raw tables name them", type=int, nargs="+")
+    option([publish], "--edition", "the name under which to publish", default=Edition().name)
+    option([publish], "--years", "only these years", type=int, nargs="+")
+    option([publish], "--provinces", "only these province codes", nargs="+")
+    option([publish], "--regions", "only these region codes", nargs="+")
     option([stream], "name", "the stream to run", choices=STREAMS)
     option([stream], "--landing", "folder with a subfolder of Parquet files per table", required=True)
     option([stream], "--interval", "keep running at this pace, such as '5 minutes'")

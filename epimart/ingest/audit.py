@@ -45,6 +45,11 @@ def file_audit(lines: DataFrame) -> DataFrame:
     return compared.drop("fingerprint", "original")
 
 
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """The file_id of every file that is a copy of an earlier one."""
+    return file_audit(lines).where("copy_of IS NOT NULL").select("file_id")
+
+
 def _matches_target_header() -> Column:
     headers = " ".join(f"WHEN '{table.name}' THEN '{','.join(table.columns)}'" for table in RAW_TABLES)
     sent = F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}", "")

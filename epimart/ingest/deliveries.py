@@ -32,7 +32,14 @@ _ORIGIN = {"file_id": "bigint", "line_no": "int"}
 
 # The raw tables, seen with the file and line that each imported row came from. These are the same
 # stored tables: a reader of the plain schema does not see the two extra columns.
-IMPORTED_TABLES = tuple(replace(table, columns={**table.columns, **_ORIGIN}) for table in RAW_TABLES)
+WITH_ORIGIN = {table: replace(table, columns={**table.columns, **_ORIGIN}) for table in RAW_TABLES}
+IMPORTED_TABLES = tuple(WITH_ORIGIN.values())
+
+# Every file ever imported, and the number of the import that took it. This outlasts the file's rows,
+# which a release may replace and a withdrawal may delete.
+IMPORTED_FILES = Table(
+    layer="raw", name="imported_files", columns={"file_id": "bigint", "import_no": "bigint"}, counter="import_no"
+)
 
 REJECTED_LINES = Table(
     layer="quarantine",
@@ -79,21 +86,31 @@ def quarantine_rejects(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return warehouse.store(SCREENED_OUT_LINES, parse_lines(data_lines(lines)).dropna(subset="reason"))
 
 
-def import_lines(
-    warehouse: Warehouse, lines: DataFrame, mark: Mark | None = None, skip_known_files: bool = False
-) -> None:
-    """Append each data line to its raw table or to the quarantine.
+def import_new_files(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Import those of the whole files in `lines` that were never imported before.
 
-    Lines are parsed once and sorted into one folder per destination, so each of the ten loads reads
-    only its own share. Either option makes it safe to run an import again after a stop.
+    The files are put on record first. An import that stops after that is finished by the next one.
+    """
+    last = warehouse.highest(IMPORTED_FILES)
+    if last:
+        _import_recorded_files(warehouse, lines, last)
+    else:
+        _record_earlier_files(warehouse)
+    new = stage(absent_from(lines.select("file_id").distinct(), warehouse.read(IMPORTED_FILES), ["file_id"]))
+    if not new.isEmpty():
+        warehouse.append(IMPORTED_FILES, new.withColumn("import_no", F.lit(last + 1)))
+        warehouse.gather(IMPORTED_FILES)
+        _import_recorded_files(warehouse, lines, last + 1)
+
+
+def import_lines(warehouse: Warehouse, lines: DataFrame, mark: Mark | None = None) -> None:
+    """Append each data line to its raw table or to the quarantine.
 
-    Args:
-        mark: names this batch of lines. Tables that carry it are left alone.
-        skip_known_files: leave out the files from which a table already has rows. This needs
-            `lines` to hold whole files.
+    Lines are parsed once and sorted into one folder per destination, so each load reads only its own
+    share, and a table without one is not touched. With a `mark` that names this batch of lines, it is
+    safe to run the import again after a stop.
     """
-    due = [table for table in IMPORT_DESTINATIONS if not warehouse.is_done(table, mark)]
-    if not due:
+    if warehouse.is_done(IMPORTED_FILES, mark):
         return
     accepted = F.isnull("reason")
     routed = parse_lines(data_lines(lines)).withColumns(
@@ -106,15 +123,19 @@ def import_lines(
         path = f"{folder.path}/lines"
         routed.write.parquet(path, partitionBy="destination")
         sorted_lines = warehouse.spark.read.schema(routed.schema).parquet(path)
+        shares = folder.names("lines/destination=*")
 
         def load(table: Table) -> None:
-            rows = sorted_lines.where(F.col("destination") == table.name)
-            if skip_known_files and warehouse.exists(table):
-                known_files = stage(warehouse.read(table).select("file_id").distinct())
-                rows = absent_from(rows, known_files, ["file_id"])
-            warehouse.append(table, rows.withColumnsRenamed(_own_names(table)), mark)
+            if f"destination={table.name}" not in shares:
+                warehouse.create(table)
+            elif not warehouse.is_done(table, mark):
+                rows = sorted_lines.where(F.col("destination") == table.name)
+                warehouse.append(table, rows.withColumnsRenamed(_own_names(table)), mark)
+                warehouse.gather(table)
 
-        run_together(warehouse.spark, *(partial(load, table) for table in due))
+        run_together(warehouse.spark, *(partial(load, table) for table in IMPORT_DESTINATIONS))
+    if mark:
+        warehouse.annotate(IMPORTED_FILES, mark)
 
 
 def imported_rows(warehouse: Warehouse) -> DataFrame:
@@ -148,6 +169,19 @@ def import_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _import_recorded_files(warehouse: Warehouse, lines: DataFrame, number: int) -> None:
+    files = warehouse.read(IMPORTED_FILES).where(F.col("import_no") == number)
+    import_lines(warehouse, lines.join(files, "file_id", "left_semi"), Mark("files", str(number)))
+
+
+def _record_earlier_files(warehouse: Warehouse) -> None:
+    """Start the record with the files from which the tables have rows already."""
+    for table in IMPORT_DESTINATIONS:
+        warehouse.create(table)
+    files = union_all(warehouse.read(table).select("file_id") for table in IMPORT_DESTINATIONS)
+    warehouse.replace(IMPORTED_FILES, files.dropna().distinct().withColumn("import_no", F.lit(0)))
+
+
 def _target_width() -> Column:
     widths = " ".join(f"WHEN '{table.name}' THEN {len(table.columns)}" for table in RAW_TABLES)
     return F.expr(f"CASE target_table {widths} END")

@@ -17,9 +17,12 @@ def absent_from(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All incoming rows, and the stored rows whose key they do not have. Keys may repeat in both."""
+    """All incoming rows, and the stored rows whose key they do not have. Keys may repeat in both.
+
+    Stored columns that the incoming rows lack are null for them.
+    """
     replaced = stage(incoming.select(*key).distinct())
-    return absent_from(stored, replaced, key).unionByName(incoming)
+    return absent_from(stored, replaced, key).unionByName(incoming, allowMissingColumns=True)
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:

@@ -1,12 +1,16 @@
 """Building the whole warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from epimart.ingest.bulk import load_raw_layer
+from epimart.ingest.deliveries import IMPORTED_FILES
 from epimart.operators.rows import union_all
 from epimart.plans.inspection import run_checks
 from epimart.plans.refresh import refresh_marts
-from epimart.rules import REPORT_YEAR, STANDARD_FACT, FactRules
+from epimart.quality.constraints import change_star
+from epimart.rules import REPORT_YEAR, FactRules
 from epimart.sources.raw import TableSource
 from epimart.sources.warehouse import Mark, Warehouse
 from epimart.star.fact import load_star
@@ -23,24 +27,30 @@ def build_warehouse(
     warehouse: Warehouse,
     source: TableSource | None = None,
     year: int = REPORT_YEAR,
-    rules: FactRules = STANDARD_FACT,
+    rules: FactRules | None = None,
     run_id: str | None = None,
 ) -> None:
     """Load the raw layer, the star and the marts in this order, then run the quality checks.
 
-    A rerun keeps dimension ids and replaces everything else, so it adds no rows.
+    A rerun keeps dimension ids and replaces everything else, so it adds no rows. The star is
+    published only if its keys hold.
 
     Args:
         source: the raw tables to load. Without one, the stored raw layer is used as it is.
         year: the year that the indicators, the burden tiers and the outlier check describe.
-        rules: which years the fact takes in, and whether it counts every report once.
+        rules: which years the fact takes in, and whether it counts every report once. By default a
+            stored fact keeps its own.
         run_id: makes the build resumable. Started again under the same id, it skips the tables
             that it has finished.
     """
     mark = build_mark(run_id)
     if source is not None:
         load_raw_layer(warehouse, source, mark=mark)
-    load_star(warehouse, warehouse, rules, mark)
+        if warehouse.exists(IMPORTED_FILES):
+            # The rows of earlier deliveries have just been replaced, so those files may come again.
+            warehouse.rebuild({IMPORTED_FILES: lambda: warehouse.read(IMPORTED_FILES).limit(0)}, mark)
+    if not warehouse.is_done(FACT, mark):
+        change_star(warehouse, partial(_load_whole_star, rules=rules, mark=mark))
     refresh_marts(warehouse, year, mark)
     run_checks(warehouse, year, mark)
 
@@ -58,6 +68,11 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _load_whole_star(warehouse: Warehouse, rules: FactRules | None, mark: Mark | None) -> None:
+    load_star(warehouse, warehouse, rules, mark)
+    warehouse.annotate(FACT, last_import=warehouse.highest(IMPORTED_FILES))
+
+
 def _count_sum(table: Table) -> str:
     if isinstance(table, RawTable):
         column = table.count

@@ -1,17 +1,21 @@
-"""Delivering the four insight reports as CSV files."""
+"""Delivering the four insight reports and the pivot tables as CSV files."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from epimart.insights.pivots import measure_pivots
 from epimart.insights.reports import care_cascade, gender_target, monthly_trend, top_regions
 from epimart.operators.rows import union_all
 from epimart.rules import REPORT_YEAR
 from epimart.runtime.concurrency import run_together
+from epimart.runtime.scratch import stage
 from epimart.sources.warehouse import Warehouse
-from epimart.star.stored import stored_cells
-from epimart.tables import GENDER_MART, REGION_MART, Table
-from epimart.vocabulary import TOTAL_CASES
+from epimart.star.fact import stored_rules
+from epimart.star.stored import stored_cells, stored_totals
+from epimart.tables import DIM_REGION, GENDER_MART, REGION_MART, Table
+from epimart.vocabulary import CODE, MEASURES, TOTAL_CASES
 
 # For each report, a column that its recipients can add up to check that they have all of it.
 _CONTROL_COLUMNS = {
@@ -45,6 +49,22 @@ def export_reports(warehouse: Warehouse, year: int = REPORT_YEAR) -> list[Table]
     return list(tables)
 
 
+def export_pivots(warehouse: Warehouse) -> tuple[DataFrame, list[Table]]:
+    """Write each measure's pivot table to the reports layer, in place of the earlier one.
+
+    Regions come in the order of their codes, and the total row last. Returns the rows and the tables.
+    """
+    pivots = stage(measure_pivots(stored_totals(warehouse, DIM_REGION), stored_rules(warehouse).years))
+
+    def export(measure: str) -> Table:
+        rows = pivots.where(F.col("measure") == measure).drop("measure")
+        table = Table(layer="reports", name=f"pivot_{measure}", columns=dict(rows.dtypes), file_format="csv")
+        warehouse.replace(table, rows.orderBy(F.asc_nulls_last(CODE)))
+        return table
+
+    return pivots, run_together(warehouse.spark, *(partial(export, measure) for measure in MEASURES))
+
+
 def export_controls(warehouse: Warehouse, reports: list[Table]) -> DataFrame:
     """Each exported report's rows and control total, as read back from its files."""
     return union_all(

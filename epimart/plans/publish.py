@@ -1,62 +1,122 @@
-"""Publishing the dashboard's tables from the stored star and regional mart."""
+"""Publishing editions of the dashboard's tables from the stored star."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from epimart.dashboard import demographics, overview, regional, risk
-from epimart.dashboard.filters import FILTER_TOTALS, filter_totals
+from epimart.dashboard.filters import filter_totals, select_cells
 from epimart.dashboard.recommendations import recommendations
 from epimart.insights.reports import cascade_counts
 from epimart.marts.indicators import province_indicators
 from epimart.marts.regional import region_years
 from epimart.marts.trend import trend_mart
+from epimart.operators.rows import union_all
 from epimart.rules import REPORT_YEAR
 from epimart.runtime.concurrency import run_together
-from epimart.runtime.scratch import stage
+from epimart.runtime.scratch import scratch_folder, stage
 from epimart.sources.warehouse import Warehouse
 from epimart.star.stored import stored_cells
 from epimart.tables import TREND_MART, Table
+from epimart.vocabulary import CASES, TOTAL_CASES
 
+# The tables behind the four tabs, each with a column whose sum shows whether its content has changed.
+TAB_TABLES = {
+    "dash_overview": CASES,
+    "dash_yoy_growth": "case_change",
+    "dash_hotspots": "first_rank",
+    "dash_regional_scorecard": "mortality_rate",
+    "dash_bottleneck": "weakest_rate",
+    "dash_priority_matrix": "priority",
+    "dash_urban_rural": "regions",
+    "dash_child_ratio": "child_cases",
+    "dash_gender_risk": "recovery_rate",
+    "dash_adherence_gap": "gap",
+    "dash_risk_alerts": TOTAL_CASES,
+    "dash_risk_extremes": "rate",
+    "dash_risk_headline": TOTAL_CASES,
+}
 
-def publish_dashboard(warehouse: Warehouse, year: int = REPORT_YEAR) -> list[Table]:
-    """Store the table behind each chart, the filter extract and the trend mart, and list them.
 
+class Edition(NamedTuple):
+    """A named choice of years, province codes and region codes. None keeps them all."""
+
+    name: str = "ALL"
+    years: Collection[int] | None = None
+    provinces: Collection[str] | None = None
+    regions: Collection[str] | None = None
+
+    @property
+    def layer(self) -> str:
+        """The layer that holds the edition's tables."""
+        if not re.fullmatch(r"\w+", self.name, re.ASCII):
+            raise ValueError(f"An edition's name has letters, digits and underscores only, not {self.name!r}")
+        return f"dashboard_{self.name.lower()}"
+
+
+def publish_dashboard(
+    warehouse: Warehouse, edition: Edition = Edition(), year: int = REPORT_YEAR, extras: bool = True
+) -> list[Table]:
+    """Store an edition's tables in place of its earlier ones, and list them. Other editions stay.
+
+    The filters come first, so shares, ranks, medians and previous years all lie within the selection.
     The fact is read once. Its cells and regional figures are staged and shared by all tables.
+
+    Args:
+        extras: also store the tables beyond `TAB_TABLES`. Without filters that fills the trend mart.
     """
-    cells = stage(stored_cells(warehouse))
-    yearly = stage(region_years(cells))
-    charts = {
-        "headline_figures": partial(overview.headline_figures, cells),
-        "province_indicators": partial(province_indicators, yearly),
-        "yearly_growth": partial(overview.yearly_growth, yearly),
-        "hotspots": partial(overview.hotspots, yearly),
-        "concentration": partial(overview.concentration, yearly),
-        "scorecard": partial(regional.scorecard, cells),
-        "bottlenecks": partial(regional.bottlenecks, cascade_counts(cells, year)),
-        "priority_matrix": partial(regional.priority_matrix, cells),
-        "urban_rural": partial(regional.urban_rural, cells),
-        "child_ratio": partial(demographics.child_ratio, cells),
-        "gender_risk": partial(demographics.gender_risk, cells),
-        "adherence_gap": partial(demographics.adherence_gap, cells),
-        "alerts": partial(risk.alerts, yearly),
-        "alert_streaks": partial(risk.alert_streaks, risk.alerts(yearly)),
-        "extremes": partial(risk.extremes, yearly),
-        "recommendations": partial(recommendations, cells, year),
-    }
+    layer, (_, *filters) = edition.layer, edition
 
-    def store_chart(name: str, compute: Callable[[], DataFrame]) -> Table:
+    def store(name: str, compute: Callable[[], DataFrame]) -> Table:
         rows = compute()
-        return store(Table(layer="dashboard", name=name, columns=dict(rows.dtypes)), rows)
-
-    def store(table: Table, rows: DataFrame) -> Table:
+        is_the_mart = name == TREND_MART.name and all(chosen is None for chosen in filters)
+        table = TREND_MART if is_the_mart else Table(layer=layer, name=name, columns=dict(rows.dtypes))
         warehouse.replace(table, rows)
         return table
 
-    return run_together(
-        warehouse.spark,
-        partial(store, TREND_MART, trend_mart(yearly)),
-        partial(store, FILTER_TOTALS, filter_totals(cells)),
-        *(partial(store_chart, name, compute) for name, compute in charts.items()),
+    with scratch_folder(warehouse.spark) as scratch:
+        cells = stage(select_cells(stored_cells(warehouse), *filters), scratch)
+        charts = _charts(cells, stage(region_years(cells), scratch), year)
+        wanted = charts if extras else TAB_TABLES
+        return run_together(warehouse.spark, *(partial(store, name, charts[name]) for name in wanted))
+
+
+def edition_controls(warehouse: Warehouse, edition: Edition, tables: Iterable[Table]) -> DataFrame:
+    """The rows and the control total of each published tab table, as read back."""
+    return union_all(
+        warehouse.read(table).selectExpr(
+            f"'{edition.name}' AS edition",
+            f"'{table.name}' AS table_name",
+            "count(*) AS row_count",
+            f"CAST(coalesce(sum({TAB_TABLES[table.name]}), 0) AS double) AS control_total",
+        )
+        for table in tables
+        if table.name in TAB_TABLES
     )
+
+
+def _charts(cells: DataFrame, yearly: DataFrame, year: int) -> Mapping[str, Callable[[], DataFrame]]:
+    return {
+        "dash_overview": partial(overview.headline_figures, cells),
+        "dash_yoy_growth": partial(overview.yearly_growth, yearly),
+        "dash_hotspots": partial(overview.hotspots, yearly),
+        "dash_regional_scorecard": partial(regional.scorecard, cells),
+        "dash_bottleneck": partial(regional.bottlenecks, cascade_counts(cells, year)),
+        "dash_priority_matrix": partial(regional.priority_matrix, cells),
+        "dash_urban_rural": partial(regional.urban_rural, cells),
+        "dash_child_ratio": partial(demographics.child_ratio, cells),
+        "dash_gender_risk": partial(demographics.gender_risk, cells),
+        "dash_adherence_gap": partial(demographics.adherence_gap, cells),
+        "dash_risk_alerts": partial(risk.alerts, yearly),
+        "dash_risk_extremes": partial(risk.extremes, yearly),
+        "dash_risk_headline": partial(risk.headline, cells),
+        "dash_alert_streaks": partial(risk.alert_streaks, risk.alerts(yearly)),
+        "dash_recommendations": partial(recommendations, cells, year),
+        "dash_filter_totals": partial(filter_totals, cells),
+        "kpi_by_province": partial(province_indicators, yearly),
+        "burden_concentration": partial(overview.concentration, yearly),
+        TREND_MART.name: partial(trend_mart, yearly),
+    }

@@ -1,5 +1,6 @@
 """The warehouse jobs as one-off queries: each runs in a temporary warehouse and reports on it."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from epimart.ingest.bulk import load_raw_layer
 from epimart.ingest.deliveries import import_lines
 from epimart.marts.regional import OUTCOME_TOTALS
-from epimart.operators.rows import sums
+from epimart.operators.rows import sums, union_all
 from epimart.plans.build import build_mark, build_warehouse, inventory
-from epimart.plans.export import export_controls, export_reports
+from epimart.plans.export import export_controls, export_pivots, export_reports
 from epimart.plans.inspection import check_summary, run_checks
+from epimart.plans.publish import Edition, edition_controls, publish_dashboard
 from epimart.plans.refresh import mart_controls, refresh_base_marts, refresh_marts, refresh_region_mart
 from epimart.quality.checks import COMPLETENESS_TABLES
 from epimart.rules import REPORT_YEAR
@@ -24,6 +26,8 @@ from epimart.star.stored import stored_cells
 from epimart.tables import CSV_LINES, RAW_CASES, REGION_MART
 from epimart.vocabulary import AGE, CODE, YEAR
 
+_EDITIONS = (Edition("ALL"), Edition("SELECTED", years=range(2019, 2025), provinces=("01", "07")))
+
 
 def warehouse_full_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the whole warehouse, under `root` if one is given, and list its tables."""
@@ -77,6 +81,25 @@ def insight_reports_export(spark: SparkSession, data_dir: str, year: int = REPOR
     return export_controls(warehouse, export_reports(warehouse, year))
 
 
+def pivot_reports_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the six pivot tables of a stored star as CSV files, and give their rows."""
+    warehouse = Warehouse.temporary(spark)
+    load_star(warehouse, ParquetSource(spark, data_dir))
+    pivots, _ = export_pivots(warehouse)
+    return pivots
+
+
+def dashboard_publish(spark: SparkSession, data_dir: str, editions: Sequence[Edition] = _EDITIONS) -> DataFrame:
+    """Publish the tabs' tables of a stored star in several editions, and give their control totals."""
+    warehouse = Warehouse.temporary(spark)
+    load_star(warehouse, ParquetSource(spark, data_dir))
+
+    def publish(edition: Edition) -> DataFrame:
+        return edition_controls(warehouse, edition, publish_dashboard(warehouse, edition, extras=False))
+
+    return union_all(run_together(spark, *(partial(publish, edition) for edition in editions)))
+
+
 def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tables that the six checks read, run the checks, and count their findings."""
     source, warehouse = ParquetSource(spark, data_dir), Warehouse.temporary(spark)

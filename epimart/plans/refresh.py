@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from epimart.marts.demographic import age_mart, gender_mart
 from epimart.marts.indicators import kpi_mart
 from epimart.marts.regional import high_burden_mart, region_mart, region_years
-from epimart.operators.rows import union_all
+from epimart.operators.rows import sum_by, union_all
 from epimart.rules import REPORT_YEAR
 from epimart.runtime.concurrency import run_together
 from epimart.sources.warehouse import Mark, Warehouse
@@ -22,7 +22,7 @@ from epimart.tables import (
     KPI_MART,
     REGION_MART,
 )
-from epimart.vocabulary import RECOVERY_RATE
+from epimart.vocabulary import MEASURES, RANK, RECOVERY_RATE, YEAR
 
 # Each mart's id column, and a column whose sum shows whether its content has changed.
 _CONTROL_COLUMNS = {
@@ -82,3 +82,10 @@ def mart_controls(warehouse: Warehouse) -> DataFrame:
         )
         for table, (id_column, control) in _CONTROL_COLUMNS.items()
     )
+
+
+def yearly_controls(warehouse: Warehouse) -> DataFrame:
+    """For each year of the stored fact: its rows and measures, and the regional mart's rows and summed ranks."""
+    ranked = warehouse.read(REGION_MART).selectExpr(YEAR, "1 AS mart_rows", f"{RANK} AS rank_sum")
+    facts = stored_totals(warehouse).select(YEAR, "fact_rows", *MEASURES)
+    return facts.join(sum_by(ranked, [YEAR], "mart_rows", "rank_sum"), YEAR, "left").fillna(0)

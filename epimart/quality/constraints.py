@@ -1,19 +1,26 @@
-"""The star's keys and foreign keys. Parquet cannot enforce them, so they are checked after a load."""
+"""The star's keys and foreign keys. Parquet cannot enforce them, so a change is checked as a draft."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epimart.functions.conditions import or_zero
 from epimart.operators.merge import absent_from
-from epimart.operators.rows import union_all
+from epimart.operators.rows import literal_rows, sum_by, union_all
 from epimart.sources.raw import TableSource
-from epimart.tables import DIM_DEMOGRAPHY, DIM_REGION, DIM_TIME, DIMENSION_IDS, FACT
+from epimart.sources.warehouse import Draft, Warehouse
+from epimart.tables import DIM_DEMOGRAPHY, DIM_REGION, DIM_TIME, DIMENSION_IDS, FACT, STAR_TABLES
 from epimart.vocabulary import AGE, CODE, SEX, YEAR
 
 _NATURAL_KEYS = {DIM_REGION: [CODE], DIM_TIME: [YEAR], DIM_DEMOGRAPHY: [SEX, AGE]}
 
+_VIOLATIONS = ("primary_violations", "unique_violations", "foreign_violations")
+
+
+class BrokenKeys(ValueError):
+    """A change was refused because it would break the star's keys."""
+
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], primary: bool = False) -> DataFrame:
     """Each key that occurs twice, with its `count`. A null in a key is a fault only if it is primary."""
@@ -45,3 +52,52 @@ def star_constraints(star: TableSource) -> DataFrame:
         )
         for table, kind, columns, keys in faults
     )
+
+
+def key_report(star: Warehouse) -> DataFrame:
+    """For each table of the star, its rows and those that break its primary, unique or foreign keys.
+
+    `accepted` says whether the whole star is sound. The four rows are computed at once.
+    """
+    stored = {table: star.read(table) for table in STAR_TABLES}
+    counted = [(FACT, "foreign_violations", _without_members(stored))]
+    for table, rows in stored.items():
+        own_id = DIMENSION_IDS.get(table, FACT.serial)
+        counted.append((table, "row_count", rows.select(F.lit(1).alias("count"))))
+        counted.append((table, "primary_violations", repeated_keys(rows, [own_id], primary=True)))
+        if table in _NATURAL_KEYS:
+            counted.append((table, "unique_violations", repeated_keys(rows, _NATURAL_KEYS[table])))
+    parts = union_all(
+        rows.selectExpr(f"'{table.name}' AS table_name", f"'{figure}' AS figure", "bigint(count) AS count")
+        for table, figure, rows in counted
+    )
+    found = {(name, figure): total for name, figure, total in sum_by(parts, parts.columns[:2], "count").collect()}
+    figures, accepted = ("row_count", *_VIOLATIONS), not any(figure in _VIOLATIONS for _, figure in found)
+    return literal_rows(
+        star.spark,
+        [(table.name, *(found.get((table.name, each), 0) for each in figures), accepted) for table in stored],
+        f"table_name string, {', '.join(f'{each} bigint' for each in figures)}, accepted boolean",
+    )
+
+
+def change_star(warehouse: Warehouse, change: Callable[[Warehouse], object]) -> None:
+    """Make a change in a draft, and let readers see it only if the star's keys still hold.
+
+    Raises:
+        BrokenKeys: they do not. No table has changed.
+    """
+    draft = Draft(warehouse)
+    change(draft)
+    faults = key_report(draft).where(" + ".join(_VIOLATIONS) + " > 0").drop("accepted").collect()
+    if faults:
+        raise BrokenKeys(f"The change would break keys: {[fault.asDict() for fault in faults]}")
+    draft.commit()
+
+
+def _without_members(stored: dict) -> DataFrame:
+    """The fact's combinations of ids of which one lacks its member, each with its `count` of rows."""
+    rows = stored[FACT].groupBy(*DIMENSION_IDS.values()).count()
+    for table, column in DIMENSION_IDS.items():
+        members = stored[table].select(column).distinct().withColumn(f"has_{column}", F.lit(True))
+        rows = rows.join(members, column, "left")
+    return rows.where(" OR ".join(f"{each} IS NOT NULL AND has_{each} IS NULL" for each in DIMENSION_IDS.values()))

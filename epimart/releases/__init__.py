@@ -1 +1 @@
-"""Applying a new release of the case reports to a stored warehouse. Each job is safe to repeat."""
+"""Keeping a stored warehouse current through releases, deliveries and withdrawals. Each job is safe to repeat."""

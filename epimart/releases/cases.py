@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epimart.functions.conditions import or_zero, sum_if
+from epimart.ingest.deliveries import WITH_ORIGIN
 from epimart.operators.merge import upsert
+from epimart.operators.rows import sum_by, union_all
+from epimart.rules import YearRange
 from epimart.runtime.concurrency import run_together
 from epimart.runtime.scratch import stage
+from epimart.sources.raw import countable, years_in
 from epimart.sources.warehouse import Warehouse
 from epimart.star.fact import REPORT_KEY
 from epimart.tables import RAW_CASES
-from epimart.vocabulary import CASES, YEAR
+from epimart.vocabulary import CASES, SEX, SEXES, YEAR
+
+# Rows that a release leaves alone keep the file and line that they came from.
+STORED_CASES = WITH_ORIGIN[RAW_CASES]
 
 # Rows of the latest release that cannot be merged, because a part of their key is null.
 KEYLESS_RELEASE_ROWS = replace(RAW_CASES, layer="quarantine", name="keyless_release_rows")
@@ -26,6 +33,18 @@ def revised_cases(cases: DataFrame, release: DataFrame) -> DataFrame:
     return upsert(cases, release.where(_HAS_KEY), REPORT_KEY)
 
 
+def revised_years(cases: DataFrame, release: DataFrame, years: YearRange) -> list[int]:
+    """Those of `years` in which a release changes the reports that count for the fact."""
+    keyed = release.where(_HAS_KEY).where(F.col(SEX).isin(*SEXES))
+    keys = stage(keyed.select(*REPORT_KEY).distinct())
+    replaced = cases.where(F.col(YEAR).isin(years_in(keys, years))).join(keys, REPORT_KEY, "left_semi")
+    signed = union_all(
+        countable(rows, CASES, years).select(*REPORT_KEY, CASES, F.lit(sign).alias("change"))
+        for rows, sign in ((keyed, 1), (replaced, -1))
+    )
+    return years_in(sum_by(signed, [*REPORT_KEY, CASES], "change").where("change != 0"), years)
+
+
 def release_changes(cases: DataFrame, release: DataFrame) -> DataFrame:
     """What merging a release would do in each year, to be looked at before it is applied.
 
@@ -56,10 +75,10 @@ def release_changes(cases: DataFrame, release: DataFrame) -> DataFrame:
 
 
 def store_revision(warehouse: Warehouse, revised: DataFrame, release: DataFrame) -> None:
-    """Store `revised_cases`, and set the release's keyless rows aside."""
+    """Store `revised_cases` of the `STORED_CASES`, and set the release's keyless rows aside."""
     run_together(
         warehouse.spark,
-        partial(warehouse.replace, RAW_CASES, revised),
+        partial(warehouse.replace, STORED_CASES, revised),
         partial(warehouse.replace, KEYLESS_RELEASE_ROWS, release.where(f"NOT ({_HAS_KEY})")),
     )
 
@@ -69,7 +88,7 @@ def merge_release(warehouse: Warehouse, release: DataFrame) -> DataFrame:
 
     A row is KEPT from before, has REPLACED the stored rows of its key, or was INSERTED.
     """
-    before = warehouse.read(RAW_CASES)
+    before = warehouse.read(STORED_CASES)
     store_revision(warehouse, revised_cases(before, release), release)
     after = warehouse.read(RAW_CASES)
     old_keys = before.select(*REPORT_KEY).distinct().withColumn("origin", F.lit("REPLACED"))

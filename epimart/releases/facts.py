@@ -1,5 +1,6 @@
 """Carrying a release into the fact and the regional mart without rebuilding them."""
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,78 +9,98 @@ from pyspark.sql import functions as F
 
 from epimart.marts.regional import region_mart, region_years
 from epimart.operators.merge import absent_from
-from epimart.releases.cases import revised_cases, store_revision
-from epimart.rules import STANDARD_FACT, FactRules
+from epimart.releases.cases import STORED_CASES, revised_cases, revised_years, store_revision
 from epimart.runtime.concurrency import run_together
 from epimart.runtime.scratch import stage
-from epimart.sources.raw import countable, stacked_reports
+from epimart.sources.raw import countable, stacked_reports, years_in
 from epimart.sources.warehouse import Warehouse
-from epimart.star.dimensions import load_dimensions, region_members
-from epimart.star.fact import REPORT_KEY, distinct_rows, expanded, with_dimension_ids
+from epimart.star.dimensions import load_dimensions
+from epimart.star.fact import (
+    REPORT_KEY,
+    distinct_rows,
+    expanded,
+    known_members,
+    stored_rules,
+    with_dimension_ids,
+)
 from epimart.star.stored import stored_totals
 from epimart.tables import DIM_REGION, DIMENSION_IDS, FACT, RAW_CASES, RAW_CHILDREN, REGION_MART, Table
 from epimart.vocabulary import ADULT, AGE, CASES, CODE, YEAR
 
 
-def append_new_cases(warehouse: Warehouse, release: DataFrame, rules: FactRules = STANDARD_FACT) -> None:
+def append_new_cases(warehouse: Warehouse, release: DataFrame) -> None:
     """Append the release's reports for regions, years and sexes that have no adult fact row yet.
 
     Their other measures take the fact's default of 0. Stored rows are not rewritten.
     """
     load_dimensions(warehouse, release)
-    reports = countable(release, CASES, rules.years).select(*REPORT_KEY, CASES)
+    reports = countable(release, CASES, stored_rules(warehouse).years).select(*REPORT_KEY, CASES)
+    warehouse.append(FACT, reports.join(stage(unreported_keys(warehouse, reports)), REPORT_KEY))
+
+
+def unreported_keys(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
+    """The reports' keys that have no adult fact row, with their ids. Only their years' folders are read."""
     keys = reports.select(*REPORT_KEY).distinct().withColumn(AGE, F.lit(ADULT))
     ids = list(DIMENSION_IDS.values())
-    stored_keys = warehouse.read(FACT).select(*ids).distinct()
-    new_keys = stage(absent_from(with_dimension_ids(warehouse, keys), stored_keys, ids))
-    warehouse.append(FACT, reports.join(new_keys, REPORT_KEY))
+    of_their_years = F.col(FACT.partition_by).isin(years_in(reports, stored_rules(warehouse).years))
+    stored_keys = warehouse.read(FACT).where(of_their_years).select(*ids).distinct()
+    return absent_from(with_dimension_ids(warehouse, keys), stored_keys, ids)
 
 
-def apply_release(warehouse: Warehouse, release: DataFrame, rules: FactRules = STANDARD_FACT) -> list[int]:
+def apply_release(warehouse: Warehouse, release: DataFrame) -> list[int]:
     """Revise the stored cases, fact and regional mart, and return the years that were rebuilt.
 
-    The files of other years are not touched. Rebuilt mart rows get new ids. The case reports are
-    stored last: until then a restart finds the same years affected, and repeats the work.
+    Those are the years in which some figure differs, so a repeated release rebuilds none. The case
+    reports are stored last: until then a restart finds the same differences, and repeats the work.
     """
-    revised, years, _ = run_together(
+    cases = warehouse.read(STORED_CASES)
+    revised, changed, _ = run_together(
         warehouse.spark,
-        partial(revised_cases, warehouse.read(RAW_CASES), release),
-        partial(affected_years, warehouse, release, rules),
+        partial(revised_cases, cases, release),
+        partial(revised_years, cases, release, stored_rules(warehouse).years),
         partial(load_dimensions, warehouse, release),
     )
-    if years:
-        distinct = distinct_rows(_RevisedYears(warehouse, revised, years), rules)
-        warehouse.replace_partitions(FACT, expanded(warehouse, distinct), years)
-        yearly = region_years(stored_totals(warehouse, DIM_REGION).where(F.col(YEAR).isin(years)))
-        mart = region_mart(yearly, last_id=warehouse.highest(REGION_MART, "region_id"))
-        warehouse.replace_partitions(REGION_MART, mart, years)
+    rebuilt = rebuild_years(warehouse, changed, {RAW_CASES: revised})
     store_revision(warehouse, revised, release)
-    return years
+    return rebuilt
 
 
-def affected_years(warehouse: Warehouse, release: DataFrame, rules: FactRules = STANDARD_FACT) -> list[int]:
-    """The reporting years whose fact rows a release can change.
+def rebuild_years(warehouse: Warehouse, changed: Collection[int], revised: Mapping[Table, DataFrame]) -> list[int]:
+    """Load some years of the fact and the regional mart again, under the fact's own rules, and list them.
 
-    Beside the release's own years, these are the years of any region that it names for the first
-    time, because that region's older reports were kept out of the fact until now.
+    Beside the `changed` years, these are the years of reports that were kept out of the fact until a
+    dimension gained their region or year. The files of other years are not touched. Rebuilt mart
+    rows get new ids.
+
+    Args:
+        revised: raw tables as they are about to be stored. The others are read as they are.
     """
-    named_before = region_members(warehouse.read(RAW_CASES))
-    newly_named = absent_from(region_members(release), named_before, [CODE])
-    older_reports = countable(stacked_reports(warehouse, [RAW_CASES, RAW_CHILDREN]), years=rules.years)
-    admitted = older_reports.select(CODE, YEAR).distinct().join(newly_named, CODE, "left_semi")
-    years = admitted.select(YEAR).unionByName(release.select(YEAR))
-    credible = years.where(F.col(YEAR).between(*rules.years)).distinct()
-    return sorted(year for (year,) in credible.collect())
+    rules, noted = stored_rules(warehouse), warehouse.notes(FACT)
+    members = known_members(warehouse, rules)
+    years = set(members["years"]).difference(noted.get("years", ())).union(changed)
+    if members["last_region_id"] != noted.get("last_region_id"):
+        new_regions = warehouse.read(DIM_REGION).where(F.col("wilayah_id") > noted.get("last_region_id", 0))
+        reports = countable(stacked_reports(warehouse, [RAW_CASES, RAW_CHILDREN]), years=rules.years)
+        admitted = reports.select(CODE, YEAR).distinct().join(new_regions, CODE, "left_semi")
+        years.update(years_in(admitted, rules.years))
+    if years:
+        distinct = distinct_rows(_RevisedYears(warehouse, revised, years), rules)
+        warehouse.replace_partitions(FACT, expanded(warehouse, distinct), years)
+        yearly = region_years(stored_totals(warehouse, DIM_REGION).where(F.col(YEAR).isin(years)))
+        warehouse.replace_partitions(REGION_MART, region_mart(yearly, warehouse.highest(REGION_MART)), years)
+    if noted | members != noted:
+        warehouse.annotate(FACT, **members)
+    return sorted(years)
 
 
 @dataclass(frozen=True)
 class _RevisedYears:
-    """Some years of the raw layer, as they will be once the revised cases are stored."""
+    """Some years of the raw layer, as they will be once the revised tables are stored."""
 
     warehouse: Warehouse
-    cases: DataFrame
-    years: list[int]
+    revised: Mapping[Table, DataFrame]
+    years: set[int]
 
     def read(self, table: Table) -> DataFrame:
-        rows = self.cases if table is RAW_CASES else self.warehouse.read(table)
+        rows = self.revised[table] if table in self.revised else self.warehouse.read(table)
         return rows.where(F.col(YEAR).isin(self.years))

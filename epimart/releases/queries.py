@@ -5,20 +5,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.ingest.audit import repeated_files
 from epimart.ingest.bulk import load_raw_layer
-from epimart.plans.refresh import refresh_region_mart
+from epimart.ingest.deliveries import import_lines
+from epimart.marts.regional import OUTCOME_TOTALS
+from epimart.operators.rows import union_all
+from epimart.plans.refresh import refresh_region_mart, yearly_controls
+from epimart.releases.candidates import try_candidates
 from epimart.releases.cases import merge_release, release_changes
 from epimart.releases.facts import append_new_cases, apply_release
+from epimart.releases.files import apply_deliveries, withdraw_files
 from epimart.releases.regions import rename_regions
+from epimart.rules import FactRules
 from epimart.runtime.concurrency import run_together
+from epimart.runtime.scratch import stage
 from epimart.sources.raw import ParquetSource
 from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import load_regions
 from epimart.star.fact import load_star
 from epimart.star.queries import FACT_COLUMNS
 from epimart.star.stored import stored_facts
-from epimart.tables import CASE_RELEASE, DIM_REGION, FACT, FACT_SOURCES, RAW_CASES, REGION_MART
-from epimart.vocabulary import CASES, CODE, NAME, TOTAL_CASES, YEAR
+from epimart.tables import CASE_RELEASE, CSV_LINES, DIM_REGION, FACT, FACT_SOURCES, RAW_CASES, REGION_MART
+from epimart.vocabulary import CASES, CODE, NAME, RANK, TOTAL_CASES, YEAR
 
 
 def release_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +39,7 @@ def dim_region_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region dimension after the release's new regions were `added`."""
     source, warehouse = ParquetSource(spark, data_dir), Warehouse.temporary(spark)
     load_regions(warehouse, source.read(RAW_CASES))
-    last_id = warehouse.highest(DIM_REGION, "wilayah_id")
+    last_id = warehouse.highest(DIM_REGION)
     load_regions(warehouse, source.read(CASE_RELEASE))
     return warehouse.read(DIM_REGION).withColumn("added", F.col("wilayah_id") > last_id)
 
@@ -55,7 +63,7 @@ def fact_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the release's new reports were `appended`."""
     source, warehouse = ParquetSource(spark, data_dir), Warehouse.temporary(spark)
     load_star(warehouse, source)
-    last_id = warehouse.highest(FACT, "tb_id")
+    last_id = warehouse.highest(FACT)
     append_new_cases(warehouse, source.read(CASE_RELEASE))
     appended = F.col("tb_id") > last_id
     return stored_facts(warehouse).select(*FACT_COLUMNS, appended.alias("appended"))
@@ -64,14 +72,60 @@ def fact_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_region_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional mart after the release, beside each row's earlier case total."""
     source, warehouse = ParquetSource(spark, data_dir), Warehouse.temporary(spark)
-    run_together(
-        spark,
-        partial(load_raw_layer, warehouse, source, FACT_SOURCES),
-        partial(load_star, warehouse, source),
-    )
-    refresh_region_mart(warehouse)
+    _first_build(warehouse, source)
     before = warehouse.read(REGION_MART)
     apply_release(warehouse, source.read(CASE_RELEASE))
     after = warehouse.read(REGION_MART).drop("region_id", NAME, "created_at")
     earlier_totals = before.select(CODE, YEAR, F.col(TOTAL_CASES).alias("previous_kasus"))
     return after.join(earlier_totals, [CODE, YEAR], "left")
+
+
+def warehouse_key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ways of taking in the release would break the stored star's keys, and in how many rows."""
+    source, warehouse = ParquetSource(spark, data_dir), Warehouse.temporary(spark)
+    load_star(warehouse, source)
+    return try_candidates(warehouse, source.read(CASE_RELEASE))
+
+
+def warehouse_update_cycle(spark: SparkSession, data_dir: str, release_day: str = "2026-03-01") -> DataFrame:
+    """The yearly figures of one warehouse after each `stage` of its life.
+
+    It is built to count every report once (1), takes the files sent before `release_day` (2), then
+    the release (3), and is then offered all files (4).
+    """
+    source, warehouse = ParquetSource(spark, data_dir), Warehouse.temporary(spark)
+    lines = source.read(CSV_LINES)
+    early_files = stage(lines.where(F.col("sent_at") < release_day).select("file_id").distinct())
+    stages = (
+        partial(_first_build, warehouse, source, FactRules(allocate=True)),
+        partial(apply_deliveries, warehouse, lines.join(early_files, "file_id", "left_semi")),
+        partial(apply_release, warehouse, source.read(CASE_RELEASE)),
+        partial(apply_deliveries, warehouse, lines),
+    )
+    figures = []
+    for number, run_stage in enumerate(stages, 1):
+        run_stage()
+        figures.append(yearly_controls(warehouse).select(F.lit(number).alias("stage"), "*"))
+    return union_all(figures)
+
+
+def warehouse_withdraw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional mart of all delivered files, before and after those that came twice were withdrawn."""
+    lines, warehouse = ParquetSource(spark, data_dir).read(CSV_LINES), Warehouse.temporary(spark)
+    copies, _ = run_together(spark, partial(repeated_files, lines), partial(import_lines, warehouse, lines))
+    load_star(warehouse, warehouse)
+    refresh_region_mart(warehouse)
+    before = warehouse.read(REGION_MART)
+    withdraw_files(warehouse, copies)
+    after = warehouse.read(REGION_MART).select(CODE, YEAR, *OUTCOME_TOTALS, RANK)
+    earlier = before.selectExpr(CODE, YEAR, f"{TOTAL_CASES} AS previous_kasus", f"{RANK} AS previous_rank")
+    return earlier.join(after, [CODE, YEAR], "left")
+
+
+def _first_build(warehouse: Warehouse, source: ParquetSource, rules: FactRules | None = None) -> None:
+    run_together(
+        warehouse.spark,
+        partial(load_raw_layer, warehouse, source, FACT_SOURCES),
+        partial(load_star, warehouse, source, rules),
+    )
+    refresh_region_mart(warehouse)

@@ -41,7 +41,7 @@ REPORTING_YEARS = YearRange(2010, 2025)
 
 
 class FactRules(NamedTuple):
-    """How a fact is loaded. A release must be applied under the rules of the fact that it revises.
+    """How a fact is loaded. They are stored with it, and every later update follows them.
 
     With `allocate`, the fact has one row per region, year, sex and age group, and counts every
     report once. Its schema is the same, so all marts run on either kind.

@@ -74,6 +74,12 @@ def countable(
     )
 
 
+def years_in(reports: DataFrame, years: YearRange) -> list[int]:
+    """Those of `years` that some report has, in order."""
+    present = reports.where(F.col(YEAR).between(*years)).select(YEAR).distinct()
+    return sorted(year for (year,) in present.collect())
+
+
 def table_total(table: RawTable) -> Column:
     """An aggregate over `stacked_reports`: the sum of one table's counts, null if it has none."""
     return F.expr(f"sum(if(table_name = '{table.name}', {COUNT}, NULL))")

@@ -44,4 +44,8 @@ def _scan(table: Table, folders: list[str]) -> str:
         f"{select({table.partition_by: folder.rpartition('=')[2]})} FROM parquet.`{folder}`"
         for folder in folders
     )
-    return " UNION ALL ".join(scans) or f"{select(dict.fromkeys(table.columns, 'NULL'))} WHERE false"
+    rows = " UNION ALL ".join(scans) or f"{select(dict.fromkeys(table.columns, 'NULL'))} WHERE false"
+    if not table.merged_by:
+        return rows
+    merged = ", ".join(f"{table.merged_by.get(name, name)} AS {name}" for name in table.columns)
+    return f"SELECT * FROM (SELECT {merged} FROM ({rows}) GROUP BY ALL) WHERE {table.shown_if}"

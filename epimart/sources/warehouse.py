@@ -11,9 +11,10 @@ import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, fields, replace
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.operators.rows import literal_rows
@@ -25,6 +26,9 @@ from epimart.tables import Table
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
+# A load's name ends in this once for each time that its rows have been gathered.
+_GATHERED = "-g"
+
 
 class Mark(NamedTuple):
     """Names the unit of work behind a load, such as a build's run or a stream's batch.
@@ -42,6 +46,8 @@ class _Manifest:
     folders: list[str] = field(default_factory=list)
     marks: dict[str, str] = field(default_factory=dict)
     declaration: dict[str, object] = field(default_factory=dict)
+    last_id: int | None = None
+    notes: dict[str, object] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -88,29 +94,30 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later loads do not change the returned rows."""
-        folders = self.folders(table)
-        if not folders:
-            return literal_rows(self.spark, [], table.ddl)
-        reader = self.spark.read.schema(table.ddl).options(**_FORMAT_OPTIONS[table.file_format])
-        rows = reader.load(folders, table.file_format, basePath=self._home(table))
-        return rows.selectExpr(*table.columns)
+        rows = self._scan(table, self.folders(table))
+        return table.merge(rows).where(table.shown_if) if table.merged_by else rows
 
-    def highest(self, table: Table, column: str) -> int:
-        """The largest stored value of an id column, or 0 if there is none."""
-        if not self.exists(table):
-            return 0
-        return self.read(table).agg(F.max(column)).first()[0] or 0
+    def highest(self, table: Table) -> int:
+        """The largest id that the table's serial or counter column has ever held, or 0."""
+        return self._highest(table, self._manifest(table))
+
+    def notes(self, table: Table) -> dict[str, object]:
+        """What the table's loads have noted about how it was made."""
+        return self._manifest(table).notes
+
+    def annotate(self, table: Table, mark: Mark | None = None, **notes: object) -> None:
+        """Leave a mark or notes on a table without changing its rows."""
+        self._publish(table, self._manifest(table), mark, notes)
 
     def create(self, table: Table) -> None:
         """Make the table exist, empty, unless it does already."""
-        before = self._manifest(table)
-        if before.version == 0:
-            self._publish(table, before, [], None)
+        if not self.exists(table):
+            self.annotate(table)
 
-    def replace(self, table: Table, rows: DataFrame, mark: Mark | None = None) -> None:
+    def replace(self, table: Table, rows: DataFrame, mark: Mark | None = None, **notes: object) -> None:
         """Make `rows` the table's whole content."""
-        before = self._manifest(table)
-        self._publish(table, before, self._write(table, before, rows, last_id=0), mark)
+        emptied = replace(self._manifest(table), folders=[])
+        self._publish(table, self._with_load(table, emptied, rows, last_id=0), mark, notes)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table, and return it as read back."""
@@ -143,33 +150,81 @@ class Warehouse:
         before = self._manifest(table)
         dropped = tuple(f"/{table.partition_by}={value}" for value in values)
         kept = [folder for folder in before.folders if not folder.endswith(dropped)]
-        last_id = self.highest(table, table.serial) if table.serial else 0
-        self._publish(table, before, kept + self._write(table, before, rows, last_id), mark)
+        last_id = self._highest(table, before)
+        remaining = replace(before, folders=kept, last_id=last_id)
+        self._publish(table, self._with_load(table, remaining, rows, last_id), mark)
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one load of well-sized files. Its rows, ids and marks stay."""
-        self.replace(replace(table, serial=None), self.read(table).hint("rebalance"))
+        self._rewrite(table, self._manifest(table).folders)
+
+    def gather(self, table: Table, loads: int = 8) -> None:
+        """Compact as a counter carries: whenever `loads` loads are of one generation, make them one.
+
+        Called after each append, this keeps both the table's folders and the times that a row is
+        rewritten in proportion to the logarithm of the number of appends.
+        """
+        for generation in count():
+            alike = [each for each in self._manifest(table).folders if each.count(_GATHERED) == generation]
+            if len({folder.split("/")[0] for folder in alike}) < loads:
+                return
+            self._rewrite(table, alike, _GATHERED * (generation + 1))
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], table.ddl)
+        reader = self.spark.read.schema(table.ddl).options(**_FORMAT_OPTIONS[table.file_format])
+        return reader.load(folders, table.file_format, basePath=self._home(table)).selectExpr(*table.columns)
 
-    def _write(self, table: Table, before: _Manifest, rows: DataFrame, last_id: int) -> list[str]:
-        """Write one load and return its folders, relative to the table's own."""
-        load = f"load=v{before.version + 1}-{uuid.uuid4().hex[:8]}"
+    def _highest(self, table: Table, manifest: _Manifest) -> int:
+        column = table.serial or table.counter
+        if manifest.last_id is None and manifest.folders and column:
+            # The table was stored before manifests held the id.
+            return self.read(table).agg(F.max(column)).first()[0] or 0
+        return manifest.last_id or 0
+
+    def _rewrite(self, table: Table, folders: list[str], suffix: str = "") -> None:
+        before = self._manifest(table)
+        rows = table.merge(self._scan(table, [f"{self._home(table)}/{folder}" for folder in folders]))
+        others = replace(before, folders=[folder for folder in before.folders if folder not in folders])
+        self._publish(table, self._with_load(table, others, rows.hint("rebalance"), None, suffix))
+
+    def _with_load(
+        self, table: Table, before: _Manifest, rows: DataFrame, last_id: int | None, suffix: str = ""
+    ) -> _Manifest:
+        """Write one load, with serial ids above `last_id` unless that is None, and list it after `before`."""
+        load = f"load=v{before.version + 1}-{uuid.uuid4().hex[:8]}{suffix}"
         path = f"{self._home(table)}/{load}"
         if table.partition_by:
             rows = rows.hint("rebalance", table.partition_by)
-        if table.serial:
+        if table.serial and last_id is not None:
             # Drawn after the last shuffle, so that a retried task cannot repeat another's ids.
             rows = rows.withColumn(table.serial, F.monotonically_increasing_id() + last_id + 1)
-        writer = table.conform(rows).write.options(**_FORMAT_OPTIONS[table.file_format])
+        rows, ids, id_column = table.conform(rows), Observation(), table.serial or table.counter
+        if id_column:
+            rows = rows.observe(ids, F.max(id_column).alias("highest"))
+        writer = rows.write.options(**_FORMAT_OPTIONS[table.file_format])
         writer.save(path, table.file_format, partitionBy=table.partition_by)
-        if not table.partition_by:
-            return [load]
-        return [f"{load}/{name}" for name in Folder(self.spark, path).names(f"{table.partition_by}=*")]
+        folders = [load]
+        if table.partition_by:
+            folders = [f"{load}/{name}" for name in Folder(self.spark, path).names(f"{table.partition_by}=*")]
+        highest = max(before.last_id or 0, ids.get["highest"] or 0) if id_column else before.last_id
+        return replace(before, folders=before.folders + folders, last_id=highest)
+
+    def _publish(
+        self, table: Table, changed: _Manifest, mark: Mark | None = None, notes: Mapping | None = None
+    ) -> None:
+        after = replace(
+            changed,
+            version=changed.version + 1,
+            marks=changed.marks | ({mark.writer: mark.step} if mark else {}),
+            declaration={each.name: getattr(table, each.name) for each in fields(Table)},
+            notes={**changed.notes, **(notes or {})},
+        )
+        self._save(table, after)
 
-    def _publish(self, table: Table, before: _Manifest, folders: list[str], mark: Mark | None) -> None:
-        marks = before.marks | ({mark.writer: mark.step} if mark else {})
-        declaration = {each.name: getattr(table, each.name) for each in fields(Table)}
-        after = _Manifest(before.version + 1, folders, marks, declaration)
-        self._manifests(table).publish_text(f"{after.version:010d}.json", json.dumps(asdict(after)))
+    def _save(self, table: Table, manifest: _Manifest) -> None:
+        self._manifests(table).publish_text(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
 
     def _manifest(self, table: Table) -> _Manifest:
         manifests = self._manifests(table)
@@ -181,3 +236,25 @@ class Warehouse:
 
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
+
+
+class Draft(Warehouse):
+    """A warehouse whose loads nobody else sees before `commit`. Dropping it changes no table."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self._pending: dict[str, tuple[Table, _Manifest]] = {}
+
+    def commit(self) -> None:
+        """Publish the changed tables, one after the other in the order of their first loads."""
+        for table, manifest in self._pending.values():
+            super()._save(table, manifest)
+        self._pending.clear()
+
+    def _save(self, table: Table, manifest: _Manifest) -> None:
+        _, first = self._pending.get(self._home(table), (table, manifest))
+        self._pending[self._home(table)] = table, replace(manifest, version=first.version)
+
+    def _manifest(self, table: Table) -> _Manifest:
+        pending = self._pending.get(self._home(table))
+        return pending[1] if pending else super()._manifest(table)

@@ -52,8 +52,7 @@ def demography_members(spark: SparkSession) -> DataFrame:
 def load_regions(warehouse: Warehouse, cases: DataFrame, mark: Mark | None = None) -> None:
     """Store the regions that are new in `cases`, with ids above all earlier ones."""
     new = stage(_new_members(warehouse, DIM_REGION, region_members(cases), [CODE]))
-    last_id = warehouse.highest(DIM_REGION, "wilayah_id")
-    numbered = with_row_numbers(new, "wilayah_id", [CODE], after=last_id)
+    numbered = with_row_numbers(new, "wilayah_id", [CODE], after=warehouse.highest(DIM_REGION))
     warehouse.append(DIM_REGION, numbered, mark)
 
 

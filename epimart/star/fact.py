@@ -9,7 +9,7 @@ from epimart.operators.rows import repeat_rows
 from epimart.rules import REPORTING_YEARS, STANDARD_FACT, FactRules, YearRange
 from epimart.runtime.concurrency import run_together
 from epimart.runtime.scratch import stage
-from epimart.sources.raw import TableSource, countable
+from epimart.sources.raw import TableSource, countable, stacked_reports
 from epimart.sources.warehouse import Mark, Warehouse
 from epimart.star.cells import allocated_rows
 from epimart.star.dimensions import load_dimensions
@@ -23,23 +23,53 @@ from epimart.tables import (
     RAW_CHILDREN,
     RawTable,
 )
-from epimart.vocabulary import ADULT, AGE, CASES, CHILD, CODE, MEASURES, SEX, SEXES, YEAR
+from epimart.vocabulary import (
+    ADULT,
+    AGE,
+    CASES,
+    CATEGORY,
+    CHILD,
+    CODE,
+    COUNT,
+    FEMALE,
+    MALE,
+    MEASURES,
+    SEX,
+    SEXES,
+    YEAR,
+)
 
 REPORT_KEY = [CODE, YEAR, SEX]
 
 
 def load_star(
-    warehouse: Warehouse, raw: TableSource, rules: FactRules = STANDARD_FACT, mark: Mark | None = None
+    warehouse: Warehouse, raw: TableSource, rules: FactRules | None = None, mark: Mark | None = None
 ) -> None:
-    """Extend the dimensions, then replace the fact. Tables that carry `mark` are left alone."""
+    """Extend the dimensions, then replace the fact. Tables that carry `mark` are left alone.
+
+    The fact keeps its `rules` with it. Without any, it is loaded as it was the last time.
+    """
     if warehouse.is_done(FACT, mark):
         return
-    distinct, _ = run_together(
-        warehouse.spark,
-        partial(distinct_rows, raw, rules),
-        partial(load_dimensions, warehouse, raw.read(RAW_CASES), mark),
-    )
-    warehouse.replace(FACT, expanded(warehouse, distinct), mark)
+    rules = rules or stored_rules(warehouse)
+
+    def extend_dimensions() -> dict[str, object]:
+        load_dimensions(warehouse, raw.read(RAW_CASES), mark)
+        return known_members(warehouse, rules)
+
+    distinct, members = run_together(warehouse.spark, partial(distinct_rows, raw, rules), extend_dimensions)
+    warehouse.replace(FACT, expanded(warehouse, distinct), mark, rules=rules._asdict(), **members)
+
+
+def stored_rules(warehouse: Warehouse) -> FactRules:
+    """The rules under which the stored fact was loaded, or the standard ones if there is none."""
+    return FactRules(**warehouse.notes(FACT).get("rules", {}))
+
+
+def known_members(warehouse: Warehouse, rules: FactRules) -> dict[str, object]:
+    """How far the dimensions have grown. The fact notes this, so that updates know what is new to it."""
+    years = warehouse.read(DIM_TIME).where(F.col(YEAR).between(*rules.years)).select(YEAR).collect()
+    return {"last_region_id": warehouse.highest(DIM_REGION), "years": sorted(year for (year,) in years)}
 
 
 def distinct_rows(raw: TableSource, rules: FactRules = STANDARD_FACT) -> DataFrame:
@@ -55,18 +85,26 @@ def adult_rows(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFram
     A case report gives a row for each combination of matching reports in the five care tables,
     with 0 where there is none. Suspects and deaths have no sex, so both sexes carry them in full.
 
-    Equal reports go through the joins as one row. However many reports a key has, the joins see
-    only one for each distinct count.
+    The care tables are first set side by side, as one row per region and year that lists their
+    distinct counts. The cases are joined to that once. Both sides are stored tables, so adaptive
+    execution splits a key with very many case counts under its default settings.
     """
-    rows = _distinct_counts(raw, RAW_CASES, CASES, years)
+    cases, care = run_together(
+        raw.read(RAW_CASES).sparkSession,
+        lambda: stage(_distinct_counts(raw, RAW_CASES, years)),
+        lambda: stage(_care_counts(raw, years)),
+    )
+    # Never broadcast: the care tables are as large as the cases, however small their files look.
+    rows = cases.join(care.hint("merge"), [CODE, YEAR], "left")
     for table, measure in CARE_MEASURES.items():
-        # Never broadcast: a care table is as large as the cases, however small its files look.
-        rows = rows.join(_distinct_counts(raw, table, measure, years).hint("merge"), REPORT_KEY, "left")
+        own = f"if({SEX} = '{MALE}', {_feed(table, MALE)}, {_feed(table, FEMALE)})"
+        rows = rows.selectExpr("*", f"explode_outer(filter(care, each -> each.feed = {own})) AS {measure}")
     return rows.selectExpr(
         *REPORT_KEY,
         f"'{ADULT}' AS {AGE}",
-        *(f"coalesce({measure}, 0) AS {measure}" for measure in MEASURES),
-        " * ".join(f"coalesce(copies_{measure}, 1)" for measure in MEASURES) + " AS copies",
+        CASES,
+        *(f"coalesce({measure}.{COUNT}, 0) AS {measure}" for measure in CARE_MEASURES.values()),
+        "".join(f"coalesce({measure}.copies, 1) * " for measure in CARE_MEASURES.values()) + "copies AS copies",
     )
 
 
@@ -75,11 +113,11 @@ def child_rows(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFram
 
     A child report has no sex, so it gives a row with its full count for each. It has no outcomes.
     """
-    return _distinct_counts(raw, RAW_CHILDREN, CASES, years).selectExpr(
+    return _distinct_counts(raw, RAW_CHILDREN, years).selectExpr(
         *REPORT_KEY,
         f"'{CHILD}' AS {AGE}",
         *(measure if measure == CASES else f"0 AS {measure}" for measure in MEASURES),
-        f"copies_{CASES} AS copies",
+        "copies",
     )
 
 
@@ -100,11 +138,36 @@ def with_dimension_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_counts(raw: TableSource, table: RawTable, measure: str, years: YearRange) -> DataFrame:
-    """Per code, year and sex, each reported count and how many reports give it."""
-    reports = countable(raw.read(table), table.count, years).withColumnRenamed(table.count, measure)
-    copies = F.expr(f"count(*) AS copies_{measure}")
+def _distinct_counts(raw: TableSource, table: RawTable, years: YearRange) -> DataFrame:
+    """Per code, year and sex, each reported number of cases and how many reports give it."""
+    reports = countable(raw.read(table), table.count, years).withColumnRenamed(table.count, CASES)
+    copies = F.expr("count(*) AS copies")
     if table.category:
-        return reports.where(F.col(SEX).isin(*SEXES)).groupBy(*REPORT_KEY, measure).agg(copies)
+        return reports.where(F.col(SEX).isin(*SEXES)).groupBy(*REPORT_KEY, CASES).agg(copies)
     each_sex = F.explode(F.lit(list(SEXES)))
-    return reports.groupBy(CODE, YEAR, measure).agg(copies).withColumn(SEX, each_sex)
+    return reports.groupBy(CODE, YEAR, CASES).agg(copies).withColumn(SEX, each_sex)
+
+
+def _care_counts(raw: TableSource, years: YearRange) -> DataFrame:
+    """Per code and year, the list `care` of each feed's distinct counts, with their copies.
+
+    Equal reports collapse first, so a list grows with the range of the counts, not with the reports.
+    """
+    cases = (
+        f"WHEN table_name = '{table.name}' AND {f'{CATEGORY} = {sex!r}' if table.category else 'true'}"
+        f" THEN {_feed(table, sex)}"
+        for table in CARE_MEASURES
+        for sex in SEXES
+    )
+    return (
+        countable(stacked_reports(raw, CARE_MEASURES), years=years)
+        .groupBy(CODE, YEAR, COUNT, F.expr(f"CASE {' '.join(cases)} END AS feed"))
+        .agg(F.expr("count(*) AS copies"))
+        .groupBy(CODE, YEAR)
+        .agg(F.expr(f"collect_list(struct(feed, {COUNT}, copies)) AS care"))
+    )
+
+
+def _feed(table: RawTable, sex: str) -> int:
+    """A number for the reports of a care table that apply to one sex."""
+    return len(SEXES) * list(CARE_MEASURES).index(table) + (SEXES.index(sex) if table.category else 0)

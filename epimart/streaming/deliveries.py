@@ -2,14 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epimart.ingest.deliveries import HEADER_LINE, IMPORT_DESTINATIONS, import_lines
-from epimart.operators.rows import sums
 from epimart.sources.raw import TableSource
-from epimart.streaming.plumbing import StreamSink
+from epimart.streaming.plumbing import StreamSink, added_up
 from epimart.tables import CSV_LINES, Table
 
 DELIVERY_MONITOR = Table(
@@ -23,6 +21,7 @@ DELIVERY_MONITOR = Table(
         "blank_lines": "bigint",
         "last_sent_at": "timestamp_ntz",
     },
+    merged_by=added_up("files", "data_lines", "blank_lines") | {"last_sent_at": "max(last_sent_at)"},
 )
 
 
@@ -47,9 +46,4 @@ def start_delivery_monitor(source: TableSource, sink: StreamSink) -> StreamingQu
     }
     sent_at = F.col("sent_at")
     lines = source.read(CSV_LINES).withColumns({"sent_day": sent_at, "last_sent_at": sent_at, **counted})
-
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        per_day = stored.unionByName(arrived).groupBy("sent_day", "target_table")
-        return per_day.agg(*sums(*counted), F.max("last_sent_at").alias("last_sent_at"))
-
-    return sink.maintain(DELIVERY_MONITOR, DELIVERY_MONITOR.conform(lines), add)
+    return sink.maintain(DELIVERY_MONITOR, lines)

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epimart.sources.warehouse import Mark, Warehouse
@@ -60,31 +59,27 @@ class StreamSink:
         self,
         table: Table,
         stream: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        changes: Callable[[DataFrame], DataFrame] | None = None,
         output_mode: str = "append",
     ) -> StreamingQuery:
-        """After each batch, make the table `merge(stored rows, batch)`.
+        """Append each batch, or its `changes`, to a table that is a log of changes.
 
-        Of a partitioned table, only the partitions that the batch touches are read and rewritten.
-        Their values are fetched for that, so partition by something bounded, such as credible years.
+        A batch writes one row for each key that it touches and reads nothing that is stored. Readers
+        merge the log, and `Warehouse.gather` keeps it short.
         """
-        warehouse = self.warehouse
-        warehouse.create(table)
+        self.warehouse.create(table)
 
         def store(batch: DataFrame, mark: Mark) -> None:
-            # Computed in full and once, even if it is a repeat: Spark commits its state on the way.
-            batch.persist()
-            try:
-                part = F.col(table.partition_by) if table.partition_by else F.lit(0)
-                touched = [row.part for row in batch.groupBy(part.alias("part")).count().collect()]
-                if not touched or warehouse.is_done(table, mark):
-                    return
-                merged = merge(warehouse.read(table).where(part.isin(touched)), batch)
-                if table.partition_by:
-                    warehouse.replace_partitions(table, merged, touched, mark)
-                else:
-                    warehouse.replace(table, merged, mark)
-            finally:
-                batch.unpersist()
+            if self.warehouse.is_done(table, mark):
+                # A repeated batch must still be computed: Spark commits its state on the way.
+                batch.write.format("noop").mode("append").save()
+                return
+            self.warehouse.append(table, table.merge(table.conform(changes(batch) if changes else batch)), mark)
+            self.warehouse.gather(table)
 
         return self.start(table.name, stream, store, output_mode)
+
+
+def added_up(*columns: str) -> dict[str, str]:
+    """For `Table.merged_by`: columns whose changes are amounts to add."""
+    return {name: f"sum({name})" for name in columns}

@@ -5,11 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epimart.functions.conditions import alert_level
-from epimart.functions.numbers import clipped
 from epimart.functions.rates import margin_over
-from epimart.operators.merge import absent_from
-from epimart.operators.picking import greatest_per_key
-from epimart.operators.rows import sum_by, sums
+from epimart.operators.rows import sums
 from epimart.rules import (
     ALERT_LIMITS,
     MART_FIRST_YEAR,
@@ -20,7 +17,7 @@ from epimart.rules import (
 )
 from epimart.sources.raw import TableSource, countable, disease_reports, side_by_side
 from epimart.star.fact import REPORT_KEY
-from epimart.streaming.plumbing import StreamSink
+from epimart.streaming.plumbing import StreamSink, added_up
 from epimart.tables import DIM_REGION, RAW_CASES, RAW_DEATHS, RAW_DISEASES, RAW_RECOVERED, RAW_TREATED, Table
 from epimart.vocabulary import (
     CASES,
@@ -43,7 +40,7 @@ REGION_TOTALS = Table(
     layer="live",
     name="region_totals",
     columns={CODE: "string", YEAR: "int", **dict.fromkeys(_CASE_FIGURES, "bigint")},
-    partition_by=YEAR,
+    merged_by=added_up(*_CASE_FIGURES),
 )
 LATEST_TREATED = Table(
     layer="live",
@@ -53,9 +50,11 @@ LATEST_TREATED = Table(
         YEAR: "int",
         SEX: "string",
         **dict.fromkeys(("id", RAW_TREATED.count, "reports"), "bigint"),
-        "year_folder": "int",
     },
-    partition_by="year_folder",
+    merged_by={
+        **{name: f"max(struct(id, {RAW_TREATED.count})).{name}" for name in ("id", RAW_TREATED.count)},
+        **added_up("reports"),
+    },
 )
 RISK_ALERTS = Table(
     layer="live",
@@ -66,7 +65,12 @@ RISK_ALERTS = Table(
         **dict.fromkeys(_OUTCOME_SOURCES, "bigint"),
         "alert_level": "string",
     },
-    partition_by=YEAR,
+    # Totals only rise, so the change with the largest ones is the latest.
+    merged_by={
+        **{name: f"max({name})" for name in _OUTCOME_SOURCES},
+        "alert_level": f"max_by(alert_level, {' + '.join(_OUTCOME_SOURCES)})",
+    },
+    shown_if="alert_level IS NOT NULL",
 )
 DISEASE_TOTALS = Table(
     layer="live",
@@ -79,24 +83,30 @@ DISEASE_TOTALS = Table(
         "reports": "bigint",
         TOTAL_CASES: "bigint",
     },
+    merged_by=added_up("reports", TOTAL_CASES),
 )
 
 
-def start_region_totals(source: TableSource, sink: StreamSink) -> StreamingQuery:
+def start_region_totals(
+    source: TableSource, sink: StreamSink, last_year: int = REPORTING_YEARS.last
+) -> StreamingQuery:
     """Keep case totals per region and year. A row that arrives again counts only once.
 
     Rows are remembered by an aggregation, not by `dropDuplicates`, so that a flood of copies
-    collapses before the shuffle. A row is new while all its sightings fall in one batch.
+    collapses before the shuffle. A row is new while all its sightings fall in one batch. The state
+    holds a SHA-256 digest of the row in place of its names, which can be long.
     """
-    cases = countable(source.read(RAW_CASES), CASES).where(F.col(SEX).isin(*SEXES))
+    years = YearRange(REPORTING_YEARS.first, last_year)
+    cases = countable(source.read(RAW_CASES), CASES, years).where(F.col(SEX).isin(*SEXES))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*RAW_CASES.columns)), 256))
     sightings = (
         cases.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*RAW_CASES.columns)
+        .groupBy(*REPORT_KEY, CASES, digest.alias("digest"))
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
 
-    def add(stored: DataFrame, seen: DataFrame) -> DataFrame:
-        arrived = seen.where("is_new").select(
+    def additions(seen: DataFrame) -> DataFrame:
+        return seen.where("is_new").select(
             CODE,
             YEAR,
             F.lit(1).alias("reports"),
@@ -104,9 +114,8 @@ def start_region_totals(source: TableSource, sink: StreamSink) -> StreamingQuery
             F.when(F.col(SEX) == FEMALE, F.col(CASES)).otherwise(0).alias("female_cases"),
             F.col(CASES).alias(TOTAL_CASES),
         )
-        return sum_by(stored.unionByName(arrived), [CODE, YEAR], *_CASE_FIGURES)
 
-    return sink.maintain(REGION_TOTALS, sightings, add, "update")
+    return sink.maintain(REGION_TOTALS, sightings, additions, "update")
 
 
 def start_latest_treated(source: TableSource, sink: StreamSink) -> StreamingQuery:
@@ -114,66 +123,51 @@ def start_latest_treated(source: TableSource, sink: StreamSink) -> StreamingQuer
 
     The greatest id, then the greatest count, is the latest, in whatever order the reports arrive.
     """
-    # Mistyped years are kept, but share two folders instead of getting one each.
-    year_folder = clipped(F.col(YEAR), REPORTING_YEARS.first - 1, REPORTING_YEARS.last + 1)
-    reports = (
-        source.read(RAW_TREATED)
-        .dropna(subset=REPORT_KEY)
-        .withColumns({"reports": F.lit(1), "year_folder": year_folder})
-    )
-
-    def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return greatest_per_key(
-            stored.unionByName(arrived),
-            [*REPORT_KEY, "year_folder"],
-            ["id", RAW_TREATED.count],
-            reports=F.sum("reports"),
-        )
-
-    return sink.maintain(LATEST_TREATED, LATEST_TREATED.conform(reports), keep_latest)
+    reports = source.read(RAW_TREATED).dropna(subset=REPORT_KEY)
+    return sink.maintain(LATEST_TREATED, reports.withColumn("reports", F.lit(1)))
 
 
 def start_risk_alerts(
-    source: TableSource, sink: StreamSink, limits: AlertLimits = ALERT_LIMITS
+    source: TableSource,
+    sink: StreamSink,
+    limits: AlertLimits = ALERT_LIMITS,
+    last_year: int = REPORTING_YEARS.last,
 ) -> StreamingQuery:
     """Keep the alerts current as cases, recoveries and deaths arrive, withdrawing cleared ones.
 
     The three streams are united and added up, not joined, so the state is one row per region and
     year. Every report counts once, and rates are compared unrounded.
     """
-    years = YearRange(MART_FIRST_YEAR, REPORTING_YEARS.last)
+    years = YearRange(MART_FIRST_YEAR, last_year)
     totals = side_by_side(source, _OUTCOME_SOURCES, years=years).fillna(0, list(_OUTCOME_SOURCES))
     level = alert_level(
         margin_over(TOTAL_DEATHS, TOTAL_CASES, limits.max_mortality) > 0,
         margin_over(TOTAL_RECOVERED, TOTAL_CASES, limits.min_recovery) < 0,
     )
 
-    def reassess(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        judged = changed.where(F.col(TOTAL_CASES) > MART_MIN_CASES).withColumn("alert_level", level)
-        untouched = absent_from(stored, changed, [CODE, YEAR])
-        return untouched.unionByName(judged.dropna(subset="alert_level"))
+    def reassess(changed: DataFrame) -> DataFrame:
+        return changed.where(F.col(TOTAL_CASES) > MART_MIN_CASES).withColumn("alert_level", level)
 
     return sink.maintain(RISK_ALERTS, totals, reassess, "update")
 
 
-def start_disease_totals(source: TableSource, sink: StreamSink) -> StreamingQuery:
+def start_disease_totals(
+    source: TableSource, sink: StreamSink, last_year: int = REPORTING_YEARS.last
+) -> StreamingQuery:
     """Keep disease totals per year and province, as the stored region dimension gives it.
 
     Each batch is added up per region before it meets the dimension, so that a region with very
     many reports does not skew the join.
     """
     regions = sink.warehouse.read(DIM_REGION).select(CODE, PROVINCE, "wilayah_id")
-    reports = disease_reports(source.read(RAW_DISEASES)).select(CODE, YEAR, "disease", CASES)
-    key = ["known_region", PROVINCE, YEAR, "disease"]
+    reports = disease_reports(source.read(RAW_DISEASES), YearRange(REPORTING_YEARS.first, last_year))
 
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        located = (
+    def additions(arrived: DataFrame) -> DataFrame:
+        return (
             arrived.groupBy(CODE, YEAR, "disease")
             .agg(F.count("*").alias("reports"), *sums(total_kasus=CASES))
             .join(regions, CODE, "left")
             .withColumn("known_region", F.col("wilayah_id").isNotNull())
         )
-        together = stored.unionByName(DISEASE_TOTALS.conform(located))
-        return sum_by(together, key, "reports", TOTAL_CASES)
 
-    return sink.maintain(DISEASE_TOTALS, reports, add)
+    return sink.maintain(DISEASE_TOTALS, reports.select(CODE, YEAR, "disease", CASES), additions)

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from epimart.vocabulary import (
     AGE,
@@ -45,6 +46,10 @@ class Table:
             entry: they default to the time of the load.
         partition_by: the column, if any, whose values are stored in separate folders.
         serial: the column, if any, that gets an unused positive id when a row is stored.
+        counter: a column of ids that the loads choose themselves, and whose highest is remembered.
+        merged_by: makes the table a log of changes. Rows that agree in all other columns are read
+            as one, with these columns given by these SQL aggregates, which must be repeatable.
+        shown_if: an SQL condition on the merged row. A change withdraws a row by failing it.
         file_format: "parquet", or "csv" for a table that is handed to people.
     """
 
@@ -54,6 +59,9 @@ class Table:
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
     serial: str | None = None
+    counter: str | None = None
+    merged_by: Mapping[str, str] = field(default_factory=dict)
+    shown_if: str = "true"
     file_format: str = "parquet"
 
     @property
@@ -61,6 +69,14 @@ class Table:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Of a log of changes, one row for each key. Of any other table, `rows` as they are."""
+        if not self.merged_by:
+            return rows
+        key = (name for name in self.columns if name not in self.merged_by)
+        figures = (F.expr(aggregate).alias(name) for name, aggregate in self.merged_by.items())
+        return rows.groupBy(*key).agg(*figures).select(*self.columns)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give `rows` this table's columns and types, filling omitted columns with defaults."""
         defaults = {**dict.fromkeys(AUDIT_COLUMNS, "localtimestamp()"), **self.defaults}
@@ -155,11 +171,13 @@ DIM_REGION = Table(
         CODE: "string",
         NAME: "string",
     },
+    counter="wilayah_id",
 )
 DIM_TIME = Table(
     layer="staging",
     name="dim_waktu",
     columns={"waktu_id": "bigint", YEAR: "int", "kuartal": "int", "semester": "int"},
+    counter="waktu_id",
 )
 DIM_DEMOGRAPHY = Table(
     layer="staging",
@@ -201,6 +219,7 @@ REGION_MART = Table(
         "created_at": "timestamp_ntz",
     },
     partition_by=YEAR,
+    counter="region_id",
 )
 GENDER_MART = Table(
     layer="analytics",

@@ -56,8 +56,8 @@ def test_appending_a_release_again_appends_nothing(source, warehouse):
 def test_a_release_rebuilds_exactly_the_years_it_affects(source, warehouse):
     raw = source(
         raw_cases=[*(Report("A", 50, year) for year in (2016, 2017, 2018)), Report("B", 80, 2016, name=None)],
-        # One row withdraws a year's only count. The other gives B its first name, and has no year.
-        raw_cases_next=[Report("A", None, 2018), Report("B", 1, None)],
+        # One row withdraws a year's only count, one repeats a count, and one gives B its first name.
+        raw_cases_next=[Report("A", None, 2018), Report("A", 50, 2017, id=2), Report("B", 1, None)],
     )
     load_raw_layer(warehouse, raw)
     load_star(warehouse, raw)
@@ -67,9 +67,11 @@ def test_a_release_rebuilds_exactly_the_years_it_affects(source, warehouse):
         return [each for table in (FACT, REGION_MART) for each in warehouse.folders(table) if "=2017" in each]
 
     untouched = folders_of_2017()
-    for _ in range(2):
-        assert apply_release(warehouse, raw.read(CASE_RELEASE)) == [2016, 2018]
+    for rebuilt in ([2016, 2018], []):
+        earlier = warehouse.folders(FACT), warehouse.folders(REGION_MART)
+        assert apply_release(warehouse, raw.read(CASE_RELEASE)) == rebuilt
         mart = rows_of(warehouse.read(REGION_MART), YEAR, CODE, TOTAL_CASES, RANK)
         assert mart == [(2016, "A", 50, 2), (2016, "B", 80, 1), (2017, "A", 50, 1)]
+    assert (warehouse.folders(FACT), warehouse.folders(REGION_MART)) == earlier
     assert folders_of_2017() == untouched and len(untouched) == 2
     assert len(set(rows_of(warehouse.read(REGION_MART), "region_id"))) == 3

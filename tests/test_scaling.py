@@ -1,19 +1,24 @@
 """Properties of the plans that decide whether a job holds up on a large cluster."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from epimart.dashboard.queries import dash_alert_streaks
 from epimart.insights.queries import insight_top_regions
+from epimart.marts.indicators import kpi_mart_of_totals
+from epimart.marts.regional import high_burden_mart, region_mart
 from epimart.operators.ordering import with_rank
 from epimart.quality.keys import dropped_cases
 from epimart.releases.cases import revised_cases
+from epimart.releases.facts import unreported_keys
 from epimart.rules import FactRules
-from epimart.star.fact import load_star
+from epimart.shortcuts import read_region_years, read_totals
+from epimart.star.fact import adult_rows, load_star
 from epimart.star.stored import stored_cells
-from epimart.tables import RAW_CASES
+from epimart.tables import CASE_RELEASE, RAW_CASES
 from epimart.vocabulary import CASES, CODE, MALE, NAME, YEAR
 from tests.comparing import plan_of
 from tests.making import Report
@@ -76,3 +81,30 @@ def test_a_year_filter_prunes_the_stored_fact(as_if_large, source, warehouse):
     load_star(warehouse, raw, FactRules(allocate=True))
     plan = plan_of(stored_cells(warehouse).where(F.col(YEAR) == 2019))
     assert re.search(r"PartitionFilters: \[[^\]]*waktu_id[^\]]* = 2019", plan)
+
+
+def test_a_key_with_many_distinct_counts_is_shared_in_the_one_join_of_the_fact(as_if_large, skewed_cases, source):
+    cases, care = skewed_cases.withColumn(CASES, F.col("id") + 1), source(raw_deaths=[Report("1", 5)])
+    rows = adult_rows(SimpleNamespace(read=lambda table: cases if table is RAW_CASES else care.read(table)))
+    tasks = rows.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert len(tasks) == ROWS and tasks.value_counts().max() < ROWS / 5
+    assert (plan_of(rows).count("Join"), plan_of(rows).count("Exchange")) == (1, 2)
+
+
+def test_an_append_reads_only_the_years_of_its_reports(as_if_large, source, warehouse):
+    raw = source(raw_cases=[Report("A", 1, year) for year in (2018, 2019)], raw_cases_next=[Report("A", 1)])
+    load_star(warehouse, raw)
+    plan = plan_of(unreported_keys(warehouse, raw.read(CASE_RELEASE)))
+    assert re.search(r"PartitionFilters: \[[^\]]*waktu_id[^\]]* = 2019", plan)
+
+
+@pytest.mark.parametrize("mart", [region_mart, high_burden_mart])
+def test_ids_and_ranks_come_from_one_layout(spark, as_if_large, dirty_dir, mart):
+    plan = plan_of(mart(read_region_years(spark, dirty_dir)))
+    assert sum(NAME in scan for scan in re.findall("FileScan .*", plan)) == 1
+    assert plan.count("SortMergeJoin") == 1 and plan.count("Exchange hashpartitioning") == 5
+
+
+def test_the_indicators_tally_the_reports_once(spark, dirty_dir):
+    totals = read_totals(spark, dirty_dir)
+    assert plan_of(kpi_mart_of_totals(totals)).count("FileScan") == plan_of(totals).count("FileScan")

@@ -17,7 +17,7 @@ from epimart.sources.csv import CsvSource, write_csv
 from epimart.sources.views import register_layers
 from epimart.sources.warehouse import Mark
 from epimart.tables import RAW_CASES, RAW_CHILDREN, RAW_DEATHS, Table
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.making import Report
 
 VISITS = Table(
@@ -55,6 +55,24 @@ def test_compacting_keeps_rows_ids_and_marks(spark, warehouse):
     assert warehouse.is_done(VISITS, Mark("stream", "2"))
 
 
+def test_gathering_keeps_the_folders_few_and_rewrites_old_rows_rarely(spark, warehouse):
+    counts = []
+    for _ in range(8):
+        warehouse.append(VISITS, visits(spark, 2019))
+        warehouse.gather(VISITS, loads=2)
+        counts.append(len(warehouse.folders(VISITS)))
+    assert counts == [1, 1, 2, 1, 2, 2, 3, 1]
+    assert len(set(rows_of(warehouse.read(VISITS), "visit_id"))) == 8
+
+
+def test_an_append_finds_unused_ids_without_reading_the_table(spark, warehouse, monkeypatch):
+    stored = warehouse.store(VISITS, visits(spark, 2019, 2020))
+    monkeypatch.setattr(warehouse, "_scan", None)
+    assert (highest := warehouse.highest(VISITS)) == max(rows_of(stored, "visit_id"))[0]
+    warehouse.append(VISITS, visits(spark, 2019))
+    assert warehouse.highest(VISITS) > highest
+
+
 def test_a_column_without_a_default_must_be_given(spark):
     with pytest.raises(ValueError, match="year"):
         VISITS.conform(spark.range(1).toDF("visit_id"))
@@ -149,6 +167,12 @@ def test_a_large_staged_table_is_read_by_several_tasks(spark):
     assert stage(spark.range(10**6).select(F.xxhash64("id").alias("hash"))).rdd.getNumPartitions() > 1
 
 
+@pytest.mark.parametrize("rows", [3, 10**6])
+def test_a_staged_table_has_the_same_plan_at_every_size(spark, rows):
+    plan = plan_of(stage(spark.range(rows).select(F.xxhash64("id").alias("hash"))).groupBy("hash").count())
+    assert plan.count("Exchange") == 1 and "Coalesce" not in plan
+
+
 def test_a_scratch_folder_takes_only_itself_away(spark):
     with scratch_folder(spark) as folder:
         assert Path(folder.path).is_dir()

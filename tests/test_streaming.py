@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import date, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from epimart.ingest.deliveries import import_summary
 from epimart.runtime.files import Folder
+from epimart.sources.views import register_layers
 from epimart.star.dimensions import load_regions
 from epimart.streaming import deliveries, reports
 from epimart.streaming.plumbing import StreamSink, StreamSource
@@ -66,16 +68,32 @@ def test_lines_are_imported_once_across_a_crash(deliver, deliver_and_crash, ware
     deliver_and_crash(deliveries.start_csv_ingest, csv_lines=[Line("header", 1), good, Line("", 3)])
     deliver(deliveries.start_csv_ingest, csv_lines=[good._replace(file_id=2), Line("x", 2, 3, "notes")])
     assert rows_of(import_summary(warehouse)) == [("notes", 0, 1, 0), ("raw_deaths", 2, 1, 10)]
+    assert warehouse.folders(RAW_CASES) == warehouse.unused_folders(RAW_CASES) == []
 
 
 def test_an_older_report_that_arrives_later_does_not_win(deliver, warehouse):
     deliver(reports.start_latest_treated, raw_treated=[Report("A", None, id=9), Report("B", 1, 20190)])
     late = [Report("A", 50, id=8), Report("A", 60, id=None), Report("B", 2, 20190), Report("C", 1, None)]
     deliver(reports.start_latest_treated, raw_treated=late)
-    current = warehouse.read(reports.LATEST_TREATED).drop("year_folder")
+    current = warehouse.read(reports.LATEST_TREATED)
     assert rows_of(current) == [("A", 2019, MALE, 9, None, 3), ("B", 20190, MALE, 1, 2, 2)]
 
 
+def test_a_small_batch_writes_only_its_own_keys(spark, deliver, warehouse):
+    years = range(2014, 2026)
+    deliver(reports.start_latest_treated, raw_treated=[Report(f"R{n}", 1, year) for n in range(100) for year in years])
+    (first,) = warehouse.folders(reports.LATEST_TREATED)
+    deliver(reports.start_latest_treated, raw_treated=[Report("R0", 2, year) for year in years])
+    kept, added = warehouse.folders(reports.LATEST_TREATED)
+    assert kept == first and spark.read.parquet(added).count() == 12
+    assert warehouse.read(reports.LATEST_TREATED).count() == 1200
+
+
+def test_later_years_can_be_admitted(deliver, warehouse):
+    deliver(partial(reports.start_region_totals, last_year=2026), raw_cases=[Report("A", 1, y) for y in (2026, 2027)])
+    assert rows_of(warehouse.read(reports.REGION_TOTALS), "tahun") == [(2026,)]
+
+
 def test_alerts_are_raised_and_withdrawn(deliver, warehouse):
     def standing():
         return rows_of(warehouse.read(reports.RISK_ALERTS), CODE, "alert_level")
@@ -85,6 +103,10 @@ def test_alerts_are_raised_and_withdrawn(deliver, warehouse):
     assert standing() == [("A", "DANGER"), ("B", "WARNING")]
     deliver(reports.start_risk_alerts, raw_recovered=[Report("A", 50), Report("B", 50, 2020)])
     assert standing() == [("A", "WARNING")]
+    register_layers(warehouse, "alerts_")
+    assert rows_of(warehouse.spark.table("alerts_live.risk_alerts"), CODE, "alert_level") == standing()
+    warehouse.compact(reports.RISK_ALERTS)
+    assert standing() == [("A", "WARNING")]
 
 
 def test_a_late_delivery_counts_towards_the_day_it_was_sent(deliver, warehouse):

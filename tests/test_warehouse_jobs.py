@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epimart.cli import main
 from epimart.definitions import definition
 from epimart.plans.build import inventory
+from epimart.plans.publish import Edition, publish_dashboard
 from epimart.quality.constraints import star_constraints
 from epimart.runtime.files import Folder
 from epimart.sources.raw import ParquetSource
@@ -31,6 +32,14 @@ from tests.comparing import assert_matches, connect, rows_of
 FINISHED_EARLY = (RAW_CASES, DIM_REGION, DIM_TIME)
 
 
+def csv_records(folder):
+    records = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 @pytest.fixture(scope="module")
 def interrupted(spark, dirty_dir, tmp_path_factory):
     """A warehouse whose build died after writing the fact's files, and what it had finished."""
@@ -103,10 +112,7 @@ def test_an_export_replaces_the_last_and_keeps_the_order(built, capsys):
     main(["export", built.root, "--year", "2020"])
     main(["export", built.root])
     folders = dict(line.split() for line in capsys.readouterr().out.splitlines())
-    records = []
-    for path in sorted(Path(folders["insight_care_cascade"]).glob("*.csv")):
-        with path.open(newline="", encoding="utf-8") as file:
-            records += csv.DictReader(file)
+    records = csv_records(folders["insight_care_cascade"])
     rates = [float(record["detection_rate"]) for record in records]
     assert len(folders) == 4
     assert len({record["kode_kabupaten_kota"] for record in records}) == len(records) > 0
@@ -117,12 +123,29 @@ def test_the_published_dashboard_matches_the_definitions(spark, built, dirty_dir
     main(["publish", built.root])
     folders = dict(line.split() for line in capsys.readouterr().out.splitlines())
     with connect(dirty_dir) as database:
-        for table, name in (("headline_figures", "dash_overview"), ("hotspots", "dash_hotspots")):
-            assert_matches(spark.read.parquet(folders[table]), database.sql(definition(name)))
+        for name in ("dash_overview", "dash_hotspots", "dash_risk_headline"):
+            assert_matches(spark.read.parquet(folders[name]), database.sql(definition(name)))
     trend_ids = rows_of(built.read(TREND_MART), "trend_id")
     assert len(set(trend_ids)) == len(trend_ids) > 0
 
 
+def test_an_edition_replaces_only_itself_and_keeps_its_empty_tables(built):
+    others = {table: built.folders(table) for table in built.tables()}
+    for years in ([2019], []):
+        overview, *rest = publish_dashboard(built, Edition("CHOSEN", years), extras=False)
+        assert rows_of(built.read(overview), "periode") == [("2019",), ("ALL",)][: 2 * len(years)]
+    assert len(rest) == 12 and all(table.columns and built.read(table).isEmpty() for table in rest)
+    assert {table: built.folders(table) for table in others} == others
+
+
+def test_a_pivot_file_ends_in_the_total_of_its_regions(built, capsys):
+    main(["pivot", built.root])
+    folders = dict(line.split() for line in capsys.readouterr().out.splitlines())
+    *regions, total = csv_records(folders["pivot_jumlah_kasus"])
+    assert len(folders) == 6 and total["kode_kabupaten_kota"] == ""
+    assert sum(int(region["y2019"] or 0) for region in regions) == int(total["y2019"])
+
+
 def test_sql_reads_stored_tables_by_their_bare_and_their_layer_names(built, capsys):
     statement = """SELECT metric_name FROM analytics.tb_kpi_dashboard
         WHERE (SELECT count(*) FROM raw.kasus_tuberkulosis) = (SELECT count(*) FROM raw_cases)"""
