@@ -7,7 +7,6 @@ bounded size, with one pass over the corpus for each block.
 Here A-Z count as lower case, and all ASCII characters but letters and digits separate words.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -30,6 +29,7 @@ from epimart.llm.batches import (
     split_words,
 )
 from epimart.llm.columns import KEY_TYPE, document_key, packed, text_or_empty, unpacked
+from epimart.llm.offsets import with_offsets
 from epimart.llm.staging import settle
 from epimart.llm.suffix_array import STOP, search_suffixes, sort_suffixes
 from epimart.operators.rows import union_all
@@ -126,12 +126,13 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int, block_byt
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """The distinct items, dealt by hash into as many broadcasts as keep each near `block_bytes`."""
+    """The distinct items in broadcasts of which none exceeds `block_bytes` by more than one item."""
     items = benchmark.select(text_or_empty("item_id").alias("item_id"), text_or_empty().alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0] or 1
-    blocks = math.ceil(size / block_bytes)
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+    size = F.octet_length("text") + F.octet_length("item_id")
+    as_one_group = items.withColumn("group", F.lit(0))
+    placed = settle(with_offsets(as_one_group, "offset", size, "group", items.columns, share=F.lit(1)))
+    for block in range((placed.agg(F.max("offset")).first()[0] or 0) // block_bytes + 1):
+        rows = placed.where(f"offset DIV {block_bytes} = {block}").select(*items.columns).toArrow()
         yield benchmark.sparkSession.sparkContext.broadcast(rows)
 
 
