@@ -13,7 +13,8 @@ from epimart.llm.crf import Chain, Crf, fit_crf
 from epimart.llm.html_blocks import Block, block_features, leaf_blocks
 from epimart.llm.html_examples import LabelledPage, self_labelled
 
-# Training cuts a page into chains of at most this many blocks. Decoding never does.
+# Training cuts a page into chains of at most this many blocks, and samples its first two and last
+# two. Decoding always takes the whole page as one chain.
 _TRAINING_CHAIN = 64
 
 _LOTS = 1 << 40
@@ -57,7 +58,8 @@ def fit_extractor(examples: Iterable[LabelledPage]) -> Crf:
     for html, paragraphs in examples:
         blocks, wanted = leaf_blocks(html), set(paragraphs)
         features, tied = _chain(blocks)
-        for first in range(0, len(blocks), _TRAINING_CHAIN):
+        firsts = range(0, len(blocks), _TRAINING_CHAIN)
+        for first in sorted({*firsts[:2], *firsts[-2:]}):
             part = slice(first, first + _TRAINING_CHAIN)
             chains.append((Chain(features[part], tied[part]), [block.text in wanted for block in blocks[part]]))
     return fit_crf(chains)
