@@ -65,7 +65,7 @@ def write_archives(pages: DataFrame, folder: str, min_shared_bytes: int = 100, c
     if target.names(_ARCHIVE_NAMES):
         raise FileExistsError(f"{folder} holds archives already")
     fetched = F.col("fetched_at") if "fetched_at" in pages.columns else F.lit(None)
-    seconds = F.coalesce(F.unix_seconds(fetched.cast("timestamp")), F.lit(0))
+    seconds = F.coalesce(F.unix_seconds(fetched.try_cast("timestamp")), F.lit(0))
     in_utc = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
     described = pages.select(
         F.col("page_id").cast("bigint"),
