@@ -1,10 +1,12 @@
 """A web page as the sequence of its leaf blocks, each described by its ancestors and its text."""
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 _BLOCK_TAGS = frozenset(
@@ -39,6 +41,9 @@ _HINTS = {
     CONTENT: frozenset("article content entry main post story".split()),
 }
 
+# More characters than a subtitle or a byline has.
+_SOME_PROSE = 100
+
 # Class names that describe a state or a topic, such as has-sidebar, instead of the element itself.
 _NOT_A_ROLE = re.compile(r"(?<![a-z])(?:has|is|no|with|without|tag|category)[-_]\S+|\w+-(?:open|closed)\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -48,13 +53,29 @@ _UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. `tags` and `hints` include those of its ancestors."""
+    """A block-level element. `tags` and `hints` include those of its ancestors.
+
+    The page's blocks from number `first` up to `end` lie inside it. `furniture` is the nearest
+    element with that hint, itself included.
+    """
 
     tag: str
     parent: "Element | None" = field(repr=False)
     tags: frozenset[str]
     hints: tuple[str, ...]
     hidden: bool
+    first: int = 0
+    end: int = sys.maxsize
+    furniture: "Element | None" = field(default=None, repr=False)
+
+    def is_fenced_off_from(self, other: "Element") -> bool:
+        """Whether the element lies in furniture that is not just a wrapper around `other` as well."""
+        fence = self.furniture
+        return fence is not None and not (fence.first <= other.first and other.end <= fence.end)
+
+    def place_of(self, number: int) -> str:
+        """Where a block lies in relation to the element."""
+        return "before" if number < self.first else "inside" if number < self.end else "after"
 
 
 class Block(NamedTuple):
@@ -64,6 +85,11 @@ class Block(NamedTuple):
     element: Element
     link_share: float
 
+    @property
+    def prose(self) -> float:
+        """The characters outside links. They count for little in what is marked as furniture."""
+        return len(self.text) * (1 - self.link_share) / (20 if FURNITURE in self.element.hints[-2:] else 1)
+
     @property
     def container(self) -> Element:
         """The element that groups the block with its neighbours: a paragraph's parent, a list's too."""
@@ -81,28 +107,52 @@ def leaf_blocks(html: str | None) -> list[Block]:
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features that hold for each block."""
-    plain_text = Counter()
+    if not blocks:
+        return []
+    prose = Counter()
     for block in blocks:
-        if FURNITURE not in block.element.hints[-2:]:
-            plain_text[block.container] += len(block.text) * (1 - block.link_share)
-    heaviest = max(plain_text.values(), default=0) or 1
+        prose[block.container] += block.prose
+    ((heaviest, most_prose),) = prose.most_common(1)
+    titled = _titled_element(blocks)
     page_has_content = any(block.element.hints[-2:] == (CONTENT,) for block in blocks)
     features = []
-    for block in blocks:
+    for number, block in enumerate(blocks):
         element, hints = block.element, ">".join(block.element.hints)
         local = [
             f"tag={element.tag}",
             f"words={min(block.text.count(' ').bit_length(), 7)}",
             f"links={round(block.link_share * 3)}",
             f"sentence={block.text[-1] in '.!?'}",
-            f"weight={int(4 * plain_text[block.container] / heaviest)}",
+            f"copyright={'©' in block.text}",
+            f"weight={int(4 * prose[block.container] / (most_prose or 1))}",
+            f"heaviest={heaviest.place_of(number)}",
+            f"titled={titled and titled.place_of(number)}",
         ]
         placed = [f"hints={hints}", f"hints={hints}&{page_has_content}", f"nearest={element.hints[-1:]}"]
+        if element.is_fenced_off_from(titled or heaviest):
+            local = [f"fenced&{name}" for name in local]
         crossed = [f"{hints}&{name}" for name in local]
         features.append(["bias", *placed, *local, *crossed, *(f"under={tag}" for tag in sorted(element.tags))])
     return features
 
 
+def _titled_element(blocks: list[Block]) -> Element | None:
+    """The smallest element with some prose around the page's title, the h1 that most prose follows."""
+    running = [0, *accumulate(block.prose for block in blocks)]
+
+    def prose(first: int, end: int) -> float:
+        return running[min(end, len(blocks))] - running[first]
+
+    titles = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
+    if not titles:
+        return None
+    title = max(titles, key=lambda number: prose(number + 1, number + 4))
+    element, enough = blocks[title].element.parent, min(_SOME_PROSE, running[-1] / 4)
+    while element.parent and prose(element.first, element.end) - blocks[title].prose < enough:
+        element = element.parent
+    return element
+
+
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -158,12 +208,14 @@ class _BlockParser(HTMLParser):
         hint = next(((name,) for name, cues in _HINTS.items() if cues & words), ())
         hints = parent.hints if hint == parent.hints[-1:] else (parent.hints + hint)[-3:]
         hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-        self._element = Element(tag, parent, parent.tags | {tag}, hints, parent.hidden or hidden)
+        self._element = Element(tag, parent, parent.tags | {tag}, hints, parent.hidden or hidden, len(self._blocks))
+        self._element.furniture = self._element if hint == (FURNITURE,) else parent.furniture
         self._open[tag] += 1
 
     def _leave(self) -> str:
         left, self._element = self._element, self._element.parent
         self._open[left.tag] -= 1
+        left.end = len(self._blocks)
         return left.tag
 
     def _end_block(self) -> None:

@@ -1,12 +1,12 @@
 """Labelled pages for a crawl that has none.
 
-Pages with an article or main element label themselves. A model that saw only those would learn
-nothing but those tags, so their paragraphs are also set into other layouts: with class names in
+Pages with a single article element label themselves. A model that saw only those would learn
+nothing but that tag, so their paragraphs are also set into other layouts: with class names in
 place of the tags, with no hints at all, and with page furniture around and inside the article.
 """
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html import escape
 from typing import NamedTuple
 
@@ -24,11 +24,13 @@ class LabelledPage(NamedTuple):
 
 
 def label_by_markup(html: str) -> LabelledPage:
-    """The blocks that the page's own tags put in its article. There may be none."""
+    """The blocks that the page's own tags put in its article. There are none unless it has just one."""
+    if html.lower().count("<article") != 1:
+        return LabelledPage(html, [])
     paragraphs = [
         text
         for text, element, _ in leaf_blocks(html)
-        if element.tags & {"article", "main"}
+        if "article" in element.tags
         and FURNITURE not in element.hints
         and (element.hints[-1] == CONTENT or element.tag == "h1")
     ]
@@ -53,23 +55,31 @@ class _Layout:
         self._paragraphs: list[str] = []
 
     def page(self) -> LabelledPage:
-        before = self._some(0.6, self._notice, self._masthead, self._menu) + self._some(0.2, self._sidebar)
-        after = self._some(0.5, self._comments, self._sidebar, self._notice)
-        middle = self._article() + after
-        if self._style != "bare" and self._chance.random() < 0.4:
-            middle = self._part("main", "content", middle)
-        if self._style == "tags" and self._chance.random() < 0.1:
-            middle = f'<div class="sidebar-layout">{middle}</div>'
-        return LabelledPage(before + middle + self._some(0.8, self._footer), self._paragraphs)
+        article = self._some(0.97, self._article)
+        style, self._style = self._style, self._chance.choice((self._style, self._style, "bare"))
+        before = self._some(0.6, self._notice, self._masthead, self._menu)
+        after = self._some(0.4, self._comments, self._teasers, self._sidebar, self._notice)
+        columns, footer = (self._some(0.3, self._sidebar), article, after), self._some(0.8, self._footer)
+        self._style = style
+        frames = {
+            "".join(columns): 8,
+            self._part("main", "content", "".join(columns)): 6,
+            f"<table><tr><td>{'<td>'.join(columns)}<tr><td>{self._other(8)}</table>": 2,
+            f'<div class="sidebar-layout">{"".join(columns)}</div>': 1,
+        }
+        (middle,) = self._chance.choices(list(frames), list(frames.values()))
+        return LabelledPage(before + middle + footer, self._paragraphs)
 
     def _article(self) -> str:
-        title = f"<h1>{self._main(10)}</h1>"
-        if self._style != "bare" and self._chance.random() < 0.25:
+        tag = self._chance.choices(("h1", "h2", "div", None), (8, 1, 1, 1))[0]
+        title = f"<{tag}>{self._main(10)}</{tag}>" if tag else ""
+        if tag == "h1" and self._style != "bare" and self._chance.random() < 0.25:
             title = self._part("header", "entry-header", f"{title}<p>{self._other(4)}</p>")
         kinds = {self._paragraph: 30, self._heading: 2, self._list: 1, self._quote: 1, self._table: 1}
         kinds[self._menu if self._style == "bare" else self._notice] = 2
         chosen = self._chance.choices(list(kinds), list(kinds.values()), k=self._chance.randint(0, 12))
-        body = self._paragraph() + "".join(kind() for kind in chosen)
+        wrapper = self._chance.choices(("{}", "<div>{}</div>", "<section>{}</section>"), (10, 1, 1))[0]
+        body = "".join((wrapper if tag == "h1" else "{}").format(kind()) for kind in (self._paragraph, *chosen))
         ending = "" if self._style == "bare" else self._some(0.2, self._menu, self._comments, self._footer)
         inside = title + self._chance.choice((body, f"<div>{body}</div>")) + ending
         unmarked = self._style == "classes" and self._chance.random() < 0.3
@@ -109,14 +119,22 @@ class _Layout:
         return self._part(self._chance.choice(("aside", "form")), "ad", self._chance.choice((text, f"<p>{text}")))
 
     def _sidebar(self) -> str:
-        return self._part("aside", "sidebar", f"<h3>{self._other(3)}</h3>{self._menu()}{self._notice()}")
+        return self._part("aside", "sidebar", self._caption() + self._menu() + self._notice())
+
+    def _teasers(self) -> str:
+        teasers = (f'<h3><a href="/">{self._other(8)}</a></h3><p>{self._other(25)}</p>' for _ in range(2))
+        return self._part("div", "related", "".join(self._part("article", "post", each) for each in teasers))
 
     def _comments(self) -> str:
         comments = (
             f'<div><p><a href="/">{self._other(2)}</a></p>{self._comment_text()}</div>'
             for _ in range(self._chance.randint(1, 4))
         )
-        return self._part("div", "comments", f"<h3>{self._other(2)}</h3>{''.join(comments)}")
+        return self._part("div", "comments", self._caption() + "".join(comments))
+
+    def _caption(self) -> str:
+        level = self._chance.randint(2, 4)
+        return f"<h{level}>{self._other(3)}</h{level}>"
 
     def _comment_text(self) -> str:
         text = f"<p>{self._other(200)}</p>"
@@ -130,7 +148,7 @@ class _Layout:
             return f"<{tag}>{inside}</{tag}>"
         return f"<div>{inside}</div>" if self._style == "bare" else f'<div class="{name}">{inside}</div>'
 
-    def _some(self, odds: float, *parts) -> str:
+    def _some(self, odds: float, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self._chance.random() < odds)
 
     def _main(self, most_words: int | None = None) -> str:

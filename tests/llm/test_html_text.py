@@ -28,6 +28,9 @@ LAYOUTS = [
     f"<table><tr><td>{LINKS}</td><td>{BODY}</td></tr></table>",
     f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}<p>{SECOND}<footer>Filed under news</footer></article>",
     f'<div class="x1">{LINKS}</div><div class="x2">We use cookies here.</div><div class="x3">{BODY}</div>',
+    f"<main><article>{BODY}</article><section><h2>Replies</h2><div><p>{OTHER}</p></div></section></main>",
+    f'<article>{BODY}</article><div><article><h3><a href="/next">Next</a></h3><p>{OTHER}</p></article></div>',
+    f"<form><div>{LINKS}</div><div>{BODY}</div><div>&copy; Someone</div></form>",
     BODY,
 ]
 
