@@ -10,8 +10,6 @@ import pytest
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.making import INPUT_TABLES
-
 # Ids that must be positive and unique, but whose values no definition fixes.
 FREE_IDS = ("wilayah_id", "region_id", "burden_id", "line_id")
 
@@ -19,8 +17,8 @@ FREE_IDS = ("wilayah_id", "region_id", "burden_id", "line_id")
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table of the folder."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        connection.read_parquet(str(Path(data_dir) / f"{table.name}.parquet")).create_view(table.name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
