@@ -3,7 +3,6 @@
 import zlib
 from collections import Counter
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +11,7 @@ import corpus_pipeline
 from epimart.definitions import definition
 from epimart.llm import queries
 from epimart.llm.__main__ import main
-from tests.comparing import assert_matches, rows_of
+from tests.comparing import assert_matches, connect, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 TABLES = ("documents", "benchmark", "pages")
@@ -41,10 +40,8 @@ def text_dir(data_root, tmp_path_factory):
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_definition(spark, text_dir, name):
-    with duckdb.connect() as database:
+    with connect(text_dir) as database:
         database.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
-        for table in TABLES:
-            database.read_parquet(str(text_dir / f"{table}.parquet")).create_view(table)
         expected = database.sql(definition(name))
         assert_matches(DEFINITIONS[name](spark, str(text_dir)).select(*expected.columns), expected)
 
