@@ -39,10 +39,10 @@ class Words:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
 
-    def phrases(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    def phrases(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """For each non-empty span of words, those words joined by spaces."""
         data, edges = self.data, zip(self.offsets[starts].tolist(), (self.offsets[ends] - 1).tolist())
-        return [data[start:end] for start, end in edges]
+        return (data[start:end] for start, end in edges)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

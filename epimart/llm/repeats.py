@@ -153,7 +153,7 @@ def _passages(batches: Batches) -> Iterator[pa.RecordBatch]:
         words = split_words(encoded(chunk["text"]))
         text, starts, ends = _merged(chunk["spans"])
         phrases = words.phrases(words.bounds[text] + starts, words.bounds[text] + ends)
-        yield pa.record_batch({"key": chunk["key"].take(text), "start": starts, "text": phrases})
+        yield pa.record_batch({"key": chunk["key"].take(text), "start": starts, "text": list(phrases)})
 
 
 def _edges(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
