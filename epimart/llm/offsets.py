@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epimart.operators.rows import sum_by
+
 # How often all groups together may be cut. This bounds the one table that is broadcast.
 MAX_CUTS = 1 << 16
 
+_SLICES_PER_BAND = 256
+
 
 def with_offsets(
     rows: DataFrame, name: str, weight: Column, group: str, order: Sequence[str], share: Column
@@ -15,20 +19,25 @@ def with_offsets(
     """Add the `weight` of all earlier rows of the group, in an order that depends on `order` alone.
 
     A group is cut into slices by the hash of `order`. Each slice is summed up on its own, and starts
-    where the slices before it end. The rows are read twice and shuffled once.
+    where the slices before it end, which is worked out the same way in bands of slices. Whole rows are
+    read and shuffled once. The columns named here are read again for those totals.
 
     Args:
         share: the group's expected part of all rows. The groups' shares add up to at most 1.
     """
     slices = F.floor(share * MAX_CUTS) + 1
     sliced = rows.withColumns({"_slice": F.pmod(F.xxhash64(group, *order), slices), "_weight": weight})
-    across = Window.partitionBy(group).orderBy("_slice")
+    totals = sum_by(sliced, [group, "_slice"], "_weight").withColumn("_band", F.expr(f"_slice DIV {_SLICES_PER_BAND}"))
+    bands = sum_by(totals, [group, "_band"], "_weight").withColumn("_ahead", _weight_before([group], "_band"))
     starts = (
-        sliced.groupBy(group, "_slice")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(group, "_slice", (F.sum("_weight").over(across) - F.col("_weight")).alias("_start"))
+        totals.join(bands.drop("_weight"), [group, "_band"])
+        .select(group, "_slice", (F.col("_ahead") + _weight_before([group, "_band"], "_slice")).alias("_start"))
         .where("_start > 0")
     )
-    inside = Window.partitionBy(group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.coalesce("_start", F.lit(0)) + F.sum("_weight").over(inside) - F.col("_weight")
+    offset = F.coalesce("_start", F.lit(0)) + _weight_before([group, "_slice"], *order)
     return sliced.join(F.broadcast(starts), [group, "_slice"], "left").select(*rows.columns, offset.alias(name))
+
+
+def _weight_before(within: Sequence[str], *order: str) -> Column:
+    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("_weight").over(so_far) - F.col("_weight")
