@@ -52,6 +52,13 @@ def test_references_are_not_led_astray_by_spam(references):
     ]
 
 
+def test_floods_of_copies_and_of_keyword_lists_leave_the_references_alone(spark):
+    rows = [(seed, prose(seed, 300)) for seed in range(30)]
+    floods = [(at, text) for at in range(100) for text in (prose(0, 300, "xx"), prose(at, 300).replace(" ", " | "))]
+    plain, flooded = (quality.language_references(documents(spark, each)) for each in (rows, rows + floods))
+    assert flooded.collect() == plain.collect() != []
+
+
 def test_clean_texts_stay_whatever_their_length_or_label_and_junk_goes(spark, references):
     clean = [(seed, prose(100 + seed, 50 + seed**2 // 9), "en") for seed in range(150)]
     clean += [(200, prose(7, 300, "xx"), lang) for lang in ("xx", "en", "rare", None)]
