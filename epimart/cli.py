@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from epimart.cleaning.reports import StandardizedSource
+from epimart.ingest.audit import repeated_files
 from epimart.ingest.deliveries import import_new_files, import_summary
 from epimart.ingest.inbox import delivered_lines
 from epimart.operators.rows import literal_rows
@@ -19,7 +20,7 @@ from epimart.plans.refresh import (
     refresh_headline_marts,
     refresh_marts,
 )
-from epimart.quality.constraints import key_report
+from epimart.quality.constraints import change_star, key_report
 from epimart.releases.facts import apply_release
 from epimart.releases.files import apply_deliveries, withdraw_files
 from epimart.rules import REPORT_YEAR, STANDARD_FACT, FactRules
@@ -74,6 +75,8 @@ def deliver(warehouse: Warehouse, options: Options) -> None:
 def withdraw(warehouse: Warehouse, options: Options) -> None:
     """Take the rows of wrongly imported files out of the raw layer, the fact and the marts."""
     files = literal_rows(warehouse.spark, zip(options.file_ids), "file_id bigint")
+    if options.copies_in:
+        files = files.union(repeated_files(delivered_lines(warehouse.spark, options.copies_in)))
     _follow_up(warehouse, options, withdraw_files(warehouse, files))
 
 
@@ -81,7 +84,8 @@ def release(warehouse: Warehouse, options: Options) -> None:
     """Apply a new release of the case reports, rebuilding only the years it changes."""
     if _fact_rules(warehouse, options) != stored_rules(warehouse):
         raise SystemExit(f"The fact was built with {stored_rules(warehouse)}. Only a build can change that.")
-    _follow_up(warehouse, options, apply_release(warehouse, _source(warehouse, options).read(CASE_RELEASE)))
+    apply = partial(apply_release, release=_source(warehouse, options).read(CASE_RELEASE))
+    _follow_up(warehouse, options, change_star(warehouse, apply) if options.check_keys else apply(warehouse))
 
 
 def refresh(warehouse: Warehouse, options: Options) -> None:
@@ -178,9 +182,10 @@ def _fact_rules(warehouse: Warehouse, options: Options) -> FactRules:
 
 def _follow_up(warehouse: Warehouse, options: Options, rebuilt_years: list[int]) -> None:
     """Refresh the marts that an update of the fact and the regional mart leaves behind."""
-    refresh_demographic_marts(warehouse)
-    refresh_headline_marts(warehouse, options.year)
-    print("Rebuilt years:", *rebuilt_years)
+    if warehouse.exists(FACT):
+        refresh_demographic_marts(warehouse)
+        refresh_headline_marts(warehouse, options.year)
+        print("Rebuilt years:", *rebuilt_years)
 
 
 def _print_folders(warehouse: Warehouse, tables: Iterable[Table]) -> None:
@@ -215,7 +220,9 @@ def _parser() -> argparse.ArgumentParser:
     option([*loads, stream], "--last-year", f"take in years after {STANDARD_FACT.last_year}", type=int)
     option(loads, "--standardize", "drop copied rows and repair spellings first", action="store_true")
     option(yearly, "--year", "the year to report on", type=int, default=REPORT_YEAR)
-    option([withdraw], "file_ids", "the files, as the raw tables name them", type=int, nargs="+")
+    option([withdraw], "file_ids", "the files, as the raw tables name them", type=int, nargs="*")
+    option([withdraw], "--copies-in", "an inbox of which to withdraw every file that came twice")
+    option([release], "--check-keys", "refuse the release if it would break the star's keys", action="store_true")
     option([publish], "--edition", "the name under which to publish", default=Edition().name)
     option([publish], "--years", "only these years", type=int, nargs="+")
     option([publish], "--provinces", "only these province codes", nargs="+")

@@ -1,6 +1,7 @@
 """The star's keys and foreign keys. Parquet cannot enforce them, so a change is checked as a draft."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from epimart.operators.merge import absent_from
 from epimart.operators.rows import literal_rows, sum_by, union_all
 from epimart.sources.raw import TableSource
 from epimart.sources.warehouse import Draft, Warehouse
-from epimart.tables import DIM_DEMOGRAPHY, DIM_REGION, DIM_TIME, DIMENSION_IDS, FACT, STAR_TABLES
+from epimart.tables import DIM_DEMOGRAPHY, DIM_REGION, DIM_TIME, DIMENSION_IDS, FACT, STAR_TABLES, Table
 from epimart.vocabulary import AGE, CODE, SEX, YEAR
 
+Result = TypeVar("Result")
+
 _NATURAL_KEYS = {DIM_REGION: [CODE], DIM_TIME: [YEAR], DIM_DEMOGRAPHY: [SEX, AGE]}
 
 _VIOLATIONS = ("primary_violations", "unique_violations", "foreign_violations")
@@ -80,21 +83,22 @@ def key_report(star: Warehouse) -> DataFrame:
     )
 
 
-def change_star(warehouse: Warehouse, change: Callable[[Warehouse], object]) -> None:
+def change_star(warehouse: Warehouse, change: Callable[[Warehouse], Result]) -> Result:
     """Make a change in a draft, and let readers see it only if the star's keys still hold.
 
     Raises:
         BrokenKeys: they do not. No table has changed.
     """
     draft = Draft(warehouse)
-    change(draft)
+    result = change(draft)
     faults = key_report(draft).where(" + ".join(_VIOLATIONS) + " > 0").drop("accepted").collect()
     if faults:
         raise BrokenKeys(f"The change would break keys: {[fault.asDict() for fault in faults]}")
     draft.commit()
+    return result
 
 
-def _without_members(stored: dict) -> DataFrame:
+def _without_members(stored: Mapping[Table, DataFrame]) -> DataFrame:
     """The fact's combinations of ids of which one lacks its member, each with its `count` of rows."""
     rows = stored[FACT].groupBy(*DIMENSION_IDS.values()).count()
     for table, column in DIMENSION_IDS.items():

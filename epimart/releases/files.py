@@ -49,7 +49,7 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame) -> list[int]:
     if not touched:
         return []
     kept = {table: absent_from(warehouse.read(WITH_ORIGIN[table]), withdrawn, ["file_id"]) for table in touched}
-    rebuilt = rebuild_years(warehouse, _fact_years(touched), kept)
+    rebuilt = rebuild_years(warehouse, _fact_years(touched), kept) if warehouse.exists(FACT) else []
     loads = (partial(warehouse.replace, WITH_ORIGIN[table], rows) for table, rows in kept.items())
     run_together(warehouse.spark, *loads)
     return rebuilt

@@ -26,8 +26,8 @@ from epimart.tables import Table
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
-# A load's name ends in this once for each time that its rows have been gathered.
-_GATHERED = "-g"
+# An appended load's name ends in this, and in one more for each time that its rows were gathered.
+_GENERATION = "-g"
 
 
 class Mark(NamedTuple):
@@ -138,7 +138,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add `rows` without rewriting the stored ones."""
-        self.replace_partitions(table, rows, (), mark)
+        self._extend(table, rows, (), mark, _GENERATION)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, values: Collection[int], mark: Mark | None = None
@@ -147,12 +147,7 @@ class Warehouse:
 
         A listed partition for which `rows` holds nothing ends up empty.
         """
-        before = self._manifest(table)
-        dropped = tuple(f"/{table.partition_by}={value}" for value in values)
-        kept = [folder for folder in before.folders if not folder.endswith(dropped)]
-        last_id = self._highest(table, before)
-        remaining = replace(before, folders=kept, last_id=last_id)
-        self._publish(table, self._with_load(table, remaining, rows, last_id), mark)
+        self._extend(table, rows, values, mark)
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one load of well-sized files. Its rows, ids and marks stay."""
@@ -162,13 +157,22 @@ class Warehouse:
         """Compact as a counter carries: whenever `loads` loads are of one generation, make them one.
 
         Called after each append, this keeps both the table's folders and the times that a row is
-        rewritten in proportion to the logarithm of the number of appends.
+        rewritten in proportion to the logarithm of the number of appends. Only appended loads take part.
         """
-        for generation in count():
-            alike = [each for each in self._manifest(table).folders if each.count(_GATHERED) == generation]
+        for generation in count(1):
+            alike = [each for each in self._manifest(table).folders if each.count(_GENERATION) == generation]
             if len({folder.split("/")[0] for folder in alike}) < loads:
                 return
-            self._rewrite(table, alike, _GATHERED * (generation + 1))
+            self._rewrite(table, alike, _GENERATION * (generation + 1))
+
+    def _extend(
+        self, table: Table, rows: DataFrame, without: Collection[int], mark: Mark | None, suffix: str = ""
+    ) -> None:
+        before = self._manifest(table)
+        dropped = tuple(f"/{table.partition_by}={value}" for value in without)
+        kept = [folder for folder in before.folders if not folder.endswith(dropped)]
+        remaining = replace(before, folders=kept, last_id=self._highest(table, before))
+        self._publish(table, self._with_load(table, remaining, rows, remaining.last_id, suffix), mark)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -246,13 +250,13 @@ class Draft(Warehouse):
         self._pending: dict[str, tuple[Table, _Manifest]] = {}
 
     def commit(self) -> None:
-        """Publish the changed tables, one after the other in the order of their first loads."""
+        """Publish the changed tables, one after the other in the order of their last changes."""
         for table, manifest in self._pending.values():
             super()._save(table, manifest)
         self._pending.clear()
 
     def _save(self, table: Table, manifest: _Manifest) -> None:
-        _, first = self._pending.get(self._home(table), (table, manifest))
+        _, first = self._pending.pop(self._home(table), (table, manifest))
         self._pending[self._home(table)] = table, replace(manifest, version=first.version)
 
     def _manifest(self, table: Table) -> _Manifest:

@@ -48,6 +48,16 @@ def test_files_come_once_and_the_counting_rule_stays_through_a_release_and_a_wit
     assert [warehouse.folders(table) for table in (RAW_CASES, FACT, REGION_MART)] == folders
 
 
+def test_a_file_that_came_twice_can_be_withdrawn_before_the_first_build(warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    (inbox / "raw_cases").mkdir(parents=True)
+    for name in ("sent", "sent again"):
+        (inbox / "raw_cases" / name).write_text(f"header\n{MEN}\n{MEN}")
+    main(["deliver", warehouse.root, "--inbox", str(inbox)])
+    main(["withdraw", warehouse.root, "--copies-in", str(inbox)])
+    assert rows_of(warehouse.read(RAW_CASES), CASES) == [(50,), (50,)]
+
+
 def test_standardizing_without_an_input_is_refused(warehouse):
     with pytest.raises(SystemExit, match="needs --input"):
         main(["build", warehouse.root, "--standardize"])

@@ -163,8 +163,7 @@ def test_delivered_files_and_a_misspelled_release_reach_the_marts(warehouse, tmp
 
     for _ in range(2):
         main(["deliver", warehouse.root, "--inbox", str(inbox)])
-    years = ["--last-year", "2026", "--year", "2026"]
-    main(["build", warehouse.root, *years])
-    main(["release", warehouse.root, "--input", str(tmp_path), "--format", "csv", "--standardize", *years])
+    main(["build", warehouse.root, "--last-year", "2026"])
+    main(["release", warehouse.root, "--input", str(tmp_path), "--format", "csv", "--standardize", "--check-keys"])
     assert rows_of(warehouse.read(REGION_MART), "kode_kabupaten_kota", "total_kasus") == [("010000001", 70)]
     assert rows_of(warehouse.read(GENDER_MART), "total_kasus") == [(20,), (50,)]
