@@ -30,7 +30,8 @@ def document_key(*also: Column) -> Column:
     Rows have the same key if they agree in doc_id, text and the `also` columns.
     """
     content = F.xxhash64(text_or_empty(), *also).alias("content")
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), content).alias("key")
+    # The very type that a stored key has. A join would otherwise cast it, and lose the partitioning.
+    return F.struct("doc_id", content).cast(KEY_TYPE).alias("key")
 
 
 def packed(rows: DataFrame, *working: Column) -> DataFrame:
