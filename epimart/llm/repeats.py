@@ -62,7 +62,9 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     with scratch_folder(documents.sparkSession) as scratch:
         places = settle(_sift(texts, window, scratch), scratch)
         distinct = places.groupBy("digest", "text").agg(F.count("*").alias("copies"))
-        passages = settle(distinct.withColumn("passage", F.monotonically_increasing_id()), scratch)
+        # Sorted first, so that a retried task gives every passage the same number again.
+        numbered = distinct.sortWithinPartitions("digest").withColumn("passage", F.monotonically_increasing_id())
+        passages = settle(numbered, scratch)
         walks = _compact(passages, window, scratch)
         verified = settle(_verify(walks, passages, scratch), scratch)
         moved = F.transform("spans", lambda span: _span(span.start + F.col("start"), span.end + F.col("start")))
