@@ -6,9 +6,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.runtime.files import TemporaryFolder
+from epimart.runtime.session import cluster_width
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+
+# Shuffle partitions are sized for a job's input, and staged tables are mostly far smaller than that.
+_PARTITIONS_PER_FILE = 32
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for intermediate data.
@@ -40,5 +46,13 @@ def stage(rows: DataFrame, within: TemporaryFolder | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{(within or scratch_folder(spark)).path}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    _in_few_files(rows).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Spark normally merges small partitions. A session that forbids it would write a tiny file for each."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(setting).lower() == "true" for setting in _MERGING_SETTINGS):
+        return rows
+    return rows.repartition(max(cluster_width(spark) // _PARTITIONS_PER_FILE, spark.sparkContext.defaultParallelism))

@@ -173,6 +173,13 @@ def test_a_staged_table_has_the_same_plan_at_every_size(spark, rows):
     assert plan.count("Exchange") == 1 and "Coalesce" not in plan
 
 
+def test_a_staged_table_has_few_files_even_if_spark_may_not_merge_partitions(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "200")
+    staged = stage(spark.range(5000).selectExpr("id % 1000 AS key").distinct())
+    assert staged.count() == 1000 and len(staged.inputFiles()) <= max(6, spark.sparkContext.defaultParallelism)
+
+
 def test_a_scratch_folder_takes_only_itself_away(spark):
     with scratch_folder(spark) as folder:
         assert Path(folder.path).is_dir()
