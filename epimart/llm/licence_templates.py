@@ -1,6 +1,7 @@
 """The wordings that a licence scan looks for, by SPDX identifier.
 
-Whole licences and standard file headers are in `licence_texts`, as `<identifier>.txt`. One-line
+Short licences and standard file headers are in `licence_texts`, as `<identifier>.txt`. Long licences
+are known by their titles and headers. The GNU headers differ only in name and version, and one-line
 notices are built from a rule: who is licensed, a verb, and one of the licence's usual names.
 """
 
@@ -13,13 +14,40 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 _SUBJECTS = ("", "This work is", "This project is", "This software is")
 _VERBS = ("licensed", "released", "distributed")
 
+# Name, version and date of publication.
 _GNU_LICENCES = {
-    "GPL-2.0": ("General Public License", "2"),
-    "GPL-3.0": ("General Public License", "3"),
-    "LGPL-2.1": ("Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("Lesser General Public License", "3"),
-    "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL-1.0": ("General Public License", "1", "February 1989"),
+    "GPL-2.0": ("General Public License", "2", "June 1991"),
+    "GPL-3.0": ("General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.2": ("Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": ("Free Documentation License", "1.3", "3 November 2008"),
 }
+
+# The headers that the GNU licences ask authors to put in source files and in manuals.
+_GNU_CODE_HEADER = """\
+This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name}
+as published by the Free Software Foundation; either version {version} of the License, or (at your option)
+any later version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+See the GNU {name} for more details."""
+_GNU_MANUAL_HEADER = """\
+Permission is granted to copy, distribute and/or modify this document under the terms of the GNU {name},
+Version {version} or any later version published by the Free Software Foundation;
+with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts."""
+
+# The lines with which other long licences open.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "Artistic-1.0-Perl": 'The "Artistic License" Preamble',
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
 _CREATIVE_COMMONS_TERMS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -38,7 +66,7 @@ _NAMES = {
     "CC0-1.0": ("CC0 1.0",),
     **{
         spdx: (f"the GNU {title}, version {version}", f"the {spdx.split('-')[0]}v{version}")
-        for spdx, (title, version) in _GNU_LICENCES.items()
+        for spdx, (title, version, _) in _GNU_LICENCES.items()
     },
     **{
         f"CC-{terms}-4.0": (f"CC {terms} 4.0", f"a Creative Commons {title} 4.0 International License")
@@ -54,12 +82,28 @@ class Template(NamedTuple):
     text: str
 
 
+def read_templates(folder: str | Path) -> list[Template]:
+    """A template for each `<identifier>.txt` in a local folder, such as the texts of the SPDX licence list."""
+    files = sorted(Path(folder).glob("*.txt"))
+    if not files:
+        raise FileNotFoundError(f"{folder} holds no licence text")
+    return [Template(path.stem, path.read_text(encoding="utf-8")) for path in files]
+
+
 def standard_templates() -> list[Template]:
     """Common open licences, and the reservation of all rights."""
-    files = sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))
-    templates = [Template(path.stem, path.read_text(encoding="utf-8")) for path in files]
+    templates = read_templates(Path(__file__).parent / "licence_texts")
+    templates += [Template(licence, title) for licence, title in _TITLES.items()]
+    templates += [Template(licence, text) for licence in _GNU_LICENCES for text in _gnu_wordings(licence)]
     for licence, names in _NAMES.items():
         templates.append(Template(licence, f"SPDX-License-Identifier: {licence}"))
         for subject, verb, name in product(_SUBJECTS, _VERBS, names):
             templates.append(Template(licence, f"{subject} {verb} under {name}"))
     return [*templates, Template(ALL_RIGHTS_RESERVED, "All rights reserved")]
+
+
+def _gnu_wordings(licence: str) -> list[str]:
+    name, version, date = _GNU_LICENCES[licence]
+    header = _GNU_MANUAL_HEADER if licence.startswith("GFDL") else _GNU_CODE_HEADER
+    headers = {header.format(work=work, name=name, version=version) for work in ("program", "library")}
+    return [f"GNU {name} Version {version}, {date}", *sorted(headers)]

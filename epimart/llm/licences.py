@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.llm.batches import LOWER_CASE_UNPUNCTUATED, chunks, encoded, owners, split_words
+from epimart.llm.batches import LOWER_CASE_UNPUNCTUATED, chunks, encoded, owners, ranges, split_words
 from epimart.llm.columns import text_or_empty
 from epimart.llm.licence_templates import Template, standard_templates
 
@@ -75,19 +75,24 @@ def scan_licences(
 
 
 class _Scanner:
-    """The templates as bags of bigrams, and as a matrix of how often each has each bigram."""
+    """The templates as bags of bigrams, and for each bigram a list of the templates that have it, and how often."""
 
     def __init__(self, templates: Sequence[Template], threshold: float):
         bags = ((each.licence, Counter(pairwise(_normalised(each.text.encode()).split()))) for each in templates)
         self.bags = [(licence, bag) for licence, bag in bags if bag]
         self.threshold = threshold
-        bigrams = sorted({bigram for _, bag in self.bags for bigram in bag})
-        words = sorted({word for bigram in bigrams for word in bigram})
+        self.needed = np.array([bag.total() for _, bag in self.bags]) * threshold / (2 - threshold) - _ROUNDING
+        words = sorted({word for _, bag in self.bags for bigram in bag for word in bigram})
         numbers = {word: number for number, word in enumerate(words)}
         self.vocabulary = split_words(words).array()
-        self.codes = pa.array([numbers[first] << 32 | numbers[second] for first, second in bigrams], pa.int64())
-        counts = [[bag[bigram] for _, bag in self.bags] for bigram in bigrams]
-        self.counts = np.array(counts, np.int16).reshape(len(bigrams), len(self.bags))
+        postings = sorted(
+            (numbers[first] << 32 | numbers[second], template, count)
+            for template, (_, bag) in enumerate(self.bags)
+            for (first, second), count in bag.items()
+        )
+        codes, self.templates, self.counts = np.array(postings, np.int64).reshape(-1, 3).T
+        codes, self.list_starts, self.list_lengths = np.unique(codes, return_index=True, return_counts=True)
+        self.codes = pa.array(codes)
 
     def scan(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -103,9 +108,11 @@ class _Scanner:
         places = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0) & (text[:-1] == text[1:]))
         bigrams = pc.index_in(numbers[places] << 32 | numbers[places + 1], self.codes).fill_null(-1).to_numpy()
         places, bigrams = places[bigrams >= 0], bigrams[bigrams >= 0]
-        needed = self.counts.sum(axis=0) * self.threshold / (2 - self.threshold) - _ROUNDING
         for first, end in pairwise(np.searchsorted(places, words.bounds)):
-            yield np.flatnonzero(self.counts[np.unique(bigrams[first:end])].sum(axis=0) >= needed)
+            own = np.unique(bigrams[first:end])
+            listed = ranges(self.list_starts[own], self.list_lengths[own])
+            shared = np.bincount(self.templates[listed], self.counts[listed], len(self.bags))
+            yield np.flatnonzero(shared >= self.needed)
 
     def _matches(self, text: bytes, candidates: np.ndarray) -> list[Match]:
         if not len(candidates):

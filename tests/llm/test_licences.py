@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from epimart.llm.licence_templates import ALL_RIGHTS_RESERVED, Template, standard_templates
+from epimart.llm.licence_templates import ALL_RIGHTS_RESERVED, Template, read_templates, standard_templates
 from epimart.llm.licences import scan_licences
 from tests.comparing import rows_of
 from tests.llm.corpora import babble, documents, prose, with_odd_rows
@@ -31,6 +31,36 @@ def test_case_comment_marks_spelling_and_small_edits_do_not_hide_a_licence(spark
     ]
 
 
+def test_the_lesser_and_affero_licences_are_not_taken_for_the_general_one(spark):
+    header = """
+     * This library is free software; you can redistribute it and/or
+     * modify it under the terms of the GNU Lesser General Public
+     * License as published by the Free Software Foundation; either
+     * version 2.1 of the License, or (at your option) any later version.
+     *
+     * This library is distributed in the hope that it will be useful,
+     * but WITHOUT ANY WARRANTY; without even the implied warranty of
+     * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+     * Lesser General Public License for more details.
+    """
+    # The product's name is made up for the test.
+    affero = header.replace("Lesser", "Affero").replace("2.1", "3").replace("This library", "Frobnicator")
+    title = "    GNU LESSER GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\n Everyone is permitted to copy"
+    found = scan_licences(documents(spark, enumerate([header, affero, title])))
+    assert rows_of(found, "doc_id", "licences") == [(0, ["LGPL-2.1"]), (1, ["AGPL-3.0"]), (2, ["LGPL-3.0"])]
+
+
+def test_whole_licences_can_be_read_from_a_folder(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_templates(tmp_path)
+    clauses = {f"Own-{own}.0": [prose(100 * own + at, 30) for at in range(60)] for own in range(20)}
+    for licence, own in clauses.items():
+        (tmp_path / f"{licence}.txt").write_text("\n".join(own))
+    shortened = "\n".join([prose(-1, 500), *clauses["Own-7.0"][5:]])
+    (found,) = scan_licences(documents(spark, [(1, shortened)]), read_templates(tmp_path)).collect()
+    assert found.licences == ["Own-7.0"] and found.similarity == pytest.approx(2 * 1649 / (1649 + 1799))
+
+
 @pytest.mark.parametrize("threshold", [0.6, 0.8])
 def test_size_bounds_lose_no_match(spark, threshold):
     templates = [Template(f"T{seed}", babble(seed, 3 + 4 * seed, "a b c d e")) for seed in range(1, 6)]
