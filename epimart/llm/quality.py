@@ -26,9 +26,8 @@ _MIN_VARIETY = 4
 _MAX_UNUSUAL_SHARE = 0.2
 _MAX_SYMBOL_SHARE = 0.03
 
-# A text with this many copies is a flood. The largest floods would pass for their language.
+# A text with this many copies is a flood. Left in, floods would pass for their language.
 _FLOOD_COPIES = 10
-_LARGEST_FLOODS = 10_000
 
 # Common words are meant to be function words, so they have letters only, and at most this many.
 _COMMON_WORD_CHARS = 4
@@ -61,24 +60,26 @@ def language_references(documents: DataFrame, common_words: int = 16, min_words:
     """A stored table with the histograms of each `lang`, pooled over all its documents in one pass.
 
     Only texts that look like prose count, and no flood of copies does, so the documents need not be clean.
+    Where the floods are too many to broadcast, the texts' counts and short words are shuffled to meet them.
     A language that is null, or has fewer than `min_words` words, gets no reference.
     """
     words, lang = F.col("words"), F.col("lang").cast("string")
     text, unusual = text_or_empty(), F.col("unusual")
-    copies = documents.groupBy(F.xxhash64(text).alias("flood")).count().where(F.col("count") >= _FLOOD_COPIES)
-    floods = copies.orderBy(F.desc("count"), "flood").limit(_LARGEST_FLOODS)
+    content = F.xxhash64(text).alias("content")
+    floods = settle(documents.groupBy(content).count().where(F.col("count") >= _FLOOD_COPIES).select("content"))
     needed_length = F.greatest(F.length(unusual) / _MAX_UNUSUAL_SHARE, _count_of(_SYMBOLS, unusual) / _MAX_SYMBOL_SHARE)
     is_varied = F.size(F.array_distinct(words)) >= _MIN_VARIETY * F.sqrt(F.size(words))
     classes = _character_counts(F.col("unusual"), _word_chars(words), F.size(words))
+    # Spark cannot move a join below the generator of its key, where it would shuffle whole texts.
+    summary = F.inline(F.array(F.struct("content", classes.alias("classes"))))
     first_word = F.coalesce("place", F.lit(0)) == 0
     bins = [f"class_{number}" for number in range(len(_CHARACTER_CLASSES) + 3)]
     tallies = settle(
         documents.where(lang.isNotNull())
-        .select(lang, "text")
-        .join(F.broadcast(floods), F.xxhash64(text) == F.col("flood"), "left_anti")
-        .select("lang", F.length(text).alias("length"), _parsed(text))
+        .select(lang, content, F.length(text).alias("length"), _parsed(text))
         .where((F.col("length") >= needed_length) & is_varied)
-        .select("lang", F.filter(words, _is_short).alias("short"), F.explode(F.array(classes)).alias("classes"))
+        .select("lang", F.filter(words, _is_short).alias("short"), summary)
+        .join(floods, "content", "left_anti")
         .select("lang", "classes", F.posexplode_outer("short").alias("place", "word"))
         .groupBy("lang", "word")
         .agg(

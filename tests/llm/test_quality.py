@@ -52,13 +52,27 @@ def test_references_are_not_led_astray_by_spam(references):
     ]
 
 
-def test_floods_of_copies_and_of_keyword_lists_leave_the_references_alone(spark):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_floods_of_copies_and_of_keyword_lists_leave_the_references_alone(spark, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     rows = [(seed, prose(seed, 300)) for seed in range(30)]
     floods = [(at, text) for at in range(100) for text in (prose(0, 300, "xx"), prose(at, 300).replace(" ", " | "))]
     plain, flooded = (quality.language_references(documents(spark, each)) for each in (rows, rows + floods))
     assert flooded.collect() == plain.collect() != []
 
 
+def test_every_flood_is_left_out_however_many_there_are(spark):
+    varied = " ".join(list(dict.fromkeys(words(prose(0, 100))))[:30])
+
+    def references_with(copies):
+        text = F.concat_ws(" ", F.lit(varied), F.expr(f"id DIV {copies}"))
+        rows = spark.range(10_100 * copies).select(text.alias("text"), F.lit("en").alias("lang"))
+        return rows_of(quality.language_references(rows, min_words=1), "lang", "words")
+
+    assert references_with(copies=1) == [("en", 10_100 * 31)]
+    assert references_with(copies=10) == []
+
+
 def test_clean_texts_stay_whatever_their_length_or_label_and_junk_goes(spark, references):
     clean = [(seed, prose(100 + seed, 50 + seed**2 // 9), "en") for seed in range(150)]
     clean += [(200, prose(7, 300, "xx"), lang) for lang in ("xx", "en", "rare", None)]
