@@ -51,7 +51,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(described, SHARDS).withColumn("grown_shard", shard_of(F.col("doc_id"), SHARDS + 1))
+    return assign_shards(settle(described), SHARDS).withColumn("grown_shard", shard_of(F.col("doc_id"), SHARDS + 1))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,15 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     """Add each row's `shard` from 0, and its `slot` there, which counts from 0 without gaps.
 
     Only the key and the number of shards decide the shard, so copies of a text spread like any
-    other rows. Null is a key like any other. Rows that share a key share a shard and take
-    neighbouring slots in no fixed order. Columns named shard or slot are replaced, all others pass
-    unchanged, and an empty table stays empty.
+    other rows. Null is a key like any other. Slots follow a hash of the whole row, so reruns agree,
+    and the rows of a very common key are numbered by many tasks although they share a shard. Rows
+    that are equal in every column take neighbouring slots. Columns named shard or slot are replaced,
+    all others pass unchanged, and an empty table stays empty. The rows are read twice and shuffled once.
     """
-    placed = packed(rows, F.col(key).alias("key"), shard_of(F.col(key), shards).alias("shard"))
-    numbered = with_offsets(placed, "slot", F.lit(1), "shard", ["key"], share=F.lit(1 / shards))
+    # As text, because Spark refuses to hash maps.
+    content = F.xxhash64(F.col("row").cast("string"))
+    placed = packed(rows, shard_of(F.col(key), shards).alias("shard")).withColumn("content", content)
+    numbered = with_offsets(placed, "slot", F.lit(1), "shard", ["content"], share=F.lit(1 / shards))
     return unpacked(numbered, "shard", "slot")
 
 

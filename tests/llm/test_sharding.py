@@ -46,6 +46,18 @@ def test_every_row_gets_a_slot_without_gaps_and_keeps_its_columns(spark):
     assert "Python" not in plan_of(placed) and "Arrow" not in plan_of(placed)
 
 
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_all_tasks_and_the_same_on_every_run(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS host", "map('a', id) AS notes")
+    placed = assign_shards(rows, 5, key="host")
+    found = rows_of(placed.withColumn("task", F.spark_partition_id()), "shard", "slot", "host", "task")
+    hot = [(shard, task) for shard, _, host, task in found if host is None]
+    assert len({shard for shard, _ in hot}) == 1 and max(Counter(hot).values()) < len(hot) / 5
+    sizes = sorted(Counter(shard for shard, *_ in found).items())
+    assert [row[:2] for row in found] == [(shard, slot) for shard, size in sizes for slot in range(size)]
+    assert rows_of(assign_shards(rows.repartition(3), 5, key="host"), "id", "slot") == rows_of(placed, "id", "slot")
+
+
 def test_no_rows_give_none_and_no_shards_are_refused(spark):
     assert assign_shards(documents(spark, []), 3).isEmpty()
     with pytest.raises(ValueError, match="shards"):
