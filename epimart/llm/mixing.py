@@ -39,6 +39,7 @@ class Recipe(NamedTuple):
         share: the size of the mixture, as a multiple of all sources' words.
         max_epochs: how often a source may be read. What it cannot give goes to the others.
         shard_words, min_shards: there are enough shards for about this many words in each.
+        whole_documents: if false, each source stops at the very word that meets its target.
     """
 
     share: float = 1.0
@@ -47,6 +48,7 @@ class Recipe(NamedTuple):
     shard_words: int = 1 << 24
     min_shards: int = 256
     seed: int = 0
+    whole_documents: bool = True
 
 
 class Mixture(NamedTuple):
@@ -55,7 +57,8 @@ class Mixture(NamedTuple):
     Attributes:
         offered: for each input row, its key, source, size, source_size, target, and `start` in
             its source's order.
-        drawn: the same columns for each copy that is taken, with its epoch, shard and position.
+        drawn: the same columns for each copy that is taken, with its epoch, shard, position and
+            the words `taken` of it.
     """
 
     offered: DataFrame
@@ -80,8 +83,9 @@ def source_totals(measured: DataFrame) -> dict[Source, tuple[int, int]]:
 def plan_mixture(measured: DataFrame, weights: Mapping[Source, float], recipe: Recipe = Recipe()) -> Mixture:
     """Decide how often each document is taken, and where each copy goes. Reruns agree.
 
-    Documents stay whole. One is taken if its middle lies within the target, so a source misses its
-    target by at most half of its longest document, and its documents' copies differ by at most one.
+    A whole document is taken if its middle lies within the target, so a source misses its target by
+    at most half of its longest document. If the recipe lets a source's last copy end early, it misses
+    by at most half a word. Either way the copies of a source's documents differ by at most one.
 
     Null is a source like any other, and a source without a weight gives nothing. A document without
     words is never taken. Repeated rows and null ids count like other rows. No rows give an empty plan.
@@ -104,39 +108,47 @@ def plan_mixture(measured: DataFrame, weights: Mapping[Source, float], recipe: R
     laid_out = with_offsets(shuffled, "start", F.col("size"), "stream", ["lot", "key"], F.col("row_share"))
     offered = settle(laid_out.drop("name", "row_share", "lot"))
 
+    if recipe.whole_documents:
+        taken = F.expr("if(given + size / 2 < target, size, 0)")
+    else:
+        taken = F.expr("least(size, bigint(round(target)) - given)")
     copies = (
         offered.where("size > 0")
         .withColumn("epoch", F.expr("explode(sequence(0, int(target / source_size)))"))
-        .withColumn("middle", F.expr("epoch * source_size + start + size / 2"))
-        .where("middle < target")
-        .withColumn("block", F.floor(F.col("middle") / block_words))
+        .withColumn("given", F.expr("epoch * source_size + start"))
+        .withColumn("taken", taken)
+        .where("taken > 0")
+        .withColumn("block", F.floor(F.expr("given + taken / 2") / block_words))
     )
     dealt = copies.join(_dealt_blocks(spark, quotas, shards, recipe.seed), ["stream", "block"])
     copy = ("stream", "epoch", "start")
     local_shuffle = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(recipe.seed), *copy), *copy)
     position = (F.row_number().over(local_shuffle) - 1).alias("position")
     columns = offered.drop("stream").columns
-    return Mixture(offered.select(*columns), dealt.select(*columns, "epoch", "shard", position))
+    return Mixture(offered.select(*columns), dealt.select(*columns, "epoch", "shard", position, "taken"))
 
 
 def taken_words(mixture: Mixture) -> DataFrame:
     """For each input row: doc_id, source, size, source_size, target, the words `taken`, and `copies`."""
     columns = mixture.offered.columns
-    copies = mixture.drawn.groupBy("key", "start").agg(F.count("*").alias("copies"))
-    counted = mixture.offered.join(copies, ["key", "start"], "left").fillna(0, "copies")
+    copies = mixture.drawn.groupBy("key", "start").agg(F.sum("taken").alias("taken"), F.count("*").alias("copies"))
+    counted = mixture.offered.join(copies, ["key", "start"], "left").fillna(0, ["taken", "copies"])
     figures = (name for name in columns if name not in ("key", "start"))
-    return counted.select("key.doc_id", *figures, F.expr("copies * size AS taken"), "copies")
+    return counted.select("key.doc_id", *figures, "taken", "copies")
 
 
 def mixed_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """A row for each drawn copy, with its epoch, shard and position, which replace columns of those names.
 
     Every shard lies in one partition, in order. Rows that agree in id, text and source stand in
-    for each other.
+    for each other. A copy that ends early has its text up to there, and its other columns unchanged.
     """
-    places = mixture.drawn.select("key", "epoch", "shard", "position")
+    places = mixture.drawn.select("key", "epoch", "shard", "position", "size", "taken")
     placed = packed(documents, _key()).dropDuplicates(["key"]).join(places, "key")
-    in_order = placed.repartition("shard").sortWithinPartitions("shard", "position")
+    text = F.col("row.text")
+    opening = F.regexp_substr(text, F.format_string(r"(?:\s*+\S++){%d}+", "taken"))
+    as_taken = F.col("row").withField("text", F.when(F.expr("taken < size"), opening).otherwise(text))
+    in_order = placed.withColumn("row", as_taken).repartition("shard").sortWithinPartitions("shard", "position")
     return unpacked(in_order, "epoch", "shard", "position")
 
 

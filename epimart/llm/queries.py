@@ -67,15 +67,15 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mixture of the corpus's own size takes from each document."""
-    return mixing.taken_words(stepped_mixture(read_table(spark, data_dir)))
+    """How many words a mixture of the corpus's own size takes from each document, to meet every target exactly."""
+    return mixing.taken_words(stepped_mixture(read_table(spark, data_dir), mixing.Recipe(whole_documents=False)))
 
 
-def stepped_mixture(documents: DataFrame) -> mixing.Mixture:
+def stepped_mixture(documents: DataFrame, recipe: mixing.Recipe = mixing.Recipe()) -> mixing.Mixture:
     """The mixture in which the sources, in order, weigh 1, 2, 3, 1, 2, 3 and so on."""
     measured = mixing.measure(documents)
     weights = {source: place % 3 + 1 for place, source in enumerate(mixing.source_totals(measured))}
-    return mixing.plan_mixture(measured, weights)
+    return mixing.plan_mixture(measured, weights, recipe)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from epimart.llm import mixing
 from epimart.llm.mixing import Recipe
 from tests.comparing import rows_of
-from tests.llm.corpora import documents, with_odd_rows
+from tests.llm.corpora import documents, with_odd_rows, words
 
 WEIGHTS = {"big": 1, "small": 3, "middle": 2, None: 1, "silent": 2}
 RECIPE = Recipe(block_words=20, min_shards=7)
@@ -66,6 +66,25 @@ def test_the_mixed_documents_are_the_planned_copies_in_gapless_mixed_shards(corp
         assert {row.source for row in own} >= {"big", "middle", "small"}
 
 
+def test_a_source_whose_last_copy_may_end_early_meets_its_target_to_the_word(corpus):
+    mixture = mixing.plan_mixture(mixing.measure(corpus), WEIGHTS, RECIPE._replace(whole_documents=False))
+    planned, written, targets = Counter(), Counter(), {}
+    for row in mixing.taken_words(mixture).collect():
+        assert row.taken <= 3 * row.size
+        planned[row.source] += row.taken
+        targets[row.source] = row.target
+    for source, text in rows_of(mixing.mixed_documents(corpus, mixture), "source", "text"):
+        written[source] += len(words(text))
+    assert written == planned and dict(planned) == pytest.approx(targets, abs=0.5)
+    assert set(rows_of(mixture.drawn.where("taken < size").groupBy("source").count(), "count")) == {(1,)}
+
+
+def test_a_very_long_copy_that_ends_early_keeps_its_white_space(spark):
+    corpus = documents(spark, [(1, " ü\n\tb" * 200_000)])
+    mixture = mixing.plan_mixture(mixing.measure(corpus), {"web": 1}, Recipe(share=0.5, whole_documents=False))
+    assert rows_of(mixing.mixed_documents(corpus, mixture), "text") == [(" ü\n\tb" * 100_000,)]
+
+
 def test_the_seed_decides_and_the_order_of_the_rows_does_not(corpus, mixture):
     measured = mixing.measure(corpus.repartition(3))
     places = ("shard", "position", "key.doc_id", "epoch")
