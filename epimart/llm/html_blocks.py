@@ -9,6 +9,8 @@ from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
 
+Attributes = dict[str, str | None]
+
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody "
@@ -16,6 +18,12 @@ _BLOCK_TAGS = frozenset(
 )
 _UNSEEN_TAGS = frozenset("button iframe noscript object script select style svg template textarea title".split())
 
+# Inline elements that are skipped if they are hidden or hold an advert.
+_INLINE_WRAPPERS = frozenset("a ins span".split())
+
+# Unseen elements that end with the block around them if their own end tag is missing.
+_ENDED_WITH_BLOCK = _INLINE_WRAPPERS | {"button", "object", "select", "svg"}
+
 # For elements whose end tag may be left out, the start tags that end them.
 _ENDED_BY = {
     "p": _BLOCK_TAGS,
@@ -29,13 +37,14 @@ _ENDED_BY = {
 
 # What tags, and words in class, id and role attributes, hint at. The first hint that fits counts.
 FURNITURE, HEADER, CONTENT = "furniture", "header", "content"
+_ADVERTS = frozenset("ad adbox ads adsbygoogle adslot advert".split())
 _HINTS = {
-    FURNITURE: frozenset(
-        "ad ads advert advertisement alert aside banner breadcrumb breadcrumbs byline comment comments "
-        "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer form "
-        "gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-        "recommended related replies reply respond responses search share sharing side sidebar signup social "
-        "sponsor sponsored subscribe tags toolbar topbar widget".split()
+    FURNITURE: _ADVERTS.union(
+        "alert aside banner breadcrumb byline comment complementary consent contentinfo cookie copyright cta "
+        "dialog disclaimer discussion disqus feedback foot footer form gdpr login masthead menu modal nav navbar "
+        "navigation newsletter notice pager pagination paywall popup promo recommended related replies reply "
+        "respond responses search share sharing side sidebar signup social sponsor subscribe tags toolbar topbar "
+        "widget".split()
     ),
     HEADER: frozenset("head header".split()),
     CONTENT: frozenset("article content entry main post story".split()),
@@ -47,6 +56,18 @@ _SOME_PROSE = 100
 # Class names that describe a state or a topic, such as has-sidebar, instead of the element itself.
 _NOT_A_ROLE = re.compile(r"(?<![a-z])(?:has|is|no|with|without|tag|category)[-_]\S+|\w+-(?:open|closed)\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+# Cues that also count at the start of a longer word, as in commentlist.
+_STEM = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|menu|promo|sidebar|sponsor|widget|.*")
+
+# Headings of reader comments in English, French, German and Spanish.
+_COMMENTS_CAPTION = re.compile(
+    r"[\d\W]*(?:(?:reader\S* |user )?comments|1 comment|replies|leave a (?:comment|reply)"
+    r"|commentaires|kommentare|comentarios)[\d\W]*",
+    re.IGNORECASE,
+)
+_CAPTION_CHARS = 40
+
 _WHITE_SPACE = re.compile(r"[\t-\r][\t-\r ]*| [\t-\r ]+")
 _UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 
@@ -56,7 +77,7 @@ class Element:
     """A block-level element. `tags` and `hints` include those of its ancestors.
 
     The page's blocks from number `first` up to `end` lie inside it. `furniture` is the nearest
-    element with that hint, itself included.
+    element with that hint, itself included. `classes` is its own class attribute.
     """
 
     tag: str
@@ -66,6 +87,7 @@ class Element:
     hidden: bool
     first: int = 0
     end: int = sys.maxsize
+    classes: str | None = None
     furniture: "Element | None" = field(default=None, repr=False)
 
     def is_fenced_off_from(self, other: "Element") -> bool:
@@ -73,6 +95,11 @@ class Element:
         fence = self.furniture
         return fence is not None and not (fence.first <= other.first and other.end <= fence.end)
 
+    def is_twin_of(self, other: "Element") -> bool:
+        """Whether the two are siblings of one class, as the pieces of an interrupted article are."""
+        alike = (self.parent, self.tag, self.classes) == (other.parent, other.tag, other.classes)
+        return alike and bool(self.classes) and self is not other
+
     def place_of(self, number: int) -> str:
         """Where a block lies in relation to the element."""
         return "before" if number < self.first else "inside" if number < self.end else "after"
@@ -109,9 +136,9 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features that hold for each block."""
     if not blocks:
         return []
-    prose = Counter()
-    for block in blocks:
-        prose[block.container] += block.prose
+    prose, commented = Counter(), _under_comments_caption(blocks)
+    for block, is_comment in zip(blocks, commented):
+        prose[block.container] += 0 if is_comment else block.prose
     ((heaviest, most_prose),) = prose.most_common(1)
     titled = _titled_element(blocks)
     page_has_content = any(block.element.hints[-2:] == (CONTENT,) for block in blocks)
@@ -129,13 +156,54 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"titled={titled and titled.place_of(number)}",
         ]
         placed = [f"hints={hints}", f"hints={hints}&{page_has_content}", f"nearest={element.hints[-1:]}"]
-        if element.is_fenced_off_from(titled or heaviest):
-            local = [f"fenced&{name}" for name in local]
+        if commented[number]:
+            local = [f"commented&{name}" for name in ("bias", *local)]
+        elif element.is_fenced_off_from(titled or heaviest):
+            local = [f"fenced&{name}" for name in (f"by={element.furniture.tag}", *local)]
+        elif block.container.is_twin_of(titled or heaviest):
+            local = [f"twin&{name}" for name in local]
         crossed = [f"{hints}&{name}" for name in local]
         features.append(["bias", *placed, *local, *crossed, *(f"under={tag}" for tag in sorted(element.tags))])
     return features
 
 
+def _under_comments_caption(blocks: list[Block]) -> list[bool]:
+    """Whether each block lies between a heading such as "12 comments" and the end of the element around that."""
+    ends = (block.container.end if _is_comments_caption(block) else 0 for block in blocks)
+    return [number < end for number, end in enumerate(accumulate(ends, max))]
+
+
+def _is_comments_caption(block: Block) -> bool:
+    is_heading = block.element.tag in ("h2", "h3", "h4", "h5", "h6") and len(block.text) <= _CAPTION_CHARS
+    return is_heading and _COMMENTS_CAPTION.fullmatch(block.text) is not None
+
+
+def _cues(tag: str, attributes: Attributes) -> set[str]:
+    """The words that an element's tag and names consist of."""
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+    words = _NAME_WORD.findall(_NOT_A_ROLE.sub("", names))
+    return {*tag.split("-"), *(_STEM.match(word.lower())[0] for word in words)}
+
+
+def _hint(cues: set[str]) -> tuple[str, ...]:
+    return next(((name,) for name, known in _HINTS.items() if known & cues), ())
+
+
+def _is_block(tag: str) -> bool:
+    """Custom elements count if their name tells their part in the page, as site-footer does."""
+    return tag in _BLOCK_TAGS or "-" in tag and bool(_hint(_cues(tag, {})))
+
+
+def _is_hidden(attributes: Attributes) -> bool:
+    return "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+
+
+def _is_unseen(tag: str, attributes: Attributes) -> bool:
+    if tag in _INLINE_WRAPPERS and attributes.keys() - {"href"}:
+        return _is_hidden(attributes) or bool(_ADVERTS & _cues(tag, attributes))
+    return tag in _UNSEEN_TAGS
+
+
 def _titled_element(blocks: list[Block]) -> Element | None:
     """The smallest element with some prose around the page's title, the h1 that most prose follows."""
     running = [0, *accumulate(block.prose for block in blocks)]
@@ -143,7 +211,8 @@ def _titled_element(blocks: list[Block]) -> Element | None:
     def prose(first: int, end: int) -> float:
         return running[min(end, len(blocks))] - running[first]
 
-    titles = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
+    # An h1 in a header that belongs to no content is the name of the site.
+    titles = [at for at, (_, element, _) in enumerate(blocks) if element.tag == "h1" and element.hints != (HEADER,)]
     if not titles:
         return None
     title = max(titles, key=lambda number: prose(number + 1, number + 4))
@@ -160,6 +229,7 @@ class _BlockParser(HTMLParser):
         self._element = Element("body", None, frozenset(), (), False)
         self._open: Counter[str] = Counter()
         self._unseen: list[str] = []
+        self._open_unseen: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
 
@@ -170,28 +240,31 @@ class _BlockParser(HTMLParser):
         self._end_block()
         return self._blocks
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag in _UNSEEN_TAGS:
+    def handle_starttag(self, tag: str, pairs: list[tuple[str, str | None]]) -> None:
+        attributes = dict(pairs)
+        if self._unseen or _is_unseen(tag, attributes):
             self._unseen.append(tag)
-        elif self._unseen:
-            return
-        elif tag in _BLOCK_TAGS:
+            self._open_unseen[tag] += 1
+        elif _is_block(tag):
             self._end_block()
             while tag in _ENDED_BY.get(self._element.tag, ()):
                 self._leave()
-            self._enter(tag, dict(attributes))
+            self._enter(tag, attributes)
         elif tag == "a":
-            self._in_link = "href" in dict(attributes)
+            self._in_link = "href" in attributes
         elif tag in ("br", "hr"):
             self._pieces.append(" ")
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self._unseen:
-            while self._unseen.pop() != tag:
+        if self._unseen and self._open_unseen[tag]:
+            while self._leave_unseen() != tag:
                 pass
-        elif tag == "a":
+            return
+        while self._unseen and self._open[tag] and self._unseen[0] in _ENDED_WITH_BLOCK:
+            self._leave_unseen()
+        if tag == "a":
             self._in_link = False
-        elif tag in _BLOCK_TAGS and not self._unseen:
+        elif _is_block(tag) and not self._unseen:
             self._end_block()
             while self._open[tag] and self._leave() != tag:
                 pass
@@ -201,14 +274,11 @@ class _BlockParser(HTMLParser):
             self._pieces.append(data)
             self._linked += len(data.strip()) if self._in_link else 0
 
-    def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent = self._element
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        words = {tag, *map(str.lower, _NAME_WORD.findall(_NOT_A_ROLE.sub("", names)))}
-        hint = next(((name,) for name, cues in _HINTS.items() if cues & words), ())
+    def _enter(self, tag: str, attributes: Attributes) -> None:
+        parent, hint = self._element, _hint(_cues(tag, attributes))
         hints = parent.hints if hint == parent.hints[-1:] else (parent.hints + hint)[-3:]
-        hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-        self._element = Element(tag, parent, parent.tags | {tag}, hints, parent.hidden or hidden, len(self._blocks))
+        hidden, first = parent.hidden or _is_hidden(attributes), len(self._blocks)
+        self._element = Element(tag, parent, parent.tags | {tag}, hints, hidden, first, classes=attributes.get("class"))
         self._element.furniture = self._element if hint == (FURNITURE,) else parent.furniture
         self._open[tag] += 1
 
@@ -218,6 +288,10 @@ class _BlockParser(HTMLParser):
         left.end = len(self._blocks)
         return left.tag
 
+    def _leave_unseen(self) -> str:
+        self._open_unseen[self._unseen[-1]] -= 1
+        return self._unseen.pop()
+
     def _end_block(self) -> None:
         if text := _WHITE_SPACE.sub(" ", "".join(self._pieces)).strip(" "):
             self._blocks.append(Block(text, self._element, min(self._linked / len(text), 1)))

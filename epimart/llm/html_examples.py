@@ -52,13 +52,16 @@ class _Layout:
     def __init__(self, prose: Sequence[str], chance: random.Random):
         self._prose, self._chance = prose, chance
         self._style = chance.choice(("tags", "tags", "classes", "classes", "bare"))
+        self._box = chance.choices(("<div>", '<div class="box">'), (5, 1))[0]
         self._paragraphs: list[str] = []
 
     def page(self) -> LabelledPage:
-        article = self._some(0.97, self._article)
+        shapes = {self._article: 20, self._article_in_pieces: 3, self._stub: int(self._style != "bare")}
+        article = self._some(0.97, *self._chance.choices(list(shapes), list(shapes.values())))
         style, self._style = self._style, self._chance.choice((self._style, self._style, "bare"))
         before = self._some(0.6, self._notice, self._masthead, self._menu)
         after = self._some(0.4, self._comments, self._teasers, self._sidebar, self._notice)
+        after += self._some(0.1, self._announced_comments)
         columns, footer = (self._some(0.3, self._sidebar), article, after), self._some(0.8, self._footer)
         self._style = style
         frames = {
@@ -81,10 +84,22 @@ class _Layout:
         wrapper = self._chance.choices(("{}", "<div>{}</div>", "<section>{}</section>"), (10, 1, 1))[0]
         body = "".join((wrapper if tag == "h1" else "{}").format(kind()) for kind in (self._paragraph, *chosen))
         ending = "" if self._style == "bare" else self._some(0.2, self._menu, self._comments, self._footer)
+        ending += self._some(0.1, self._announced_comments)
         inside = title + self._chance.choice((body, f"<div>{body}</div>")) + ending
         unmarked = self._style == "classes" and self._chance.random() < 0.3
         return f"<div>{inside}</div>" if unmarked else self._part("article", "post", inside)
 
+    def _article_in_pieces(self) -> str:
+        pieces, opening = [], self._some(0.5, lambda: f"<h1>{self._main(10)}</h1>")
+        for _ in range(self._chance.randint(2, 4)):
+            paragraphs = "".join(self._paragraph() for _ in range(self._chance.randint(1, 3)))
+            pieces.append(f'<div class="piece">{opening}{paragraphs}</div>')
+            opening = ""
+        return self._some(0.5, lambda: f'<div class="ad">{self._other(15)}</div>').join(pieces)
+
+    def _stub(self) -> str:
+        return self._part("article", "post", f"<p>{self._main(5)}</p>")
+
     def _paragraph(self) -> str:
         tag = self._chance.choices(("p", "div", "pre"), (20, 2, 1))[0]
         first, space, rest = self._main().partition(" ")
@@ -106,8 +121,8 @@ class _Layout:
         return f"<table><tr><th>{self._main(3)}<td>{self._main(5)}<td>{self._main(5)}</table>"
 
     def _masthead(self) -> str:
-        tag = self._chance.choice(("h1", "p", "div"))
-        return self._part("header", "header", f"<{tag}>{self._other(5)}</{tag}>{self._some(0.5, self._menu)}")
+        tag = self._chance.choice(("h1", "p", "div", "b"))
+        return self._part("header", "header", f"<{tag}>{self._other(10)}</{tag}>{self._some(0.5, self._menu)}")
 
     def _menu(self) -> str:
         links = [f'<a href="/">{self._other(5)}</a>' for _ in range(self._chance.randint(2, 5))]
@@ -119,10 +134,13 @@ class _Layout:
         return self._part(self._chance.choice(("aside", "form")), "ad", self._chance.choice((text, f"<p>{text}")))
 
     def _sidebar(self) -> str:
-        return self._part("aside", "sidebar", self._caption() + self._menu() + self._notice())
+        inside = self._caption() + self._menu() + self._notice()
+        if self._style != "bare" and self._chance.random() < 0.5:
+            inside = "".join(f"<p>{self._other(200)}</p>" for _ in range(self._chance.randint(1, 5)))
+        return self._part("aside", "sidebar", inside)
 
     def _teasers(self) -> str:
-        teasers = (f'<h3><a href="/">{self._other(8)}</a></h3><p>{self._other(25)}</p>' for _ in range(2))
+        teasers = (f'<h3><a href="/">{self._other(8)}</a></h3><p>{self._other(60)}</p>' for _ in range(2))
         return self._part("div", "related", "".join(self._part("article", "post", each) for each in teasers))
 
     def _comments(self) -> str:
@@ -132,6 +150,12 @@ class _Layout:
         )
         return self._part("div", "comments", self._caption() + "".join(comments))
 
+    def _announced_comments(self) -> str:
+        """Comments that only their heading gives away."""
+        level, wrapper = self._chance.randint(2, 4), self._chance.choice(("{}", "<div>{}</div>"))
+        comments = [wrapper.format(self._comment_text()) for _ in range(self._chance.randint(2, 4))]
+        return f"<div><h{level}>{len(comments)} comments</h{level}>{''.join(comments)}</div>"
+
     def _caption(self) -> str:
         level = self._chance.randint(2, 4)
         return f"<h{level}>{self._other(3)}</h{level}>"
@@ -146,7 +170,7 @@ class _Layout:
     def _part(self, tag: str, name: str, inside: str) -> str:
         if self._style == "tags" and tag != "div":
             return f"<{tag}>{inside}</{tag}>"
-        return f"<div>{inside}</div>" if self._style == "bare" else f'<div class="{name}">{inside}</div>'
+        return f"{self._box}{inside}</div>" if self._style == "bare" else f'<div class="{name}">{inside}</div>'
 
     def _some(self, odds: float, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self._chance.random() < odds)

@@ -31,6 +31,11 @@ LAYOUTS = [
     f"<main><article>{BODY}</article><section><h2>Replies</h2><div><p>{OTHER}</p></div></section></main>",
     f'<article>{BODY}</article><div><article><h3><a href="/next">Next</a></h3><p>{OTHER}</p></article></div>',
     f"<form><div>{LINKS}</div><div>{BODY}</div><div>&copy; Someone</div></form>",
+    f"<article>{BODY}<section><h2>Comments (2)</h2><div><p>{OTHER}</div><div><p>{OTHER}</div></section></article>",
+    f'<div id="content"><div>{BODY}</div><ol class="commentlist"><li><p>{OTHER}</ol></div>',
+    f'<article>{BODY}<ins class="adsbygoogle">{OTHER}</ins><div class="advertising">{OTHER}</div></article>',
+    f'<div class="a"><h1>{TITLE}</h1><p>{FIRST}</div><div class="ad">{OTHER}</div><div class="a"><p>{SECOND}</div>',
+    f"<nav><button>Open{LINKS}</nav><div>{BODY}</div><app-comments><p>{OTHER}</app-comments>",
     BODY,
 ]
 
@@ -54,8 +59,11 @@ def model(spark, data_root):
         ("<![odd]><p>1 < 2 R&D", ["1 < 2 R&D"]),
         ("<p>a<script>never closed", ["a"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        ("<p>a <span hidden>b <span>c</span> d</span> e<img hidden> f", ["a e f"]),
+        ("<div><button><div>a</div>b</div>c<div><template></div>d</template>e", ["c", "e"]),
+        ("a<my-word>b</my-word><site-footer>c</site-footer>d", ["ab", "c", "d"]),
     ],
-    ids=range(7),
+    ids=range(10),
 )
 def test_blocks_hold_what_a_reader_sees(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
