@@ -134,13 +134,14 @@ def assess_quality(
         "word_chars": _word_chars(words),
         "n_symbols": _count_of(_SYMBOLS, F.col("unusual")),
         "n_dup_lines": _repeated_lines(text),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(words, F.col("runs")),
     }
     measured = F.struct(*(value.cast("bigint").alias(name) for name, value in measures.items()))
     failed = (count < max(rules.min_words, 1)) | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * count)
     nearest = F.when(~F.col("base_failed"), _nearest_reference(F.col("own"), F.col("largest"), rules))
     judged = (
         rows.select("*", largest.alias("largest"), _parsed(text))
+        .withColumn("runs", _sorted_runs(words))
         .select("*", F.inline(F.array(measured)))
         .withColumn("base_failed", failed)
         .select("*", F.inline(F.array(nearest)))
@@ -235,40 +236,37 @@ def _repeated_lines(text: Column) -> Column:
     return let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting puts equal three-word runs side by side, so a long text costs n log n.
+def _sorted_runs(words: Column) -> Column:
+    """Every three-word run as an integer, a hash above a position, in order. A long text costs n log n."""
 
-    The runs are first sorted as integers, a hash above a position. Only the few that share a hash
-    are then sorted by their words.
-    """
+    def key(last: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], last), 32) + at
+
+    return F.sort_array(F.transform(F.slice(words, 3, F.size(words)), key))
 
-    def run(at: Column) -> list[Column]:
-        return [words[at], words[at + 1], words[at + 2]]
 
-    def hashed(at: Column) -> Column:
-        return F.shiftleft(F.hash(*run(at)).cast("bigint"), 32) + at
+def _repeated_words(words: Column, runs: Column) -> Column:
+    """Only the few of the `_sorted_runs` that share a hash are sorted again, by their words."""
 
     def spelled(key: Column) -> Column:
         at = key.bitwiseAND(0x7FFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *run(at)).alias("words"), at.alias("at"))
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
-    keys = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
-    suspects = _recurring(keys, lambda key: F.shiftright(key, 32))
-    repeated = _recurring(F.transform(suspects, spelled), lambda each: each.words)
+    suspects = F.sort_array(F.transform(_recurring(runs, lambda key: F.shiftright(key, 32)), spelled))
+    repeated = let(suspects, lambda ordered: _recurring(ordered, lambda each: each.words))
     covered = F.flatten(F.transform(repeated, lambda each: F.array(each.at, each.at + 1, each.at + 2)))
-    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
-
+    return F.size(F.array_distinct(covered))
 
-def _recurring(values: Column, leading: Callable[[Column], Column]) -> Column:
-    """The values that share with another the `leading` part by which they sort."""
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        def equals(value: Column, place: Column) -> Column:
-            return leading(value) == leading(F.get(ordered, place))
+def _recurring(ordered: Column, leading: Callable[[Column], Column]) -> Column:
+    """The values that share with a neighbour the `leading` part by which they are sorted."""
 
-        return F.filter(ordered, lambda value, place: equals(value, place - 1) | equals(value, place + 1))
+    def equal(place: Column, before: Column) -> Column:
+        return leading(F.get(ordered, place)) == leading(F.get(ordered, before))
 
-    return let(F.sort_array(values), with_equal_neighbour)
+    later = F.filter(F.sequence(F.lit(1), F.size(ordered)), equal)
+    places = F.array_distinct(F.flatten(F.transform(later, lambda place: F.array(place - 1, place))))
+    return F.transform(places, lambda place: ordered[place])
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
