@@ -5,6 +5,7 @@ are known by their titles and headers. The GNU headers differ only in name and v
 notices are built from a rule: who is licensed, a verb, and one of the licence's usual names.
 """
 
+import re
 from itertools import product
 from pathlib import Path
 from typing import NamedTuple
@@ -76,10 +77,16 @@ _NAMES = {
 
 
 class Template(NamedTuple):
-    """One wording of a licence."""
+    """One wording of a licence.
+
+    Attributes:
+        keyword: if given, a match has to share a bigram with this word in it. The words "This work is
+            licensed under the" are most of many a notice, but name no licence.
+    """
 
     licence: str
     text: str
+    keyword: str = ""
 
 
 def read_templates(folder: str | Path) -> list[Template]:
@@ -98,10 +105,14 @@ def standard_templates() -> list[Template]:
     for licence, names in _NAMES.items():
         templates.append(Template(licence, f"SPDX-License-Identifier: {licence}"))
         for subject, verb, name in product(_SUBJECTS, _VERBS, names):
-            templates.append(Template(licence, f"{subject} {verb} under {name}"))
+            templates.append(Template(licence, f"{subject} {verb} under {name}", _keyword(name)))
     return [*templates, Template(ALL_RIGHTS_RESERVED, "All rights reserved")]
 
 
+def _keyword(name: str) -> str:
+    return next(word for word in re.findall(r"\w+", name) if word not in ("a", "the"))
+
+
 def _gnu_wordings(licence: str) -> list[str]:
     name, version, date = _GNU_LICENCES[licence]
     header = _GNU_MANUAL_HEADER if licence.startswith("GFDL") else _GNU_CODE_HEADER

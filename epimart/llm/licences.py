@@ -1,13 +1,14 @@
 """Scanning documents for licences by the Dice coefficient over word bigrams.
 
-Text is normalised to lower-case ASCII letters and digits in American spelling. Every run of whole
-sentences or lines is a candidate, so a one-line notice and a full licence are both found anywhere
+Text is normalised to lower-case ASCII letters and digits in American spelling. Every run of words
+is a candidate, so a notice inside a sentence and a full licence are both found anywhere
 in a long document. With bags of bigrams A and B, Dice is 2|A & B| / (|A| + |B|). It can reach t only
 if t / (2 - t) <= |A| / |B| <= (2 - t) / t, and the shared part obeys the same lower bound. These
 size bounds rule out nearly all templates for a document, and nearly all runs for a template,
 without losing a match. Nothing is shuffled.
 """
 
+import heapq
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -32,6 +33,7 @@ _ASCII_WORDS = LOWER_CASE_UNPUNCTUATED[:128] + b" " * 128
 _SPELLINGS = {b"licence": b"license", b"authorise": b"authorize", b"organisation": b"organization"}
 
 _SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s)|$)", re.MULTILINE)
+_WORD = re.compile(r"[A-Za-z0-9]+")
 
 _ROUNDING = 1e-9
 _ARROW_MATCHES = pa.list_(
@@ -55,7 +57,8 @@ def scan_licences(
 
     Of overlapping matches the most similar one stands, then the longest, then the first licence by
     name. Every input row gives one row, repeats and null ids included, and other columns are
-    ignored. A null or empty text has no matches, and a template needs two words to match.
+    ignored. A null or empty text has no matches, and a template needs two words to match. A match
+    that opens or closes a sentence includes the punctuation there.
 
     Returns:
         doc_id; `licences`, the sorted identifiers found; the best `similarity`, or null; and the
@@ -78,8 +81,8 @@ class _Scanner:
     """The templates as bags of bigrams, and for each bigram a list of the templates that have it, and how often."""
 
     def __init__(self, templates: Sequence[Template], threshold: float):
-        bags = ((each.licence, Counter(pairwise(_normalised(each.text.encode()).split()))) for each in templates)
-        self.bags = [(licence, bag) for licence, bag in bags if bag]
+        bags = ((each, Counter(pairwise(_normalised(each.text.encode()).split()))) for each in templates)
+        self.bags = [(template, bag) for template, bag in bags if bag]
         self.threshold = threshold
         self.needed = np.array([bag.total() for _, bag in self.bags]) * threshold / (2 - threshold) - _ROUNDING
         words = sorted({word for _, bag in self.bags for bigram in bag for word in bigram})
@@ -117,51 +120,74 @@ class _Scanner:
     def _matches(self, text: bytes, candidates: np.ndarray) -> list[Match]:
         if not len(candidates):
             return []
-        sentences = _Sentences(text.decode(errors="replace"))
-        found = (
-            Match(licence, *run)
-            for licence, bag in (self.bags[each] for each in candidates)
-            for run in sentences.similar_runs(bag, self.threshold)
-        )
-        taken, matches = np.zeros(len(text), bool), []
-        for match in sorted(found, key=lambda each: (-each.similarity, each.start - each.end, each)):
-            if not taken[match.start : match.end].any():
-                taken[match.start : match.end] = True
+        parsed = _Text(text.decode(errors="replace"))
+        searches = [_Search(parsed, *self.bags[each], self.threshold) for each in candidates]
+        taken, queue, matches = bytearray(len(parsed.starts)), [], []
+
+        def offer(search: int, first: int, limit: int) -> None:
+            if run := searches[search].best_run(first, limit):
+                match, end = run
+                heapq.heappush(queue, (-match.similarity, match.start - match.end, match, search, first, end))
+
+        for search, each in enumerate(searches):
+            for first in each.firsts:
+                offer(search, first, len(taken))
+        # Only the best run from each word waits. If a better match cuts into it, the best shorter one takes its place.
+        while queue:
+            *_, match, search, first, end = heapq.heappop(queue)
+            obstacle = taken.find(1, first, end)
+            if obstacle < 0:
+                taken[first:end] = b"\1" * (end - first)
                 matches.append(match)
+            elif obstacle > first + 1:
+                offer(search, first, obstacle)
         return sorted(matches, key=lambda each: each.start)
 
 
-class _Sentences:
-    """One text's bigrams, and the characters at which its sentences start and end, by word number."""
+class _Text:
+    """The word numbers at which a text has each bigram, and the characters at which its words start and end."""
 
     def __init__(self, text: str):
-        words, self.starts, self.ends = [], {}, {}
+        self.starts, self.ends = [], []
         for sentence in _SENTENCE.finditer(text):
-            if own := _normalised(sentence[0].encode()).split():
-                self.starts[len(words)] = sentence.start()
-                words += own
-                self.ends[len(words)] = sentence.end()
-        self.bigrams = list(pairwise(words))
-        self.numbers: dict[Bigram, int] = {}
-        self.numbered = np.array([self.numbers.setdefault(each, len(self.numbers)) for each in self.bigrams], int)
-
-    def similar_runs(self, bag: Counter[Bigram], threshold: float) -> Iterator[tuple[float, int, int]]:
-        """The similarity, start and end of every run of sentences that reaches the threshold."""
-        size = bag.total()
-        longest = int(size * (2 - threshold) / threshold + _ROUNDING)
-        in_bag = np.zeros(len(self.numbers), bool)
-        in_bag[[self.numbers[bigram] for bigram in bag if bigram in self.numbers]] = True
-        hits, firsts = np.flatnonzero(in_bag[self.numbered]), np.fromiter(self.starts, int)
-        within_reach = np.searchsorted(hits, firsts + longest) - np.searchsorted(hits, firsts)
-        for first in firsts[within_reach >= size * threshold / (2 - threshold) - _ROUNDING].tolist():
-            unmatched, shared = dict(bag), 0
-            for length, bigram in enumerate(self.bigrams[first : first + longest], 1):
-                if unmatched.get(bigram):
-                    unmatched[bigram] -= 1
-                    shared += 1
-                end, similarity = self.ends.get(first + length + 1), 2 * shared / (length + size)
-                if end and similarity >= threshold:
-                    yield similarity, self.starts[first], end
+            if spans := [word.span() for word in _WORD.finditer(text, *sentence.span())]:
+                starts, ends = zip(*spans)
+                self.starts += sentence.start(), *starts[1:]
+                self.ends += *ends[:-1], sentence.end()
+        self.places: dict[Bigram, list[int]] = {}
+        for place, bigram in enumerate(pairwise(_normalised(text.encode()).split())):
+            self.places.setdefault(bigram, []).append(place)
+
+
+class _Search:
+    """The runs of a text's words that resemble one template.
+
+    Hits are the places of the template's bigrams in the text. Any other bigram at the edge of a run
+    only lowers its similarity, so runs go from one hit to another.
+    """
+
+    def __init__(self, text: _Text, template: Template, bag: Counter[Bigram], threshold: float):
+        self.text, self.licence, self.size, self.threshold = text, template.licence, bag.total(), threshold
+        self.longest = int(self.size * (2 - threshold) / threshold + _ROUNDING)
+        keyword, hits = _normalised(template.keyword.encode()).strip(), []
+        for bigram, count in bag.items():
+            places, names = text.places.get(bigram, ()), not keyword or keyword in bigram
+            # A run that reaches back `count` occurrences has used up the template's share of this bigram.
+            hits += ((place, places[at - count] if at >= count else -1, names) for at, place in enumerate(places))
+        self.hits, self.used_up_from, self.names = np.array(sorted(hits), np.int64).reshape(-1, 3).T.copy()
+        within_reach = self.hits.searchsorted(self.hits + self.longest) - np.arange(len(hits))
+        self.firsts = self.hits[within_reach >= self.size * threshold / (2 - threshold) - _ROUNDING].tolist()
+
+    def best_run(self, first: int, limit: int) -> tuple[Match, int] | None:
+        """The most similar, then longest match from word `first` that ends before word `limit`, and its next word."""
+        near = slice(*self.hits.searchsorted((first, min(first + self.longest, limit - 1))))
+        hits, shared = self.hits[near], (self.used_up_from[near] < first).cumsum()
+        similarity = 2 * shared / (hits - first + 1 + self.size) * np.maximum.accumulate(self.names[near])
+        best = len(hits) - 1 - similarity[::-1].argmax()
+        if similarity[best] < self.threshold:
+            return None
+        last = int(hits[best]) + 1
+        return Match(self.licence, float(similarity[best]), self.text.starts[first], self.text.ends[last]), last + 1
 
 
 def _normalised(text: bytes) -> bytes:

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from epimart.llm.licence_templates import ALL_RIGHTS_RESERVED, Template, read_templates, standard_templates
-from epimart.llm.licences import scan_licences
+from epimart.llm.licences import Match, scan_licences
 from tests.comparing import rows_of
 from tests.llm.corpora import babble, documents, prose, with_odd_rows
 
@@ -31,6 +31,27 @@ def test_case_comment_marks_spelling_and_small_edits_do_not_hide_a_licence(spark
     ]
 
 
+def test_a_notice_is_found_inside_a_longer_sentence(spark):
+    # The notices are made up for the test.
+    notices = {
+        "This code is licensed under the MIT License.": ("MIT", "licensed under the MIT License."),
+        "Licensed under the MIT License (see LICENSE).": ("MIT", "Licensed under the MIT License"),
+        "This article is licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", "licensed under CC BY-NC 4.0."),
+        "Copyright 2024 Acme, all rights reserved.": (ALL_RIGHTS_RESERVED, "all rights reserved."),
+        "Ünï—released under the ISC licence—is small": ("ISC", "released under the ISC licence"),
+    }
+    found = scan_licences(documents(spark, enumerate(notices))).orderBy("doc_id").collect()
+    for row, (text, expected) in zip(found, notices.items(), strict=True):
+        assert [(each.licence, text[each.start : each.end]) for each in row.matches] == [expected]
+        assert row.similarity == 1
+
+
+def test_the_opening_of_a_notice_names_no_licence(spark):
+    # The notices are made up for the test.
+    texts = ["This software is distributed under the terms of your contract.", "This work is released under the radar"]
+    assert rows_of(scan_licences(documents(spark, enumerate(texts))), "licences") == [([],)] * 2
+
+
 def test_the_lesser_and_affero_licences_are_not_taken_for_the_general_one(spark):
     header = """
      * This library is free software; you can redistribute it and/or
@@ -72,7 +93,8 @@ def test_size_bounds_lose_no_match(spark, threshold):
         return 2 * (one & other).total() / (one.total() + other.total())
 
     def best(lines):
-        runs = (" ".join(lines[start:end]) for start, end in combinations(range(len(lines) + 1), 2))
+        words = " ".join(lines).split()
+        runs = (" ".join(words[start:end]) for start, end in combinations(range(len(words) + 1), 2))
         score = max(dice(run, each.text) for run in runs for each in templates)
         return score if score >= threshold else None
 
@@ -80,6 +102,31 @@ def test_size_bounds_lose_no_match(spark, threshold):
     assert rows_of(found, "doc_id", "similarity") == list(enumerate(map(best, texts)))
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.85])
+def test_matches_inside_a_sentence_are_the_best_of_all_word_spans(spark, threshold):
+    templates = [Template(f"T{seed}", babble(seed, 2 + 2 * seed, "a b c"), "a" * (seed % 2)) for seed in range(1, 6)]
+    texts = [babble(seed, 30, "a b c a b c d") for seed in range(100, 160)]
+
+    def similar_spans(words):
+        for first, last in combinations(range(len(words)), 2):
+            run = Counter(pairwise(words[first : last + 1]))
+            for each in templates:
+                bag = Counter(pairwise(each.text.split()))
+                score = 2 * (run & bag).total() / (run.total() + bag.total())
+                if score >= threshold and any(each.keyword in ("", *bigram) for bigram in run & bag):
+                    yield Match(each.licence, score, 2 * first, 2 * last + 1)
+
+    def standing(text):
+        chosen = []
+        for span in sorted(similar_spans(text.split()), key=lambda one: (-one.similarity, one.start - one.end, one)):
+            if all(span.end <= other.start or other.end <= span.start for other in chosen):
+                chosen.append(span)
+        return sorted(chosen, key=lambda one: one.start)
+
+    found = scan_licences(documents(spark, enumerate(texts)), templates, threshold).orderBy("doc_id").collect()
+    assert [[Match(*each) for each in row.matches] for row in found] == list(map(standing, texts))
+
+
 def test_plain_and_odd_texts_have_no_licence(spark):
     rows = with_odd_rows([prose(0, 500), "Not all rights of way are reserved.", "Licensed under"])
     for templates in (None, [], [Template("short", "one")]):
