@@ -121,8 +121,10 @@ def assess_quality(
     no distances. Any other text is `kept` if its distances are within the rules.
 
     Language labels can be wrong, so a text that is far from its own language may instead be near
-    one of the `main_languages` largest. If its language is null or has no reference, only its
-    characters are judged, and with no references at all nothing is. Repeated rows are judged alike.
+    one of the `main_languages` largest.
+    A text whose language is null is judged like a mislabelled one. If it names a language that has no
+    reference, only its characters are judged, since clean text need not have another language's words.
+    With no references at all nothing is. Repeated rows are judged alike.
     """
     described = references.select("lang", F.struct("words", *references.drop("words").columns).alias("own"))
     largest = described.orderBy(F.desc("own")).limit(main_languages).agg(F.collect_list("own")).scalar()
@@ -169,13 +171,14 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
 def _nearest_reference(own: Column, largest: Column, rules: QualityRules) -> Column:
     """Both distances to the best reference, and their `strain`, which is 1 at the limit of what is allowed."""
     words, count = F.col("words"), F.col("n_words")
+    words_unknown = F.col("lang").isNotNull() & own.isNull()
 
     def strain(distance: Column, limit: float, noise: float) -> Column:
         return distance * distance / (limit * limit + noise / count)
 
     def with_strain(apart: Column) -> Column:
         of_characters = strain(apart[0], rules.character_distance, rules.character_noise)
-        of_words = F.when(own.isNull(), 0.0).otherwise(strain(apart[1], rules.word_distance, rules.word_noise))
+        of_words = F.when(words_unknown, 0.0).otherwise(strain(apart[1], rules.word_distance, rules.word_noise))
         both = (of_characters + of_words).alias("strain")
         return F.struct(both, apart[0].alias("character_distance"), apart[1].alias("word_distance"))
 

@@ -82,6 +82,18 @@ def test_clean_texts_stay_whatever_their_length_or_label_and_junk_goes(spark, re
     assert "Python" not in plan_of(kept) and "Arrow" not in plan_of(kept)
 
 
+def test_texts_without_a_language_are_judged_by_their_words_too(spark, references):
+    rows = [(1, JUNK[2], None), (2, prose(7, 300), None), (3, prose(7, 300, "xx"), None)]
+    assessed = quality.assess_quality(documents(spark, rows), references)
+    assert rows_of(assessed, "doc_id", "kept") == [(1, False), (2, True), (3, True)]
+
+
+def test_a_language_without_a_reference_needs_its_label_to_be_spared_the_word_check(spark, references):
+    foreign = " ".join(word + "q" for word in words(prose(7, 300, "xx")))
+    assessed = quality.assess_quality(documents(spark, [(1, foreign, "rare"), (2, foreign, None)]), references)
+    assert rows_of(assessed, "doc_id", "kept") == [(1, True), (2, False)]
+
+
 def test_without_references_only_the_base_rules_apply(spark):
     none = quality.language_references(documents(spark, []))
     assessed = quality.assess_quality(documents(spark, [(1, JUNK[0]), (2, "short")]), none)
