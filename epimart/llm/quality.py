@@ -26,7 +26,7 @@ _MIN_VARIETY = 4
 _MAX_UNUSUAL_SHARE = 0.2
 _MAX_SYMBOL_SHARE = 0.03
 
-# A text with this many copies is a flood. Left in, floods would pass for their language.
+# A text with this many copies is a flood and counts once. Counted in full, floods would pass for their language.
 _FLOOD_COPIES = 10
 
 # Common words are meant to be function words, so they have letters only, and at most this many.
@@ -59,14 +59,20 @@ class QualityRules(NamedTuple):
 def language_references(documents: DataFrame, common_words: int = 16, min_words: int = 2000) -> DataFrame:
     """A stored table with the histograms of each `lang`, pooled over all its documents in one pass.
 
-    Only texts that look like prose count, and no flood of copies does, so the documents need not be clean.
+    Only texts that look like prose count, and a flood of copies counts once, so the documents need not be clean.
     Where the floods are too many to broadcast, the texts' counts and short words are shuffled to meet them.
     A language that is null, or has fewer than `min_words` words, gets no reference.
     """
     words, lang = F.col("words"), F.col("lang").cast("string")
     text, unusual = text_or_empty(), F.col("unusual")
     content = F.xxhash64(text).alias("content")
-    floods = settle(documents.groupBy(content).count().where(F.col("count") >= _FLOOD_COPIES).select("content"))
+    floods = settle(
+        documents.groupBy(content, lang.alias("lang"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("all_copies", F.sum("copies").over(Window.partitionBy("content")))
+        .where(F.col("all_copies") >= _FLOOD_COPIES)
+        .drop("all_copies")
+    )
     needed_length = F.greatest(F.length(unusual) / _MAX_UNUSUAL_SHARE, _count_of(_SYMBOLS, unusual) / _MAX_SYMBOL_SHARE)
     is_varied = F.size(F.array_distinct(words)) >= _MIN_VARIETY * F.sqrt(F.size(words))
     classes = _character_counts(F.col("unusual"), _word_chars(words), F.size(words))
@@ -74,18 +80,22 @@ def language_references(documents: DataFrame, common_words: int = 16, min_words:
     summary = F.inline(F.array(F.struct("content", classes.alias("classes"))))
     first_word = F.coalesce("place", F.lit(0)) == 0
     bins = [f"class_{number}" for number in range(len(_CHARACTER_CLASSES) + 3)]
+    # Copies add equal amounts, so a sum over floods of one size divides by that size without remainder.
+    counted_once = (F.sum(F.col(name) / F.coalesce("copies", F.lit(1))).alias(name) for name in ("count", *bins))
     tallies = settle(
         documents.where(lang.isNotNull())
         .select(lang, content, F.length(text).alias("length"), _parsed(text))
         .where((F.col("length") >= needed_length) & is_varied)
         .select("lang", F.filter(words, _is_short).alias("short"), summary)
-        .join(floods, "content", "left_anti")
-        .select("lang", "classes", F.posexplode_outer("short").alias("place", "word"))
-        .groupBy("lang", "word")
+        .join(floods, ["content", "lang"], "left")
+        .select("lang", "copies", "classes", F.posexplode_outer("short").alias("place", "word"))
+        .groupBy("lang", "word", "copies")
         .agg(
             F.count("*").alias("count"),
             *(F.sum(F.when(first_word, F.col("classes")[at])).alias(name) for at, name in enumerate(bins)),
         )
+        .groupBy("lang", "word")
+        .agg(*counted_once)
     )
     characters = tallies.groupBy("lang").agg(F.array(*map(F.sum, bins)).alias("character_counts"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))

@@ -53,15 +53,16 @@ def test_references_are_not_led_astray_by_spam(references):
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
-def test_floods_of_copies_and_of_keyword_lists_leave_the_references_alone(spark, configure, broadcast_bytes):
+def test_floods_of_copies_count_once_and_keyword_lists_not_at_all(spark, configure, broadcast_bytes):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     rows = [(seed, prose(seed, 300)) for seed in range(30)]
     floods = [(at, text) for at in range(100) for text in (prose(0, 300, "xx"), prose(at, 300).replace(" ", " | "))]
-    plain, flooded = (quality.language_references(documents(spark, each)) for each in (rows, rows + floods))
+    once = [*rows, floods[0]]
+    plain, flooded = (quality.language_references(documents(spark, each)) for each in (once, rows + floods))
     assert flooded.collect() == plain.collect() != []
 
 
-def test_every_flood_is_left_out_however_many_there_are(spark):
+def test_every_flood_counts_once_however_many_there_are(spark):
     varied = " ".join(list(dict.fromkeys(words(prose(0, 100))))[:30])
 
     def references_with(copies):
@@ -70,7 +71,16 @@ def test_every_flood_is_left_out_however_many_there_are(spark):
         return rows_of(quality.language_references(rows, min_words=1), "lang", "words")
 
     assert references_with(copies=1) == [("en", 10_100 * 31)]
-    assert references_with(copies=10) == []
+    assert references_with(copies=10) == [("en", 10_100 * 31)]
+
+
+def test_a_corpus_of_nothing_but_floods_has_the_references_of_its_distinct_texts(spark):
+    rows = [(seed, prose(seed, 300, lang), lang) for seed in range(8) for lang in ("en", "xx")]
+    mislabelled = (9, prose(0, 300), "xx")
+    repeated = [row for row in rows for _ in range(10 + row[0] % 3)] + [mislabelled] * 3
+    plain, flooded = (quality.language_references(documents(spark, each)) for each in ([*rows, mislabelled], repeated))
+    assert rows_of(flooded) == rows_of(plain) != []
+    assert quality.drop_low_quality(documents(spark, enumerate(JUNK)), flooded).isEmpty()
 
 
 def test_clean_texts_stay_whatever_their_length_or_label_and_junk_goes(spark, references):
