@@ -1,8 +1,9 @@
 """The wordings that a licence scan looks for, by SPDX identifier.
 
 Short licences and standard file headers are in `licence_texts`, as `<identifier>.txt`. Long licences
-are known by their titles and headers. The GNU headers differ only in name and version, and one-line
-notices are built from a rule: who is licensed, a verb, and one of the licence's usual names.
+are in `licence_texts/whole`, and are also known by their titles and headers alone. The GNU headers
+differ only in name and version, and one-line notices are built from a rule: who is licensed, a verb,
+and one of the licence's usual names.
 """
 
 import re
@@ -40,6 +41,21 @@ Permission is granted to copy, distribute and/or modify this document under the
 Version {version} or any later version published by the Free Software Foundation;
 with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts."""
 
+# The one section in which the numbered terms of AGPL-3.0 differ from those of GPL-3.0, apart from the name.
+_AFFERO_SECTION = """\
+13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must
+prominently offer all users interacting with it remotely through a computer network (if your version supports
+such interaction) an opportunity to receive the Corresponding Source of your version by providing access to the
+Corresponding Source from a network server at no charge, through some standard or customary means of facilitating
+copying of software. This Corresponding Source shall include the Corresponding Source for any work covered by
+version 3 of the GNU General Public License that is incorporated pursuant to the following paragraph.
+Notwithstanding any other provision of this License, you have permission to link or combine any covered work with
+a work licensed under version 3 of the GNU General Public License into a single combined work, and to convey the
+resulting work. The terms of this License will continue to apply to the part which is the covered work, but the
+work with which it is combined will remain governed by version 3 of the GNU General Public License.
+"""
+
 # The lines with which other long licences open.
 _TITLES = {
     "Apache-2.0": "Apache License Version 2.0, January 2004",
@@ -49,6 +65,9 @@ _TITLES = {
     "MPL-2.0": "Mozilla Public License Version 2.0",
 }
 
+# Where the advice on applying a licence begins. Copies often leave it out, so the terms alone are a wording too.
+_APPENDIX = re.compile(r"END OF TERMS AND CONDITIONS|ADDENDUM: How to use")
+
 _CREATIVE_COMMONS_TERMS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -99,7 +118,11 @@ def read_templates(folder: str | Path) -> list[Template]:
 
 def standard_templates() -> list[Template]:
     """Common open licences, and the reservation of all rights."""
-    templates = read_templates(Path(__file__).parent / "licence_texts")
+    folder = Path(__file__).parent / "licence_texts"
+    whole = read_templates(folder / "whole")
+    templates = read_templates(folder) + whole
+    templates += [Template(one.licence, one.text[: at.start()]) for one in whole if (at := _APPENDIX.search(one.text))]
+    templates += _numbered_terms(next(one.text for one in whole if one.licence == "GPL-3.0"))
     templates += [Template(licence, title) for licence, title in _TITLES.items()]
     templates += [Template(licence, text) for licence in _GNU_LICENCES for text in _gnu_wordings(licence)]
     for licence, names in _NAMES.items():
@@ -109,6 +132,14 @@ def standard_templates() -> list[Template]:
     return [*templates, Template(ALL_RIGHTS_RESERVED, "All rights reserved")]
 
 
+def _numbered_terms(gpl: str) -> list[Template]:
+    """Sections 0 to 17 of GPL-3.0 and of AGPL-3.0. With only one of them, the other would be taken for it."""
+    general = gpl[gpl.index("0. Definitions.") : gpl.index("END OF TERMS")]
+    renamed = re.sub(r"GNU\s+General", "GNU Affero General", general)
+    affero = renamed[: renamed.index("13. Use with")] + _AFFERO_SECTION + renamed[renamed.index("14. Revised") :]
+    return [Template("GPL-3.0", general), Template("AGPL-3.0", affero)]
+
+
 def _keyword(name: str) -> str:
     return next(word for word in re.findall(r"\w+", name) if word not in ("a", "the"))
 

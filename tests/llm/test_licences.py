@@ -2,9 +2,11 @@
 
 from collections import Counter
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 
+from epimart.llm import licence_templates
 from epimart.llm.licence_templates import ALL_RIGHTS_RESERVED, Template, read_templates, standard_templates
 from epimart.llm.licences import Match, scan_licences
 from tests.comparing import rows_of
@@ -71,6 +73,16 @@ def test_the_lesser_and_affero_licences_are_not_taken_for_the_general_one(spark)
     assert rows_of(found, "doc_id", "licences") == [(0, ["LGPL-2.1"]), (1, ["AGPL-3.0"]), (2, ["LGPL-3.0"])]
 
 
+def test_long_licences_are_known_with_and_without_title_and_appendix(spark):
+    whole = read_templates(Path(licence_templates.__file__).parent / "licence_texts" / "whole")
+    # Shortened on purpose for the test.
+    bodies = [each.text[300:].split("END OF TERMS")[0].split("ADDENDUM: How")[0] for each in whole]
+    found = scan_licences(documents(spark, enumerate([*(each.text for each in whole), *bodies])))
+    # The exhibit of MPL-1.1 reserves all rights.
+    named = [set(licences) - {ALL_RIGHTS_RESERVED} for _, licences in rows_of(found, "doc_id", "licences")]
+    assert len(whole) == 13 and named == [{each.licence} for each in whole] * 2
+
+
 def test_whole_licences_can_be_read_from_a_folder(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_templates(tmp_path)
