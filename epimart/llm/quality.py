@@ -131,13 +131,13 @@ def assess_quality(
     no distances. Any other text is `kept` if its distances are within the rules.
 
     Language labels can be wrong, so a text that is far from its own language may instead be near
-    one of the `main_languages` largest.
+    any other. The `main_languages` largest are tried first, and the rest only if none of them fits.
     A text whose language is null is judged like a mislabelled one. If it names a language that has no
     reference, only its characters are judged, since clean text need not have another language's words.
     With no references at all nothing is. Repeated rows are judged alike.
     """
     described = references.select("lang", F.struct("words", *references.drop("words").columns).alias("own"))
-    largest = described.orderBy(F.desc("own")).limit(main_languages).agg(F.collect_list("own")).scalar()
+    by_size = described.agg(F.sort_array(F.collect_list("own"), asc=False)).scalar()
     rows = packed(documents, F.col("lang").cast("string").alias("lang")).join(described, "lang", "left")
     text = text_or_empty("row.text")
     words, count = F.col("words"), F.col("n_words")
@@ -150,12 +150,12 @@ def assess_quality(
     }
     measured = F.struct(*(value.cast("bigint").alias(name) for name, value in measures.items()))
     failed = (count < max(rules.min_words, 1)) | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * count)
-    nearest = F.when(~F.col("base_failed"), _nearest_reference(F.col("own"), F.col("largest"), rules))
+    nearest = F.when(~F.col("base_failed"), _nearest_reference(F.col("own"), F.col("by_size"), main_languages, rules))
     judged = (
-        rows.select("*", largest.alias("largest"), _parsed(text))
+        rows.select("*", _parsed(text))
         .withColumn("runs", _sorted_runs(words))
         .select("*", F.inline(F.array(measured)))
-        .withColumn("base_failed", failed)
+        .select("*", failed.alias("base_failed"), by_size.alias("by_size"))
         .select("*", F.inline(F.array(nearest)))
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("strain") <= 1, F.lit(True)))
     )
@@ -178,10 +178,11 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
     return F.sqrt(F.greatest(_total(halves), F.lit(0.0)))
 
 
-def _nearest_reference(own: Column, largest: Column, rules: QualityRules) -> Column:
+def _nearest_reference(own: Column, by_size: Column, main_languages: int, rules: QualityRules) -> Column:
     """Both distances to the best reference, and their `strain`, which is 1 at the limit of what is allowed."""
     words, count = F.col("words"), F.col("n_words")
     words_unknown = F.col("lang").isNotNull() & own.isNull()
+    largest, others = F.slice(by_size, 1, main_languages), F.slice(by_size, main_languages + 1, F.size(by_size))
 
     def strain(distance: Column, limit: float, noise: float) -> Column:
         return distance * distance / (limit * limit + noise / count)
@@ -198,12 +199,11 @@ def _nearest_reference(own: Column, largest: Column, rules: QualityRules) -> Col
             by_words = jensen_shannon_distance(_word_counts(words, reference.common_words), reference.word_counts)
             return let(F.array(by_characters, by_words), with_strain)
 
-        def or_another(first: Column) -> Column:
-            return F.when(first.strain <= 1, first).otherwise(
-                F.least(first, F.array_min(F.transform(largest, compare)))
-            )
+        def or_one_of(references: Column) -> Callable[[Column], Column]:
+            nearest = F.array_min(F.transform(references, compare))
+            return lambda so_far: F.when(so_far.strain <= 1, so_far).otherwise(F.least(so_far, nearest))
 
-        return let(F.when(own.isNotNull(), compare(own)), or_another)
+        return let(let(F.when(own.isNotNull(), compare(own)), or_one_of(largest)), or_one_of(others))
 
     return let(_character_counts(F.col("unusual"), F.col("word_chars"), count), best)
 

@@ -104,6 +104,18 @@ def test_a_language_without_a_reference_needs_its_label_to_be_spared_the_word_ch
     assert rows_of(assessed, "doc_id", "kept") == [(1, True), (2, False)]
 
 
+def test_a_mislabelled_text_is_kept_however_small_its_language_is(spark):
+    def dialect(seed, letter):
+        return " ".join(word + letter if len(word) == 2 else word for word in words(prose(seed, 300, "xx")))
+
+    letters = "abcdefghijkl"
+    rows = [(seed, dialect(seed, letter), letter) for rank, letter in enumerate(letters) for seed in range(20 - rank)]
+    references = quality.language_references(documents(spark, rows))
+    clean = [(1, dialect(99, letter), lang) for letter in letters for lang in ("a", None)]
+    kept = quality.drop_low_quality(documents(spark, clean + [(-1, text, "a") for text in JUNK]), references)
+    assert rows_of(kept) == rows_of(documents(spark, clean))
+
+
 def test_without_references_only_the_base_rules_apply(spark):
     none = quality.language_references(documents(spark, []))
     assessed = quality.assess_quality(documents(spark, [(1, JUNK[0]), (2, "short")]), none)
