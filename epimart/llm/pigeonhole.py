@@ -84,8 +84,9 @@ def close_pairs(
         return placed.select(own.alias(name), "part", is_crowded.alias("crowded"), points.alias("point"))
 
     still_to_go = F.greatest(distance - halfway - F.bit_count(own.bitwiseXOR(F.col("moved"))), F.lit(0))
+    # Never broadcast: Spark sizes both sides by the fingerprints' files, though each makes dozens of probes.
     candidates = meeting_points(probes, still_to_go, "low").join(
-        meeting_points(members, F.lit(halfway), "high"), ["part", "crowded", "point"]
+        meeting_points(members, F.lit(halfway), "high").hint("merge"), ["part", "crowded", "point"]
     )
     return candidates.where(f"low < high AND bit_count(low ^ high) <= {distance}").select("low", "high")
 

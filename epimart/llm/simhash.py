@@ -31,7 +31,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 3, distance: int
     form one group. component_id is null only if all ids of the group are.
     """
     prints = settle(fingerprints(documents, shingle))
-    return prints.join(_leaders(prints, distance), "fingerprint").select(
+    return prints.join(_leaders(prints, distance).hint("merge"), "fingerprint").select(
         "key.doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("leader.doc_id").alias("component_id"),
@@ -69,7 +69,9 @@ def _leaders(prints: DataFrame, distance: int) -> DataFrame:
         root = F.coalesce("root", "fingerprint").alias("root")
         members = settle(linked.select("fingerprint", "key", root), scratch)
         leaders = settle(members.groupBy("root").agg(first.alias("leader")), scratch)
-        return settle(members.join(leaders, "root").selectExpr("fingerprint", "leader", "key = leader AS leads"))
+        # Never broadcast: there are nearly as many leaders as documents.
+        led = members.join(leaders.hint("merge"), "root")
+        return settle(led.selectExpr("fingerprint", "leader", "key = leader AS leads"))
 
 
 def _fingerprints(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:

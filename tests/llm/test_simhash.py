@@ -10,8 +10,8 @@ import xxhash
 from epimart.llm.pigeonhole import allocate_thresholds, bit_correlations, close_pairs, group_bits
 from epimart.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from epimart.operators.rows import literal_rows
-from epimart.runtime.scratch import scratch_folder
-from tests.comparing import rows_of
+from epimart.runtime.scratch import scratch_folder, stage
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpora import documents, in_order, lower, prose, with_odd_rows, words
 
 
@@ -71,6 +71,16 @@ def test_no_close_pair_is_lost_in_a_dense_cluster(spark, distance, parts, bucket
         assert set(rows_of(close_pairs(table, distance, scratch, parts, bucket_size))) == expected
 
 
+def test_candidates_are_not_broadcast_when_no_bucket_is_crowded(spark):
+    with scratch_folder(spark) as scratch:
+        twins = stage(spark.range(2000).selectExpr("xxhash64(id DIV 2) ^ (id % 2) AS fingerprint"), scratch)
+        pairs = close_pairs(twins, 2, scratch)
+        assert len(set(pairs.collect())) == 1000
+        executed, _ = plan_of(pairs).split("== Initial Plan ==")
+        joins = [line for line in executed.splitlines() if "Join" in line and "point" in line]
+        assert len(joins) == 1 and "Broadcast" not in joins[0]
+
+
 def test_thresholds_are_the_cheapest_that_obey_the_principle():
     costs = np.cumsum(np.random.default_rng(0).exponential(size=(3, 50, 5)), axis=2)
     for row, thresholds in enumerate(allocate_thresholds(costs).T):
