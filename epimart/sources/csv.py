@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epimart.tables import Table
 
+# A file whose fields may span lines is read by one task, so no written file may grow with its table.
+ROWS_PER_FILE = 250_000
+
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    "maxRecordsPerFile": str(ROWS_PER_FILE),
     # Columns are matched by position. Publishers do not agree on the name of the count column.
     "enforceSchema": "true",
     "mode": "FAILFAST",

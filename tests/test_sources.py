@@ -139,6 +139,14 @@ def test_awkward_text_survives_a_csv_round_trip(spark, source, tmp_path):
     assert rows_of(CsvSource(spark, str(tmp_path)).read(RAW_CASES)) == rows_of(original)
 
 
+def test_a_large_partition_is_written_as_files_that_many_tasks_can_read(spark, tmp_path):
+    notes = Table(layer="test", name="notes", columns={"id": "bigint", "note": "string"})
+    write_csv(spark.range(0, 600_000, 1, 1).withColumn("note", F.lit("two\nlines")), str(tmp_path / "notes.csv"))
+    intact = CsvSource(spark, str(tmp_path)).read(notes).where(F.col("note") == "two\nlines")
+    assert intact.agg(F.count("*"), F.sum("id")).first() == (600_000, sum(range(600_000)))
+    assert rows_of(intact.groupBy("_metadata.file_name").count(), "count") == [(100_000,), (250_000,), (250_000,)]
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 @pytest.mark.parametrize("split_files", [False, True])
 def test_published_files_load_by_position(spark, tmp_path, ending, split_files):
