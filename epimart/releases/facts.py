@@ -13,7 +13,7 @@ from epimart.releases.cases import STORED_CASES, revised_cases, revised_years, s
 from epimart.runtime.concurrency import run_together
 from epimart.runtime.scratch import stage
 from epimart.sources.raw import countable, stacked_reports, years_in
-from epimart.sources.warehouse import Warehouse
+from epimart.sources.warehouse import Draft, Warehouse
 from epimart.star.dimensions import load_dimensions
 from epimart.star.fact import (
     REPORT_KEY,
@@ -51,7 +51,7 @@ def apply_release(warehouse: Warehouse, release: DataFrame) -> list[int]:
     """Revise the stored cases, fact and regional mart, and return the years that were rebuilt.
 
     Those are the years in which some figure differs, so a repeated release rebuilds none. The case
-    reports are stored last: until then a restart finds the same differences, and repeats the work.
+    reports are published last: until then a restart finds the same differences, and repeats the work.
     """
     cases = warehouse.read(STORED_CASES)
     revised, changed, _ = run_together(
@@ -60,8 +60,13 @@ def apply_release(warehouse: Warehouse, release: DataFrame) -> list[int]:
         partial(revised_years, cases, release, stored_rules(warehouse).years),
         partial(load_dimensions, warehouse, release),
     )
-    rebuilt = rebuild_years(warehouse, changed, {RAW_CASES: revised})
-    store_revision(warehouse, revised, release)
+    draft = Draft(warehouse)
+    rebuilt, _ = run_together(
+        warehouse.spark,
+        partial(rebuild_years, warehouse, changed, {RAW_CASES: revised}),
+        partial(store_revision, draft, revised, release),
+    )
+    draft.commit()
     return rebuilt
 
 

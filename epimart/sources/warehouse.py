@@ -247,12 +247,13 @@ class Draft(Warehouse):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.spark, warehouse.root)
+        self._base = warehouse
         self._pending: dict[str, tuple[Table, _Manifest]] = {}
 
     def commit(self) -> None:
         """Publish the changed tables, one after the other in the order of their last changes."""
         for table, manifest in self._pending.values():
-            super()._save(table, manifest)
+            self._base._save(table, manifest)
         self._pending.clear()
 
     def _save(self, table: Table, manifest: _Manifest) -> None:
@@ -261,4 +262,4 @@ class Draft(Warehouse):
 
     def _manifest(self, table: Table) -> _Manifest:
         pending = self._pending.get(self._home(table))
-        return pending[1] if pending else super()._manifest(table)
+        return pending[1] if pending else self._base._manifest(table)

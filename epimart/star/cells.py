@@ -121,19 +121,54 @@ def report_tallies(raw: TableSource, years: YearRange = REPORTING_YEARS) -> Data
 
     A care table without a report counts as having one report of 0, as it does in the fact.
     """
-    feeds = {_feed(table, sex): (table, sex) for table in FACT_SOURCES for sex in SEXES}
-    slots, tallies = [], []
-    # Text is compared once per row, to find its slot; the aggregates only compare integers.
-    for slot, (feed, (table, sex)) in enumerate(feeds.items()):
-        of_sex = f" AND {CATEGORY} = '{sex}'" if table.category else ""
-        slots.append(f"WHEN table_name = '{table.name}'{of_sex} THEN {slot}")
+    tallies = []
+    for slot, (feed, (table, _)) in enumerate(_feeds().items()):
         tallies += [
             f"greatest(sum(if(slot = {slot}, 1L, 0L)), {int(table in CARE_MEASURES)}) AS reports_{feed}",
             f"coalesce(sum(if(slot = {slot}, {COUNT}, 0L)), 0) AS {feed}",
         ]
-    reports = countable(stacked_reports(raw, FACT_SOURCES), years=years)
-    slotted = reports.selectExpr(CODE, YEAR, COUNT, f"CASE {' '.join(slots)} ELSE -1 END AS slot")
-    return slotted.groupBy(CODE, YEAR).agg(*map(F.expr, tallies))
+    return _slotted_reports(raw, years).groupBy(CODE, YEAR).agg(*map(F.expr, tallies))
+
+
+def report_extremes(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
+    """Per region code and year, the lowest count of each table and sex, and the highest if there are several.
+
+    These are all its reports, unless it is `crowded`: some table has more than two for one sex.
+    """
+    extremes, numbers = [], []
+    for slot, feed in enumerate(_feeds()):
+        count = f"if(slot = {slot}, {COUNT}, NULL)"
+        numbers.append(f"count({count})")
+        extremes += [f"min({count}) AS low_{feed}", f"if(count({count}) > 1, max({count}), NULL) AS high_{feed}"]
+    crowded = f"greatest({', '.join(numbers)}) > 2 AS crowded"
+    return _slotted_reports(raw, years).groupBy(CODE, YEAR).agg(*map(F.expr, [*extremes, crowded]))
+
+
+def uncrowded_rows(extremes: DataFrame) -> DataFrame:
+    """The standard fact's rows, repeats included, for those `report_extremes` that are not crowded."""
+
+    def of_cell(end: str, measure: str) -> str:
+        sources = ((MEASURE_SOURCES[age].get(measure), sex) for sex, age in CELLS)
+        return _pick("cell", [f"{end}_{_feed(table, sex)}" if table else "NULL" for table, sex in sources])
+
+    numbered = extremes.where("NOT crowded").withColumn("cell", F.explode(F.lit(list(range(len(CELLS))))))
+    ends = (f"{of_cell(end, measure)} AS {end}_{measure}" for measure in MEASURES for end in ("low", "high"))
+    cells = numbered.selectExpr(CODE, YEAR, "cell", *ends).where(f"low_{CASES} IS NOT NULL")
+    # A combination of reports has a bit for each measure, which is set if it takes the second report.
+    bits = {measure: 1 << position for position, measure in enumerate(MEASURES)}
+    seconds = " + ".join(f"if(high_{measure} IS NULL, 0, {bit})" for measure, bit in bits.items())
+    combinations = (
+        cells.selectExpr("*", f"{seconds} AS seconds")
+        .selectExpr("*", "explode(sequence(0, seconds)) AS taken")
+        .where("(taken & seconds) = taken")
+    )
+    return combinations.selectExpr(
+        CODE,
+        YEAR,
+        f"{_pick('cell', [repr(cell.sex) for cell in CELLS])} AS {SEX}",
+        f"{_pick('cell', [repr(cell.age) for cell in CELLS])} AS {AGE}",
+        *(f"if((taken & {bit}) > 0, high_{name}, coalesce(low_{name}, 0)) AS {name}" for name, bit in bits.items()),
+    )
 
 
 def of_known_members(rows: DataFrame, raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
@@ -144,6 +179,19 @@ def of_known_members(rows: DataFrame, raw: TableSource, years: YearRange = REPOR
     return rows.join(F.broadcast(reported), YEAR).join(region_members(cases), CODE)
 
 
+def _slotted_reports(raw: TableSource, years: YearRange) -> DataFrame:
+    """The countable reports of all sources, each with its `slot` among `_feeds`.
+
+    Text is compared once per row, to find the slot; the aggregates then only compare integers.
+    """
+    slots = []
+    for slot, (table, sex) in enumerate(_feeds().values()):
+        of_sex = f" AND {CATEGORY} = '{sex}'" if table.category else ""
+        slots.append(f"WHEN table_name = '{table.name}'{of_sex} THEN {slot}")
+    reports = countable(stacked_reports(raw, FACT_SOURCES), years=years)
+    return reports.selectExpr(CODE, YEAR, COUNT, f"CASE {' '.join(slots)} ELSE -1 END AS slot")
+
+
 def _per_cell(tallies: DataFrame, labels: Sequence[str], total: Callable[[Cell, str], str]) -> DataFrame:
     """One row for each cell that has cases. Separate columns let Spark drop the tallies nobody uses."""
     columns = {
@@ -163,6 +211,10 @@ def _pick(index: str, values: Sequence[str]) -> str:
     return f"CASE {index} {branches} END"
 
 
+def _feeds() -> dict[str, tuple[RawTable, str]]:
+    return {_feed(table, sex): (table, sex) for table in FACT_SOURCES for sex in SEXES}
+
+
 def _feed(table: RawTable, sex: str) -> str:
     """A name for the reports of `table` that apply to one sex."""
     return f"{table.name}_{SEXES.index(sex)}" if table.category else table.name

@@ -1,5 +1,6 @@
 """The fact table: adult rows with six measures, and child rows with cases only."""
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from epimart.runtime.concurrency import run_together
 from epimart.runtime.scratch import stage
 from epimart.sources.raw import TableSource, countable, stacked_reports
 from epimart.sources.warehouse import Mark, Warehouse
-from epimart.star.cells import allocated_rows
+from epimart.star.cells import allocated_rows, report_extremes, uncrowded_rows
 from epimart.star.dimensions import load_dimensions
 from epimart.tables import (
     CARE_MEASURES,
@@ -22,6 +23,7 @@ from epimart.tables import (
     RAW_CASES,
     RAW_CHILDREN,
     RawTable,
+    Table,
 )
 from epimart.vocabulary import (
     ADULT,
@@ -73,10 +75,17 @@ def known_members(warehouse: Warehouse, rules: FactRules) -> dict[str, object]:
 
 
 def distinct_rows(raw: TableSource, rules: FactRules = STANDARD_FACT) -> DataFrame:
-    """Stage the fact's distinct rows, each with its number of `copies`. They need no dimension yet."""
+    """The fact's rows, with large groups of equal ones given as a number of `copies`. They need no dimension yet.
+
+    One aggregation settles every region and year that has at most two reports per table and sex.
+    Only the reports of the others are listed and joined, which takes three shuffles.
+    """
     if rules.allocate:
         return stage(allocated_rows(raw, rules.years).withColumn("copies", F.lit(1)))
-    return stage(adult_rows(raw, rules.years).unionByName(child_rows(raw, rules.years)))
+    extremes = stage(report_extremes(raw, rules.years))
+    crowded = _OfKeys(raw, stage(extremes.where("crowded").select(CODE, YEAR)))
+    listed = stage(adult_rows(crowded, rules.years).unionByName(child_rows(crowded, rules.years)))
+    return uncrowded_rows(extremes).withColumn("copies", F.lit(1)).unionByName(listed)
 
 
 def adult_rows(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFrame:
@@ -138,6 +147,17 @@ def with_dimension_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _OfKeys:
+    """The reports of some region codes and years."""
+
+    raw: TableSource
+    keys: DataFrame
+
+    def read(self, table: Table) -> DataFrame:
+        return self.raw.read(table).join(self.keys, [CODE, YEAR], "left_semi")
+
+
 def _distinct_counts(raw: TableSource, table: RawTable, years: YearRange) -> DataFrame:
     """Per code, year and sex, each reported number of cases and how many reports give it."""
     reports = countable(raw.read(table), table.count, years).withColumnRenamed(table.count, CASES)

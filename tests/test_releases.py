@@ -5,6 +5,7 @@ from epimart.plans.refresh import refresh_region_mart
 from epimart.releases.cases import KEYLESS_RELEASE_ROWS, merge_release
 from epimart.releases.facts import append_new_cases, apply_release
 from epimart.releases.regions import rename_regions
+from epimart.sources.warehouse import Draft
 from epimart.star.dimensions import load_regions
 from epimart.star.fact import load_star
 from epimart.tables import CASE_RELEASE, DIM_REGION, FACT, RAW_CASES, REGION_MART
@@ -75,3 +76,14 @@ def test_a_release_rebuilds_exactly_the_years_it_affects(source, warehouse):
     assert (warehouse.folders(FACT), warehouse.folders(REGION_MART)) == earlier
     assert folders_of_2017() == untouched and len(untouched) == 2
     assert len(set(rows_of(warehouse.read(REGION_MART), "region_id"))) == 3
+
+
+def test_a_release_in_a_draft_shows_only_once_that_is_committed(source, warehouse):
+    raw = source(raw_cases=[Report("A", 50)], raw_cases_next=[Report("A", 60)])
+    load_raw_layer(warehouse, raw)
+    load_star(warehouse, raw)
+    draft = Draft(warehouse)
+    apply_release(draft, raw.read(CASE_RELEASE))
+    assert [rows_of(warehouse.read(table), CASES) for table in (RAW_CASES, FACT)] == [[(50,)], [(50,)]]
+    draft.commit()
+    assert [rows_of(warehouse.read(table), CASES) for table in (RAW_CASES, FACT)] == [[(60,)], [(60,)]]

@@ -11,16 +11,17 @@ from epimart.insights.queries import insight_top_regions
 from epimart.marts.indicators import kpi_mart_of_totals
 from epimart.marts.regional import high_burden_mart, region_mart
 from epimart.operators.ordering import with_rank
+from epimart.operators.rows import repeat_rows
 from epimart.quality.keys import dropped_cases
 from epimart.releases.cases import revised_cases
 from epimart.releases.facts import unreported_keys
 from epimart.rules import FactRules
 from epimart.shortcuts import read_region_years, read_totals
-from epimart.star.fact import adult_rows, load_star
+from epimart.star.fact import adult_rows, distinct_rows, load_star
 from epimart.star.stored import stored_cells
 from epimart.tables import CASE_RELEASE, RAW_CASES
-from epimart.vocabulary import CASES, CODE, MALE, NAME, YEAR
-from tests.comparing import plan_of
+from epimart.vocabulary import CASES, CODE, DEATHS, FEMALE, MALE, NAME, TREATED, YEAR
+from tests.comparing import plan_of, rows_of
 from tests.making import Report
 
 ROWS = 60000
@@ -91,6 +92,27 @@ def test_a_key_with_many_distinct_counts_is_shared_in_the_one_join_of_the_fact(a
     assert (plan_of(rows).count("Join"), plan_of(rows).count("Exchange")) == (1, 2)
 
 
+def test_only_keys_with_more_than_two_reports_are_listed_and_joined(source, monkeypatch):
+    raw = source(
+        raw_cases=[Report("A", 9), Report("A", 8, category=FEMALE), Report("B", 7), Report("C", 6, category="L")],
+        raw_treated=[Report("A", 5), Report("A", 5), Report("A", 4, category="L"), Report("A", 0)],
+        raw_deaths=[Report("A", 2), Report("A", 1), *(Report("B", count) for count in (1, 2, 2, 3))],
+        raw_children=[Report("B", 3), Report("C", 1), Report("C", 2)],
+    )
+    joined = []
+
+    def watched(reports, years):
+        joined.extend(rows_of(reports.read(RAW_CASES), CODE))
+        return adult_rows(reports, years)
+
+    monkeypatch.setattr("epimart.star.fact.adult_rows", watched)
+    rows = rows_of(repeat_rows(distinct_rows(raw), "copies"), CASES, TREATED, DEATHS)
+    children = [(1, 0, 0), (2, 0, 0), (3, 0, 0)] * 2
+    adults = [(7, 0, deaths) for deaths in (1, 2, 2, 3)] + [(8, 0, 1), (8, 0, 2)] + [(9, 5, 1), (9, 5, 2)] * 2
+    assert rows == sorted(children + adults)
+    assert joined == [("B",)]
+
+
 def test_an_append_reads_only_the_years_of_its_reports(as_if_large, source, warehouse):
     raw = source(raw_cases=[Report("A", 1, year) for year in (2018, 2019)], raw_cases_next=[Report("A", 1)])
     load_star(warehouse, raw)
