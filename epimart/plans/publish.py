@@ -14,14 +14,15 @@ from epimart.insights.reports import cascade_counts
 from epimart.marts.indicators import province_indicators
 from epimart.marts.regional import region_years
 from epimart.marts.trend import trend_mart
-from epimart.operators.rows import union_all
+from epimart.operators.rows import sum_by, union_all
 from epimart.rules import REPORT_YEAR
 from epimart.runtime.concurrency import run_together
+from epimart.runtime.files import TemporaryFolder
 from epimart.runtime.scratch import scratch_folder, stage
 from epimart.sources.warehouse import Warehouse
-from epimart.star.stored import stored_cells
+from epimart.star.stored import cells_side_by_side, separate_cells, summed_cells
 from epimart.tables import TREND_MART, Table
-from epimart.vocabulary import CASES, TOTAL_CASES
+from epimart.vocabulary import ADULT, AGE, CASES, MEASURES, SEX, TOTAL_CASES, YEAR
 
 # The tables behind the four tabs, each with a column whose sum shows whether its content has changed.
 TAB_TABLES = {
@@ -63,7 +64,7 @@ def publish_dashboard(
     """Store an edition's tables in place of its earlier ones, and list them. Other editions stay.
 
     The filters come first, so shares, ranks, medians and previous years all lie within the selection.
-    The fact is read once. Its cells and regional figures are staged and shared by all tables.
+    The fact is read once, and staged as one row per region and year that all tables share.
 
     Args:
         extras: also store the tables beyond `TAB_TABLES`. Without filters that fills the trend mart.
@@ -78,8 +79,8 @@ def publish_dashboard(
         return table
 
     with scratch_folder(warehouse.spark) as scratch:
-        cells = stage(select_cells(stored_cells(warehouse), *filters), scratch)
-        charts = _charts(cells, stage(region_years(cells), scratch), year)
+        selection = stage(select_cells(cells_side_by_side(warehouse), *filters), scratch)
+        charts = _charts(selection, year, scratch)
         wanted = charts if extras else TAB_TABLES
         return run_together(warehouse.spark, *(partial(store, name, charts[name]) for name in wanted))
 
@@ -98,21 +99,28 @@ def edition_controls(warehouse: Warehouse, edition: Edition, tables: Iterable[Ta
     )
 
 
-def _charts(cells: DataFrame, yearly: DataFrame, year: int) -> Mapping[str, Callable[[], DataFrame]]:
+def _charts(selection: DataFrame, year: int, scratch: TemporaryFolder) -> Mapping[str, Callable[[], DataFrame]]:
+    """Each table starts from the coarsest totals that still tell apart what it shows."""
+    cells, totals, adults = separate_cells(selection), summed_cells(selection), summed_cells(selection, ADULT)
+    yearly, groups = run_together(
+        selection.sparkSession,
+        partial(stage, region_years(totals), scratch),
+        partial(stage, sum_by(cells, [YEAR, SEX, AGE], *MEASURES), scratch),
+    )
     return {
-        "dash_overview": partial(overview.headline_figures, cells),
+        "dash_overview": partial(overview.headline_figures, totals),
         "dash_yoy_growth": partial(overview.yearly_growth, yearly),
         "dash_hotspots": partial(overview.hotspots, yearly),
-        "dash_regional_scorecard": partial(regional.scorecard, cells),
+        "dash_regional_scorecard": partial(regional.scorecard, adults),
         "dash_bottleneck": partial(regional.bottlenecks, cascade_counts(cells, year)),
-        "dash_priority_matrix": partial(regional.priority_matrix, cells),
-        "dash_urban_rural": partial(regional.urban_rural, cells),
-        "dash_child_ratio": partial(demographics.child_ratio, cells),
-        "dash_gender_risk": partial(demographics.gender_risk, cells),
-        "dash_adherence_gap": partial(demographics.adherence_gap, cells),
+        "dash_priority_matrix": partial(regional.priority_matrix, totals),
+        "dash_urban_rural": partial(regional.urban_rural, totals),
+        "dash_child_ratio": partial(demographics.child_ratio, groups),
+        "dash_gender_risk": partial(demographics.gender_risk, groups),
+        "dash_adherence_gap": partial(demographics.adherence_gap, groups),
         "dash_risk_alerts": partial(risk.alerts, yearly),
         "dash_risk_extremes": partial(risk.extremes, yearly),
-        "dash_risk_headline": partial(risk.headline, cells),
+        "dash_risk_headline": partial(risk.headline, adults),
         "dash_alert_streaks": partial(risk.alert_streaks, risk.alerts(yearly)),
         "dash_recommendations": partial(recommendations, cells, year),
         "dash_filter_totals": partial(filter_totals, cells),

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from epimart.operators.rows import sums
 from epimart.sources.warehouse import Warehouse
-from epimart.star.cells import CELL_LABELS
+from epimart.star.cells import CELL_LABELS, CELLS, REGION_YEAR_LABELS
 from epimart.tables import DIM_DEMOGRAPHY, DIM_REGION, DIMENSION_IDS, FACT, Table
-from epimart.vocabulary import MEASURES, YEAR
+from epimart.vocabulary import AGE, CASES, MEASURES, SEX, YEAR
 
 
 def stored_facts(warehouse: Warehouse) -> DataFrame:
@@ -31,6 +31,39 @@ def stored_cells(warehouse: Warehouse) -> DataFrame:
     return totals.selectExpr(*CELL_LABELS, "fact_rows", *MEASURES)
 
 
+def cells_side_by_side(warehouse: Warehouse) -> DataFrame:
+    """One row per region and year, with a column `<measure>_<n>` for each of `CELLS`, null if it has no rows.
+
+    That is a quarter of the rows of `stored_cells`, and totals over its cells need no further shuffle.
+    """
+    numbers = (f"WHEN {SEX} = '{sex}' AND {AGE} = '{age}' THEN {n}" for n, (sex, age) in enumerate(CELLS))
+    members = warehouse.read(DIM_DEMOGRAPHY).selectExpr("demografi_id", f"CASE {' '.join(numbers)} END AS cell")
+    totals = (
+        F.expr(f"sum(if(cell = {n}, {measure}, NULL)) AS {measure}_{n}")
+        for n in range(len(CELLS))
+        for measure in MEASURES
+    )
+    facts = warehouse.read(FACT).join(F.broadcast(members), "demografi_id")
+    return _labelled(warehouse, facts.groupBy("waktu_id", "wilayah_id").agg(*totals), DIM_REGION)
+
+
+def separate_cells(side_by_side: DataFrame) -> DataFrame:
+    """Of `cells_side_by_side`, a row with the labels and measures of each cell that is there."""
+    cells = (
+        F.struct(F.lit(sex).alias(SEX), F.lit(age).alias(AGE), *(F.col(f"{name}_{n}").alias(name) for name in MEASURES))
+        for n, (sex, age) in enumerate(CELLS)
+    )
+    return side_by_side.select(*REGION_YEAR_LABELS, F.inline(F.array(*cells))).dropna(subset=CASES)
+
+
+def summed_cells(side_by_side: DataFrame, age: str | None = None) -> DataFrame:
+    """Of `cells_side_by_side`, the regional totals of everyone, or of one age group where it is there."""
+    chosen = [n for n, cell in enumerate(CELLS) if age in (cell.age, None)]
+    present = side_by_side.dropna("all", subset=[f"{CASES}_{n}" for n in chosen])
+    totals = (" + ".join(f"coalesce({measure}_{n}, 0)" for n in chosen) + f" AS {measure}" for measure in MEASURES)
+    return present.selectExpr(*REGION_YEAR_LABELS, *([f"'{age}' AS {AGE}"] if age else []), *totals)
+
+
 def _labelled(warehouse: Warehouse, rows: DataFrame, *dimensions: Table) -> DataFrame:
     for dimension in dimensions:
         rows = rows.join(warehouse.read(dimension), DIMENSION_IDS[dimension])

@@ -13,6 +13,7 @@ from epimart.plans.build import inventory
 from epimart.plans.publish import Edition, publish_dashboard
 from epimart.quality.constraints import star_constraints
 from epimart.runtime.files import Folder
+from epimart.runtime.scratch import stage
 from epimart.sources.raw import ParquetSource
 from epimart.sources.warehouse import Warehouse
 from epimart.star.cells import report_cells
@@ -138,6 +139,20 @@ def test_an_edition_replaces_only_itself_and_keeps_its_empty_tables(built):
     assert {table: built.folders(table) for table in others} == others
 
 
+def test_publishing_stages_at_most_one_row_per_region_and_year(built, monkeypatch):
+    sizes = []
+
+    def counted(rows, within):
+        staged = stage(rows, within)
+        sizes.append(staged.count())
+        return staged
+
+    monkeypatch.setattr("epimart.plans.publish.stage", counted)
+    publish_dashboard(built, Edition("COUNTED", [2019]), extras=False)
+    cells = stored_cells(built).where("tahun = 2019")
+    assert max(sizes) == cells.select("kode_kabupaten_kota").distinct().count() < cells.count()
+
+
 def test_a_pivot_file_ends_in_the_total_of_its_regions(built, capsys):
     main(["pivot", built.root])
     folders = dict(line.split() for line in capsys.readouterr().out.splitlines())
