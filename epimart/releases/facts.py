@@ -70,27 +70,39 @@ def apply_release(warehouse: Warehouse, release: DataFrame) -> list[int]:
     return rebuilt
 
 
-def rebuild_years(warehouse: Warehouse, changed: Collection[int], revised: Mapping[Table, DataFrame]) -> list[int]:
+def rebuild_years(
+    warehouse: Warehouse, changed: Collection[int], revised: Mapping[Table, DataFrame], codes: DataFrame | None = None
+) -> list[int]:
     """Load some years of the fact and the regional mart again, under the fact's own rules, and list them.
 
     Beside the `changed` years, these are the years of reports that were kept out of the fact until a
-    dimension gained their region or year. The files of other years are not touched. Rebuilt mart
+    dimension gained their region or year. The rows of other years are not touched. Rebuilt mart
     rows get new ids.
 
     Args:
         revised: raw tables as they are about to be stored. The others are read as they are.
+        codes: the region codes whose reports have changed, if known. Unless a year is new, only their
+            fact rows and those of new regions are computed again. The mart's years are ranked anew.
     """
     rules, noted = stored_rules(warehouse), warehouse.notes(FACT)
     members = known_members(warehouse, rules)
-    years = set(members["years"]).difference(noted.get("years", ())).union(changed)
+    new_years = set(members["years"]).difference(noted.get("years", ()))
+    years = new_years.union(changed)
+    regions = warehouse.read(DIM_REGION).select(CODE, "wilayah_id")
+    new_regions = regions.where(F.col("wilayah_id") > noted.get("last_region_id", 0))
     if members["last_region_id"] != noted.get("last_region_id"):
-        new_regions = warehouse.read(DIM_REGION).where(F.col("wilayah_id") > noted.get("last_region_id", 0))
         reports = countable(stacked_reports(warehouse, [RAW_CASES, RAW_CHILDREN]), years=rules.years)
         admitted = reports.select(CODE, YEAR).distinct().join(new_regions, CODE, "left_semi")
         years.update(years_in(admitted, rules.years))
     if years:
-        distinct = distinct_rows(_RevisedYears(warehouse, revised, years), rules)
-        warehouse.replace_partitions(FACT, expanded(warehouse, distinct), years)
+        if codes is None or new_years:
+            distinct = distinct_rows(_RevisedYears(warehouse, revised, years), rules)
+            warehouse.replace_partitions(FACT, expanded(warehouse, distinct), years)
+        else:
+            touched = stage(regions.join(codes, CODE, "left_semi").unionByName(new_regions).distinct())
+            distinct = distinct_rows(_RevisedYears(warehouse, revised, years, touched.select(CODE)), rules)
+            warehouse.replace_keys(FACT, expanded(warehouse, distinct), touched.select("wilayah_id"), years)
+            warehouse.gather(FACT)
         yearly = region_years(stored_totals(warehouse, DIM_REGION).where(F.col(YEAR).isin(years)))
         warehouse.replace_partitions(REGION_MART, region_mart(yearly, warehouse.highest(REGION_MART)), years)
     if noted | members != noted:
@@ -100,12 +112,14 @@ def rebuild_years(warehouse: Warehouse, changed: Collection[int], revised: Mappi
 
 @dataclass(frozen=True)
 class _RevisedYears:
-    """Some years of the raw layer, as they will be once the revised tables are stored."""
+    """Some years of the raw layer, of all regions or some `codes`, once the revised tables are stored."""
 
     warehouse: Warehouse
     revised: Mapping[Table, DataFrame]
     years: set[int]
+    codes: DataFrame | None = None
 
     def read(self, table: Table) -> DataFrame:
         rows = self.revised[table] if table in self.revised else self.warehouse.read(table)
-        return rows.where(F.col(YEAR).isin(self.years))
+        of_the_years = rows.where(F.col(YEAR).isin(self.years))
+        return of_the_years if self.codes is None else of_the_years.join(self.codes, CODE, "left_semi")

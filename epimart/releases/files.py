@@ -15,7 +15,7 @@ from epimart.sources.warehouse import Warehouse
 from epimart.star.dimensions import load_dimensions
 from epimart.star.fact import stored_rules
 from epimart.tables import FACT, FACT_SOURCES, RawTable
-from epimart.vocabulary import YEAR
+from epimart.vocabulary import CODE, YEAR
 
 
 def apply_deliveries(warehouse: Warehouse, lines: DataFrame) -> list[int]:
@@ -28,12 +28,12 @@ def apply_deliveries(warehouse: Warehouse, lines: DataFrame) -> list[int]:
     if taken_in == latest:
         return []
     files = warehouse.read(IMPORTED_FILES).where(F.col("import_no") > taken_in)
-    touched, _ = run_together(
+    contents, _ = run_together(
         warehouse.spark,
-        partial(_years_per_table, warehouse, files),
+        partial(_contents, warehouse, files),
         partial(load_dimensions, warehouse, warehouse.read(STORED_CASES).join(files, "file_id", "left_semi")),
     )
-    rebuilt = rebuild_years(warehouse, _fact_years(touched), {})
+    rebuilt = rebuild_years(warehouse, _fact_years(_years_per_table(contents)), {}, _fact_codes(contents))
     warehouse.annotate(FACT, last_import=latest)
     return rebuilt
 
@@ -45,24 +45,34 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame) -> list[int]:
     The raw tables are stored last, so a restart finds the same rows and repeats the work.
     """
     withdrawn = stage(files.select("file_id").distinct())
-    touched = _years_per_table(warehouse, withdrawn)
+    contents = _contents(warehouse, withdrawn)
+    touched, codes = _years_per_table(contents), _fact_codes(contents)
     if not touched:
         return []
     kept = {table: absent_from(warehouse.read(WITH_ORIGIN[table]), withdrawn, ["file_id"]) for table in touched}
-    rebuilt = rebuild_years(warehouse, _fact_years(touched), kept) if warehouse.exists(FACT) else []
+    rebuilt = rebuild_years(warehouse, _fact_years(touched), kept, codes) if warehouse.exists(FACT) else []
     loads = (partial(warehouse.replace, WITH_ORIGIN[table], rows) for table, rows in kept.items())
     run_together(warehouse.spark, *loads)
     return rebuilt
 
 
-def _years_per_table(warehouse: Warehouse, files: DataFrame) -> dict[RawTable, list[int]]:
-    """The raw tables that hold rows of the files, each with the reporting years of those rows."""
+def _contents(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Stage the tables, region codes and reporting years of each file's stored rows."""
     reporting_year = F.when(F.col(YEAR).between(*stored_rules(warehouse).years), F.col(YEAR)).alias(YEAR)
-    contents = imported_rows(warehouse).select("file_id", "target_table", reporting_year).distinct()
-    of_the_files = contents.join(files, "file_id", "left_semi")
-    years = dict(of_the_files.groupBy("target_table").agg(F.collect_set(YEAR)).collect())
+    delivered = imported_rows(warehouse).where("file_id IS NOT NULL")
+    contents = delivered.select("file_id", "target_table", CODE, reporting_year).distinct()
+    return stage(contents.join(files, "file_id", "left_semi"))
+
+
+def _years_per_table(contents: DataFrame) -> dict[RawTable, list[int]]:
+    """The raw tables that hold rows of the files, each with the reporting years of those rows."""
+    years = dict(contents.groupBy("target_table").agg(F.collect_set(YEAR)).collect())
     return {table: years[table.name] for table in WITH_ORIGIN if table.name in years}
 
 
 def _fact_years(touched: dict[RawTable, list[int]]) -> set[int]:
     return {year for table in FACT_SOURCES for year in touched.get(table, ())}
+
+
+def _fact_codes(contents: DataFrame) -> DataFrame:
+    return contents.where(F.col("target_table").isin([table.name for table in FACT_SOURCES])).select(CODE).distinct()

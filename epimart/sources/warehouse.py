@@ -147,7 +147,23 @@ class Warehouse:
 
         A listed partition for which `rows` holds nothing ends up empty.
         """
-        self._extend(table, rows, values, mark)
+        self._extend(table, rows, tuple(f"/{table.partition_by}={value}" for value in values), mark)
+
+    def replace_keys(self, table: Table, rows: DataFrame, keys: DataFrame, values: Collection[int]) -> None:
+        """In the partitions with these values, drop the rows that match one of the staged `keys`, and add `rows`.
+
+        Only the folders that hold such a row are written again, so for new keys this is an append.
+        """
+        folder = f"concat('load=', load, '/{table.partition_by}=', {table.partition_by}) AS folder"
+        stale = []
+        if folders := self.folders(table):
+            stored = self._scan(table, folders, folder).where(F.col(table.partition_by).isin(list(values)))
+            matches = stored.join(keys, keys.columns, "left_semi")
+            stale = [each.folder for each in matches.select("folder").distinct().collect()]
+        neighbours = self._scan(table, [f"{self._home(table)}/{each}" for each in stale])
+        added = table.conform(rows.withColumn(table.serial, F.lit(None)) if table.serial else rows)
+        together = added.unionByName(neighbours.join(keys, keys.columns, "left_anti"))
+        self._extend(table, together, tuple(stale), None, _GENERATION)
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one load of well-sized files. Its rows, ids and marks stay."""
@@ -166,19 +182,18 @@ class Warehouse:
             self._rewrite(table, alike, _GENERATION * (generation + 1))
 
     def _extend(
-        self, table: Table, rows: DataFrame, without: Collection[int], mark: Mark | None, suffix: str = ""
+        self, table: Table, rows: DataFrame, dropped: tuple[str, ...], mark: Mark | None, suffix: str = ""
     ) -> None:
         before = self._manifest(table)
-        dropped = tuple(f"/{table.partition_by}={value}" for value in without)
         kept = [folder for folder in before.folders if not folder.endswith(dropped)]
         remaining = replace(before, folders=kept, last_id=self._highest(table, before))
         self._publish(table, self._with_load(table, remaining, rows, remaining.last_id, suffix), mark)
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: list[str], *extra: str) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], table.ddl)
         reader = self.spark.read.schema(table.ddl).options(**_FORMAT_OPTIONS[table.file_format])
-        return reader.load(folders, table.file_format, basePath=self._home(table)).selectExpr(*table.columns)
+        return reader.load(folders, table.file_format, basePath=self._home(table)).selectExpr(*table.columns, *extra)
 
     def _highest(self, table: Table, manifest: _Manifest) -> int:
         column = table.serial or table.counter

@@ -81,7 +81,8 @@ def distinct_rows(raw: TableSource, rules: FactRules = STANDARD_FACT) -> DataFra
     Only the reports of the others are listed and joined, which takes three shuffles.
     """
     if rules.allocate:
-        return stage(allocated_rows(raw, rules.years).withColumn("copies", F.lit(1)))
+        # Not staged: with a constant number of copies, Spark drops the second read in `expanded`.
+        return allocated_rows(raw, rules.years).withColumn("copies", F.lit(1))
     extremes = stage(report_extremes(raw, rules.years))
     crowded = _OfKeys(raw, stage(extremes.where("crowded").select(CODE, YEAR)))
     listed = stage(adult_rows(crowded, rules.years).unionByName(child_rows(crowded, rules.years)))
@@ -131,7 +132,7 @@ def child_rows(raw: TableSource, years: YearRange = REPORTING_YEARS) -> DataFram
 
 
 def expanded(warehouse: Warehouse, distinct: DataFrame) -> DataFrame:
-    """Fact rows: every copy of the staged rows that have members in all three dimensions."""
+    """Fact rows: every copy of the given rows that have members in all three dimensions."""
     return repeat_rows(with_dimension_ids(warehouse, distinct).drop(*REPORT_KEY, AGE), "copies")
 
 

@@ -4,14 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from epimart.cli import main
+from epimart.ingest.bulk import load_raw_layer
 from epimart.ingest.deliveries import import_lines, import_new_files, import_summary
 from epimart.quality.constraints import BrokenKeys, change_star
 from epimart.releases.candidates import try_candidates
 from epimart.releases.cases import STORED_CASES
+from epimart.releases.files import apply_deliveries
+from epimart.rules import FactRules
 from epimart.runtime.files import Folder
 from epimart.star.fact import load_star
 from epimart.tables import CASE_RELEASE, CSV_LINES, DIM_REGION, FACT, RAW_CASES, REGION_MART, STAR_TABLES
-from epimart.vocabulary import CASES, CODE, FEMALE, TOTAL_CASES, TOTAL_DEATHS
+from epimart.vocabulary import CASES, CODE, FEMALE, RANK, TOTAL_CASES, TOTAL_DEATHS
 from tests.comparing import rows_of
 from tests.making import Line, Report
 
@@ -48,6 +51,21 @@ def test_files_come_once_and_the_counting_rule_stays_through_a_release_and_a_wit
     assert [warehouse.folders(table) for table in (RAW_CASES, FACT, REGION_MART)] == folders
 
 
+@pytest.mark.parametrize("allocate", [False, True])
+def test_a_delivery_leaves_the_fact_files_of_other_regions_alone(source, warehouse, allocate):
+    sent = [Line(MEN, target="raw_cases"), Line(MEN.replace(",A,", ",C,"), 3, target="raw_cases")]
+    raw = source(raw_cases=[Report("B", 20, 2024)], csv_lines=[*sent, Line(DEATHS, file_id=2)])
+    load_raw_layer(warehouse, raw)
+    load_star(warehouse, raw, FactRules(allocate=allocate))
+    (built,) = warehouse.folders(FACT)
+    for last_file, deaths in ((1, 0), (2, 4)):
+        assert apply_deliveries(warehouse, raw.read(CSV_LINES).where(F.col("file_id") <= last_file)) == [2024]
+        assert built in warehouse.folders(FACT) and len(warehouse.folders(FACT)) == 2
+        mart = rows_of(warehouse.read(REGION_MART), CODE, TOTAL_CASES, TOTAL_DEATHS, RANK)
+        assert mart == [("A", 50, deaths, 1), ("B", 20, 0, 3), ("C", 50, 0, 1)]
+        assert len(set(rows_of(warehouse.read(FACT), "tb_id"))) == 3
+
+
 def test_a_file_that_came_twice_can_be_withdrawn_before_the_first_build(warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     (inbox / "raw_cases").mkdir(parents=True)
